@@ -28,4 +28,4 @@ def key_name(job_id: ColumnOrName) -> Column:
 def key_date(job_id: ColumnOrName = "job_id") -> Column:
     """The date with which a key starts, or null."""
     year, month, day = (F.substring(job_id, start, length) for start, length in ((1, 4), (5, 2), (7, 2)))
-    return F.concat_ws("-", year, month, day).try_cast("date")
+    return F.when(year >= "0001", F.concat_ws("-", year, month, day).try_cast("date"))

@@ -25,7 +25,7 @@ class _BrokenExportFolder(ExportFolder):
 class _BrokenTable(StoredTable):
     """Can be read, but takes no rows."""
 
-    def append(self, rows: DataFrame) -> None:
+    def _save(self, rows: DataFrame, mode: str) -> None:
         raise OSError(_FAULT)
 
 
@@ -34,7 +34,7 @@ def with_broken_exports(stores: Stores) -> Stores:
 
 
 def with_broken_table(stores: Stores, name: str) -> Stores:
-    """The same stores, except that appending to the named table fails."""
+    """The same stores, except that writing to the named table fails."""
     table = getattr(stores, name)
     broken = _BrokenTable(table.spark, table.path, table.columns, table.partitioning)
     return dataclasses.replace(stores, **{name: broken})
