@@ -3,6 +3,7 @@
 import json
 import math
 import os
+from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
 from pathlib import Path
@@ -15,6 +16,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from skytally import schemas
+from skytally.plans.stores import Stores
+from skytally.records.ledger import current_entries
 from skytally.sources.snapshot import SNAPSHOT_TABLES
 
 _DUCKDB_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
@@ -109,3 +112,37 @@ def assert_matches_sql(result: DataFrame, statement: str, folder: str) -> None:
         types = [_DUCKDB_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
         assert result.dtypes == list(zip(expected.columns, types))
         assert_rows(result, expected.fetchall())
+
+
+def groups_of(labelled: Iterable[tuple]) -> set[frozenset]:
+    """The groups that ``(member, label)`` pairs form."""
+    groups = defaultdict(set)
+    for member, label in labelled:
+        groups[label].add(member)
+    return set(map(frozenset, groups.values()))
+
+
+def linked_groups(nodes: Iterable, links: Iterable[tuple]) -> set[frozenset]:
+    """Connected components, the slow and obvious way."""
+    group = {node: {node} for node in nodes}
+    for left, right in links:
+        if group[left] is not group[right]:
+            joined = group[left] | group[right]
+            group.update(dict.fromkeys(joined, joined))
+    return set(map(frozenset, group.values()))
+
+
+def job_states(stores: Stores) -> dict[str, str]:
+    return dict(rows_of(current_entries(stores.ledger.read()), "job_id", "job_state"))
+
+
+def job_histories(stores: Stores) -> dict[str, list[str]]:
+    """Every job's states in ledger order."""
+    histories = defaultdict(list)
+    for _, job_id, state in sorted(rows_of(stores.ledger.read(), "entry_id", "job_id", "job_state")):
+        histories[job_id].append(state)
+    return histories
+
+
+def data_files(path: str | Path) -> set[Path]:
+    return set(Path(path).rglob("*.parquet"))
