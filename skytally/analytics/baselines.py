@@ -10,48 +10,44 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.operators.frames import attach, union_by_name
-from skytally.operators.medians import histogram
+from skytally.operators.medians import TASK_VALUES, histogram
+from skytally.operators.sizing import split_large_groups
 from skytally.session import materialize
 
-# The most distinct temperatures of one location that a task may hold: under 1 MB.
-TASK_VALUES = 50_000
-
+_KEY = ["location_name"]
 _SLACK = 1e-9
-_CLIPPED = "location_name string, kept_readings bigint, rounds int, mean_temp double, stddev_temp double"
+_CLIPPED = """
+    location_name string, readings bigint, kept_readings bigint, rounds int, mean_temp double, stddev_temp double
+"""
 
 
 def normal_ranges(observations: DataFrame, sigmas: float = 3.0, task_values: int = TASK_VALUES) -> DataFrame:
     """Per location, the mean and deviation of the readings that survive repeated clipping at ``sigmas``.
 
-    The readings are first counted by value. A location with at most ``task_values`` distinct values, which
-    sensor resolution makes the usual case, is clipped within one task. Any other is clipped by joins.
+    A location with at most ``task_values`` readings is clipped within one task. So is a busier one whose
+    distinct values are that few, which sensor resolution makes likely. Any other is clipped by joins.
     """
-    values = histogram(observations.where(F.col("location_name").isNotNull()), ["location_name"], "temperature")
-    sizes = values.groupBy("location_name").agg(
-        F.sum("copies").alias("readings"), (F.count("*") <= task_values).alias("fits_task")
-    )
-    sizes = materialize(sizes)
-    large = sizes.where(~F.col("fits_task"))
-    clipped = [_clip_in_tasks(values.join(large, "location_name", "left_anti"), sigmas)]
-    if not large.isEmpty():
-        clipped += _clip_by_joins(values.join(large, "location_name", "left_semi"), sigmas)
+    values = observations.select(*_KEY, F.col("temperature").alias("value")).dropna()
+    quiet, busy = split_large_groups(values, _KEY, task_values)
+    clipped = [_clip_in_tasks(quiet.withColumn("copies", F.lit(1)), sigmas)]
+    if busy is not None:
+        coarse, fine = split_large_groups(materialize(histogram(busy, _KEY)), _KEY, task_values)
+        clipped.append(_clip_in_tasks(coarse, sigmas))
+        if fine is not None:
+            clipped += _clip_by_joins(fine, sigmas)
     kept = F.col("kept_readings")
-    return (
-        union_by_name(clipped)
-        .join(sizes, "location_name")
-        .select(
-            "location_name",
-            kept,
-            (F.col("readings") - kept).alias("dropped_readings"),
-            "rounds",
-            "mean_temp",
-            F.when(kept > 1, F.col("stddev_temp")).alias("stddev_temp"),
-        )
+    return union_by_name(clipped).select(
+        *_KEY,
+        kept,
+        (F.col("readings") - kept).alias("dropped_readings"),
+        "rounds",
+        "mean_temp",
+        F.when(kept > 1, F.col("stddev_temp")).alias("stddev_temp"),
     )
 
 
 def _clip_in_tasks(values: DataFrame, sigmas: float) -> DataFrame:
-    packed = values.groupBy("location_name").agg(F.collect_list(F.struct("value", "copies")).alias("values"))
+    packed = values.groupBy(*_KEY).agg(F.collect_list(F.struct("value", "copies")).alias("values"))
     return packed.mapInArrow(functools.partial(_clip_batches, sigmas=sigmas), _CLIPPED)
 
 
@@ -60,6 +56,7 @@ def _clip_batches(batches: Iterator[pa.RecordBatch], sigmas: float) -> Iterator[
     for batch in batches:
         owner = batch["values"].value_parent_indices().to_numpy()
         value, copies = (column.to_numpy() for column in batch["values"].flatten().flatten())
+        readings = np.bincount(owner, copies)
         rounds = np.zeros(batch.num_rows, dtype=np.int32)
         while True:
             kept = np.bincount(owner, copies)
@@ -74,6 +71,7 @@ def _clip_batches(batches: Iterator[pa.RecordBatch], sigmas: float) -> Iterator[
         yield pa.record_batch(
             {
                 "location_name": batch["location_name"],
+                "readings": readings.astype(np.int64),
                 "kept_readings": kept.astype(np.int64),
                 "rounds": rounds,
                 "mean_temp": mean,
@@ -84,23 +82,25 @@ def _clip_batches(batches: Iterator[pa.RecordBatch], sigmas: float) -> Iterator[
 
 def _clip_by_joins(values: DataFrame, sigmas: float) -> Iterator[DataFrame]:
     """Yield the locations that each pass finishes. Only the others go into the next pass."""
-    key = ["location_name"]
     copies, offset = F.col("copies"), F.col("value") - F.col("mean_temp")
     limit = sigmas * F.col("stddev_temp") + _SLACK
+    has_outlier = F.col("farthest") > limit
+    values = attach(values, values.groupBy(*_KEY).agg(F.sum(copies).alias("readings")), _KEY)
     for passes in itertools.count():
         values = materialize(values)
         if values.isEmpty():
             return
-        means = values.groupBy(*key).agg((F.sum(F.col("value") * copies) / F.sum(copies)).alias("mean_temp"))
+        means = values.groupBy(*_KEY).agg((F.sum(F.col("value") * copies) / F.sum(copies)).alias("mean_temp"))
+        variance = F.sum(copies * offset**2) / F.greatest(F.sum(copies) - 1, F.lit(1))
         moments = materialize(
-            attach(values, means, key)
-            .groupBy(*key, "mean_temp")
+            attach(values, means, _KEY)
+            .groupBy(*_KEY, "readings", "mean_temp")
             .agg(
                 F.sum(copies).alias("kept_readings"),
-                F.sqrt(F.sum(copies * offset**2) / F.greatest(F.sum(copies) - 1, F.lit(1))).alias("stddev_temp"),
+                F.sqrt(variance).alias("stddev_temp"),
                 F.max(F.abs(offset)).alias("farthest"),
             )
         )
-        has_outlier = F.col("farthest") > limit
-        yield moments.where(~has_outlier).drop("farthest").withColumn("rounds", F.lit(passes))
-        values = values.join(moments.where(has_outlier), key).where(F.abs(offset) <= limit).select(*values.columns)
+        yield moments.where(~has_outlier).withColumn("rounds", F.lit(passes))
+        survivors = values.join(moments.where(has_outlier), [*_KEY, "readings"]).where(F.abs(offset) <= limit)
+        values = survivors.select(*values.columns)

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from skytally.analytics.readings import located
 from skytally.functions.times import hour_number, hour_start
 from skytally.operators.frames import attach
-from skytally.operators.medians import exact_median, histogram
+from skytally.operators.medians import exact_medians
+from skytally.operators.sizing import broadcast_if_small
 from skytally.session import materialize
 
 # Scales a median absolute deviation to the standard deviation of normally distributed values.
@@ -16,27 +17,20 @@ _MAD_TO_SIGMA = 1.4826
 def unusual_temperatures(observations: DataFrame, threshold: float = 3.5, min_readings: int = 24) -> DataFrame:
     """Readings far from the median of their location and calendar month, in robust standard deviations.
 
-    Medians are used because the outliers themselves would distort a mean. All the work is done on
-    distinct temperatures; the readings are fetched only for those that turn out unusual.
+    Medians are used because the outliers themselves would distort a mean.
     """
     keys = ["location_name", "month_no"]
     readings = located(observations, "temperature").withColumn("month_no", F.month("api_timestamp"))
-    values = histogram(readings, keys, "temperature")
-    medians = exact_median(values, keys).where(F.col("value_count") >= min_readings)
-    centred = materialize(
-        attach(values, medians, keys).select(
-            *keys, "copies", F.col("value").alias("temperature"), F.col("median").alias("median_temp")
-        )
+    norms = materialize(
+        exact_medians(readings, keys, "temperature", with_mad=True)
+        .where((F.col("value_count") >= min_readings) & (F.col("mad") > 0))
+        .withColumnRenamed("median", "median_temp")
     )
-    offset = F.col("temperature") - F.col("median_temp")
-    spreads = exact_median(centred.withColumn("value", F.abs(offset)), keys).withColumnRenamed("median", "mad")
-    unusual = (
-        attach(centred, spreads, keys)
-        .withColumn("score", F.try_divide(offset, _MAD_TO_SIGMA * F.col("mad")))
+    return (
+        readings.join(broadcast_if_small(norms), keys)
+        .withColumn("score", (F.col("temperature") - F.col("median_temp")) / (_MAD_TO_SIGMA * F.col("mad")))
         .where(F.abs("score") > threshold)
-    )
-    return readings.join(unusual, [*keys, "temperature"]).select(
-        "load_seq", "location_name", "api_timestamp", "temperature", "median_temp", "mad", "score"
+        .select("load_seq", "location_name", "api_timestamp", "temperature", "median_temp", "mad", "score")
     )
 
 
@@ -59,9 +53,9 @@ def disagreeing_locations(observations: DataFrame, degrees: float = 8.0, min_loc
         .agg(F.count("*").alias("location_count"), (F.max("value") - F.min("value")).alias("range"))
         .where((F.col("location_count") >= min_locations) & (F.col("range") > degrees))
     )
-    suspects = materialize(attach(means, wide_cells, cell_hour).withColumn("copies", F.lit(1)))
+    suspects = materialize(attach(means, wide_cells, cell_hour))
     return (
-        attach(suspects, exact_median(suspects, cell_hour), cell_hour)
+        attach(suspects, exact_medians(suspects, cell_hour, "value"), cell_hour)
         .where(F.round(F.abs(F.col("value") - F.col("median")), 6) > degrees)
         .select(
             "location_name",

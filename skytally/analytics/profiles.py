@@ -7,7 +7,7 @@ from skytally.analytics.readings import located
 from skytally.functions.times import month_start, shift
 from skytally.functions.weather import season
 from skytally.operators.frames import rollup_with_total
-from skytally.operators.medians import exact_median, histogram
+from skytally.operators.medians import exact_medians
 
 _ROLLUP_LEVELS = ["total", "country", "location", "month"]
 _SECONDS_PER_DAY = 86_400
@@ -48,7 +48,7 @@ def month_profiles(observations: DataFrame) -> DataFrame:
         F.avg("temperature").alias("avg_temp"),
         F.stddev_samp("temperature").alias("stddev_temp"),
     )
-    medians = exact_median(histogram(readings, keys, "temperature"), keys).withColumnRenamed("median", "median_temp")
+    medians = exact_medians(readings, keys, "temperature").withColumnRenamed("median", "median_temp")
     prevailing = (
         readings.where(F.col("weather_main").isNotNull())
         .groupBy(*keys, "weather_main")

@@ -1,7 +1,6 @@
 """The slices of the fact table with which most analyses start."""
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
-from pyspark.sql import functions as F
 
 from skytally.functions.times import hour_number, utc_date
 

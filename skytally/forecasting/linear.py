@@ -9,6 +9,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skytally.operators.frames import one_row
 from skytally.sources.tables import publish
 
 
@@ -36,7 +37,7 @@ class LinearModel:
 
     def save(self, spark: SparkSession, path: str) -> None:
         fields = (F.lit(value).alias(name) for name, value in dataclasses.asdict(self).items())
-        publish(spark.range(0, 1, numPartitions=1).select(*fields), path)
+        publish(one_row(spark).select(*fields), path)
 
     def prediction(self) -> Column:
         score = sum((F.col(name) * weight for name, weight in zip(self.features, self.weights)), F.lit(self.intercept))

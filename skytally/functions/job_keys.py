@@ -4,7 +4,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from skytally.functions.columns import ColumnOrName, as_column
-from skytally.functions.times import parse_time
 
 _PREFIX_LENGTH = len("yyyyMMdd_HH_")
 
@@ -15,10 +14,10 @@ def job_key(slot: ColumnOrName, name: ColumnOrName) -> Column:
     return F.concat(prefix, name)
 
 
-def key_slot(job_id: ColumnOrName) -> Column:
-    """The slot of a key, or null if the key has another form or names no real hour."""
-    prefix = F.regexp_extract(job_id, r"^\d{8}_\d\d_", 0)
-    return parse_time(F.regexp_replace(prefix, r"(\d{4})(\d\d)(\d\d)_(\d\d)_", "$1-$2-$3 $4:00:00"))
+def key_hour(job_id: ColumnOrName) -> Column:
+    """The ``hour_number`` of a key's slot, or null if the key has another form or names no real hour."""
+    hour = F.unix_date(key_date(job_id)).cast("long") * 24 + F.substring(job_id, 10, 2).try_cast("int")
+    return F.when(as_column(job_id).rlike(r"^\d{8}_([01]\d|2[0-3])_"), hour)
 
 
 def key_name(job_id: ColumnOrName) -> Column:

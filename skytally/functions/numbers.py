@@ -1,17 +1,12 @@
-"""Numbers written as text. Spark's casts also take ``NaN``, ``1e3`` and ``1d``, which these refuse."""
+"""Numbers written as text. Spark's casts also take ``NaN``, ``1e3`` and ``1d``, which these forms refuse."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_PLAIN_DECIMAL = r"^[+-]?(\d+\.?\d*|\.\d+)\z"
-_WHOLE_DECIMAL = r"^([+-]?\d+)(\.0*)?\z"
+PLAIN_DECIMAL = r"^[+-]?(\d+\.?\d*|\.\d+)\z"
+WHOLE_DECIMAL = r"^[+-]?\d+(\.0*)?\z"
 
 
 def parse_decimal(text: Column) -> Column:
     """A plain decimal number such as ``-12.5`` as a double, else null."""
-    return F.when(text.rlike(_PLAIN_DECIMAL), text.try_cast("double"))
-
-
-def parse_whole(text: Column) -> Column:
-    """A whole number such as ``64`` or ``64.0`` as a bigint, else null."""
-    return F.regexp_extract(text, _WHOLE_DECIMAL, 1).try_cast("bigint")
+    return F.when(text.rlike(PLAIN_DECIMAL), text.try_cast("double"))

@@ -5,10 +5,12 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from skytally.functions.columns import quote_name
 
+_WRITERS_PER_PARTITION = 8
+
 
 def union_by_name(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts. A column that a part lacks is null in its rows."""
@@ -17,17 +19,24 @@ def union_by_name(parts: Iterable[DataFrame]) -> DataFrame:
 
 def align(rows: DataFrame, target: StructType) -> DataFrame:
     """Exactly the columns of ``target``. One that ``rows`` lack takes its table default, or null."""
-    present = {name.lower() for name in rows.columns}
-    expressions = []
+    present = {field.name.lower(): field.dataType for field in rows.schema}
+    changes = {}
     for field in target:
-        name = quote_name(field.name)
-        value = name if field.name.lower() in present else field.metadata.get("CURRENT_DEFAULT", "NULL")
-        expressions.append(f"CAST({value} AS {field.dataType.simpleString()}) AS {name}")
-    return rows.selectExpr(*expressions)
+        found = present.get(field.name.lower())
+        value = quote_name(field.name) if found is not None else field.metadata.get("CURRENT_DEFAULT")
+        if value is not None and found != field.dataType:
+            changes[field.name] = F.expr(f"CAST({value} AS {field.dataType.simpleString()})")
+    plain = StructType([StructField(field.name, field.dataType) for field in target])
+    return rows.withColumns(changes).to(plain.toNullable())
 
 
 def empty(spark: SparkSession, columns: StructType) -> DataFrame:
-    return align(spark.range(0).select(), columns).limit(0)
+    return align(one_row(spark), columns).limit(0)
+
+
+def one_row(spark: SparkSession) -> DataFrame:
+    """A single row without columns, from which literals can be selected."""
+    return spark.range(0, 1, numPartitions=1).select()
 
 
 def with_computed(rows: DataFrame, name: str, costly: Column) -> DataFrame:
@@ -59,16 +68,25 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 <= cores else scan
 
 
+def gather_for_writing(rows: DataFrame, *partition_columns: str) -> DataFrame:
+    """Bring each output partition's rows together, so that its files are few and large.
+
+    A salt lets a few tasks share even a modest partition, and rebalancing splits the big ones further.
+    """
+    ids_and_texts = [quote_name(name) for name, kind in rows.dtypes if kind in ("bigint", "string")]
+    salt = F.expr(f"pmod(xxhash64({', '.join(['0', *ids_and_texts[:4]])}), {_WRITERS_PER_PARTITION})")
+    return rows.withColumn("_salt", salt).hint("rebalance", *partition_columns, "_salt").drop("_salt")
+
+
 def rollup_with_total(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
     """Aggregate by every prefix of ``keys``, with the prefix's length as ``depth``.
 
     Spark's own rollup loses the grand total when there are no rows. A blank row keeps it, so the
     aggregates must skip nulls.
     """
-    blank = rows.sparkSession.range(0, 1, numPartitions=1).select()
     depth = len(keys) - F.bit_count(F.grouping_id())
     return (
-        union_by_name([rows.withColumn("_is_real", F.lit(True)), blank])
+        union_by_name([rows.withColumn("_is_real", F.lit(True)), one_row(rows.sparkSession)])
         .rollup(*keys)
         .agg(
             *(aggregate.alias(name) for name, aggregate in aggregates.items()),

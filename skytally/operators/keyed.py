@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from skytally.functions.columns import ColumnOrName, as_column, quote_name
 from skytally.operators.frames import attach, union_by_name
+from skytally.operators.sizing import broadcast_if_small
 
 
 def latest_by(
@@ -49,8 +50,12 @@ def upsert(
 
 
 def replace_by_key(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
-    """``incoming`` in place of all stored rows with the same key. Other rows stay, repeats included."""
-    return union_by_name([stored.join(incoming.select(key), key, "left_anti"), incoming])
+    """``incoming`` in place of all stored rows with the same key. Other rows stay, repeats included.
+
+    If the incoming keys are few, the stored rows are not shuffled.
+    """
+    untouched = stored.join(broadcast_if_small(incoming.select(key)), key, "left_anti")
+    return union_by_name([untouched, incoming])
 
 
 def patch(

@@ -2,48 +2,81 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from skytally.operators.frames import attach
+from skytally.operators.sizing import split_large_groups
+from skytally.session import materialize
 
-def histogram(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
-    """Each group's distinct non-null values of ``column`` as ``value``, with their ``copies``."""
-    present = rows.where(F.col(column).isNotNull())
-    return present.groupBy(*keys, F.col(column).alias("value")).agg(F.count("*").alias("copies"))
+# The most values of one group that a task may hold: under 1 MB.
+TASK_VALUES = 100_000
 
 
-def _holds_middle(reached: Column, copies: Column) -> Column:
-    """Whether the ``copies`` values that end at rank ``reached`` include one of the group's middle two."""
-    total = F.col("value_count")
-    return (reached * 2 >= total) & ((reached - copies) * 2 <= total)
+def histogram(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each group's distinct ``value`` with its number of ``copies``."""
+    return values.groupBy(*keys, "value").agg(F.count("*").alias("copies"))
 
 
-def exact_median(values: DataFrame, keys: Sequence[str], band_width: float = 1 / 16) -> DataFrame:
-    """The ``median`` and ``value_count`` of each group of ``(keys, value, copies)`` rows with non-null keys.
+def exact_medians(
+    rows: DataFrame, keys: Sequence[str], column: str, with_mad: bool = False, task_values: int = TASK_VALUES
+) -> DataFrame:
+    """Per group of non-null ``keys``: the ``value_count`` and ``median`` of ``column``, skipping nulls.
 
-    Counting by narrow bands of value shows which band holds the middle. Only the values of that band
-    are then put in order. An even count takes the mean of the middle two.
+    ``with_mad`` adds ``mad``, the median of the absolute differences from the median. An even count takes
+    the mean of the middle two. Groups are counted first, and only those that fit a task are gathered.
     """
-    banded = values.withColumn("band", F.rint(F.col("value") / band_width))
+    values = rows.select(*keys, F.col(column).alias("value")).where(F.col("value").isNotNull())
+    small, large = split_large_groups(values, keys, task_values)
+    found = _by_sorting(small, keys, with_mad)
+    return found if large is None else found.unionByName(_by_counting(large, keys, with_mad))
+
+
+def _by_sorting(values: DataFrame, keys: Sequence[str], with_mad: bool) -> DataFrame:
+    middle = F.expr("(sorted[(value_count - 1) div 2] + sorted[value_count div 2]) / 2")
+    groups = (
+        values.groupBy(*keys)
+        .agg(F.count("*").alias("value_count"), F.sort_array(F.collect_list("value")).alias("sorted"))
+        .withColumn("median", middle)
+    )
+    if with_mad:
+        differences = F.transform("sorted", lambda value: F.abs(value - F.col("median")))
+        groups = groups.withColumn("sorted", F.sort_array(differences)).withColumn("mad", middle)
+    return groups.drop("sorted")
+
+
+def _by_counting(values: DataFrame, keys: Sequence[str], with_mad: bool) -> DataFrame:
+    counts = materialize(histogram(values, keys))
+    medians = _middle_of_counts(counts, keys)
+    if not with_mad:
+        return medians
+    medians = materialize(medians)
+    differences = attach(counts, medians, keys).select(
+        *keys, F.abs(F.col("value") - F.col("median")).alias("value"), "copies"
+    )
+    return medians.join(_middle_of_counts(differences, keys).select(*keys, F.col("median").alias("mad")), keys)
+
+
+def _middle_of_counts(counts: DataFrame, keys: Sequence[str], band_width: float = 1 / 256) -> DataFrame:
+    """Counting by narrow bands of value shows which band holds the middle. Only that band is then sorted."""
+    reached, copies, total = F.col("reached"), F.col("copies"), F.col("value_count")
+    holds_middle = (reached * 2 >= total) & ((reached - copies) * 2 <= total)
+
+    banded = counts.withColumn("band", F.rint(F.col("value") / band_width))
     by_band = Window.partitionBy(*keys).orderBy("band")
     whole_group = by_band.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     middle_bands = (
         banded.groupBy(*keys, "band")
-        .agg(F.sum("copies").alias("copies"))
-        .withColumns(
-            {"reached": F.sum("copies").over(by_band), "value_count": F.sum("copies").over(whole_group)}
-        )
-        .where(_holds_middle(F.col("reached"), F.col("copies")))
-        .select(*keys, "band", "value_count", (F.col("reached") - F.col("copies")).alias("below"))
+        .agg(F.sum(copies).alias("copies"))
+        .withColumns({"reached": F.sum(copies).over(by_band), "value_count": F.sum(copies).over(whole_group)})
+        .where(holds_middle)
+        .select(*keys, "band", total, (reached - copies).alias("below"))
     )
     in_band = Window.partitionBy(*keys, "band").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
     return (
         banded.join(middle_bands, [*keys, "band"])
-        .withColumn("reached", F.col("below") + F.sum("copies").over(in_band))
-        .where(_holds_middle(F.col("reached"), F.col("copies")))
-        .groupBy(*keys)
-        .agg(
-            ((F.min("value") + F.max("value")) / 2).alias("median"),
-            F.max("value_count").alias("value_count"),
-        )
+        .withColumn("reached", F.col("below") + F.sum(copies).over(in_band))
+        .where(holds_middle)
+        .groupBy(*keys, total)
+        .agg(((F.min("value") + F.max("value")) / 2).alias("median"))
     )

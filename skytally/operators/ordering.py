@@ -25,6 +25,11 @@ def number_rows(
         .sortWithinPartitions(*within, *order)
         .withColumns({"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
     )
+    if sliced.rdd.getNumPartitions() == 1:
+        # Adaptive execution has measured the rows and found that one task can hold them all.
+        place = F.row_number().over(Window.partitionBy("_slice", *within).orderBy("_place"))
+        return sliced.coalesce(1).select(*rows.columns, place.cast("long").alias(name))
+
     part = [*within, "_slice"]
     rows_so_far = F.sum("_rows").over(Window.partitionBy(*within).orderBy("_slice"))
     offsets = (

@@ -39,9 +39,11 @@ def collect(
     ``locations`` is a table, or the path of a headed CSV list. A job that fails is logged as such and
     does not stop the others.
     """
+    jobs = jobs_for(_location_table(stores, locations), slots)
+    moves = jobs.drop("exec_time").withColumn("job_state", F.lit(ledger.TO_FETCH))
     run_id = ledger.run_name("collect", run_time)
-    jobs = jobs_for(_location_table(stores, locations), slots).drop("exec_time")
-    queued = ledger.log_moves(stores.ledger, jobs.withColumn("job_state", F.lit(ledger.TO_FETCH)), run_id, run_time)
+    queued = materialize(ledger.next_entries(stores.ledger, moves, run_id, run_time))
+    stores.ledger.append(queued)
     return _work_off(stores, queued.drop("job_state", "logged_at"), transport, run_time, policy)
 
 

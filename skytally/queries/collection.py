@@ -18,7 +18,7 @@ from skytally.session import scratch_path
 from skytally.sources.location_lists import parse_location_lines
 from skytally.sources.snapshot import read_snapshot
 from skytally.sources.tables import publish
-from skytally.sources.weather_service import ReplayTransport, recorded_outcomes
+from skytally.sources.weather_service import ReplayTransport, fetch
 
 
 def scan_locations(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,8 +33,8 @@ def generate_jobs(spark: SparkSession, folder: str, slots: Slots = RECORDED_SLOT
 
 def fetch_observations(spark: SparkSession, folder: str) -> DataFrame:
     """Replay every recorded fetch under the retry policy, and store one outcome for each."""
-    fetches = Stores.scratch(spark).fetches
-    fetches.append(recorded_outcomes(read_snapshot(spark, folder, "api_responses")))
+    fetches, responses = Stores.scratch(spark).fetches, read_snapshot(spark, folder, "api_responses")
+    fetches.append(fetch(responses.select("run_id", "job_id").distinct(), ReplayTransport(responses)))
     return fetches.read().select(
         "run_id", "job_id", "succeeded", "attempts", "response_id", "worker_id", "http_status", "body", "error_text"
     )

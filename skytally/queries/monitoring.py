@@ -10,7 +10,7 @@ from skytally.plans.stores import Stores
 from skytally.queries._trial import SAMPLE_TIME, SNAPSHOT_TIME, observations
 from skytally.reports import gauges, queues, service
 from skytally.sources.snapshot import read_snapshot, snapshot_table
-from skytally.sources.weather_service import recorded_outcomes
+from skytally.sources.weather_service import last_attempts
 
 
 def sample_metrics(spark: SparkSession, folder: str, sample_time: datetime = SAMPLE_TIME) -> DataFrame:
@@ -32,7 +32,7 @@ def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def collection_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Processed and failed jobs per worker, per collection run and overall."""
-    return service.fetch_counts(recorded_outcomes(read_snapshot(spark, folder, "api_responses")))
+    return service.fetch_counts(last_attempts(read_snapshot(spark, folder, "api_responses")))
 
 
 def api_usage(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,10 +3,11 @@
 Fields match columns by name, ignoring case. Extra fields are dropped and absent ones give null. A row is
 rejected, alone, if a value does not fit its column, a required column is empty or two fields match one
 column. The result of both entry points is a set of *judged rows*, as described by ``judged_schema``.
+
+The expressions are written as SQL, because building them call by call is slow for a wide table.
 """
 
-from collections import defaultdict
-from collections.abc import Callable
+import dataclasses
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,16 +15,17 @@ from pyspark.sql.types import DataType, StructField, StructType, TimestampType,
 
 from skytally import schemas
 from skytally.functions.columns import quote_name, quote_text
-from skytally.functions.json_text import is_json_object, parse_object, variant_number, variant_text
-from skytally.functions.numbers import parse_decimal, parse_whole
-from skytally.functions.times import MILLISECOND_TIME, from_instant, parse_time
+from skytally.functions.json_text import is_json_object, parse_object
+from skytally.functions.numbers import PLAIN_DECIMAL, WHOLE_DECIMAL
+from skytally.functions.times import ISO_TIME, MILLISECOND_TIME, from_instant
 from skytally.functions.type_families import family_of
 from skytally.operators.frames import with_computed
 
-Converter = Callable[[Column], Column]
-
 REJECTED_ROWS = schemas.schema(schemas.FILE_ROW, record_json=schemas.STRING, reject_reason=schemas.STRING)
 
+# The text of a JSON value that is no string looks like this. So may a string's.
+_NON_STRING = r"^(true|false|-?\d[\d.eE+-]*)\z|^[\[{]"
+
 
 def judged_schema(target: StructType) -> StructType:
     """A row's file and number; its text and ``reject_reason`` if it is rejected; then the target's columns."""
@@ -38,120 +40,132 @@ def rejected(judged: DataFrame) -> DataFrame:
     return judged.where(F.col("reject_reason").isNotNull()).select(*REJECTED_ROWS.names)
 
 
-def _to_double(value: Column) -> Column:
-    return F.coalesce(variant_number(value), parse_decimal(value.try_cast("string")))
-
-
-def _to_bigint(value: Column) -> Column:
-    whole = value.try_cast("bigint")
-    return F.when(variant_number(value) == whole, whole).otherwise(parse_whole(value.try_cast("string")))
-
-
-# From a variant to a column's type, giving null if the value does not fit.
-_CONVERTERS: dict[DataType, Converter] = {
-    schemas.STRING: variant_text,
-    schemas.DOUBLE: _to_double,
-    schemas.BIGINT: _to_bigint,
-    schemas.INT: lambda value: _to_bigint(value).try_cast("int"),
-    schemas.BOOLEAN: lambda value: F.when(F.schema_of_variant(value) == "BOOLEAN", value.try_cast("boolean")),
-    schemas.TIME: lambda value: parse_time(value.try_cast("string"), MILLISECOND_TIME),
-    schemas.DATE: lambda value: parse_time(value.try_cast("string")).cast("date"),
-    VariantType(): lambda value: value,
-}
-
-
-def _converter(field: StructField) -> Converter:
-    if field.metadata.get(schemas.HOLDS_JSON):
-        return F.to_json
-    if field.dataType not in _CONVERTERS:
-        raise ValueError(f"Cannot load the column {field.name} of type {field.dataType.simpleString()}.")
-    return _CONVERTERS[field.dataType]
+@dataclasses.dataclass(frozen=True)
+class _Value:
+    """SQL for the text of a value, and for whether the value is a string. The latter may be costly."""
+
+    text: str
+    is_string: str
+
+    def converted(self, field: StructField) -> str:
+        """SQL for the value in the field's type, or null if it does not fit.
+
+        ``is_string`` is asked only when the text alone does not settle the matter, which is rare.
+        """
+        text, kind = self.text, field.dataType
+        cast = f"try_cast({text} AS {kind.simpleString()})"
+        exact = f"try_cast({text} AS decimal(38, 18))"
+        rules = {
+            schemas.STRING: {f"NOT {self._matches(_NON_STRING)} OR {self.is_string}": text},
+            schemas.DOUBLE: {f"{self._matches(PLAIN_DECIMAL)} OR NOT {self.is_string}": cast},
+            schemas.TIME: {self._matches(MILLISECOND_TIME): cast},
+            schemas.DATE: {self._matches(ISO_TIME): cast},
+            schemas.BOOLEAN: {f"{text} IN ('true', 'false')": cast},
+            VariantType(): {"true": f"coalesce(try_parse_json({text}), {cast})"},
+        }
+        rules[schemas.BIGINT] = rules[schemas.INT] = {
+            self._matches(WHOLE_DECIMAL): f"try_cast(substring_index({text}, '.', 1) AS {kind.simpleString()})",
+            f"{exact} % 1 = 0 AND NOT {self.is_string}": f"try_cast({exact} AS {kind.simpleString()})",
+        }
+        if field.metadata.get(schemas.HOLDS_JSON):
+            return text
+        if kind not in rules:
+            raise ValueError(f"Cannot load the column {field.name} of type {kind.simpleString()}.")
+        cases = " ".join(f"WHEN {fits} THEN {value}" for fits, value in rules[kind].items())
+        return f"CASE WHEN {text} IS NULL THEN NULL {cases} END"
+
+    def _matches(self, pattern: str) -> str:
+        return f"{self.text} RLIKE {quote_text(pattern)}"
 
 
 def _judge(
-    rows: DataFrame, target: StructType, values: dict[str, str], given: dict[str, str], record_json: str
+    rows: DataFrame, target: StructType, values: list[Column], given: dict[str, str], fault: str, record: str
 ) -> DataFrame:
-    """Give the verdict on rows that have a ``_fault`` column for what is wrong with the record as a whole.
+    """Give each row its verdict.
 
-    ``values`` is the SQL for each target column, and ``given`` that for the unconverted values.
+    ``values`` are the target's columns. The rest is SQL: ``given`` for the values as they were before
+    conversion, ``fault`` for what is wrong with a record as a whole, and ``record`` for its JSON text.
     """
+    value_of = {name: f"_value{place}" for place, name in enumerate(target.names)}
     misfits = [
-        f"WHEN {values[name]} IS NULL AND {value} IS NOT NULL THEN {quote_text(f'bad value for {name}')}"
+        f"WHEN {value_of[name]} IS NULL AND {value} IS NOT NULL THEN {quote_text(f'bad value for {name}')}"
         for name, value in given.items()
     ]
     gaps = [
-        f"WHEN {values[field.name]} IS NULL THEN {quote_text(f'{field.name} is missing')}"
+        f"WHEN {value_of[field.name]} IS NULL THEN {quote_text(f'{field.name} is missing')}"
         for field in target
         if not field.nullable
     ]
-    reason = F.expr(f"CASE WHEN _fault IS NOT NULL THEN _fault {' '.join(misfits + gaps)} END")
-    return with_computed(rows, "reject_reason", reason).selectExpr(
+    reason = F.expr(f"CASE WHEN {fault} IS NOT NULL THEN {fault} {' '.join(misfits + gaps)} END")
+    converted = rows.withColumns(dict(zip(value_of.values(), values)))
+    return with_computed(converted, "reject_reason", reason).selectExpr(
         *schemas.FILE_ROW.names,
-        f"IF(reject_reason IS NULL, NULL, {record_json}) AS record_json",
+        f"IF(reject_reason IS NULL, NULL, {record}) AS record_json",
         "reject_reason",
-        *(f"{values[name]} AS {quote_name(name)}" for name in target.names),
+        *(f"{value} AS {quote_name(name)}" for name, value in value_of.items()),
     )
 
 
-def _with_fields(export_rows: DataFrame, names: list[str]) -> DataFrame:
-    """Parse each record once, into ``_fields``: a map from lower-case column name to variant."""
-    record = F.when(is_json_object("record_json"), parse_object("record_json", "map<string, variant>"))
-    lowered = F.transform(
-        F.map_entries(record), lambda entry: F.struct(F.lower(entry["key"]).alias("key"), entry["value"])
+def _with_texts(export_rows: DataFrame, names: list[str]) -> DataFrame:
+    """Parse each record once, into ``_record``: its ``fault``, or the ``texts`` of the named fields in order."""
+    wanted = f"array({', '.join(map(quote_text, names))})"
+    matched = f"filter(arrays_zip(_keys, _texts), field -> array_contains({wanted}, field._keys))"
+    in_order = f"""map_values(map_zip_with(
+        map_from_arrays({wanted}, {wanted}),
+        IF(size(array_distinct(_keys)) = size(_keys), map_from_arrays(_keys, _texts), map_from_entries({matched})),
+        (key, name, text) -> text))"""
+    record = f"""CASE
+        WHEN _keys = {wanted} THEN struct(NULL AS fault, _texts AS texts)
+        WHEN _keys IS NULL THEN struct('record is no JSON object' AS fault, NULL AS texts)
+        WHEN size(array_distinct(_keys)) < size(_keys) AND size(array_intersect(_keys, {wanted})) < size({matched})
+            THEN struct('two keys match one column' AS fault, NULL AS texts)
+        ELSE struct(NULL AS fault, {in_order} AS texts)
+    END"""
+    fields = F.when(is_json_object("record_json"), parse_object("record_json", "map<string, string>"))
+    parsed = export_rows.withColumn("_fields", fields).withColumns(
+        {"_keys": F.expr("transform(map_keys(_fields), key -> lower(key))"), "_texts": F.map_values("_fields")}
     )
-    matched = F.filter(lowered, lambda entry: entry["key"].isin(names))
-    fault = F.when(F.col("_matched").isNull(), "record is no JSON object").when(
-        F.size(F.array_distinct("_matched.key")) < F.size("_matched"), "two keys match one column"
-    )
-    filled = F.filter("_matched", lambda entry: ~F.is_variant_null(entry["value"]))
-    rows = with_computed(export_rows, "_matched", matched).withColumn("_fault", fault)
-    return rows.withColumn("_fields", F.when(F.col("_fault").isNull(), F.map_from_entries(filled)))
-
+    return with_computed(parsed, "_record", F.expr(record))
 
-def conform_json(export_rows: DataFrame, target: StructType = schemas.FACT_COLUMNS) -> DataFrame:
-    """Judge file rows that come as one ``record_json`` object each."""
-    groups: dict[Converter, list[str]] = defaultdict(list)
-    for field in target:
-        groups[_converter(field)].append(field.name)
-    given = {name: f"_fields[{quote_text(name.lower())}]" for name in target.names}
 
-    # Converting all columns of a type as one array keeps the plan small, however wide the table is.
-    converted, values = {}, {}
-    for number, (convert, names) in enumerate(groups.items()):
-        members = F.expr(f"array({', '.join(given[name] for name in names)})")
-        converted[f"_group{number}"] = _each(members, convert)
-        values |= {name: f"_group{number}[{place}]" for place, name in enumerate(names)}
-    rows = _with_fields(export_rows, [name.lower() for name in target.names]).withColumns(converted)
-    return _judge(rows, target, values, given, "record_json")
+def _field_is_string(name: str) -> str:
+    """Reading values as text is fast but forgets their kind, so this parses the record again."""
+    return f"""exists(
+        map_entries(from_json(record_json, 'map<string, variant>')),
+        field -> lower(field.key) = {quote_text(name.lower())} AND schema_of_variant(field.value) = 'STRING')"""
 
 
-def _each(values: Column, convert: Converter) -> Column:
-    return F.transform(values, lambda value: convert(value))
+def conform_json(export_rows: DataFrame, target: StructType = schemas.FACT_COLUMNS) -> DataFrame:
+    """Judge file rows that come as one ``record_json`` object each."""
+    given = {name: f"_record.texts[{place}]" for place, name in enumerate(target.names)}
+    values = [F.expr(_Value(given[field.name], _field_is_string(field.name)).converted(field)) for field in target]
+    rows = _with_texts(export_rows, [name.lower() for name in target.names])
+    return _judge(rows, target, values, given, "_record.fault", "record_json")
 
 
-def _convert_column(value: Column, found: DataType, field: StructField) -> Column:
-    """Convert a typed column by the same rules as a JSON value."""
-    if found == schemas.STRING and field.dataType == schemas.TIME:
-        return parse_time(value, MILLISECOND_TIME)
+def _convert_column(column: str, found: DataType, field: StructField) -> Column:
+    """Convert a typed column by the same rules as a JSON value. One of the right type passes untouched."""
+    if found == field.dataType:
+        return F.expr(column)
     if found == TimestampType() and field.dataType == schemas.TIME:
-        return from_instant(value)
-    is_nested = family_of(found) == "VARIANT" and found != VariantType()
-    return _converter(field)(F.to_variant_object(value) if is_nested else value.try_cast("variant"))
-
-
-def conform_columns(file_rows: DataFrame, target: StructType = schemas.FACT_COLUMNS) -> DataFrame:
-    """Judge file rows that come as a typed ``record`` struct. Columns of the right type pass untouched."""
-    found = {field.name.lower(): field for field in file_rows.schema["record"].dataType}
-    converted, values, given = {}, {}, {}
-    for number, field in enumerate(target):
-        source = found.get(field.name.lower())
-        if source is None:
-            values[field.name] = f"CAST(NULL AS {field.dataType.simpleString()})"
-        elif source.dataType == field.dataType:
-            values[field.name] = f"record.{quote_name(source.name)}"
+        return from_instant(F.expr(column))
+    text = f"to_json({column})" if family_of(found) == "VARIANT" else f"CAST({column} AS string)"
+    return F.expr(_Value(text, str(found == schemas.STRING)).converted(field))
+
+
+def conform_columns(records: DataFrame, origin: list[Column], target: StructType = schemas.FACT_COLUMNS) -> DataFrame:
+    """Judge file rows that come as typed columns. ``origin`` gives each row's file version and ``row_no``."""
+    # The columns get plain names, since a file may call them anything. Packing them into one struct would
+    # do that too, but then Spark's search for constraints takes time exponential in their number.
+    aliases = {field.name: f"_given{place}" for place, field in enumerate(records.schema)}
+    rows = records.select(*origin, *(F.expr(f"{quote_name(name)} AS {alias}") for name, alias in aliases.items()))
+    found = {field.name.lower(): field for field in records.schema}
+    values, given = [], {}
+    for field in target:
+        if source := found.get(field.name.lower()):
+            given[field.name] = aliases[source.name]
+            values.append(_convert_column(given[field.name], source.dataType, field))
         else:
-            given[field.name] = f"record.{quote_name(source.name)}"
-            values[field.name] = f"_column{number}"
-            converted[f"_column{number}"] = _convert_column(F.expr(given[field.name]), source.dataType, field)
-    rows = file_rows.withColumns({**converted, "_fault": F.lit(None).cast("string")})
-    return _judge(rows, target, values, given, "to_json(record)")
+            values.append(F.lit(None).cast(field.dataType))
+    members = ", ".join(f"{quote_text(name)}, {alias}" for name, alias in aliases.items())
+    return _judge(rows, target, values, given, "CAST(NULL AS string)", f"to_json(named_struct({members}))")

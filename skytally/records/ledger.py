@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from skytally.functions.times import as_utc, time_literal
 from skytally.operators.keyed import latest_by
 from skytally.operators.ordering import assign_ids
-from skytally.session import materialize
 from skytally.sources.tables import StoredTable
 
 TO_FETCH = "to_fetch"
@@ -64,12 +63,12 @@ def waiting_jobs(entries: DataFrame, state: str) -> DataFrame:
     return current_entries(entries).where(in_state(state)).select("job_id")
 
 
-def log_moves(ledger: StoredTable, moves: DataFrame, run_id: str, logged_at: datetime) -> DataFrame:
-    """Append one entry per ``(job_id, job_state)`` row after all existing ones, and return the entries.
-
-    ``moves`` may bring ``staged_seq`` and ``reason``. Its other columns are returned but not stored.
-    """
+def next_entries(ledger: StoredTable, moves: DataFrame, run_id: str, logged_at: datetime) -> DataFrame:
+    """Make ``(job_id, job_state)`` rows, one per job, into entries that come after all existing ones."""
     stamped = moves.withColumns({"run_id": F.lit(run_id), "logged_at": time_literal(logged_at)})
-    entries = materialize(assign_ids(stamped, "entry_id", ledger.highest("entry_id"), ["job_id"]))
-    ledger.append(entries)
-    return entries
+    return assign_ids(stamped, "entry_id", ledger.highest("entry_id"), ["job_id"])
+
+
+def log_moves(ledger: StoredTable, moves: DataFrame, run_id: str, logged_at: datetime) -> None:
+    """Append one entry per ``(job_id, job_state)`` row. The rows may bring ``staged_seq`` and ``reason``."""
+    ledger.append(next_entries(ledger, moves, run_id, logged_at))

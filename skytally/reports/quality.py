@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytally.functions.columns import is_true, zero_if_null
-from skytally.functions.job_keys import key_name, key_slot
-from skytally.functions.times import hour_number, hour_start, seconds_between, utc_date
+from skytally.functions.job_keys import key_hour, key_name
+from skytally.functions.times import hour_start, seconds_between, utc_date
 from skytally.functions.weather import is_plausible
 from skytally.operators.frames import attach, union_by_name, with_computed
 from skytally.records import ledger
@@ -61,9 +61,9 @@ def count_failures(observations: DataFrame, failures: DataFrame) -> DataFrame:
 def missing_slots(observations: DataFrame) -> DataFrame:
     """Each run of hours for which a location has no job, between two for which it has. Only keys are read."""
     slots = (
-        with_computed(observations, "slot", key_slot("job_id"))
-        .where(F.col("slot").isNotNull())
-        .select(key_name("job_id").alias("location_name"), hour_number("slot").alias("hour"))
+        with_computed(observations, "hour", key_hour("job_id"))
+        .where(F.col("hour").isNotNull())
+        .select(key_name("job_id").alias("location_name"), "hour")
         .distinct()
     )
     next_hour = F.lead("hour").over(Window.partitionBy("location_name").orderBy("hour"))

@@ -1,10 +1,11 @@
 """Reports on the ledger: how long the queues are, how jobs move through them and what each run did."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytally.functions.columns import is_true, zero_if_null
 from skytally.functions.times import hour_number, hour_start, seconds_between
+from skytally.operators.frames import one_row
 from skytally.operators.keyed import latest_by
 from skytally.operators.ordering import with_adjacent
 from skytally.records import ledger
@@ -13,10 +14,10 @@ from skytally.records import ledger
 _ENTRY_IDS_PER_CHUNK = 2**20
 
 
-def queue_lengths(jobs: DataFrame, weight: Column | int = 1) -> DataFrame:
+def queue_lengths(jobs: DataFrame) -> DataFrame:
     """``(metric, gauge_value)`` for the four queues, empty ones included, from jobs and their ``job_state``."""
     lengths = [
-        zero_if_null(F.sum(F.when(ledger.in_state(state), weight))).cast("double").alias(gauge)
+        F.count_if(ledger.in_state(state)).cast("double").alias(gauge)
         for state, gauge in ledger.QUEUE_GAUGES.items()
     ]
     return jobs.agg(*lengths).unpivot([], list(ledger.QUEUE_GAUGES.values()), "metric", "gauge_value")
@@ -56,7 +57,7 @@ def hourly_backlog(entries: DataFrame) -> DataFrame:
         .groupBy("job_state", "from_hour", "to_hour")
         .agg(F.count("*").alias("jobs"), F.min("logged_at").alias("oldest_since"))
     )
-    empty_queues = entries.sparkSession.range(0, 1, numPartitions=1).select(
+    empty_queues = one_row(entries.sparkSession).select(
         F.explode(F.lit(list(ledger.QUEUE_GAUGES))).alias("job_state"),
         first_hour.alias("from_hour"),
         last_hour.alias("to_hour"),

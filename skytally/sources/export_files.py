@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from skytally import schemas
 from skytally.functions.times import from_instant
-from skytally.operators.frames import align, empty, spread, union_by_name
+from skytally.operators.frames import align, empty, gather_for_writing, spread, union_by_name
 from skytally.records.conform import conform_columns, conform_json, judged_schema
 from skytally.session import collect_bounded, materialize
 from skytally.sources import files
@@ -126,7 +126,7 @@ class ExportFolder:
     def _laid_out(self, records: DataFrame, export_date: Column) -> DataFrame:
         folders = {name: F.date_format(export_date, form) for name, form in _FOLDER_FORMATS.items()}
         columns = schemas.schema(schemas.EXPORT_FILE, **dict.fromkeys(folders, schemas.STRING))
-        return align(records.withColumns(folders), columns).hint("rebalance", *folders)
+        return gather_for_writing(align(records.withColumns(folders), columns), *folders)
 
     def _save(self, rows: DataFrame, mode: str) -> None:
         writer = rows.write.mode(mode).option("partitionOverwriteMode", "dynamic")
@@ -135,7 +135,7 @@ class ExportFolder:
     def _read_together(self, paths: list[str], target: StructType) -> DataFrame:
         rows = self.spark.read.options(mergeSchema=True, recursiveFileLookup=True).parquet(*_literal(paths))
         row_no = (F.col("_metadata.row_index") + 1).cast("int").alias("row_no")
-        return conform_columns(rows.select(*_file_version(), row_no, F.struct("*").alias("record")), target)
+        return conform_columns(rows, [*_file_version(), row_no], target)
 
     def _read_by_layout(self, paths: list[str], target: StructType) -> Iterator[DataFrame]:
         """Read files of equal schema together. One that Spark cannot read becomes a single rejected row."""
@@ -168,7 +168,7 @@ def _file_version() -> list[Column]:
 def _layout_of(content: str) -> Column:
     """A digest of a file's columns and types. Null if it is no Parquet or has two columns of one name."""
 
-    @F.udf("string")
+    @F.udf("string", useArrow=False)
     def describe(whole_file: bytes) -> str | None:
         try:
             found = pq.read_schema(pa.BufferReader(whole_file))

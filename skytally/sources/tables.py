@@ -16,7 +16,7 @@ from pyspark.sql.types import DataType, StructType
 
 from skytally import schemas
 from skytally.functions.job_keys import key_date
-from skytally.operators.frames import align, empty
+from skytally.operators.frames import align, empty, gather_for_writing
 from skytally.session import collect_bounded
 from skytally.sources import files
 
@@ -113,12 +113,11 @@ class StoredTable:
         return self.spark.read.schema(self.stored_schema()).parquet(self.path)
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
-        """Gather each partition's rows so that files are large. Rebalancing splits the big partitions."""
         if self.partitioning is None:
             return align(rows, self.stored_schema())
         column = self.partitioning.column
         placed = rows.withColumn(column, self.partitioning.value())
-        return align(placed, self.stored_schema()).hint("rebalance", column)
+        return gather_for_writing(align(placed, self.stored_schema()), column)
 
     def _save(self, rows: DataFrame, mode: str) -> None:
         writer = rows.write.mode(mode).option("partitionOverwriteMode", "dynamic")

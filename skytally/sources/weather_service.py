@@ -18,10 +18,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from skytally import schemas
+from skytally.functions.times import as_utc
+from skytally.operators.frames import union_by_name
 from skytally.operators.keyed import latest_by
 from skytally.records.responses import is_good_response
 
-_ATTEMPT = schemas.schema(
+_LAST_ATTEMPT = schemas.schema(
+    succeeded=schemas.BOOLEAN,
     attempts=schemas.INT,
     response_id=schemas.BIGINT,
     worker_id=schemas.BIGINT,
@@ -43,10 +46,10 @@ class FetchPolicy:
 
 
 class Transport(Protocol):
-    def attempts(self, jobs: DataFrame, policy: FetchPolicy) -> DataFrame:
-        """One row per attempt, and at least one per job.
+    def request(self, jobs: DataFrame, policy: FetchPolicy) -> DataFrame:
+        """Try each job until an answer is good or the policy gives up, and return its last attempt.
 
-        A row holds the job's columns, ``run_id``, the attempt's number as ``attempts``, ``response_id``,
+        A row holds the job's columns, ``run_id``, ``succeeded``, the number of ``attempts``, ``response_id``,
         ``worker_id``, ``received_at``, ``http_status``, ``body``, and a ``problem`` if no answer came.
         """
 
@@ -77,43 +80,56 @@ class HttpTransport:
     api_key: str = dataclasses.field(repr=False)
     get: Callable[[str, Mapping[str, Any], float], tuple[int, str]] = http_get
 
-    def attempts(self, jobs: DataFrame, policy: FetchPolicy) -> DataFrame:
-        result = schemas.schema(jobs.schema, _ATTEMPT)
+    def request(self, jobs: DataFrame, policy: FetchPolicy) -> DataFrame:
+        result = schemas.schema(jobs.schema, _LAST_ATTEMPT)
         arrow_schema = to_arrow_schema(result)
 
         def request_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             worker_id = TaskContext.get().partitionId()
             response_ids = itertools.count(worker_id, policy.max_concurrent)
             for batch in batches:
-                made = [
-                    {**job, **attempt, "worker_id": worker_id, "response_id": next(response_ids)}
+                answered = [
+                    {**job, **self._try_job(job, policy), "worker_id": worker_id, "response_id": next(response_ids)}
                     for job in batch.to_pylist()
-                    for attempt in self._try_job(job, policy)
                 ]
-                yield pa.RecordBatch.from_pylist(made, arrow_schema)
+                yield pa.RecordBatch.from_pylist(answered, arrow_schema)
 
         return jobs.repartition(policy.max_concurrent, "job_id").mapInArrow(request_all, result)
 
-    def _try_job(self, job: Mapping[str, Any], policy: FetchPolicy) -> Iterator[dict[str, Any]]:
+    def _try_job(self, job: Mapping[str, Any], policy: FetchPolicy) -> dict[str, Any]:
         query = {"lat": job["lat"], "lon": job["lon"], "units": "metric", "appid": self.api_key}
-        for number in range(1, policy.attempts + 1):
-            if number > 1:
-                time.sleep(policy.pause_seconds)
-            status = body = problem = None
-            try:
-                status, body = self.get(self.url, query, policy.timeout_seconds)
-            except Exception as error:
-                # Only the kind of error is kept, because its message may quote the URL with the key.
-                problem = type(error).__name__
-            received_at = datetime.now(UTC).replace(tzinfo=None)
-            yield dict(attempts=number, received_at=received_at, http_status=status, body=body, problem=problem)
-            if status is not None and status < 400 and _is_json_object(body):
-                return
+        for number in itertools.count(1):
+            attempt = self._attempt(query, policy.timeout_seconds)
+            if attempt["succeeded"] or number >= policy.attempts:
+                return {**attempt, "attempts": number, "received_at": as_utc(datetime.now(UTC))}
+            time.sleep(policy.pause_seconds)
+
+    def _attempt(self, query: Mapping[str, Any], timeout_seconds: float) -> dict[str, Any]:
+        try:
+            status, body = self.get(self.url, query, timeout_seconds)
+        except Exception as error:
+            # Only the kind of error is kept, because its message may quote the URL with the key.
+            return {"succeeded": False, "problem": type(error).__name__}
+        return {"succeeded": status < 400 and _is_json_object(body), "http_status": status, "body": body}
+
+
+def last_attempts(responses: DataFrame, policy: FetchPolicy = FetchPolicy()) -> DataFrame:
+    """For every recorded fetch, one ``(run_id, job_id)``: the attempt at which it stops, without the body."""
+    succeeded, number = F.col("succeeded"), F.col("attempts")
+    made = (
+        responses.withColumn("succeeded", is_good_response())
+        .drop("body", "site", "exec_time")
+        .distinct()
+        .withColumn("attempts", F.row_number().over(Window.partitionBy("run_id", "job_id").orderBy("response_id")))
+        .where(number <= policy.attempts)
+    )
+    first_good_else_last = [succeeded, F.when(succeeded, -number).otherwise(number)]
+    return latest_by(made, ["run_id", "job_id"], first_good_else_last)
 
 
 @dataclasses.dataclass(frozen=True)
 class ReplayTransport:
-    """Answers from recorded responses, by a join and without waiting.
+    """Answers from recorded responses, by joins and without waiting.
 
     A job is answered as in its own ``run_id`` or, with ``every_run``, once for each run that recorded it.
     Columns that the jobs lack, such as the coordinates, come from the recording.
@@ -122,43 +138,33 @@ class ReplayTransport:
     responses: DataFrame
     every_run: bool = False
 
-    def attempts(self, jobs: DataFrame, policy: FetchPolicy) -> DataFrame:
+    def request(self, jobs: DataFrame, policy: FetchPolicy) -> DataFrame:
         keys = ["job_id"] if self.every_run else ["run_id", "job_id"]
-        jobs = jobs.drop("run_id") if self.every_run else jobs
-        in_order = Window.partitionBy("run_id", "job_id").orderBy("response_id")
-        recorded = (
-            self.responses.drop("site", "exec_time", *(name for name in jobs.columns if name not in keys))
-            .distinct()
-            .withColumn("attempts", F.row_number().over(in_order))
-            .where(F.col("attempts") <= policy.attempts)
+        asked = jobs.drop("run_id") if self.every_run else jobs
+        recorded = last_attempts(self.responses.drop(*set(asked.columns) - set(keys)), policy)
+        # Bodies are large, so they are joined on only once it is known which are needed.
+        bodies = self.responses.where(F.col("http_status") < 400).select("response_id", "body")
+        answered = (
+            recorded.join(asked, keys)
+            .join(bodies.dropDuplicates(["response_id"]), "response_id", "left")
+            .withColumn("problem", F.when(F.col("http_status").isNull(), "timeout"))
         )
-        problem = F.when(F.col("response_id").isNull(), "not recorded").otherwise("timeout")
-        return jobs.join(recorded, keys, "left").withColumns(
-            {
-                "attempts": F.coalesce("attempts", F.lit(0)),
-                "problem": F.when(F.col("http_status").isNull(), problem),
-            }
+        unanswered = jobs.join(self.responses.select(*keys).distinct(), keys, "left_anti").withColumns(
+            {"succeeded": F.lit(False), "attempts": F.lit(0), "problem": F.lit("not recorded")}
         )
+        return union_by_name([answered, unanswered])
 
 
 def fetch(jobs: DataFrame, transport: Transport, policy: FetchPolicy = FetchPolicy()) -> DataFrame:
-    """One outcome per run and job: its first good attempt, or else its last.
+    """The outcome of every fetch: its ``body`` if it ``succeeded``, else an ``error_text``.
 
     Evaluating the result sends the requests, so store it before using it twice.
     """
-    succeeded, number = F.col("succeeded"), F.col("attempts")
-    judged = transport.attempts(jobs, policy).withColumn("succeeded", is_good_response())
-    outcomes = latest_by(judged, ["run_id", "job_id"], [succeeded, F.when(succeeded, -number).otherwise(number)])
+    succeeded = F.col("succeeded")
     error = (
         F.when(F.col("http_status").isNull(), F.concat_ws(": ", F.lit("no answer"), "problem"))
         .when(F.col("http_status") >= 400, F.format_string("status %d", "http_status"))
         .otherwise("body is no JSON object")
     )
-    return outcomes.withColumns(
-        {"body": F.when(succeeded, F.col("body")), "error_text": F.when(~succeeded, error)}
-    ).drop("problem")
-
-
-def recorded_outcomes(responses: DataFrame, policy: FetchPolicy = FetchPolicy()) -> DataFrame:
-    """The outcome of every fetch in a recording."""
-    return fetch(responses.select("run_id", "job_id").distinct(), ReplayTransport(responses), policy)
+    verdict = {"body": F.when(succeeded, F.col("body")), "error_text": F.when(~succeeded, error)}
+    return transport.request(jobs, policy).withColumns(verdict).drop("problem")

@@ -6,16 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally import schemas
-from skytally.analytics.readings import located, per_hour
+from skytally.analytics.readings import located
 from skytally.functions.columns import is_true
-from skytally.functions.times import hour_start, utc_date
+from skytally.functions.times import hour_number, hour_start, utc_date
 from skytally.functions.weather import plausible
 from skytally.operators.frames import union_by_name
 from skytally.plans.edits import keep_latest
 from skytally.plans.stores import BY_WEATHER_DATE
 from skytally.reports.daily import SUMMARY_KEY, dated_readings
 from skytally.schemas import BIGINT, BOOLEAN, DOUBLE, INT, STRING, TIME
-from skytally.session import materialize
 from skytally.sources.tables import Partitioning, StoredTable
 from skytally.streaming.feeds import Feed
 
@@ -123,9 +122,12 @@ def maintain_alerts(observations: Feed, folder: str) -> DataFrame:
     alerts = StoredTable(spark, f"{folder}/alerts", _ALERTS, by_date)
 
     def apply_batch(rows: DataFrame, _batch_id: int) -> None:
-        temperature = plausible("temperature")
-        arrived = materialize(
-            per_hour(rows, max_gust=F.max("wind_gust"), min_temp=F.min(temperature), max_temp=F.max(temperature))
+        arrived = located(rows).select(
+            "location_name",
+            hour_number("api_timestamp").alias("hour"),
+            F.col("wind_gust").alias("max_gust"),
+            plausible("temperature").alias("min_temp"),
+            plausible("temperature").alias("max_temp"),
         )
         days = set(hours.partition_sizes(arrived))
         hours.replace(_widest(union_by_name([hours.read(days), arrived])))

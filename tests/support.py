@@ -79,14 +79,14 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return [tuple(row) for row in (result.select(*columns) if columns else result).collect()]
 
 
-def _in_order(rows: Iterable[Sequence]) -> list[Sequence]:
+def _in_order(rows: DataFrame | Iterable[Sequence]) -> list[Sequence]:
     """Sort by the exact values first, so that rounding errors cannot change the order."""
 
     def key(row: Sequence) -> tuple:
         exact = [repr(value) for value in row if not isinstance(value, float)]
         return exact, [round(value, 6) for value in row if isinstance(value, float)]
 
-    return sorted(rows, key=key)
+    return sorted(rows_of(rows) if isinstance(rows, DataFrame) else rows, key=key)
 
 
 def _is_same(left: Any, right: Any) -> bool:
@@ -97,7 +97,7 @@ def _is_same(left: Any, right: Any) -> bool:
 
 def assert_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | Iterable[Sequence]) -> None:
     """Both hold the same rows, in any order and up to floating-point error."""
-    actual, expected = (_in_order(rows_of(side) if isinstance(side, DataFrame) else side) for side in (actual, expected))
+    actual, expected = _in_order(actual), _in_order(expected)
     for found, wanted in zip(actual, expected):
         assert len(found) == len(wanted) and all(map(_is_same, found, wanted)), f"{found} != {wanted}"
     assert len(actual) == len(expected)

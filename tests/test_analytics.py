@@ -124,9 +124,8 @@ def test_climate_types_of_the_sample_are_compact(spark):
 def test_coverage_is_not_the_sum_of_days(spark):
     rows = [reading(name, f"2024-01-0{day}") for name in ("a", "a", "", None) for day in (1, 2)]
     found = coverage(daily_sketches(facts(spark, [*rows, reading(None, "2024-02-01"), reading("b", None)])))
-    assert_rows(
-        found.where("period_kind <> 'day'").drop("period_start"), [("month", 8, 2, 6), ("month", 1, 0, 1), ("total", 9, 2, 7)]
-    )
+    expected = [("month", 8, 2, 6), ("month", 1, 0, 1), ("total", 9, 2, 7)]
+    assert_rows(found.where("period_kind <> 'day'").drop("period_start"), expected)
 
 
 def test_coverage_estimates_of_the_sample(spark, sample):

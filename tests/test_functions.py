@@ -55,8 +55,6 @@ def test_only_one_whole_json_value_is_json(spark):
 def test_numbers_as_text(spark):
     refused = dict.fromkeys(["12,5", "1e3", "NaN", "1d", " 1", "1\n", "", None])
     assert_maps(spark, numbers.parse_decimal, {"-12.5": -12.5, "64": 64.0, **refused})
-    wholes = {"64.00": 64, "9007199254740993": 9007199254740993, "64.5": None, str(2**63): None}
-    assert_maps(spark, numbers.parse_whole, {**wholes, **refused})
 
 
 def test_job_keys(spark):
@@ -64,7 +62,8 @@ def test_job_keys(spark):
     key = "20240310_02_a_b: c-d "
     assert evaluate(spark, lambda c: job_keys.job_key(c, F.lit("a_b: c-d ")), [slot], schemas.TIME) == [key]
     assert evaluate(spark, job_keys.key_name, [key]) == ["a_b: c-d "]
-    assert_maps(spark, job_keys.key_slot, {key: slot, **dict.fromkeys(["20240230_01_a", "20240115_24_a", "a", None])})
+    slots = {key: slot, **dict.fromkeys(["20240230_01_a", "20240115_24_a", "a", None])}
+    assert_maps(spark, lambda c: times.hour_start(job_keys.key_hour(c)), slots)
     assert_maps(spark, job_keys.key_date, {key: date(2024, 3, 10), **dict.fromkeys(["a", "2024", "00000101_", None])})
 
 

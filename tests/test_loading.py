@@ -62,6 +62,20 @@ def test_each_bad_row_is_rejected_alone_with_its_reason(spark):
     assert rows_of(accepted(judged), "humidity", "pressure", "raw_response") == [(64, None, '{"x":[1]}')]
 
 
+def test_whole_numbers_must_be_whole_and_fit(spark):
+    fitting = {"64.00": 64, "9007199254740993": 9007199254740993, 2**63 - 1: 2**63 - 1, 4.4e9: 4_400_000_000}
+    values = [*fitting, "64.5", str(2**63), 1e30, "12,5", "1e3", "NaN", "1d", " 1", "1\n", ""]
+    rows = dump(spark, export_file("f", [{"job_id": "a", "dt": value} for value in values])).export_rows
+    assert_rows(accepted(conform_json(rows)).select("row_no", "dt"), enumerate(fitting.values(), start=1))
+
+
+def test_text_that_looks_like_json_is_still_text(spark):
+    names = ["7", "true", '{"a": 1}', "[1]", "null"]
+    records = [{"job_id": "a", "City_Name": value} for value in [*names, 7, True, {"a": 1}, [1]]]
+    judged = conform_json(dump(spark, export_file("f", records)).export_rows)
+    assert_rows(accepted(judged).select("row_no", "city_name"), enumerate(names, start=1))
+
+
 def test_any_target_schema_can_be_given(spark):
     target = schemas.schema(**{"Is Wet": schemas.BOOLEAN, "a.b": schemas.INT})
     rows = dump(spark, export_file("f", [{"is wet": False, "A.B": "3"}, {"a.b": 2**31}])).export_rows

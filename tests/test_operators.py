@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from skytally.operators.components import connected_components
 from skytally.operators.frames import attach, rollup_with_total
 from skytally.operators.keyed import latest_by, upsert
-from skytally.operators.medians import exact_median, histogram
+from skytally.operators.medians import exact_medians
 from skytally.operators.ordering import assign_ids, number_rows, with_adjacent
 from skytally.operators.proximity import chain_groups, nearest, pairs_within
 from skytally.schemas import BIGINT, DOUBLE, STRING, schema
@@ -61,7 +61,8 @@ def test_latest_row_is_taken_whole(spark):
 @given(*[st.lists(st.tuples(st.sampled_from("abcd"), st.none() | st.floats(0, 9)), max_size=8)] * 2)
 def test_upsert_equals_writing_to_a_dict_and_can_be_repeated(spark, old, new):
     stored, incoming = (
-        frame(spark, KEYED, numbered(({"key": key, "value": value} for key, value in side), "id")) for side in (old, new)
+        frame(spark, KEYED, numbered(({"key": key, "value": value} for key, value in side), "id"))
+        for side in (old, new)
     )
     once = upsert(stored, incoming, "key", ["id"], ["id"]).drop("upsert_action")
     assert_rows(once.select("key", "value"), dict(old + new).items())
@@ -110,11 +111,24 @@ def test_adjacent_rows_are_found_across_chunks(spark, chunk_size):
     assert_rows(result.select("previous.id", "id", "following.id"), expected)
 
 
+@pytest.mark.parametrize("task_values", [0, 3, 1000])
+def test_medians_are_exact_whether_sorted_or_counted(spark, task_values):
+    rng = random.Random(9)
+    groups = [[rng.gauss(0, 0.01) for _ in range(size)] for size in (1, 2, 3, 4, 200, 201)]
+    groups += [[5.0] * 6, [-1.0, -1.0, 7.0, 7.0], [-0.0, 0.0, 1e300], [1.0] * 9 + [2.0] * 10]
+    rows = [{"key": str(key), "value": value} for key, values in enumerate(groups) for value in [*values, None]]
+    expected = []
+    for key, values in enumerate(groups):
+        median = statistics.median(values)
+        expected.append((str(key), len(values), median, statistics.median(abs(v - median) for v in values)))
+    assert_rows(exact_medians(frame(spark, KEYED, rows), ["key"], "value", True, task_values), expected)
+
+
 @given(st.lists(st.lists(st.floats(-0.2, 0.2) | st.sampled_from([-5.0, 0.0, 1e300]), min_size=1), min_size=10))
-def test_exact_median(spark, groups):
-    rows = [{"key": str(number), "value": value} for number, values in enumerate(groups) for value in values]
-    medians = exact_median(histogram(frame(spark, KEYED, rows), ["key"], "value"), ["key"])
-    assert_rows(medians, [(str(n), statistics.median(values), len(values)) for n, values in enumerate(groups)])
+def test_medians_of_arbitrary_groups(spark, groups):
+    rows = [{"key": str(key), "value": value} for key, values in enumerate(groups) for value in values]
+    expected = [(str(key), len(values), statistics.median(values)) for key, values in enumerate(groups)]
+    assert_rows(exact_medians(frame(spark, KEYED, rows), ["key"], "value", task_values=2), expected)
 
 
 @pytest.mark.parametrize("task_edges", [3, 10_000])

@@ -102,7 +102,9 @@ def test_staging_responses(trickle, snapshot, stores):
     columns = schemas.schema(job_id=schemas.STRING, response_id=schemas.BIGINT, api_timestamp=schemas.TIME)
     statement = f"SELECT {', '.join(columns.names)} FROM ({STATEMENTS['stream_stage_upsert']})"
     assert_matches_sql(align(stores.staging.read(), columns), statement, snapshot)
-    unusable = f"SELECT response_id FROM api_responses EXCEPT SELECT response_id FROM ({STATEMENTS['flatten_response']})"
+    unusable = f"""
+        SELECT response_id FROM api_responses EXCEPT SELECT response_id FROM ({STATEMENTS["flatten_response"]})
+    """
     assert_matches_sql(stores.unusable_responses.read().select("response_id"), unusable, snapshot)
 
 

@@ -49,7 +49,8 @@ def assert_transferred_once(stores):
 
 
 def test_a_clean_transfer(loaded):
-    assert transfer(loaded, NOON) == TransferReport(records_written=4, files_written=1, failed_jobs=2, deleted_records=5)
+    report = transfer(loaded, NOON)
+    assert report == TransferReport(records_written=4, files_written=1, failed_jobs=2, deleted_records=5)
     assert_transferred_once(loaded)
     assert job_histories(loaded)[TWICE] == ["to_export", "to_export", "to_delete", "done"]
 
