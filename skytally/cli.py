@@ -43,12 +43,13 @@ _LIVE_TABLES = {
 
 def _stores(args: Args) -> Stores:
     root = args.root if "://" in args.root else os.path.abspath(args.root)
-    return Stores.under(args.spark, root, args.fact_table)
+    return Stores.under(build_session(args.master), root, args.fact_table)
 
 
 def _transport(args: Args, every_run: bool) -> Transport:
     if args.replay:
-        return ReplayTransport(args.spark.read.schema(schemas.API_RESPONSES).parquet(args.replay), every_run)
+        recording = build_session(args.master).read.schema(schemas.API_RESPONSES).parquet(args.replay)
+        return ReplayTransport(recording, every_run)
     if API_KEY_VARIABLE not in os.environ:
         raise SystemExit(f"Put the service's key in the environment variable {API_KEY_VARIABLE}.")
     return HttpTransport(args.service_url, os.environ[API_KEY_VARIABLE])
@@ -77,12 +78,17 @@ def _stream(args: Args) -> DataFrame | None:
     stores = _stores(args)
     job, columns = (_INGESTING_STREAMS | _LIVE_TABLES)[args.name]
     progress = f"{stores.root}/progress/{args.name}"
-    feed = Feed(args.spark, args.input, columns, progress, args.max_files, args.poll_interval)
+    feed = Feed(stores.spark, args.input, columns, progress, args.max_files, args.poll_interval)
     return job(feed, stores if args.name in _INGESTING_STREAMS else f"{stores.root}/live")
 
 
+def _list_queries(_args: Args) -> None:
+    for name, query in sorted(named_queries().items()):
+        print(f"{name:30}{query.__doc__}")
+
+
 def _query(args: Args) -> DataFrame | None:
-    result = named_queries()[args.name](args.spark, args.snapshot)
+    result = named_queries()[args.name](build_session(args.master), args.snapshot)
     return result.write.parquet(args.output) if args.output else result
 
 
@@ -146,9 +152,10 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("--max-files", type=int, default=Feed.max_files_per_batch, help="files per batch")
     stream.add_argument("--poll-interval", help="such as '1 minute'; default: stop when all is done")
 
+    commands.add_parser("queries", help="list the named queries").set_defaults(run=_list_queries)
     query = commands.add_parser("query", help="run a named query on a snapshot")
     query.set_defaults(run=_query)
-    query.add_argument("name", choices=sorted(named_queries()), metavar="name", help="one of: %(choices)s")
+    query.add_argument("name", choices=sorted(named_queries()), metavar="name")
     query.add_argument("snapshot", help="folder with one <table>.parquet per table")
     query.add_argument("--output", help="new folder for the result as Parquet; default: show its first rows")
     return parser
@@ -171,5 +178,4 @@ def _present(result: Any) -> None:
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
-    args.spark = build_session(args.master)
     _present(args.run(args))
