@@ -28,8 +28,8 @@ Args = argparse.Namespace
 # Streams that feed the stores, and streams that keep tables of their own, each with the rows it reads.
 _INGESTING_STREAMS = {
     "stage-responses": (ingest.stage_responses, schemas.API_RESPONSES),
-    "append-exports": (ingest.append_exports, schemas.EXPORT_ROWS),
-    "merge-exports": (ingest.merge_exports, schemas.EXPORT_ROWS),
+    "append-exports": (ingest.append_exports, schemas.EXPORT_FILE),
+    "merge-exports": (ingest.merge_exports, schemas.EXPORT_FILE),
 }
 _LIVE_TABLES = {
     "daily-summary": (weather.maintain_summary, schemas.OBSERVATIONS),
@@ -136,6 +136,10 @@ def build_parser() -> argparse.ArgumentParser:
     ).add_argument("--day", type=day, required=True)
     job("sample-health", "record the six health gauges", lambda a: health.sample_health(_stores(a), a.run_time))
 
+    job(
+        "compact-ledger", "forget finished jobs", lambda a: upkeep.forget_finished_jobs(_stores(a).ledger, a.before)
+    ).add_argument("--before", type=time, required=True, help="keep the jobs with an entry from this time on")
+
     summarise = job("summarise", "rebuild the stored daily summary", _summarise)
     summarise.add_argument("--first", type=day)
     summarise.add_argument("--last", type=day)

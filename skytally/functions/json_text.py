@@ -8,24 +8,31 @@ from skytally.functions.columns import ColumnOrName, is_true
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def _null_flags(text: ColumnOrName, element_type: str) -> Column:
-    """Parse ``[text,null]`` and tell which elements are null.
+def _parse_to_end(text: ColumnOrName, value_type: str) -> Column:
+    """Parse ``[text,null]``, which has two elements if ``text`` is one value of the given type.
 
     Spark's parser stops after the first complete value. The closing element makes it read on to the
     end, so that trailing junk and second values are noticed.
     """
-    listed = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{element_type}>", _STANDARD_JSON)
-    return F.transform(listed, lambda element: element.isNull())
+    return F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{value_type}>", _STANDARD_JSON)
+
+
+def _null_flags(values: Column) -> Column:
+    return F.transform(values, lambda value: value.isNull())
+
+
+def _is_one_object(parsed: Column) -> Column:
+    return _null_flags(parsed) == F.expr("array(false, true)")
 
 
 def is_json_object(text: ColumnOrName) -> Column:
     """Whether ``text`` is exactly one JSON object. Never null."""
-    return is_true(_null_flags(text, "struct<>") == F.expr("array(false, true)"))
+    return is_true(_is_one_object(_parse_to_end(text, "struct<>")))
 
 
 def is_json(text: ColumnOrName) -> Column:
     """Whether ``text`` is exactly one JSON value of any kind. Never null."""
-    return is_true(F.slice(_null_flags(text, "string"), 2, 2) == F.expr("array(true)"))
+    return is_true(F.slice(_null_flags(_parse_to_end(text, "string")), 2, 2) == F.expr("array(true)"))
 
 
 def parse_object(text: ColumnOrName, declared_type: str) -> Column:
@@ -33,6 +40,12 @@ def parse_object(text: ColumnOrName, declared_type: str) -> Column:
     return F.from_json(text, declared_type, _STANDARD_JSON)
 
 
+def field_texts(text: ColumnOrName) -> Column:
+    """The top-level fields as a map from key to text, repeated keys included. Null unless ``is_json_object``."""
+    parsed = F.array(_parse_to_end(text, "map<string, string>"))
+    return F.get(F.get(F.filter(parsed, _is_one_object), 0), 0)
+
+
 def variant_text(value: Column) -> Column:
     """The value if it is a JSON string, else null."""
     return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))

@@ -6,11 +6,11 @@ from pyspark.sql import types as T
 
 from skytally.functions.columns import ColumnOrName
 
-# Warehouse type names by family.
+# Warehouse type names by family. A NUMBER or DECIMAL of scale 0 is an INTEGER instead.
 _TYPE_NAMES = {
     "STRING": ["VARCHAR", "TEXT", "STRING", "CHAR"],
     "INTEGER": ["INT", "INTEGER", "BIGINT", "SMALLINT", "TINYINT"],
-    "FLOAT": ["FLOAT", "DOUBLE", "REAL"],
+    "FLOAT": ["FLOAT", "DOUBLE", "REAL", "NUMBER", "DECIMAL"],
     "VARIANT": ["VARIANT", "OBJECT", "ARRAY"],
     "BOOLEAN": ["BOOL", "BOOLEAN"],
     "DATE": ["DATE"],
@@ -32,12 +32,11 @@ _SPARK_TYPES = {
 def type_family(type_text: ColumnOrName) -> Column:
     """The family of a described type such as ``NUMBER(38,0)``. An unknown type is a family of its own."""
     text = F.upper(F.trim(type_text))
-    name = F.regexp_extract(text, r"^[\p{L}_]*", 0)
+    pairs = ", ".join(f"'{name}', '{family}'" for family, names in _TYPE_NAMES.items() for name in names)
     return F.coalesce(
-        *(F.when(name.isin(names), family) for family, names in _TYPE_NAMES.items()),
         F.when(text.rlike(r"^(NUMBER|DECIMAL)\(\d+,0\)\z"), "INTEGER"),
-        F.when(name.isin("NUMBER", "DECIMAL"), "FLOAT"),
         F.when(text.startswith("TIMESTAMP"), "TIMESTAMP"),
+        F.try_element_at(F.expr(f"map({pairs})"), F.regexp_extract(text, r"^[\p{L}_]*", 0)),
         text,
     )
 

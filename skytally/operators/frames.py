@@ -40,12 +40,12 @@ def one_row(spark: SparkSession) -> DataFrame:
 
 
 def with_computed(rows: DataFrame, name: str, costly: Column) -> DataFrame:
-    """Add a column that is evaluated once per row.
+    """Add or replace a column that is evaluated once per row.
 
     Spark copies an ordinary column's expression into every later filter that uses it. It never does
     that with the output of a generator.
     """
-    return rows.select("*", F.explode(F.array(costly)).alias(name))
+    return rows.withColumn(name, costly).withColumn(name, F.explode(F.array(name)))
 
 
 def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

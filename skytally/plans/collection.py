@@ -1,6 +1,7 @@
 """Collection: from the location list to staged records that wait for export."""
 
 import dataclasses
+import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from skytally.functions.job_keys import key_name
 from skytally.operators.keyed import latest_by
 from skytally.plans.edits import overwrite_keys
-from skytally.plans.staging import as_staged
+from skytally.plans.staging import as_staged, versioned
 from skytally.plans.stores import Stores
 from skytally.records import ledger
 from skytally.records.jobs import Slots, distinct_places, jobs_for
@@ -18,6 +19,8 @@ from skytally.session import materialize
 from skytally.sources.location_lists import read_location_list
 from skytally.sources.weather_service import FetchPolicy, Transport, fetch
 
+log = logging.getLogger(__name__)
+
 
 @dataclasses.dataclass(frozen=True)
 class CollectionReport:
@@ -88,11 +91,12 @@ def _work_off(
     best = materialize(latest_by(outcomes, ["job_id"], ["succeeded", "received_at", "response_id"]))
 
     # The queueing entry's id serves as the record's version: it is unique and grows with every rerun.
-    identity = {"seq": F.col("queued_as"), "doc_id": F.format_string("%024x", "queued_as")}
-    records = as_staged(flatten(best.where("succeeded")).withColumns(identity))
+    records = as_staged(versioned(flatten(best.where("succeeded")), "queued_as"))
     processed = overwrite_keys(stores.staging, records)
 
     state = F.when(F.col("succeeded"), ledger.TO_EXPORT).otherwise(ledger.FETCH_FAILED)
     moves = best.select("job_id", state.alias("job_state"), F.col("error_text").alias("reason"))
     ledger.log_moves(stores.ledger, moves, ledger.run_name("collect", run_time), run_time)
-    return CollectionReport(job_count, processed, job_count - processed)
+    report = CollectionReport(job_count, processed, job_count - processed)
+    log.info("%s", report)
+    return report

@@ -12,11 +12,6 @@ from skytally.reports.queues import queue_lengths, row_counts
 from skytally.sources.tables import StoredTable
 
 
-def record_gauges(metrics: StoredTable, gauges: DataFrame, sample_time: datetime, taken_by: str) -> None:
-    """Append ``(metric, gauge_value)`` rows to the metrics table."""
-    metrics.append(gauges.withColumns({"ts": time_literal(sample_time), "taken_by": F.lit(taken_by)}))
-
-
 def samples_at(metrics: StoredTable, sample_time: datetime) -> DataFrame:
     return metrics.read([as_utc(sample_time).date()]).where(F.col("ts") == time_literal(sample_time))
 
@@ -27,6 +22,6 @@ def sample_health(stores: Stores, sample_time: datetime, taken_by: str = "sample
     A store that does not exist yet counts 0. Any other read error is raised, because a false zero would
     look like a healthy, empty queue.
     """
-    queues = queue_lengths(current_entries(stores.ledger.read()))
+    queues = queue_lengths(current_entries(stores.ledger.read()).withColumn("jobs", F.lit(1)))
     gauges = queues.union(row_counts(stores.staging.read(), stores.facts.read()))
-    record_gauges(stores.metrics, gauges, sample_time, taken_by)
+    stores.metrics.append(gauges.withColumns({"ts": time_literal(sample_time), "taken_by": F.lit(taken_by)}))

@@ -1,6 +1,8 @@
 """Loading export files into the fact table, by appending new files or by merging a date on the job key."""
 
 import dataclasses
+import logging
+import time
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
@@ -19,6 +21,8 @@ from skytally.session import materialize, run_together
 from skytally.sources.export_files import ExportSource
 from skytally.sources.tables import StoredTable
 
+log = logging.getLogger(__name__)
+
 # Of several export rows for one job, the greatest in this order wins a merge.
 MERGE_ORDER = ("processed_at", "file_path", "row_no")
 
@@ -30,7 +34,7 @@ class LoadReport:
     files_loaded: int
     rows_loaded: int
     rows_rejected: int
-    files_with_rejects: DataFrame
+    files_with_rejects: DataFrame = dataclasses.field(repr=False)
 
 
 @dataclasses.dataclass(frozen=True)
@@ -40,7 +44,7 @@ class MergeReport:
     new_keys: int
     updated_keys: int
     total_keys: int
-    files_with_rejects: DataFrame
+    files_with_rejects: DataFrame = dataclasses.field(repr=False)
 
 
 def file_columns(facts: StoredTable) -> StructType:
@@ -54,15 +58,18 @@ def unloaded_versions(source: ExportSource, history: DataFrame, export_date: dat
     return source.versions(export_date).join(loaded, schemas.FILE_VERSION.names, "left_anti")
 
 
-def with_load_seq(rows: DataFrame, facts: StoredTable) -> DataFrame:
-    """Number file rows after all that were loaded before."""
-    return assign_ids(rows, "load_seq", facts.highest("load_seq"), schemas.FILE_ROW.names)
+def with_load_seq(rows: DataFrame) -> DataFrame:
+    """Number file rows after all that were loaded before.
+
+    Finding the greatest number so far would scan the whole fact table. The numbers start at the clock's
+    nanoseconds instead, which advance far faster than any load can use them up.
+    """
+    return assign_ids(rows, "load_seq", time.time_ns(), schemas.FILE_ROW.names)
 
 
 def append_accepted(facts: StoredTable, judged: DataFrame) -> int:
     """Append the accepted rows, except those that an interrupted run left. Returns the number accepted."""
-    offered = append_missing(facts, accepted(judged), schemas.FILE_ROW.names, lambda new: with_load_seq(new, facts))
-    return sum(offered.values())
+    return sum(append_missing(facts, accepted(judged), schemas.FILE_ROW.names, with_load_seq).values())
 
 
 def set_rejects_aside(rejected_rows: StoredTable, judged: DataFrame) -> int:
@@ -95,7 +102,9 @@ def load_new_files(
     rows_loaded, rows_rejected = store_judged(stores, judged)
     if file_count := versions.count():
         stores.load_history.append(versions.withColumn("loaded_at", time_literal(load_time)))
-    return LoadReport(file_count, rows_loaded, rows_rejected, files_with_rejects(judged))
+    report = LoadReport(file_count, rows_loaded, rows_rejected, files_with_rejects(judged))
+    log.info("%s", report)
+    return report
 
 
 def rows_loaded_since(stores: Stores, load_time: datetime) -> DataFrame:
@@ -126,7 +135,9 @@ def merge_export_date(stores: Stores, export_date: date, source: ExportSource |
     )
     total_keys = facts.read().select("job_id").distinct().count()
     status = "success" if staged_keys else "skipped"
-    return MergeReport(status, staged_keys, new_keys, staged_keys - new_keys, total_keys, files_with_rejects(judged))
+    report = MergeReport(status, staged_keys, new_keys, staged_keys - new_keys, total_keys, files_with_rejects(judged))
+    log.info("%s", report)
+    return report
 
 
 def _merge(facts: StoredTable, judged: DataFrame) -> tuple[int, int]:
@@ -137,6 +148,6 @@ def _merge(facts: StoredTable, judged: DataFrame) -> tuple[int, int]:
     stored = facts.read(slot_dates)
     known = stored.select("job_id", F.lit("updated").alias("merge_action")).distinct()
     marked = merge_winners(judged).join(known, "job_id", "left").fillna({"merge_action": "inserted"})
-    winners = materialize(with_load_seq(marked, facts))
+    winners = materialize(with_load_seq(marked))
     facts.replace(replace_by_key(stored, winners, "job_id"))
     return tuple(winners.agg(F.count("*"), F.count_if(F.col("merge_action") == "inserted")).first())

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.operators.frames import align
@@ -18,6 +18,16 @@ def as_staged(records: DataFrame) -> DataFrame:
     return align(records, STAGING)
 
 
+def versioned(records: DataFrame, number: str) -> DataFrame:
+    """Give new records their ``seq`` and ``doc_id`` from a column that is unique and grows over time."""
+    return records.withColumns({"seq": F.col(number), "doc_id": F.lower(F.lpad(F.hex(number), 24, "0"))})
+
+
+def write_order() -> list[Column]:
+    """Of several staged records with one key, the greatest in this order was written last."""
+    return [F.col("processed_at").try_cast("timestamp_ntz"), F.col("response_id")]
+
+
 def append_records(staging: StoredTable, records: DataFrame) -> None:
     """Insert records without looking at their keys. An empty batch writes nothing."""
     if not records.isEmpty():
@@ -34,7 +44,7 @@ def upsert_records(staging: StoredTable, keyless: StoredTable, records: DataFram
     stored, stored_keyless = split_by_key(as_staged(staging.read()), key)
     incoming, incoming_keyless = split_by_key(as_staged(records), key)
     keyless.append(stored_keyless.union(incoming_keyless).exceptAll(keyless.read()))
-    merged = upsert(stored, incoming, key, stored_order=["seq"], incoming_order=["processed_at", "response_id"])
+    merged = upsert(stored, incoming, key, stored_order=["seq"], incoming_order=write_order())
     staging.replace(merged, staging.partitions())
 
 

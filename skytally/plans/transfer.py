@@ -5,6 +5,7 @@ and a run that stops anywhere is finished by running it again with the same run
 """
 
 import dataclasses
+import logging
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +22,8 @@ from skytally.records.cleaning import clean_for_export, is_convertible, normaliz
 from skytally.session import materialize
 from skytally.sources.export_files import ExportFolder
 
+log = logging.getLogger(__name__)
+
 # Scheduled runs start every three hours, a quarter past the hour.
 RUN_EVERY_MINUTES = 180
 RUN_OFFSET_MINUTES = 15
@@ -112,7 +115,9 @@ def transfer(stores: Stores, run_time: datetime) -> TransferReport:
         raise
 
     ledger.log_moves(stores.ledger, moves_after_write(outcomes), ledger.run_name("export", run_time), run_time)
-    return TransferReport(record_count, file_count, failed_jobs, purge(stores, run_time))
+    report = TransferReport(record_count, file_count, failed_jobs, purge(stores, run_time))
+    log.info("%s", report)
+    return report
 
 
 def _export_once(exports: ExportFolder, records: DataFrame, export_date: date) -> int:

@@ -1,14 +1,18 @@
 """Upkeep of the stores: removing repeats, repairing lost values, testing the data and compacting the ledger."""
 
 from collections.abc import Collection
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skytally.functions.times import time_literal
 from skytally.operators.keyed import latest_by
+from skytally.plans.edits import delete_rows
+from skytally.records.ledger import DONE, FETCH_FAILED, current_entries, in_state
 from skytally.records.responses import fill_from_raw
 from skytally.reports.quality import count_failures, failing_rows
+from skytally.session import materialize
 from skytally.sources.tables import StoredTable, publish
 
 
@@ -41,3 +45,19 @@ def repair_columns(
 def check_quality(observations: DataFrame, failures_path: str) -> DataFrame:
     """Store every row that fails a data test with the rules it fails, and count them per day and rule."""
     return count_failures(observations, publish(failing_rows(observations), failures_path))
+
+
+def forget_finished_jobs(ledger: StoredTable, before: datetime) -> int:
+    """Delete the entries of the jobs that ended before ``before``, and return their number.
+
+    Every stage reads the ledger, so this keeps its cost in line with the open work. The job with the newest
+    entry always stays, which keeps entry ids from being handed out twice.
+    """
+    entries = ledger.read()
+    finished = current_entries(entries, "logged_at", logged_at=F.max("logged_at")).where(
+        in_state(DONE, FETCH_FAILED)
+        & (F.col("logged_at") < time_literal(before))
+        & (F.col("entry_id") < ledger.highest("entry_id"))
+    )
+    marks = materialize(finished.select("job_id", F.lit(True).alias("is_finished")))
+    return delete_rows(ledger, "is_finished", entries.join(marks, "job_id", "left"))

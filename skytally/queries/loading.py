@@ -33,6 +33,11 @@ def _judged_with_rejects_stored(spark: SparkSession, folder: str) -> DataFrame:
     return judged
 
 
+def scan_day_partition(spark: SparkSession, folder: str, export_date: date = MERGE_DATE) -> DataFrame:
+    """The rows of the export files in one date's folder."""
+    return export_dump(spark, folder).on(export_date)
+
+
 def conform_by_name(spark: SparkSession, folder: str) -> DataFrame:
     """Fit the export rows to the fact table's columns, setting aside the rows that do not fit."""
     return accepted(_judged_with_rejects_stored(spark, folder)).select("file_path", "row_no", *_FLAT)

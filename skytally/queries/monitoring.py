@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skytally.plans.health import sample_health, samples_at
 from skytally.plans.stores import Stores
-from skytally.queries._trial import SAMPLE_TIME, SNAPSHOT_TIME, observations
+from skytally.plans.upkeep import forget_finished_jobs
+from skytally.queries._trial import SAMPLE_TIME, SNAPSHOT_TIME, observations, scratch_copy
 from skytally.reports import gauges, queues, service
 from skytally.sources.snapshot import read_snapshot, snapshot_table
 from skytally.sources.weather_service import last_attempts
@@ -62,6 +63,13 @@ def stage_transitions(spark: SparkSession, folder: str) -> DataFrame:
     return queues.transitions(read_snapshot(spark, folder, "job_ledger"))
 
 
+def compact_ledger(spark: SparkSession, folder: str, before: datetime = SNAPSHOT_TIME) -> DataFrame:
+    """Forget the jobs that are finished, and return the ledger that is left."""
+    ledger = scratch_copy(spark, folder, "ledger").ledger
+    forget_finished_jobs(ledger, before)
+    return ledger.read().select(*ledger.columns.names)
+
+
 def latest_gauge(spark: SparkSession, folder: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
     """The last known length of each site's queues within six hours."""
     return gauges.backlog_panels(read_snapshot(spark, folder, "gauge_samples"), as_of)

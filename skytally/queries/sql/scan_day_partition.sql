@@ -1,9 +1 @@
-SELECT * EXCLUDE (load_seq, raw_response, export_date) REPLACE (
-        strftime(processed_at, '%Y-%m-%d %H:%M:%S.%g') AS processed_at,
-        strftime(api_timestamp, '%Y-%m-%d %H:%M:%S.%g') AS api_timestamp,
-        strftime(sunrise, '%Y-%m-%d %H:%M:%S.%g') AS sunrise,
-        strftime(sunset, '%Y-%m-%d %H:%M:%S.%g') AS sunset
-    ),
-    2024 AS year, 1 AS month, 15 AS day
-FROM {{_export_dates}}
-WHERE export_date = DATE '2024-01-15'
+SELECT * FROM export_rows WHERE contains(file_path, '/year=2024/month=01/day=16/')

@@ -1,6 +1,6 @@
 """From staging to export files."""
 
-from datetime import date, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,11 +10,10 @@ from skytally.operators.frames import union_by_name
 from skytally.plans import transfer
 from skytally.plans.drills import expecting_fault, with_broken_exports
 from skytally.plans.stores import Stores
-from skytally.queries._trial import REPORT_DAY, TRANSFER_TIME, observations, scratch_copy
+from skytally.queries._trial import TRANSFER_TIME, observations, scratch_copy
 from skytally.records import ledger
 from skytally.records.cleaning import clean_for_export, drop_internal_columns
 from skytally.session import materialize
-from skytally.sources.export_files import ExportFolder
 from skytally.sources.snapshot import read_snapshot
 
 
@@ -27,12 +26,6 @@ def _moves_after_write(spark: SparkSession, folder: str, state: str) -> DataFram
     return transfer.moves_after_write(outcomes).where(ledger.in_state(state))
 
 
-def _exported_history(spark: SparkSession, folder: str) -> ExportFolder:
-    exports = Stores.scratch(spark).exports
-    transfer.export_history(observations(spark, folder), exports, TRANSFER_TIME)
-    return exports
-
-
 def _stock_take(stores: Stores, phase: str) -> DataFrame:
     """One row of counts, taken from the stores as they are now."""
     states = {"pending_jobs": ledger.TO_EXPORT, "failed_jobs": ledger.EXPORT_FAILED, "done_jobs": ledger.DONE}
@@ -128,24 +121,20 @@ def requeue_failed(spark: SparkSession, folder: str, run_time: datetime = TRANSF
     return failed.join(after, "job_id")
 
 
-def export_partitioned(spark: SparkSession, folder: str) -> DataFrame:
+def export_partitioned(spark: SparkSession, folder: str, run_time: datetime = TRANSFER_TIME) -> DataFrame:
     """Export the whole history to date folders, and describe each folder from its files."""
-    # Grouping by the numbers formats each folder's name once, not once per row.
-    folders = (
-        _exported_history(spark, folder)
-        .read()
-        .groupBy("year", "month", "day")
+    exports = Stores.scratch(spark).exports
+    transfer.export_history(observations(spark, folder), exports, run_time)
+    day = ("year", "month", "day")
+    return (
+        exports.read()
+        .groupBy(*day)
         .agg(
-            F.format_string("year=%04d/month=%02d/day=%02d", "year", "month", "day").alias("folder"),
+            F.format_string("year=%04d/month=%02d/day=%02d", *day).alias("folder"),
             F.count("*").alias("row_count"),
             F.count_distinct("job_id").alias("job_count"),
             F.min("api_timestamp").alias("first_reading"),
             F.max("api_timestamp").alias("last_reading"),
         )
+        .drop(*day)
     )
-    return folders.drop("year", "month", "day")
-
-
-def scan_day_partition(spark: SparkSession, folder: str, export_date: date = REPORT_DAY) -> DataFrame:
-    """Export the whole history, then read a single date's folder without listing the others."""
-    return _exported_history(spark, folder).read(export_date).drop("raw_response")

@@ -7,15 +7,13 @@ column. The result of both entry points is a set of *judged rows*, as described
 The expressions are written as SQL, because building them call by call is slow for a wide table.
 """
 
-import dataclasses
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructField, StructType, TimestampType, VariantType
+from pyspark.sql.types import DataType, NumericType, StructField, StructType, TimestampType
 
 from skytally import schemas
 from skytally.functions.columns import quote_name, quote_text
-from skytally.functions.json_text import is_json_object, parse_object
+from skytally.functions.json_text import field_texts
 from skytally.functions.numbers import PLAIN_DECIMAL, WHOLE_DECIMAL
 from skytally.functions.times import ISO_TIME, MILLISECOND_TIME, from_instant
 from skytally.functions.type_families import family_of
@@ -40,42 +38,45 @@ def rejected(judged: DataFrame) -> DataFrame:
     return judged.where(F.col("reject_reason").isNotNull()).select(*REJECTED_ROWS.names)
 
 
-@dataclasses.dataclass(frozen=True)
-class _Value:
-    """SQL for the text of a value, and for whether the value is a string. The latter may be costly."""
-
-    text: str
-    is_string: str
-
-    def converted(self, field: StructField) -> str:
-        """SQL for the value in the field's type, or null if it does not fit.
-
-        ``is_string`` is asked only when the text alone does not settle the matter, which is rare.
-        """
-        text, kind = self.text, field.dataType
-        cast = f"try_cast({text} AS {kind.simpleString()})"
-        exact = f"try_cast({text} AS decimal(38, 18))"
-        rules = {
-            schemas.STRING: {f"NOT {self._matches(_NON_STRING)} OR {self.is_string}": text},
-            schemas.DOUBLE: {f"{self._matches(PLAIN_DECIMAL)} OR NOT {self.is_string}": cast},
-            schemas.TIME: {self._matches(MILLISECOND_TIME): cast},
-            schemas.DATE: {self._matches(ISO_TIME): cast},
-            schemas.BOOLEAN: {f"{text} IN ('true', 'false')": cast},
-            VariantType(): {"true": f"coalesce(try_parse_json({text}), {cast})"},
-        }
-        rules[schemas.BIGINT] = rules[schemas.INT] = {
-            self._matches(WHOLE_DECIMAL): f"try_cast(substring_index({text}, '.', 1) AS {kind.simpleString()})",
-            f"{exact} % 1 = 0 AND NOT {self.is_string}": f"try_cast({exact} AS {kind.simpleString()})",
-        }
-        if field.metadata.get(schemas.HOLDS_JSON):
-            return text
-        if kind not in rules:
-            raise ValueError(f"Cannot load the column {field.name} of type {kind.simpleString()}.")
-        cases = " ".join(f"WHEN {fits} THEN {value}" for fits, value in rules[kind].items())
-        return f"CASE WHEN {text} IS NULL THEN NULL {cases} END"
-
-    def _matches(self, pattern: str) -> str:
-        return f"{self.text} RLIKE {quote_text(pattern)}"
+def _matches(text: str, pattern: str) -> str:
+    return f"{text} RLIKE {quote_text(pattern)}"
+
+
+def _converted(text: str, is_string: str, field: StructField) -> Column:
+    """A value in the field's type, or null if it does not fit, from SQL for its text and for its kind."""
+    if field.metadata.get(schemas.HOLDS_JSON):
+        return F.expr(text)
+    kind = field.dataType.simpleString()
+    cast, exact = f"try_cast({text} AS {kind})", f"try_cast({text} AS decimal(38, 18))"
+    match kind:
+        case "string":
+            cases = {f"NOT {_matches(text, _NON_STRING)} OR {is_string}": text}
+        case "double":
+            cases = {f"{_matches(text, PLAIN_DECIMAL)} OR NOT {is_string}": cast}
+        case "bigint" | "int":
+            cases = {
+                _matches(text, WHOLE_DECIMAL): f"try_cast(substring_index({text}, '.', 1) AS {kind})",
+                f"NOT {is_string} AND {exact} % 1 = 0": f"try_cast({exact} AS {kind})",
+            }
+        case "timestamp_ntz":
+            cases = {_matches(text, MILLISECOND_TIME): cast}
+        case "date":
+            cases = {_matches(text, ISO_TIME): cast}
+        case "boolean":
+            cases = {f"{text} IN ('true', 'false')": cast}
+        case "variant":
+            cases = {"true": f"coalesce(try_parse_json({text}), {cast})"}
+        case _:
+            raise ValueError(f"Cannot load the column {field.name} of type {kind}.")
+    branches = " ".join(f"WHEN {fits} THEN {value}" for fits, value in cases.items())
+    return F.expr(f"CASE {branches} END")
+
+
+def _is_doubtful(text: str, field: StructField) -> str:
+    """SQL for whether the text alone leaves open if a value fits: ``7`` as a string, or ``1e2`` as a number."""
+    if field.dataType == schemas.STRING and not field.metadata.get(schemas.HOLDS_JSON):
+        return _matches(text, _NON_STRING)
+    return f"contains({text}, 'E') OR contains({text}, 'e')" if isinstance(field.dataType, NumericType) else "false"
 
 
 def _judge(
@@ -121,25 +122,31 @@ def _with_texts(export_rows: DataFrame, names: list[str]) -> DataFrame:
             THEN struct('two keys match one column' AS fault, NULL AS texts)
         ELSE struct(NULL AS fault, {in_order} AS texts)
     END"""
-    fields = F.when(is_json_object("record_json"), parse_object("record_json", "map<string, string>"))
-    parsed = export_rows.withColumn("_fields", fields).withColumns(
+    parsed = export_rows.withColumn("_fields", field_texts("record_json")).withColumns(
         {"_keys": F.expr("transform(map_keys(_fields), key -> lower(key))"), "_texts": F.map_values("_fields")}
     )
-    return with_computed(parsed, "_record", F.expr(record))
+    return parsed.withColumn("_record", F.expr(record))
+
 
+def conform_json(export_rows: DataFrame, target: StructType = schemas.FACT_COLUMNS) -> DataFrame:
+    """Judge file rows that come as one ``record_json`` object each.
 
-def _field_is_string(name: str) -> str:
-    """Reading values as text is fast but forgets their kind, so this parses the record again."""
-    return f"""exists(
+    Reading values as text is fast but forgets which were strings. The few records for which that matters
+    are parsed a second time.
+    """
+    given = {name: f"_record.texts[{place}]" for place, name in enumerate(target.names)}
+    has_doubt = " OR ".join(_is_doubtful(given[field.name], field) for field in target)
+    string_keys = """transform(
         map_entries(from_json(record_json, 'map<string, variant>')),
-        field -> lower(field.key) = {quote_text(name.lower())} AND schema_of_variant(field.value) = 'STRING')"""
+        field -> IF(schema_of_variant(field.value) = 'STRING', lower(field.key), ''))"""
+    record = f"struct(_record.fault, _record.texts, IF({has_doubt}, {string_keys}, NULL) AS strings)"
+    rows = with_computed(_with_texts(export_rows, [name.lower() for name in target.names]), "_record", F.expr(record))
 
+    def is_string(name: str) -> str:
+        # The lambda also keeps Spark from fusing all conversions into one method, too long for the JVM to compile.
+        return f"exists(_record.strings, key -> key = {quote_text(name.lower())})"
 
-def conform_json(export_rows: DataFrame, target: StructType = schemas.FACT_COLUMNS) -> DataFrame:
-    """Judge file rows that come as one ``record_json`` object each."""
-    given = {name: f"_record.texts[{place}]" for place, name in enumerate(target.names)}
-    values = [F.expr(_Value(given[field.name], _field_is_string(field.name)).converted(field)) for field in target]
-    rows = _with_texts(export_rows, [name.lower() for name in target.names])
+    values = [_converted(given[field.name], is_string(field.name), field) for field in target]
     return _judge(rows, target, values, given, "_record.fault", "record_json")
 
 
@@ -150,7 +157,7 @@ def _convert_column(column: str, found: DataType, field: StructField) -> Column:
     if found == TimestampType() and field.dataType == schemas.TIME:
         return from_instant(F.expr(column))
     text = f"to_json({column})" if family_of(found) == "VARIANT" else f"CAST({column} AS string)"
-    return F.expr(_Value(text, str(found == schemas.STRING)).converted(field))
+    return _converted(text, str(found == schemas.STRING), field)
 
 
 def conform_columns(records: DataFrame, origin: list[Column], target: StructType = schemas.FACT_COLUMNS) -> DataFrame:

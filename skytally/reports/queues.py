@@ -14,13 +14,13 @@ from skytally.records import ledger
 _ENTRY_IDS_PER_CHUNK = 2**20
 
 
-def queue_lengths(jobs: DataFrame) -> DataFrame:
-    """``(metric, gauge_value)`` for the four queues, empty ones included, from jobs and their ``job_state``."""
+def queue_lengths(counts: DataFrame) -> DataFrame:
+    """``(metric, gauge_value)`` for the four queues, empty ones included, from ``(job_state, jobs)`` rows."""
     lengths = [
-        F.count_if(ledger.in_state(state)).cast("double").alias(gauge)
+        zero_if_null(F.sum(F.when(ledger.in_state(state), F.col("jobs")))).cast("double").alias(gauge)
         for state, gauge in ledger.QUEUE_GAUGES.items()
     ]
-    return jobs.agg(*lengths).unpivot([], list(ledger.QUEUE_GAUGES.values()), "metric", "gauge_value")
+    return counts.agg(*lengths).unpivot([], list(ledger.QUEUE_GAUGES.values()), "metric", "gauge_value")
 
 
 def row_counts(staged: DataFrame, observations: DataFrame) -> DataFrame:

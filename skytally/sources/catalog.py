@@ -2,6 +2,7 @@
 
 import dataclasses
 import logging
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
@@ -9,8 +10,8 @@ from pyspark.sql.types import StructField, StructType
 from skytally.functions.columns import quote_name, quote_text
 from skytally.functions.type_families import family_of, spark_type
 from skytally.session import collect_bounded
-from skytally.sources import files
-from skytally.sources.tables import StoredTable
+from skytally.sources.files import Folder
+from skytally.sources.tables import PartitionValue, StoredTable
 
 log = logging.getLogger(__name__)
 
@@ -96,6 +97,13 @@ class CatalogTable(StoredTable):
             log.warning("%s differs from its wanted schema: %s", self.name, changes)
         return changes
 
+    def read(self, partitions: Collection[PartitionValue] | None = None) -> DataFrame:
+        if not self.spark.catalog.tableExists(self.name):
+            return super().read(partitions)
+        self.spark.catalog.refreshTable(self.name)
+        rows = self.spark.table(self.name)
+        return rows if partitions is None else rows.where(self.in_partitions(partitions))
+
     def stored_schema(self) -> StructType:
         if self.spark.catalog.tableExists(self.name):
             return self.spark.table(self.name).schema
@@ -109,7 +117,7 @@ class CatalogTable(StoredTable):
         if namespace := self._sql_name.rpartition(".")[0]:
             home = f"{self.path.rstrip('/').rpartition('/')[0]}/{self.name.split('.')[-2]}.db"
             self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION {quote_text(home)}")
-        has_files = files.exists(self.spark, self.path)
+        has_files = Folder(self.spark, self.path).exists()
         layout = f"PARTITIONED BY ({quote_name(self.partitioning.column)})" if self.partitioning else ""
         self.spark.sql(
             f"CREATE TABLE {self._sql_name} ({', '.join(map(_definition, self.stored_schema()))}) "
@@ -118,12 +126,6 @@ class CatalogTable(StoredTable):
         if has_files and self.partitioning:
             self.spark.catalog.recoverPartitions(self.name)
 
-    def _scan(self) -> DataFrame:
-        if not self.spark.catalog.tableExists(self.name):
-            return super()._scan()
-        self.spark.catalog.refreshTable(self.name)
-        return self.spark.table(self.name)
-
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         self.ensure()
         return super()._laid_out(rows)

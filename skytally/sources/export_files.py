@@ -20,7 +20,7 @@ from skytally.functions.times import from_instant
 from skytally.operators.frames import align, empty, gather_for_writing, spread, union_by_name
 from skytally.records.conform import conform_columns, conform_json, judged_schema
 from skytally.session import collect_bounded, materialize
-from skytally.sources import files
+from skytally.sources.files import Folder
 
 log = logging.getLogger(__name__)
 
@@ -94,15 +94,12 @@ class ExportFolder:
     def read(self, export_date: date | None = None) -> DataFrame:
         """Files of the fixed schema, with ``year``, ``month`` and ``day`` from their folders."""
         columns = schemas.schema(schemas.EXPORT_FILE, **dict.fromkeys(_FOLDER_FORMATS, schemas.INT))
-        if not self.has_folder(export_date):
+        if not self._has_folder(export_date):
             return empty(self.spark, columns)
         return self.spark.read.schema(columns).option("basePath", self.path).parquet(self._root(export_date))
 
-    def has_folder(self, export_date: date | None = None) -> bool:
-        return files.exists(self.spark, self._root(export_date))
-
     def versions(self, export_date: date | None = None) -> DataFrame:
-        if not self.has_folder(export_date):
+        if not self._has_folder(export_date):
             return empty(self.spark, _LISTING)
         reader = self.spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
         return reader.load(self._root(export_date)).select(*_file_version(), "path")
@@ -123,6 +120,9 @@ class ExportFolder:
     def _root(self, export_date: date | None) -> str:
         return self.path if export_date is None else f"{self.path}/{day_folder(export_date)}"
 
+    def _has_folder(self, export_date: date | None) -> bool:
+        return Folder(self.spark, self._root(export_date)).exists()
+
     def _laid_out(self, records: DataFrame, export_date: Column) -> DataFrame:
         folders = {name: F.date_format(export_date, form) for name, form in _FOLDER_FORMATS.items()}
         columns = schemas.schema(schemas.EXPORT_FILE, **dict.fromkeys(folders, schemas.STRING))
@@ -133,9 +133,8 @@ class ExportFolder:
         writer.parquet(self.path, partitionBy=list(_FOLDER_FORMATS))
 
     def _read_together(self, paths: list[str], target: StructType) -> DataFrame:
-        rows = self.spark.read.options(mergeSchema=True, recursiveFileLookup=True).parquet(*_literal(paths))
-        row_no = (F.col("_metadata.row_index") + 1).cast("int").alias("row_no")
-        return conform_columns(rows, [*_file_version(), row_no], target)
+        reader = self.spark.read.options(mergeSchema=True, recursiveFileLookup=True)
+        return conform_files(reader.parquet(*_literal(paths)), target)
 
     def _read_by_layout(self, paths: list[str], target: StructType) -> Iterator[DataFrame]:
         """Read files of equal schema together. One that Spark cannot read becomes a single rejected row."""
@@ -152,6 +151,12 @@ class ExportFolder:
             yield self._read_together(group, target)
 
 
+def conform_files(scan: DataFrame, target: StructType) -> DataFrame:
+    """Judge the rows of a batch or streaming scan of Parquet files."""
+    row_no = (F.col("_metadata.row_index") + 1).cast("int").alias("row_no")
+    return conform_columns(scan, [*_file_version(), row_no], target)
+
+
 def _literal(paths: list[str]) -> list[str]:
     """Escape what Spark would take for a glob pattern."""
     return [path.translate({ord(mark): f"\\{mark}" for mark in "\\*?[]{}"}) for path in paths]

@@ -1,22 +1,26 @@
-"""Read-only questions about paths, answered by the file system that Spark itself would use."""
+"""Read-only questions about a folder, answered by the file system that Spark itself would use."""
 
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+class Folder:
+    """Paths are relative to ``root``."""
 
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self._root = root
+        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
+        settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._file_system = self._locate("").getFileSystem(settings)
 
-def exists(spark: SparkSession, path: str) -> bool:
-    file_system, location = _locate(spark, path)
-    return file_system.exists(location)
+    def exists(self, path: str = "") -> bool:
+        return self._file_system.exists(self._locate(path))
 
+    def any_entry(self, folder: str) -> str | None:
+        """The path of something in ``folder``, or ``None`` if that is empty or absent."""
+        if not self.exists(folder):
+            return None
+        entries = self._file_system.listStatusIterator(self._locate(folder))
+        return f"{folder}/{entries.next().getPath().getName()}" if entries.hasNext() else None
 
-def any_entry(spark: SparkSession, folder: str) -> str | None:
-    """The path of something in ``folder``, or ``None`` if the folder is empty or absent."""
-    file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return None
-    entries = file_system.listStatusIterator(location)
-    return entries.next().getPath().toString() if entries.hasNext() else None
+    def _locate(self, path: str):
+        return self._path_class(f"{self._root}/{path}")

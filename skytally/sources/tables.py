@@ -18,7 +18,7 @@ from skytally import schemas
 from skytally.functions.job_keys import key_date
 from skytally.operators.frames import align, empty, gather_for_writing
 from skytally.session import collect_bounded
-from skytally.sources import files
+from skytally.sources.files import Folder
 
 PartitionValue = date | int | str | None
 
@@ -57,8 +57,14 @@ class StoredTable:
         return dataclasses.replace(self, columns=schemas.schema(self.columns, **extra))
 
     def read(self, partitions: Collection[PartitionValue] | None = None) -> DataFrame:
-        """All rows, or those of the given partitions."""
-        return self._scan() if partitions is None else self._scan().where(self.in_partitions(partitions))
+        """All rows, or those of the given partitions. The others' files are not even listed."""
+        table = Folder(self.spark, self.path)
+        folders = [""] if partitions is None else map(self._folder, partitions)
+        paths = [f"{self.path}/{folder}" for folder in folders if table.exists(folder)]
+        if not paths:
+            return empty(self.spark, self.stored_schema())
+        options = {} if partitions is None else {"basePath": self.path}
+        return self.spark.read.schema(self.stored_schema()).options(**options).parquet(*paths)
 
     def in_partitions(self, partitions: Collection[PartitionValue]) -> Column:
         column = F.col(self.partitioning.column)
@@ -75,14 +81,14 @@ class StoredTable:
         Those of ``partitions`` that get no row are emptied. A table without partitions is replaced whole,
         and only from other data.
         """
-        folders = [self._folder(value) for value in partitions]
-        old_files = {folder: files.any_entry(self.spark, folder) for folder in folders}
+        table = Folder(self.spark, self.path)
+        old_files = {folder: table.any_entry(folder) for folder in map(self._folder, partitions)}
         rows = self._laid_out(rows)
         self._save(rows, "overwrite")
         for folder, old_file in old_files.items():
-            if old_file and files.exists(self.spark, old_file):
+            if old_file and table.exists(old_file):
                 nothing = empty(self.spark, rows.schema).drop(self.partitioning.column)
-                nothing.write.parquet(folder, mode="overwrite")
+                nothing.write.parquet(f"{self.path}/{folder}", mode="overwrite")
 
     def partition_sizes(self, rows: DataFrame) -> dict[PartitionValue, int]:
         """How many of ``rows`` belong in each partition."""
@@ -105,12 +111,7 @@ class StoredTable:
         return schemas.schema(self.columns, **{self.partitioning.column: self.partitioning.data_type})
 
     def _folder(self, value: PartitionValue) -> str:
-        return f"{self.path}/{self.partitioning.column}={_NULL_PARTITION if value is None else value}"
-
-    def _scan(self) -> DataFrame:
-        if not files.exists(self.spark, self.path):
-            return empty(self.spark, self.stored_schema())
-        return self.spark.read.schema(self.stored_schema()).parquet(self.path)
+        return f"{self.partitioning.column}={_NULL_PARTITION if value is None else value}"
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         if self.partitioning is None:

@@ -1,7 +1,7 @@
 """Following a folder of Parquet files in bounded batches."""
 
 import dataclasses
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -21,12 +21,20 @@ class Feed:
     max_files_per_batch: int = 1000
     poll_interval: str | None = None
 
-    def follow(self, apply_batch: Callable[[DataFrame, int], None], *columns: str) -> None:
-        """Call ``apply_batch(rows, batch_id)`` for every batch not done before, reading only ``columns``."""
+    def follow(
+        self,
+        apply_batch: Callable[[DataFrame, int], object],
+        columns: Sequence[str] = (),
+        prepare: Callable[[DataFrame], DataFrame] = lambda stream: stream,
+    ) -> None:
+        """Call ``apply_batch(rows, batch_id)`` for every batch that was not done before.
+
+        Only ``columns`` are read, if any are named. ``prepare`` transforms the stream before it is cut up.
+        """
         # Spark does not prune a stream's columns by what a batch uses, so the schema is narrowed here.
         wanted = StructType([self.columns[name] for name in columns]) if columns else self.columns
         # By default, a file that is a week older than the newest one would be ignored.
         reader = self.spark.readStream.options(maxFilesPerTrigger=self.max_files_per_batch, maxFileAge="36500d")
         trigger = {"processingTime": self.poll_interval} if self.poll_interval else {"availableNow": True}
-        writer = reader.schema(wanted).parquet(self.path).writeStream.foreachBatch(apply_batch)
+        writer = prepare(reader.schema(wanted).parquet(self.path)).writeStream.foreachBatch(apply_batch)
         writer.option("checkpointLocation", self.progress).trigger(**trigger).start().awaitTermination()

@@ -1,5 +1,8 @@
 """Streaming forms of the hand-offs: responses into staging, and export rows into the fact table."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,23 +10,29 @@ from skytally.operators.frames import union_by_name
 from skytally.operators.keyed import latest_by, replace_by_key
 from skytally.plans.edits import append_missing, keep_latest
 from skytally.plans.loading import MERGE_ORDER, file_columns, set_rejects_aside, store_judged, with_load_seq
+from skytally.plans.staging import versioned, write_order
 from skytally.plans.stores import Stores
 from skytally.records.conform import accepted
 from skytally.records.responses import flatten, is_good_response
 from skytally.session import materialize, run_together
-from skytally.sources.export_files import ExportDump
+from skytally.sources.export_files import ExportDump, conform_files
 from skytally.sources.tables import StoredTable
 from skytally.streaming.feeds import Feed
 
 
-def append_exports(export_rows: Feed, stores: Stores) -> None:
-    """Append export rows to the fact table without a key check, and set the rejected ones aside."""
+def _follow_exports(exports: Feed, stores: Stores, apply_judged: Callable[[DataFrame], object]) -> None:
+    """Hand on each batch as judged rows. The feed gives export files, or files that list export rows as JSON."""
+    stores.facts.ensure()
+    target = file_columns(stores.facts)
+    if "record_json" in exports.columns.names:
+        exports.follow(lambda rows, _: apply_judged(ExportDump(rows).rows(target)))
+    else:
+        exports.follow(lambda rows, _: apply_judged(materialize(rows)), prepare=partial(conform_files, target=target))
 
-    def apply_batch(rows: DataFrame, _batch_id: int) -> None:
-        store_judged(stores, ExportDump(rows).rows(file_columns(stores.facts)))
 
-    stores.facts.ensure()
-    export_rows.follow(apply_batch)
+def append_exports(exports: Feed, stores: Stores) -> None:
+    """Append export rows to the fact table without a key check, and set the rejected ones aside."""
+    _follow_exports(exports, stores, partial(store_judged, stores))
 
 
 def _merge_batch(facts: StoredTable, arrived: DataFrame) -> None:
@@ -34,27 +43,25 @@ def _merge_batch(facts: StoredTable, arrived: DataFrame) -> None:
     rivals = stored.where(F.col("file_path").isNotNull()).join(arrived, "job_id", "left_semi")
     # A row that is offered again loses to its stored self, which has the lower number.
     order = [*MERGE_ORDER, "modified_at", -F.col("load_seq")]
-    winners = latest_by(union_by_name([rivals, with_load_seq(arrived, facts)]), ["job_id"], order)
+    winners = latest_by(union_by_name([rivals, with_load_seq(arrived)]), ["job_id"], order)
     facts.replace(replace_by_key(stored, materialize(winners), "job_id"))
 
 
-def merge_exports(export_rows: Feed, stores: Stores) -> None:
+def merge_exports(exports: Feed, stores: Stores) -> None:
     """Merge export rows into the fact table on the job key, so that corrections replace earlier readings.
 
     A new row competes with the job's rows from other files, so the order of arrival does not matter.
     Rows that came from no file are always replaced.
     """
 
-    def apply_batch(rows: DataFrame, _batch_id: int) -> None:
-        judged = ExportDump(rows).rows(file_columns(stores.facts))
+    def apply_judged(judged: DataFrame) -> None:
         run_together(
             stores.spark,
             lambda: _merge_batch(stores.facts, accepted(judged)),
             lambda: set_rejects_aside(stores.rejected_rows, judged),
         )
 
-    stores.facts.ensure()
-    export_rows.follow(apply_batch)
+    _follow_exports(exports, stores, apply_judged)
 
 
 def stage_responses(responses: Feed, stores: Stores) -> None:
@@ -62,10 +69,10 @@ def stage_responses(responses: Feed, stores: Stores) -> None:
 
     def apply_batch(rows: DataFrame, _batch_id: int) -> None:
         judged = materialize(rows.distinct().withColumn("is_good", is_good_response()))
-        records = flatten(judged.where("is_good")).withColumn("seq", F.col("response_id"))
+        records = versioned(flatten(judged.where("is_good")), "response_id")
         run_together(
             stores.spark,
-            lambda: keep_latest(stores.staging, records, ["job_id"], ["processed_at", "response_id"]),
+            lambda: keep_latest(stores.staging, records, ["job_id"], write_order()),
             lambda: append_missing(stores.unusable_responses, judged.where("NOT is_good"), ["response_id"]),
         )
 

@@ -10,8 +10,6 @@ from skytally.functions.columns import is_true
 from skytally.functions.times import floor_minutes, hour_number, shift, time_literal, utc_date
 from skytally.operators.frames import union_by_name
 from skytally.plans.edits import append_missing, keep_latest
-from skytally.plans.health import record_gauges
-from skytally.plans.stores import BY_SAMPLE_DATE, METRICS
 from skytally.records import ledger
 from skytally.reports.queues import queue_lengths
 from skytally.schemas import BIGINT, BOOLEAN, DOUBLE, STRING, TIME
@@ -32,6 +30,9 @@ _JOB_STATES = schemas.schema(
     first_logged_at=TIME,
     ever_failed=BOOLEAN,
 )
+_JOB_COUNTS = schemas.schema(job_state=STRING, jobs=BIGINT)
+_QUEUE_METRICS = schemas.schema(metric=STRING, ts=TIME, gauge_value=DOUBLE, batch_id=BIGINT)
+_BY_BATCH_BLOCK = Partitioning("batch_block", BIGINT, lambda: F.floor(F.col("batch_id") / 100))
 _GAUGE_WINDOWS = schemas.schema(
     site=STRING,
     metric=STRING,
@@ -48,13 +49,18 @@ _SESSIONS = schemas.schema(site=STRING, started_at=TIME, ended_at=TIME, failures
 
 
 def maintain_job_states(entries: Feed, folder: str) -> DataFrame:
-    """Keep every job's current state under ``folder``, and log the four queue lengths after each batch."""
-    states = StoredTable(entries.spark, f"{folder}/job_states", _JOB_STATES, BY_SLOT_DATE)
-    metrics = StoredTable(entries.spark, f"{folder}/queue_metrics", METRICS, BY_SAMPLE_DATE)
+    """Keep every job's current state under ``folder``, and log the four queue lengths after each batch.
+
+    The jobs are also kept counted by slot date and state, so a batch recounts only the dates it touches.
+    """
+    spark = entries.spark
+    states = StoredTable(spark, f"{folder}/job_states", _JOB_STATES, BY_SLOT_DATE)
+    counts = StoredTable(spark, f"{folder}/job_counts", _JOB_COUNTS, Partitioning("slot_date"))
+    metrics = StoredTable(spark, f"{folder}/queue_metrics", _QUEUE_METRICS, _BY_BATCH_BLOCK)
 
     def apply_batch(rows: DataFrame, batch_id: int) -> None:
         has_failed = ledger.in_state(ledger.FETCH_FAILED, ledger.EXPORT_FAILED)
-        keep_latest(
+        slot_dates = keep_latest(
             states,
             rows.withColumns({"first_logged_at": F.col("logged_at"), "ever_failed": has_failed}),
             keys=["job_id"],
@@ -62,10 +68,9 @@ def maintain_job_states(entries: Feed, folder: str) -> DataFrame:
             first_logged_at=F.min("first_logged_at"),
             ever_failed=F.bool_or("ever_failed"),
         )
-        taken_by = f"batch {batch_id}"
-        if metrics.read().where(F.col("taken_by") == taken_by).isEmpty():
-            waiting = states.read().where(ledger.in_state(*ledger.QUEUE_GAUGES))
-            record_gauges(metrics, queue_lengths(waiting), datetime.now(UTC), taken_by)
+        counts.replace(states.read(slot_dates).groupBy("slot_date", "job_state").agg(F.count("*").alias("jobs")))
+        stamp = {"ts": time_literal(datetime.now(UTC)), "batch_id": F.lit(batch_id).cast("long")}
+        append_missing(metrics, queue_lengths(counts.read()).withColumns(stamp), ["batch_id", "metric"])
 
     entries.follow(apply_batch)
     return states.read().select(*_JOB_STATES.names)
@@ -157,5 +162,5 @@ def maintain_outages(responses: Feed, folder: str) -> DataFrame:
             append_missing(failures, failed.distinct(), ["response_id"])
             _redo_sessions(sessions, failures, earliest)
 
-    responses.follow(apply_batch, *_FAILURES.names)
+    responses.follow(apply_batch, _FAILURES.names)
     return sessions.read().where(F.col("failures") >= OUTAGE_FAILURES).select(*_SESSIONS.names)

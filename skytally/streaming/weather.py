@@ -76,7 +76,7 @@ def maintain_summary(observations: Feed, folder: str) -> DataFrame:
     summary = StoredTable(observations.spark, f"{folder}/daily_summary", _RUNNING_SUMMARY, BY_WEATHER_DATE)
     observations.follow(
         lambda rows, batch_id: _add_to_summary(summary, dated_readings(rows), batch_id),
-        *("location_name", "api_timestamp", "weather_main", "temperature", "humidity"),
+        ["location_name", "api_timestamp", "weather_main", "temperature", "humidity"],
     )
     return summary.read().select(*schemas.DAILY_SUMMARY.names)
 
@@ -87,7 +87,7 @@ def maintain_conditions(observations: Feed, folder: str, shards: int = 8) -> Dat
     conditions = StoredTable(observations.spark, f"{folder}/current_conditions", _CONDITIONS, by_shard)
     observations.follow(
         lambda rows, _: keep_latest(conditions, located(rows), ["location_name"], ["api_timestamp", "load_seq"]),
-        *_CONDITIONS.names,
+        _CONDITIONS.names,
     )
     return conditions.read().select(*_CONDITIONS.names)
 
@@ -136,5 +136,5 @@ def maintain_alerts(observations: Feed, folder: str) -> DataFrame:
         raised = _alerts_from(hours.read(start_days | {day + timedelta(1) for day in days}))
         alerts.replace(raised.where(by_date.value().isin(start_days)))
 
-    observations.follow(apply_batch, "location_name", "api_timestamp", "temperature", "wind_gust")
+    observations.follow(apply_batch, ["location_name", "api_timestamp", "temperature", "wind_gust"])
     return alerts.read().select(*_ALERTS.names)

@@ -1,3 +1,5 @@
+import json
+import random
 from datetime import date, datetime, timedelta, timezone
 
 import pytest
@@ -17,7 +19,8 @@ def evaluate(spark, expression, values, kind=schemas.STRING):
 
 
 def assert_maps(spark, expression, expected, kind=schemas.STRING):
-    assert dict(zip(expected, evaluate(spark, expression, expected, kind))) == expected
+    found = dict(zip(expected, evaluate(spark, expression, expected, kind), strict=True))
+    assert {value: result for value, result in found.items() if result != expected[value]} == {}
 
 
 @given(st.lists(st.datetimes(), min_size=20, max_size=50))
@@ -52,6 +55,29 @@ def test_only_one_whole_json_value_is_json(spark):
     assert_maps(spark, json_text.is_json, {text: text not in broken for text in texts})
 
 
+def python_reads(text):
+    try:
+        return [json.loads(text, parse_constant=int)]
+    except ValueError:
+        return []
+
+
+def test_json_checks_agree_with_python_on_damaged_text(spark):
+    rng = random.Random(0)
+    texts = set()
+    # Deliberately corrupted for this test: one or two characters of a good record are changed.
+    while len(texts) < 20_000:
+        marks = list('{"a":{"b":[1,-2.5e1,{"c":null}],"d":"x\\n"},"e":[true,[]],"f":7}')
+        for _ in range(rng.choice([1, 2])):
+            place = rng.randrange(len(marks) + 1)
+            marks[place : place + rng.randrange(2)] = rng.choice(["", *'{}[]",:\\ 0e.nx'])
+        texts.add("".join(marks))
+    objects = {text: any(isinstance(value, dict) for value in python_reads(text)) for text in texts}
+    assert_maps(spark, json_text.is_json, {text: bool(python_reads(text)) for text in texts})
+    assert_maps(spark, json_text.is_json_object, objects)
+    assert_maps(spark, lambda text: json_text.field_texts(text).isNotNull(), objects)
+
+
 def test_numbers_as_text(spark):
     refused = dict.fromkeys(["12,5", "1e3", "NaN", "1d", " 1", "1\n", "", None])
     assert_maps(spark, numbers.parse_decimal, {"-12.5": -12.5, "64": 64.0, **refused})

@@ -2,6 +2,7 @@
 
 import os
 import random
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,12 +10,13 @@ import pytest
 
 from skytally import schemas
 from skytally.operators.frames import align
+from skytally.plans.loading import load_new_files
 from skytally.queries import sql_statements
 from skytally.sources.snapshot import SNAPSHOT_TABLES, read_snapshot
 from skytally.streaming import ingest, monitoring, weather
 from skytally.streaming.feeds import Feed
 from tests.awkward_snapshot import write_awkward_snapshot
-from tests.support import arrow_table, assert_matches_sql, assert_rows, at, reading, rows_of
+from tests.support import arrow_table, assert_matches_sql, assert_rows, at, frame, reading, rows_of
 
 STATEMENTS = sql_statements()
 
@@ -22,12 +24,12 @@ STATEMENTS = sql_statements()
 class StutteringFeed(Feed):
     """Delivers every batch twice, as happens when a job stops just before it saves its progress."""
 
-    def follow(self, apply_batch, *columns):
+    def follow(self, apply_batch, *arguments, **options):
         def apply_twice(rows, batch_id):
             apply_batch(rows, batch_id)
             apply_batch(rows, batch_id)
 
-        super().follow(apply_twice, *columns)
+        super().follow(apply_twice, *arguments, **options)
 
 
 @pytest.fixture(scope="module")
@@ -79,7 +81,7 @@ def test_job_states_and_their_queue_lengths(spark, trickle, snapshot, tmp_path):
     metrics = spark.read.parquet(str(tmp_path / "queue_metrics"))
     assert metrics.count() == 3 * 4
     queues = f"SELECT metric, gauge_value FROM ({STATEMENTS['sample_metrics']}) WHERE metric LIKE '%queue%'"
-    assert_matches_sql(metrics.where("taken_by = 'batch 2'").select("metric", "gauge_value"), queues, snapshot)
+    assert_matches_sql(metrics.where("batch_id = 2").select("metric", "gauge_value"), queues, snapshot)
 
 
 def test_appending_exports(spark, trickle, snapshot, stores):
@@ -89,6 +91,17 @@ def test_appending_exports(spark, trickle, snapshot, stores):
     assert loaded.count() + stores.rejected_rows.read().count() == read_snapshot(spark, snapshot, "export_rows").count()
 
 
+def test_export_files_are_taken_as_they_land_and_a_batch_load_knows_them(spark, stores, tmp_path):
+    feed = Feed(spark, stores.exports.path, schemas.EXPORT_FILE, str(tmp_path / "progress"))
+    for day in (16, 17):
+        records = [{"job_id": f"202401{day}_00_a", "sunrise": time} for time in ("2024-01-16 07:00:00.000", "soon")]
+        stores.exports.append(frame(spark, schemas.EXPORT_FILE, records), date(2024, 1, day))
+        ingest.append_exports(feed, stores)
+    load_new_files(stores, at("2024-01-18"))
+    assert rows_of(stores.facts.read(), "sunrise") == [(at("2024-01-16 07:00"),)] * 2
+    assert rows_of(stores.rejected_rows.read(), "reject_reason") == [("bad value for sunrise",)] * 2
+
+
 def test_merging_exports(spark, trickle, snapshot, stores):
     stores.facts.append(read_snapshot(spark, snapshot, "observations"))
     trickle("export_rows", ingest.merge_exports, stores)
