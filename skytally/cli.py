@@ -9,6 +9,7 @@ from datetime import UTC, date, datetime
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from skytally import schemas
 from skytally.plans import collection, health, loading, summaries, transfer, upkeep, workflow
@@ -83,8 +84,7 @@ def _stream(args: Args) -> DataFrame | None:
 
 
 def _list_queries(_args: Args) -> None:
-    for name, query in sorted(named_queries().items()):
-        print(f"{name:30}{query.__doc__}")
+    print("\n".join(f"{name:30}{query.__doc__}" for name, query in sorted(named_queries().items())))
 
 
 def _query(args: Args) -> DataFrame | None:
@@ -165,10 +165,17 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _show(table: DataFrame) -> None:
+    """Print the first rows in report order, with means at one decimal."""
+    means = {name: F.round(name, 1) for name in table.columns if name.startswith("avg_")}
+    ordered = table.orderBy("sort_position") if "sort_position" in table.columns else table
+    ordered.withColumns(means).show(50, truncate=40)
+
+
 def _present(result: Any) -> None:
     """Show tables as tables, and the figures of a report as one line of JSON."""
     if isinstance(result, DataFrame):
-        (result.orderBy("sort_position") if "sort_position" in result.columns else result).show(50, truncate=40)
+        _show(result)
     elif isinstance(result, dict):
         for part in result.values():
             _present(part)

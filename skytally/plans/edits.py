@@ -21,7 +21,7 @@ def delete_rows(table: StoredTable, predicate: Column | str | None, rows: DataFr
         predicate = F.expr(predicate) if predicate.strip() else None
     if predicate is None:
         return 0
-    rows = table.read() if rows is None else rows
+    rows = table.read_to_change() if rows is None else rows
     doomed = table.partition_sizes(rows.where(predicate))
     if doomed:
         table.replace(rows.where(table.in_partitions(doomed) & ~is_true(predicate)), doomed)
@@ -41,7 +41,7 @@ def append_missing(
     """
     offered = table.partition_sizes(rows)
     if offered:
-        table.append(finish(rows.join(table.read(offered), list(identity), "left_anti")))
+        table.append(finish(rows.join(table.read_to_change(offered), list(identity), "left_anti")))
     return offered
 
 
@@ -52,7 +52,7 @@ def overwrite_keys(table: StoredTable, rows: DataFrame, key: str = "job_id") ->
     """
     touched = table.partition_sizes(rows)
     if touched:
-        table.replace(replace_by_key(table.read(touched), rows, key))
+        table.replace(replace_by_key(table.read_to_change(touched), rows, key))
     return sum(touched.values())
 
 
@@ -70,6 +70,6 @@ def keep_latest(
     """
     touched = list(table.partition_sizes(rows))
     if touched:
-        both = union_by_name(align(side, table.columns) for side in (table.read(touched), rows))
+        both = union_by_name(align(side, table.columns) for side in (table.read_to_change(touched), rows))
         table.replace(latest_by(both, keys, order, **aggregates))
     return touched

@@ -145,7 +145,7 @@ def _merge(facts: StoredTable, judged: DataFrame) -> tuple[int, int]:
     slot_dates = facts.partition_sizes(accepted(judged))
     if not slot_dates:
         return 0, 0
-    stored = facts.read(slot_dates)
+    stored = facts.read_to_change(slot_dates)
     known = stored.select("job_id", F.lit("updated").alias("merge_action")).distinct()
     marked = merge_winners(judged).join(known, "job_id", "left").fillna({"merge_action": "inserted"})
     winners = materialize(with_load_seq(marked))

@@ -41,7 +41,7 @@ def upsert_records(staging: StoredTable, keyless: StoredTable, records: DataFram
     a key, old or new, are moved to ``keyless``. A table that declares ``upsert_action`` is told what
     became of each key.
     """
-    stored, stored_keyless = split_by_key(as_staged(staging.read()), key)
+    stored, stored_keyless = split_by_key(as_staged(staging.read_to_change()), key)
     incoming, incoming_keyless = split_by_key(as_staged(records), key)
     keyless.append(stored_keyless.union(incoming_keyless).exceptAll(keyless.read()))
     merged = upsert(stored, incoming, key, stored_order=["seq"], incoming_order=write_order())
@@ -60,4 +60,4 @@ def patch_records(
     """
     touched = staging.partition_sizes(patches.where(F.col("job_id").isNotNull()))
     if touched:
-        staging.replace(patch(staging.read(touched), patches, fields, insert_unknown=insert_unknown))
+        staging.replace(patch(staging.read_to_change(touched), patches, fields, insert_unknown=insert_unknown))

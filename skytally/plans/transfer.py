@@ -100,8 +100,8 @@ def transfer(stores: Stores, run_time: datetime) -> TransferReport:
 
     If the write fails, the jobs are queued again, nothing is purged and the error is raised.
     """
-    staged = stores.staging.read()
-    outcomes = materialize(reconcile_queue(staged, stores.ledger.read()))
+    staged = stores.staging.read_to_change()
+    outcomes = materialize(reconcile_queue(staged, stores.ledger.read_to_change()))
     record_count, failed_jobs = outcomes.agg(
         zero_if_null(F.sum(F.col("staged_rows") - F.col("rejected_rows"))),
         F.count_if(F.col("outcome") != SUCCESSFUL),
@@ -139,7 +139,7 @@ def purge(stores: Stores, run_time: datetime) -> int:
     Records are matched by version, so one that was staged again after its export stays.
     """
     run_id = ledger.run_name("export", run_time)
-    entries = stores.ledger.read()
+    entries = stores.ledger.read_to_change()
     current = ledger.current_entries(entries, "run_id", "staged_seq")
     settled = materialize(current.where(ledger.in_state(ledger.TO_DELETE, ledger.EXPORT_FAILED)))
 
@@ -149,8 +149,9 @@ def purge(stores: Stores, run_time: datetime) -> int:
         .distinct()
     )
     this_run = settled.where(F.col("run_id") == run_id).select("job_id", "job_state", "staged_seq")
-    staged = stores.staging.read().join(logged_versions, ["job_id", "seq"], "left").join(this_run, "job_id", "left")
-    deleted = delete_rows(stores.staging, is_true(F.col("is_logged")) | _went_with_its_job(), staged)
+    staged = stores.staging.read_to_change()
+    marked = staged.join(logged_versions, ["job_id", "seq"], "left").join(this_run, "job_id", "left")
+    deleted = delete_rows(stores.staging, is_true(F.col("is_logged")) | _went_with_its_job(), marked)
 
     done = settled.where(ledger.in_state(ledger.TO_DELETE)).select("job_id", F.lit(ledger.DONE).alias("job_state"))
     ledger.log_moves(stores.ledger, done, run_id, run_time)
@@ -170,10 +171,10 @@ def retry_failed(stores: Stores, run_time: datetime) -> DataFrame:
 
     Returns every job that had failed, with its ``reason``, ``failures`` so far and ``staged_rows``.
     """
-    entries = stores.ledger.read()
+    entries = stores.ledger.read_to_change()
     has_failed = ledger.in_state(ledger.EXPORT_FAILED)
     failures = entries.where(has_failed).groupBy("job_id").agg(F.count_distinct("entry_id").alias("failures"))
-    staged_rows = stores.staging.read().groupBy("job_id").agg(F.count("*").alias("staged_rows"))
+    staged_rows = stores.staging.read_to_change().groupBy("job_id").agg(F.count("*").alias("staged_rows"))
     failed = materialize(
         ledger.current_entries(entries, "reason")
         .where(has_failed)

@@ -28,7 +28,7 @@ def remove_repeats(
 
     The result replaces ``facts`` unless it is to go ``into`` another table, which may declare ``copies``.
     """
-    (into or facts).replace(latest_readings(facts.read(slot_dates)))
+    (into or facts).replace(latest_readings(facts.read_to_change(slot_dates)))
 
 
 def repair_columns(
@@ -39,7 +39,7 @@ def repair_columns(
     The result replaces ``facts`` unless it is to go ``into`` another table, which may declare
     ``repaired_fields``.
     """
-    (into or facts).replace(fill_from_raw(facts.read(slot_dates)))
+    (into or facts).replace(fill_from_raw(facts.read_to_change(slot_dates)))
 
 
 def check_quality(observations: DataFrame, failures_path: str) -> DataFrame:
@@ -53,7 +53,7 @@ def forget_finished_jobs(ledger: StoredTable, before: datetime) -> int:
     Every stage reads the ledger, so this keeps its cost in line with the open work. The job with the newest
     entry always stays, which keeps entry ids from being handed out twice.
     """
-    entries = ledger.read()
+    entries = ledger.read_to_change()
     finished = current_entries(entries, "logged_at", logged_at=F.max("logged_at")).where(
         in_state(DONE, FETCH_FAILED)
         & (F.col("logged_at") < time_literal(before))

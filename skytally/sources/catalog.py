@@ -104,6 +104,12 @@ class CatalogTable(StoredTable):
         rows = self.spark.table(self.name)
         return rows if partitions is None else rows.where(self.in_partitions(partitions))
 
+    def mend(self) -> bool:
+        mended = super().mend()
+        if mended and self.spark.catalog.tableExists(self.name):
+            self.spark.catalog.recoverPartitions(self.name)
+        return mended
+
     def stored_schema(self) -> StructType:
         if self.spark.catalog.tableExists(self.name):
             return self.spark.table(self.name).schema

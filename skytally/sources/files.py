@@ -1,4 +1,4 @@
-"""Read-only questions about a folder, answered by the file system that Spark itself would use."""
+"""A folder on the file system that Spark itself would use. Nothing here deletes."""
 
 from pyspark.sql import SparkSession
 
@@ -22,5 +22,18 @@ class Folder:
         entries = self._file_system.listStatusIterator(self._locate(folder))
         return f"{folder}/{entries.next().getPath().getName()}" if entries.hasNext() else None
 
+    def newest_first(self, pattern: str) -> list[str]:
+        """The paths that match a glob pattern, starting with the one that was modified last."""
+        matches = self._file_system.globStatus(self._locate(pattern)) or []
+        depth = pattern.count("/") + 1
+        return [
+            "/".join(match.getPath().toString().split("/")[-depth:])
+            for match in sorted(matches, key=lambda match: -match.getModificationTime())
+        ]
+
+    def move(self, source: str, target: str) -> None:
+        if not self._file_system.rename(self._locate(source), self._locate(target)):
+            raise OSError(f"Could not move {source} to {target} under {self._root}.")
+
     def _locate(self, path: str):
         return self._path_class(f"{self._root}/{path}")

@@ -1,8 +1,8 @@
 """Parquet tables with a declared schema, changed by appending or by replacing whole partitions.
 
 A table expects one writer at a time. Spark publishes a write only after all its tasks have succeeded,
-so a lost executor leaves nothing behind. Partitions are then swapped one by one, which is why every job
-here is written so that running it again completes a swap that stopped halfway.
+so a lost executor leaves nothing behind. Partitions are then swapped one by one. After a stop, each is
+therefore either old or new, and every job here is written so that running it again finishes the rest.
 """
 
 import dataclasses
@@ -25,6 +25,8 @@ PartitionValue = date | int | str | None
 MAX_PARTITIONS = 100_000
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Where Spark keeps rewritten partitions until it has swapped them in.
+_AWAITING_SWAP = ".spark-staging-*/*=*"
 
 
 @dataclasses.dataclass(frozen=True)
@@ -66,6 +68,26 @@ class StoredTable:
         options = {} if partitions is None else {"basePath": self.path}
         return self.spark.read.schema(self.stored_schema()).options(**options).parquet(*paths)
 
+    def read_to_change(self, partitions: Collection[PartitionValue] | None = None) -> DataFrame:
+        """``read`` for the table's one writer, which first mends what a killed predecessor left."""
+        self.mend()
+        return self.read(partitions)
+
+    def mend(self) -> bool:
+        """Put back any partition that went missing in a swap, and tell whether there was one.
+
+        Spark deletes an old partition just before it moves the new one in. If the application is killed
+        between the two, the complete new partition is still waiting, and only has to be moved.
+        """
+        table = Folder(self.spark, self.path)
+        mended = False
+        for waiting in table.newest_first(_AWAITING_SWAP):
+            write, partition = waiting.split("/")
+            if table.exists(f"{write}/_SUCCESS") and not table.exists(partition):
+                table.move(waiting, partition)
+                mended = True
+        return mended
+
     def in_partitions(self, partitions: Collection[PartitionValue]) -> Column:
         column = F.col(self.partitioning.column)
         wanted = column.isin([value for value in partitions if value is not None])
@@ -73,6 +95,7 @@ class StoredTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, matching columns by name."""
+        self.mend()
         self._save(self._laid_out(rows), "append")
 
     def replace(self, rows: DataFrame, partitions: Collection[PartitionValue] = ()) -> None:
@@ -101,8 +124,8 @@ class StoredTable:
         return [value for (value,) in collect_bounded(values, MAX_PARTITIONS, "partitions")]
 
     def highest(self, column: str) -> int:
-        """The greatest value of an id column, or 0 if it has none."""
-        return self.read().agg(F.max(column)).first()[0] or 0
+        """The greatest value of an id column, or 0 if it has none, for a writer that must go on from there."""
+        return self.read_to_change().agg(F.max(column)).first()[0] or 0
 
     def stored_schema(self) -> StructType:
         """The declared columns and the partition column."""

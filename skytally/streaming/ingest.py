@@ -39,7 +39,7 @@ def _merge_batch(facts: StoredTable, arrived: DataFrame) -> None:
     slot_dates = facts.partition_sizes(arrived)
     if not slot_dates:
         return
-    stored = facts.read(slot_dates)
+    stored = facts.read_to_change(slot_dates)
     rivals = stored.where(F.col("file_path").isNotNull()).join(arrived, "job_id", "left_semi")
     # A row that is offered again loses to its stored self, which has the lower number.
     order = [*MERGE_ORDER, "modified_at", -F.col("load_seq")]

@@ -136,7 +136,7 @@ def _sessions(failures: DataFrame) -> DataFrame:
 def _redo_sessions(sessions: StoredTable, failures: StoredTable, earliest: datetime) -> None:
     """Work out again the sessions that a new failure at or after ``earliest`` can have changed."""
     is_open = F.col("ended_at") >= time_literal(earliest - timedelta(minutes=OUTAGE_GAP_MINUTES))
-    reopened_from = sessions.read().where(is_open).agg(F.min("started_at")).first()[0]
+    reopened_from = sessions.read_to_change().where(is_open).agg(F.min("started_at")).first()[0]
     is_recent = F.col("day") >= min(earliest, reopened_from or earliest).date()
     stored = sessions.read().where(is_recent)
     redone = _sessions(failures.read().where(is_recent)).where(is_open)

@@ -43,7 +43,7 @@ _ALERTS = schemas.schema(
 
 def _add_to_summary(summary: StoredTable, readings: DataFrame, batch_id: int) -> None:
     """Combine a batch with the stored dates. A date that already bears this batch's id is left alone."""
-    stored = summary.read(summary.partition_sizes(readings))
+    stored = summary.read_to_change(summary.partition_sizes(readings))
     is_due = ~summary.in_partitions(summary.partition_sizes(stored.where(F.col("last_batch") >= batch_id)))
     temperature = F.col("temperature")
     single_readings = readings.withColumns(
@@ -130,7 +130,7 @@ def maintain_alerts(observations: Feed, folder: str) -> DataFrame:
             plausible("temperature").alias("max_temp"),
         )
         days = set(hours.partition_sizes(arrived))
-        hours.replace(_widest(union_by_name([hours.read(days), arrived])))
+        hours.replace(_widest(union_by_name([hours.read_to_change(days), arrived])))
         # A window that starts late in one day reaches into the next.
         start_days = days | {day - timedelta(1) for day in days}
         raised = _alerts_from(hours.read(start_days | {day + timedelta(1) for day in days}))

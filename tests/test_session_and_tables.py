@@ -85,6 +85,18 @@ def test_a_failed_rewrite_changes_nothing(table):
     assert_rows(table.read().select(*COLUMNS.names), [tuple(row.values()) for row in ROWS])
 
 
+def test_the_next_writer_restores_a_partition_that_was_lost_in_mid_swap(table):
+    finished, unfinished = (Path(table.path) / f".spark-staging-{name}" for name in ("finished", "unfinished"))
+    (unfinished / "slot_date=2024-01-17").mkdir(parents=True)
+    finished.mkdir()
+    (finished / "_SUCCESS").touch()
+    (Path(table.path) / "slot_date=2024-01-16").rename(finished / "slot_date=2024-01-16")
+
+    assert delete_rows(table, "value = 2") == 1
+    assert_rows(table.read().select("value"), [(1,), (None,), (3,)])
+    assert not (Path(table.path) / "slot_date=2024-01-17").exists()
+
+
 def test_rows_offered_twice_are_appended_once(spark, table):
     offered = frame(spark, COLUMNS, [ROWS[0], {"job_id": "20240115_01_a"}])
     for _ in range(2):
