@@ -85,6 +85,13 @@ def _scored(departures: DataFrame, examples: DataFrame) -> DataFrame:
     )
 
 
+def _with_lone_hours_as_spikes(scored: DataFrame, distance: float) -> DataFrame:
+    """Weather builds up and dies down. An unusual hour with no trace in those next to it is a small spike."""
+    score, hours = F.col("score"), along_hours()
+    is_lone = (score > distance) & (F.greatest(F.lag(score).over(hours), F.lead(score).over(hours)) < score / 2)
+    return scored.withColumn("fault", F.when(is_lone, "spike").otherwise(F.col("fault")))
+
+
 def unusual_events(observations: DataFrame, distance: float = UNUSUAL_DISTANCE) -> DataFrame:
     """One row per run of consecutive odd hours at a location.
 
@@ -94,7 +101,8 @@ def unusual_events(observations: DataFrame, distance: float = UNUSUAL_DISTANCE)
     """
     departures = materialize(_departures(_hours_with_faults(observations)))
     ordinary = _scored(departures, departures).where(F.col("score") <= distance)
-    odd_hours = _scored(departures, ordinary).where(F.col("fault").isNotNull() | (F.col("score") > distance))
+    scored = _with_lone_hours_as_spikes(_scored(departures, ordinary), distance)
+    odd_hours = scored.where(F.col("fault").isNotNull() | (F.col("score") > distance))
     run = F.col("hour") - F.row_number().over(Window.partitionBy("location_name", "fault").orderBy("hour"))
     return (
         odd_hours.withColumn("run", run)

@@ -26,6 +26,9 @@ _TERMS = ["level", *(f"{wave}_{part}" for wave in _WAVE_HOURS for part in ("sin"
 # Pulls the waves, but not the level, towards zero where the history is too short to show them.
 _RIDGE = [0.0 if term == "level" else 2.0 for term in _TERMS]
 
+# Fading is measured over several hours. From one hour to the next, a smooth series would seem never to fade.
+_FADING_HOURS = 4
+
 _SERIES = ["location_name", "measure"]
 
 
@@ -62,18 +65,19 @@ def fit_models(observations: DataFrame) -> DataFrame:
     series = _with_terms(hours.unpivot(["location_name", "hour"], list(means), "measure", "value").dropna())
 
     departure, in_order = F.col("departure"), Window.partitionBy(*_SERIES).orderBy("hour")
-    hour_before = F.when(F.lag("hour").over(in_order) == F.col("hour") - 1, F.lag(departure).over(in_order))
+    earlier = F.max(departure).over(in_order.rangeBetween(-_FADING_HOURS, -_FADING_HOURS))
     squares = F.sum(departure**2) + _PRIOR_HOURS * _of_measure(_PRIOR_SPREADS) ** 2
-    persistence = F.try_divide(F.sum(departure * F.col("before")), F.sum(F.col("before") ** 2))
+    left_over = F.try_divide(F.sum(departure * F.col("earlier")), F.sum(F.col("earlier") ** 2))
+    persistence = F.greatest(left_over, F.lit(0.0)) ** (1 / _FADING_HOURS)
     return (
         series.join(_fit_waves(series), _SERIES)
         .withColumn("departure", F.col("value") - _seasonal_value())
-        .withColumn("before", hour_before)
+        .withColumn("earlier", earlier)
         .groupBy(*_SERIES)
         .agg(
             F.first("weights").alias("weights"),
             F.sqrt(squares / (F.count("*") + _PRIOR_HOURS)).alias("spread"),
-            F.least(F.greatest(persistence, F.lit(0.0)), F.lit(0.98)).alias("persistence"),
+            F.least(persistence, F.lit(0.98)).alias("persistence"),
             F.max("hour").alias("last_hour"),
             F.max_by(departure, "hour").alias("last_departure"),
         )

@@ -21,12 +21,16 @@ _CURVE_BITS = 21
 _PARTS_PER_AXIS = 8
 
 
-def _length(sides: list[str]) -> Column:
-    return F.expr("sqrt(" + " + ".join(f"({side}) * ({side})" for side in sides) + ")")
+def _length(sides: list[str]) -> str:
+    return "sqrt(" + " + ".join(f"({side}) * ({side})" for side in sides) + ")"
+
+
+def _differences(a: str, b: str) -> list[str]:
+    return [f"{a}.{axis} - {b}.{axis}" for axis in AXES]
 
 
 def _distance(a: str, b: str) -> Column:
-    return _length([f"{a}.{axis} - {b}.{axis}" for axis in AXES])
+    return F.expr(_length(_differences(a, b)))
 
 
 def _cell(point: str, size: Column | float) -> Column:
@@ -44,6 +48,15 @@ def _cells_in_reach(
     return rows.withColumn("cell", F.struct(*AXES)).drop(*AXES)
 
 
+def _join_cells(seekers: DataFrame, others: DataFrame, *keys: str) -> DataFrame:
+    """Join on a hash of the cell, which sorts far faster than a struct. Callers check real distances after.
+
+    Spark's size estimates miss that both sides were multiplied by cells, so a broadcast is ruled out.
+    """
+    seekers, others = (side.withColumn("_cell", F.xxhash64(*keys)).drop(*keys) for side in (seekers, others))
+    return seekers.join(others.hint("merge"), "_cell")
+
+
 def pairs_within(items: DataFrame, radius: float) -> DataFrame:
     """``(id, other_id)`` for the items at most ``radius`` apart, each pair once with the lower id first."""
     seekers = _cells_in_reach(items, "point", "point", radius, 2 * radius)
@@ -51,7 +64,7 @@ def pairs_within(items: DataFrame, radius: float) -> DataFrame:
         F.col("id").alias("other_id"), F.col("point").alias("other"), _cell("point", 2 * radius).alias("cell")
     )
     is_pair = (F.col("id") < F.col("other_id")) & (_distance("point", "other") <= radius)
-    return seekers.join(others, "cell").where(is_pair).select("id", "other_id")
+    return _join_cells(seekers, others, "cell").where(is_pair).select("id", "other_id")
 
 
 def _first_rows(rows: DataFrame, key: str, order: list[Column], count: int) -> DataFrame:
@@ -76,10 +89,8 @@ def _with_reach(spots: DataFrame, k: int, limit: float, tolerance: float) -> Dat
     low, high = spots.agg(F.min(F.least(*axes)), F.max(F.greatest(*axes))).fillna(0.0).first()
     span = (high - low) or 1.0
     around = Window.partitionBy("slice").orderBy("place", "point").rowsBetween(-2 * k, 2 * k)
-    distances = F.transform(
-        "around", lambda other: F.sqrt(sum((other[axis] - F.col(f"point.{axis}")) ** 2 for axis in AXES))
-    )
-    bound = F.least(F.get(F.array_sort(distances), k), F.lit(min(limit, 2 * span)))
+    distances = F.expr(f"transform(around, other -> {_length(_differences('point', 'other'))})")
+    bound = F.least(F.get(F.sort_array(distances), k), F.lit(min(limit, 2 * span)))
     return (
         spots.withColumn("place", _curve_place(low, span))
         .repartitionByRange("place", "point")
@@ -115,7 +126,7 @@ def nearest(
         F.col("point").alias("other"), "ids", F.explode(F.lit(sizes).cast("array<double>")).alias("size")
     ).withColumn("cell", _cell("other", F.col("size")))
     candidates = (
-        seekers.join(others.hint("merge"), ["size", "cell"])
+        _join_cells(seekers, others, "size", "cell")
         .withColumn("distance", _distance("point", "other"))
         .where(F.col("distance") <= F.least("reach", F.lit(limit)))
         .select("point", "distance", F.explode("ids").alias("other_id"))
@@ -153,18 +164,17 @@ def _linked_cells(items: DataFrame, cells: DataFrame, size: float, radius: float
     Close witnesses prove a link and distant boxes rule it out. Only pairs of cells that neither test
     settles are cut into smaller boxes and looked at again.
     """
-    gap = _length([f"greatest(a.low.{axis} - b.high.{axis}, b.low.{axis} - a.high.{axis}, 0)" for axis in AXES])
+    gaps = [f"greatest(a.low.{axis} - b.high.{axis}, b.low.{axis} - a.high.{axis}, 0)" for axis in AXES]
     seekers = _cells_in_reach(cells.select(F.struct("*").alias("a")), "a.low", "a.high", radius, size)
-    pairs = (
-        seekers.where(F.col("cell") > F.col("a.cell"))
-        .join(cells.select("cell", F.struct("*").alias("b")), "cell")
-        .select(F.col("a.node").alias("src"), F.col("b.node").alias("dst"), "a", "b")
+    others = cells.select("cell", F.struct("*").alias("b"))
+    pairs = _join_cells(seekers.where(F.col("cell") > F.col("a.cell")), others, "cell").select(
+        F.col("a.node").alias("src"), F.col("b.node").alias("dst"), "a", "b"
     )
     links = []
     for depth in itertools.count(1):
         is_linked = (_distance("a.witness", "b.witness") <= radius).alias("is_linked")
         tested = materialize(
-            pairs.where(gap <= radius).select(
+            pairs.where(F.expr(_length(gaps)) <= radius).select(
                 "src", "dst", F.col("a.cell").alias("a_cell"), F.col("b.cell").alias("b_cell"), is_linked
             )
         )
