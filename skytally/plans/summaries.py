@@ -3,9 +3,8 @@
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from skytally.reports.daily import dated_readings, summarise
+from skytally.reports.daily import dated_readings, readings_on, summarise
 from skytally.sources.tables import StoredTable
 
 
@@ -24,6 +23,5 @@ def refresh_summary(summary: StoredTable, observations: DataFrame, new_rows: Dat
     """
     days = sorted(summary.partition_sizes(dated_readings(new_rows)))
     if days:
-        readings = dated_readings(observations, days[0], days[-1]).where(F.col("weather_date").isin(days))
-        summary.replace(summarise(readings), days)
+        summary.replace(summarise(readings_on(observations, *days)), days)
     return days

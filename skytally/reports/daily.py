@@ -42,8 +42,13 @@ def dated_readings(observations: DataFrame, first: date | None = None, last: dat
     return observations.where(wanted).withColumn("weather_date", day)
 
 
-def readings_on(observations: DataFrame, day: date) -> DataFrame:
-    return dated_readings(observations, day, day)
+def readings_on(observations: DataFrame, *days: date) -> DataFrame:
+    """The readings of one or more dates. Each run of consecutive dates reaches the scan as a range of its own."""
+    wanted = {day.toordinal() for day in days}
+    firsts, lasts = ([date.fromordinal(n) for n in sorted(wanted) if n + step not in wanted] for step in (-1, 1))
+    day = "CAST(api_timestamp AS date)"
+    ranges = (f"{day} >= DATE '{first}' AND {day} <= DATE '{last}'" for first, last in zip(firsts, lasts))
+    return dated_readings(observations.where(" OR ".join(ranges)))
 
 
 def calendar(observations: DataFrame) -> DataFrame:

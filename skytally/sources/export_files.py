@@ -27,6 +27,8 @@ log = logging.getLogger(__name__)
 MAX_FILES_PER_LOAD = 1_000_000
 
 _FOLDER_FORMATS = {"year": "yyyy", "month": "MM", "day": "dd"}
+# How Spark's errors begin when a file has a column type that it cannot read, such as nanosecond times.
+_UNSUPPORTED_TYPE = "[PARQUET_TYPE_"
 _LISTING = schemas.schema(schemas.FILE_VERSION, path=schemas.STRING)
 
 
@@ -143,12 +145,18 @@ class ExportFolder:
         groups = defaultdict(list)
         for path, layout in collect_bounded(layouts, MAX_FILES_PER_LOAD, "export files"):
             groups[layout].append(path)
-        if unreadable := groups.pop(None, None):
+        unreadable = groups.pop(None, [])
+        for group in groups.values():
+            try:
+                yield self._read_together(group, target)
+            except (PySparkException, Py4JJavaError) as error:
+                if _UNSUPPORTED_TYPE not in str(error):
+                    raise
+                unreadable += group
+        if unreadable:
             marks = [F.lit(1).alias("row_no"), F.lit("file is not readable as Parquet").alias("reject_reason")]
             rejected = whole_files.load(_literal(unreadable)).select(*_file_version(), *marks)
             yield align(rejected, judged_schema(target))
-        for group in groups.values():
-            yield self._read_together(group, target)
 
 
 def conform_files(scan: DataFrame, target: StructType) -> DataFrame:

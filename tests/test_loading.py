@@ -109,10 +109,11 @@ def test_files_whose_schemas_conflict_load_together(stores):
         {"job_id": [C], "humidity": ["66"], "sunrise": [moment.replace(tzinfo=UTC)], "raw_response": [{"cod": 200}]},
     )
     write_export(stores, "ambiguous", {"job_id": [D], "JOB_ID": [D]})
+    write_export(stores, "nanoseconds", {"job_id": [D], "sunset": pa.array([moment], pa.timestamp("ns"))})
     # Deliberately corrupted for this test.
     write_export(stores, "corrupt", {"job_id": [D]}).write_bytes(b"no parquet")
 
-    assert counts(load_new_files(stores, NOW)) == (5, 3, 3)
+    assert counts(load_new_files(stores, NOW)) == (6, 3, 4)
     assert_rows(
         stores.facts.read().select("job_id", "humidity", "sunrise", "raw_response"),
         [(A, 64, moment, None), (B, 65, moment, None), (C, 66, moment, '{"cod":200}')],

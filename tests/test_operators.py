@@ -17,6 +17,7 @@ from skytally.operators.keyed import latest_by, upsert
 from skytally.operators.medians import exact_medians
 from skytally.operators.ordering import assign_ids, number_rows, with_adjacent
 from skytally.operators.proximity import chain_groups, nearest, pairs_within
+from skytally.operators.sizing import broadcast_if_small
 from skytally.schemas import BIGINT, DOUBLE, STRING, schema
 from tests.support import assert_rows, frame, groups_of, linked_groups, numbered, rows_of
 
@@ -76,6 +77,13 @@ def test_attach_matches_null_keys(spark):
     assert_rows(joined.select("id", "count"), [(row["id"], sizes[row["key"]]) for row in skewed_rows()])
 
 
+@pytest.mark.parametrize("limit, strategy", [(2_000, "BroadcastHashJoin"), (1_000, "SortMergeJoin")])
+def test_only_a_table_measured_as_small_is_broadcast(spark, capsys, limit, strategy):
+    rows = frame(spark, KEYED, [{"key": "k" * 1_000}, {"key": None}])
+    rows.join(broadcast_if_small(rows.select("key"), limit), "key", "left_anti").explain()
+    assert strategy in capsys.readouterr().out
+
+
 def test_rollup_of_nothing_still_has_a_total(spark):
     assert rows_of(rollup_with_total(frame(spark, KEYED, []), ["key"], ids=F.count("id"))) == [(None, 0, 0)]
 

@@ -1,12 +1,15 @@
 """Properties of the physical plans that decide whether a query still works on large data."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from skytally.operators.frames import attach
 from skytally.queries import named_queries
+from skytally.reports.daily import readings_on
+from skytally.sources.snapshot import read_snapshot
 from tests.support import data_folder
 
 QUERIES = named_queries()
@@ -28,6 +31,13 @@ def test_a_days_report_pushes_its_range_down_and_reads_few_columns(plan_of):
     assert {columns.count(":") for columns in re.findall(r"ReadSchema: (.*)", plan)} == {2, 3}
 
 
+def test_a_stray_old_date_does_not_widen_the_scan(spark, plan_of):
+    observations = read_snapshot(spark, data_folder("sf0.001"), "observations")
+    plan = plan_of(readings_on(observations, date(2024, 1, 15), date(2001, 1, 1), date(2024, 1, 14)))
+    bounds = re.findall(r"api_timestamp,(\d{4}-\d\d-\d\d)", re.search(r"PushedFilters: (.*)", plan)[1])
+    assert bounds == ["2001-01-01", "2001-01-02", "2024-01-14", "2024-01-16"]
+
+
 @pytest.mark.parametrize(
     "name", ["flatten_response", "generate_jobs", "merge_stats", "schema_drift", "compare_locations", "gauge_alerts"]
 )
