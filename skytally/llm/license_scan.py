@@ -27,8 +27,11 @@ FREE_WORDS = 24
 _MARKUP = re.compile(r"<<(.*?)>>", re.DOTALL)
 _VARIABLE = re.compile(r'var;(?:\w+="[^"]*";)*match="([^"]*)"')
 
-# What an edge may read besides a word's number: nothing, or any word. Texts have other words, and an end.
-_NOTHING, _ANY_WORD, _OTHER_WORD, _TEXT_END = -1, -2, -3, -4
+# What an edge may read besides a word's number.
+_NOTHING, _ANY_WORD = -1, -2
+
+# The symbols for a word that no template has, and for the end of a text, which every text must have.
+OTHER_WORD, TEXT_END = -3, -4
 
 # Each mandatory word of the best match takes this share off the remaining doubt.
 _ASSURANCE_PER_WORD = 0.25
@@ -90,7 +93,7 @@ class Automaton:
                 return runs >> 32, runs & 0xFFFFFFFF
             ahead = symbols[runs >> 32]
             for symbol, following in self.edges[state]:
-                reads = ahead != _TEXT_END if symbol == _ANY_WORD else ahead == symbol
+                reads = ahead != TEXT_END if symbol == _ANY_WORD else ahead == symbol
                 if len(moved := runs if symbol == _NOTHING else runs[reads] + 2**32):
                     arrived[following].append(moved)
         return starts[:0], starts[:0]
@@ -133,8 +136,8 @@ def find_licenses(docs: DataFrame, templates: Sequence[Template] = PHRASES + NOT
 
     def measure(texts: pa.Array) -> pa.RecordBatch:
         words = Words.of(texts, ALPHANUMERIC)
-        numbers = pc.index_in(words.strings(), known).fill_null(_OTHER_WORD).to_numpy()
-        symbols, bounds = np.insert(numbers, words.bounds[1:], _TEXT_END), bounds_of(words.counts + 1)
+        numbers = pc.index_in(words.strings(), known).fill_null(OTHER_WORD).to_numpy()
+        symbols, bounds = np.insert(numbers, words.bounds[1:], TEXT_END), bounds_of(words.counts + 1)
         found = [automaton.find(symbols) for automaton in automata]
         starts, ends = map(np.concatenate, zip(*found))
         order = np.argsort(starts, kind="stable")
