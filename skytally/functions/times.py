@@ -4,7 +4,7 @@ Built-ins such as ``date_trunc`` and ``date_format`` pass through the session's
 hour that daylight saving skips. These helpers give the same answer in every session.
 """
 
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -42,6 +42,11 @@ def utc_date(time: ColumnOrName) -> Column:
     return as_column(time).cast("date")
 
 
+def plausible_date(day: Column) -> Column:
+    """The date if weather can have been collected on it, else null."""
+    return F.when(day.between(date(1970, 1, 1), date(2099, 12, 31)), day)
+
+
 def month_start(time: ColumnOrName) -> Column:
     return F.trunc(utc_date(time), "month")
 

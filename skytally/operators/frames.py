@@ -68,13 +68,18 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 <= cores else scan
 
 
+def row_hash(rows: DataFrame) -> Column:
+    """A hash of the first few ids and texts, which is enough to spread rows evenly."""
+    ids_and_texts = [quote_name(name) for name, kind in rows.dtypes if kind in ("bigint", "string")]
+    return F.expr(f"xxhash64({', '.join(['0', *ids_and_texts[:4]])})")
+
+
 def gather_for_writing(rows: DataFrame, *partition_columns: str) -> DataFrame:
     """Bring each output partition's rows together, so that its files are few and large.
 
     A salt lets a few tasks share even a modest partition, and rebalancing splits the big ones further.
     """
-    ids_and_texts = [quote_name(name) for name, kind in rows.dtypes if kind in ("bigint", "string")]
-    salt = F.expr(f"pmod(xxhash64({', '.join(['0', *ids_and_texts[:4]])}), {_WRITERS_PER_PARTITION})")
+    salt = F.pmod(row_hash(rows), F.lit(_WRITERS_PER_PARTITION))
     return rows.withColumn("_salt", salt).hint("rebalance", *partition_columns, "_salt").drop("_salt")
 
 

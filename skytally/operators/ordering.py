@@ -9,7 +9,8 @@ from skytally.functions.columns import ColumnOrName
 from skytally.operators.frames import attach
 from skytally.session import materialize
 
-_ID_LANES = 4096
+# ``assign_ids`` uses up at most this many ids for each row.
+ID_LANES = 4096
 
 
 def number_rows(
@@ -25,11 +26,6 @@ def number_rows(
         .sortWithinPartitions(*within, *order)
         .withColumns({"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
     )
-    if sliced.rdd.getNumPartitions() == 1:
-        # Adaptive execution has measured the rows and found that one task can hold them all.
-        place = F.row_number().over(Window.partitionBy("_slice", *within).orderBy("_place"))
-        return sliced.coalesce(1).select(*rows.columns, place.cast("long").alias(name))
-
     part = [*within, "_slice"]
     rows_so_far = F.sum("_rows").over(Window.partitionBy(*within).orderBy("_slice"))
     offsets = (
@@ -40,15 +36,15 @@ def number_rows(
     return attach(sliced, offsets, part).select(*rows.columns, (F.col("_place") + F.col("_offset")).alias(name))
 
 
-def assign_ids(rows: DataFrame, name: str, above: int, unique: Sequence[str]) -> DataFrame:
+def assign_ids(rows: DataFrame, name: str, above: int | Column, unique: Sequence[str]) -> DataFrame:
     """Give every row a distinct id greater than ``above``, leaving only small gaps.
 
     The ids depend on nothing but the ``unique`` columns, so a task that is run again hands out the same.
     """
     place = F.row_number().over(Window.partitionBy("_lane").orderBy(*unique)).cast("long")
     return (
-        rows.withColumn("_lane", F.pmod(F.xxhash64(*unique), F.lit(_ID_LANES)))
-        .withColumn(name, above + place * _ID_LANES - F.col("_lane"))
+        rows.withColumn("_lane", F.pmod(F.xxhash64(*unique), F.lit(ID_LANES)))
+        .withColumn(name, above + place * ID_LANES - F.col("_lane"))
         .drop("_lane")
     )
 

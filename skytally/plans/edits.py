@@ -28,20 +28,14 @@ def delete_rows(table: StoredTable, predicate: Column | str | None, rows: DataFr
     return sum(doomed.values())
 
 
-def append_missing(
-    table: StoredTable,
-    rows: DataFrame,
-    identity: Sequence[str],
-    finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-) -> dict[PartitionValue, int]:
+def append_missing(table: StoredTable, rows: DataFrame, identity: Sequence[str]) -> dict[PartitionValue, int]:
     """Append the rows whose ``identity`` the table lacks, so that offering them twice adds them once.
 
-    ``finish`` completes the missing rows before they are written. Returns how many rows were offered
-    to each partition.
+    Returns how many rows were offered to each partition.
     """
     offered = table.partition_sizes(rows)
     if offered:
-        table.append(finish(rows.join(table.read_to_change(offered), list(identity), "left_anti")))
+        table.append(rows.join(table.read_to_change(offered), list(identity), "left_anti"))
     return offered
 
 

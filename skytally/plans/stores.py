@@ -7,7 +7,7 @@ from typing import Self
 from pyspark.sql import SparkSession
 
 from skytally import schemas
-from skytally.functions.times import utc_date
+from skytally.functions.times import plausible_date, utc_date
 from skytally.records.conform import REJECTED_ROWS
 from skytally.schemas import BIGINT, BOOLEAN, DOUBLE, INT, STRING, TIME
 from skytally.session import scratch_path
@@ -18,7 +18,7 @@ from skytally.sources.tables import BY_SLOT_DATE, Partitioning, StoredTable
 FACT_TABLE = "weather.observations"
 
 BY_WEATHER_DATE = Partitioning("weather_date")
-BY_EXPORT_DATE = Partitioning("export_date", derive=export_date_of)
+BY_EXPORT_DATE = Partitioning("export_date", derive=lambda: plausible_date(export_date_of()))
 BY_SAMPLE_DATE = Partitioning("sample_date", derive=lambda: utc_date("ts"))
 
 # ``queued_as`` is the ledger entry that asked for the fetch.
@@ -38,11 +38,15 @@ FETCHES = schemas.schema(
     body=STRING,
     error_text=STRING,
 )
-STAGING = schemas.schema(schemas.STAGED_RECORDS, response_id=BIGINT)
+# ``write_id`` names the write that staged a record. It is the version of the records that have no ``seq``.
+STAGING = schemas.schema(schemas.STAGED_RECORDS, response_id=BIGINT, write_id=STRING)
 # A loaded row keeps the file row that it came from, which is how a restarted load knows it.
-FACTS = schemas.schema(schemas.OBSERVATIONS, schemas.FILE_ROW)
+# ``merged_by`` names the stream that merged it in, if one did.
+FACTS = schemas.schema(schemas.OBSERVATIONS, schemas.FILE_ROW, merged_by=STRING)
+# The files whose append has begun. A row's ``load_seq`` is its file's ``base_seq`` plus its number.
+LOAD_STARTS = schemas.schema(schemas.FILE_VERSION, base_seq=BIGINT, last_seq=BIGINT)
 # ``taken_by`` names the step that took the sample.
-METRICS = schemas.schema(metric=STRING, ts=TIME, gauge_value=DOUBLE, taken_by=STRING)
+METRICS = schemas.schema(schemas.GAUGE_SAMPLES, taken_by=STRING)
 
 
 @dataclasses.dataclass(frozen=True)
@@ -58,6 +62,7 @@ class Stores:
     unusable_responses: StoredTable
     exports: ExportFolder
     facts: CatalogTable
+    load_starts: StoredTable
     load_history: StoredTable
     rejected_rows: StoredTable
     summary: StoredTable
@@ -78,6 +83,7 @@ class Stores:
             ),
             exports=ExportFolder(spark, f"{root}/exports"),
             facts=CatalogTable(spark, f"{root}/observations", FACTS, BY_SLOT_DATE, name=fact_table),
+            load_starts=StoredTable(spark, f"{root}/load_starts", LOAD_STARTS),
             load_history=StoredTable(spark, f"{root}/load_history", schemas.LOAD_HISTORY),
             rejected_rows=StoredTable(spark, f"{root}/rejected_rows", REJECTED_ROWS, BY_EXPORT_DATE),
             summary=StoredTable(spark, f"{root}/daily_summary", schemas.DAILY_SUMMARY, BY_WEATHER_DATE),

@@ -1,5 +1,6 @@
-"""Upkeep of the stores: removing repeats, repairing lost values, testing the data and compacting the ledger."""
+"""Upkeep of the stores: removing repeats, repairing lost values, testing the data, and compaction."""
 
+import dataclasses
 from collections.abc import Collection
 from datetime import date, datetime
 
@@ -15,6 +16,14 @@ from skytally.reports.quality import count_failures, failing_rows
 from skytally.session import materialize
 from skytally.sources.tables import StoredTable, publish
 
+SMALL_FILE_BYTES = 32_000_000
+
+
+@dataclasses.dataclass(frozen=True)
+class CompactionReport:
+    files_before: int
+    files_after: int
+
 
 def latest_readings(observations: DataFrame) -> DataFrame:
     """Each job's most recently fetched row, with the number of ``copies`` that the job had."""
@@ -47,6 +56,25 @@ def check_quality(observations: DataFrame, failures_path: str) -> DataFrame:
     return count_failures(observations, publish(failing_rows(observations), failures_path))
 
 
+def compact_files(table: StoredTable, small_bytes: int = SMALL_FILE_BYTES) -> CompactionReport:
+    """Rewrite the partitions that hold more than one file of under ``small_bytes``, until none does.
+
+    No row changes, and other partitions are not touched. A partition is swapped whole, so a rerun after a stop
+    just goes on. Merged rows compress better, so files may come out small again; the next pass then makes fewer.
+    """
+    sizes = F.count("*"), F.count_if(F.col("file_bytes") < small_bytes), F.sum("file_bytes")
+    table.mend()
+    file_counts, aimed_bytes = [], 4 * small_bytes
+    while True:
+        partitions = table.files().groupBy("partition").agg(*sizes).collect()
+        file_counts.append(sum(files for _, files, _, _ in partitions))
+        wanted = {partition: max(size // aimed_bytes, 1) for partition, _, small, size in partitions if small > 1}
+        if not wanted:
+            return CompactionReport(file_counts[0], file_counts[-1])
+        table.repack(wanted)
+        aimed_bytes *= 2
+
+
 def forget_finished_jobs(ledger: StoredTable, before: datetime) -> int:
     """Delete the entries of the jobs that ended before ``before``, and return their number.
 

@@ -110,6 +110,17 @@ JOB_LEDGER = schema(
 EXPORT_ROWS = schema(FILE_ROW, record_json=STRING)
 LOAD_HISTORY = schema(FILE_VERSION, loaded_at=TIME)
 OBSERVATIONS = schema(schema(load_seq=BIGINT), FACT_COLUMNS)
+OBSERVATION_ARCHIVE = schema(
+    archive_seq=BIGINT,
+    location_name=STRING,
+    latitude=DOUBLE,
+    longitude=DOUBLE,
+    api_timestamp=TIME,
+    temperature=DOUBLE,
+    humidity=BIGINT,
+    pressure=BIGINT,
+    wind_speed=DOUBLE,
+)
 GAUGE_SAMPLES = schema(site=STRING, metric=STRING, ts=TIME, gauge_value=DOUBLE)
 TABLE_COLUMNS = schema(
     dataset=STRING,

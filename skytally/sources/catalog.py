@@ -2,8 +2,9 @@
 
 import dataclasses
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
 
@@ -23,12 +24,20 @@ DEFAULT_TEXT = "default_text"
 
 @dataclasses.dataclass(frozen=True)
 class SchemaChanges:
-    """What ``ensure`` did, and the differences that it left for a person to settle."""
+    """What ``ensure`` did, and the differences that it left for a person to settle.
+
+    ``found`` has the type family of every column that was stored before, by its name in lower case.
+    """
 
     created: bool = False
     added: tuple[str, ...] = ()
     blocked: tuple[str, ...] = ()
     mismatched: tuple[str, ...] = ()
+    found: Mapping[str, str] = dataclasses.field(default_factory=dict, compare=False, repr=False)
+
+    def verdict(self, column: str) -> str:
+        verdicts = {"addable": self.added, "blocked": self.blocked, "mismatched": self.mismatched}
+        return next((verdict for verdict, columns in verdicts.items() if column in columns), "fine")
 
 
 def wanted_schema(expected_columns: DataFrame) -> StructType:
@@ -58,7 +67,7 @@ def _definition(field: StructField) -> str:
     parts = [quote_name(field.name), field.dataType.simpleString()]
     if not field.nullable:
         parts.append("NOT NULL")
-    if default := default_sql(field):
+    if default := default_sql(field) or field.metadata.get("CURRENT_DEFAULT"):
         parts.append(f"DEFAULT {default}")
     return " ".join(parts)
 
@@ -73,17 +82,22 @@ class CatalogTable(StoredTable):
         """Create the table if it is absent, else add the wanted nullable columns that it lacks.
 
         No file is rewritten: existing rows read an added column's default. A required column cannot be
-        added and a type is never changed, so those differences are only reported.
+        added and a type is never changed, so those differences are only reported. A table that is stored
+        is never absent, even to a catalog that has not heard of it.
         """
         if not self.spark.catalog.tableExists(self.name):
-            self._create()
-            return SchemaChanges(created=True)
+            on_disk = self._schema_on_disk()
+            self._register(on_disk or super().stored_schema())
+            if on_disk is None:
+                self._note_schema()
+                return SchemaChanges(created=True)
 
         families = {field.name.lower(): family_of(field.dataType) for field in self.stored_schema()}
         absent = [field for field in self.columns if field.name.lower() not in families]
         addable = [field for field in absent if field.nullable]
         if addable:
             self.spark.sql(f"ALTER TABLE {self._sql_name} ADD COLUMNS ({', '.join(map(_definition, addable))})")
+            self._note_schema()
         changes = SchemaChanges(
             added=tuple(field.name for field in addable),
             blocked=tuple(field.name for field in absent if not field.nullable),
@@ -92,6 +106,7 @@ class CatalogTable(StoredTable):
                 for field in self.columns
                 if field not in absent and families[field.name.lower()] != family_of(field.dataType)
             ),
+            found=families,
         )
         if changes.blocked or changes.mismatched:
             log.warning("%s differs from its wanted schema: %s", self.name, changes)
@@ -113,20 +128,38 @@ class CatalogTable(StoredTable):
     def stored_schema(self) -> StructType:
         if self.spark.catalog.tableExists(self.name):
             return self.spark.table(self.name).schema
-        return super().stored_schema()
+        return self._schema_on_disk() or super().stored_schema()
 
     @property
     def _sql_name(self) -> str:
         return ".".join(map(quote_name, self.name.split(".")))
 
-    def _create(self) -> None:
+    def _note_schema(self) -> None:
+        """Keep the schema and its defaults beside the data. Schemas only grow, so no note is ever overwritten."""
+        stored = self.stored_schema()
+        Folder(self.spark, self.path).write_note(f"_schema_{len(stored):05d}.json", stored.jsonValue())
+
+    def _schema_on_disk(self) -> StructType | None:
+        """The schema that was noted last, or else that of the files. ``None`` if there is neither."""
+        table = Folder(self.spark, self.path)
+        for name in sorted(table.newest_first("_schema_*.json"), reverse=True):
+            if noted := table.read_note(name):
+                return StructType.fromJson(noted)
+        try:
+            return self.spark.read.parquet(self.path, mergeSchema=True).schema if table.exists() else None
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            return None
+
+    def _register(self, columns: StructType) -> None:
         if namespace := self._sql_name.rpartition(".")[0]:
             home = f"{self.path.rstrip('/').rpartition('/')[0]}/{self.name.split('.')[-2]}.db"
             self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION {quote_text(home)}")
         has_files = Folder(self.spark, self.path).exists()
         layout = f"PARTITIONED BY ({quote_name(self.partitioning.column)})" if self.partitioning else ""
         self.spark.sql(
-            f"CREATE TABLE {self._sql_name} ({', '.join(map(_definition, self.stored_schema()))}) "
+            f"CREATE TABLE {self._sql_name} ({', '.join(map(_definition, columns))}) "
             f"USING parquet OPTIONS (partitionOverwriteMode 'dynamic') {layout} LOCATION {quote_text(self.path)}"
         )
         if has_files and self.partitioning:

@@ -1,5 +1,10 @@
 """A folder on the file system that Spark itself would use. Nothing here deletes."""
 
+import json
+from contextlib import closing
+from typing import Any
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -22,6 +27,16 @@ class Folder:
         entries = self._file_system.listStatusIterator(self._locate(folder))
         return f"{folder}/{entries.next().getPath().getName()}" if entries.hasNext() else None
 
+    def names(self, folder: str = "") -> list[str]:
+        """The sorted names of what is in ``folder``. An absent folder has none."""
+        entries = self._file_system.listStatus(self._locate(folder)) if self.exists(folder) else []
+        return sorted(entry.getPath().getName() for entry in entries)
+
+    def stamp(self, folder: str) -> str:
+        """A text that changes whenever Spark adds files to ``folder`` or replaces them. No file is opened."""
+        content = self._file_system.getContentSummary(self._locate(folder))
+        return f"{content.getFileCount()} {content.getLength()} {self.any_entry(folder)}"
+
     def newest_first(self, pattern: str) -> list[str]:
         """The paths that match a glob pattern, starting with the one that was modified last."""
         matches = self._file_system.globStatus(self._locate(pattern)) or []
@@ -32,8 +47,28 @@ class Folder:
         ]
 
     def move(self, source: str, target: str) -> None:
+        self._file_system.mkdirs(self._locate(target).getParent())
         if not self._file_system.rename(self._locate(source), self._locate(target)):
             raise OSError(f"Could not move {source} to {target} under {self._root}.")
 
+    def write_note(self, path: str, value: Any) -> None:
+        """Keep a small value as a JSON file."""
+        with closing(self._file_system.create(self._locate(path))) as stream:
+            stream.write(json.dumps(value).encode())
+
+    def read_note(self, path: str) -> Any:
+        """What ``write_note`` kept, or ``None`` if the note is absent or its writer did not finish."""
+        if not self.exists(path):
+            return None
+        try:
+            with closing(self._file_system.open(self._locate(path))) as stream:
+                return json.loads(stream.readAllBytes())
+        except ValueError:
+            return None
+        except Py4JJavaError as error:
+            if "ChecksumException" not in error.java_exception.toString():
+                raise
+            return None
+
     def _locate(self, path: str):
         return self._path_class(f"{self._root}/{path}")

@@ -15,6 +15,7 @@ SNAPSHOT_TABLES = {
     "export_rows": schemas.EXPORT_ROWS,
     "load_history": schemas.LOAD_HISTORY,
     "observations": schemas.OBSERVATIONS,
+    "observation_archive": schemas.OBSERVATION_ARCHIVE,
     "gauge_samples": schemas.GAUGE_SAMPLES,
     "table_columns": schemas.TABLE_COLUMNS,
     "expected_columns": schemas.EXPECTED_COLUMNS,

@@ -6,23 +6,25 @@ therefore either old or new, and every job here is written so that running it ag
 """
 
 import dataclasses
-from collections.abc import Callable, Collection
+import logging
+from collections.abc import Callable, Collection, Mapping
 from datetime import date
-from typing import Self
+from typing import Any, Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from skytally import schemas
 from skytally.functions.job_keys import key_date
-from skytally.operators.frames import align, empty, gather_for_writing
-from skytally.session import collect_bounded
+from skytally.functions.times import plausible_date
+from skytally.operators.frames import align, empty, gather_for_writing, row_hash
 from skytally.sources.files import Folder
 
-PartitionValue = date | int | str | None
+log = logging.getLogger(__name__)
 
-MAX_PARTITIONS = 100_000
+PartitionValue = date | int | None
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # Where Spark keeps rewritten partitions until it has swapped them in.
@@ -42,7 +44,8 @@ class Partitioning:
 
 
 # The slot date is part of the job key, so all rows of a job lie in one partition and never move.
-BY_SLOT_DATE = Partitioning("slot_date", derive=key_date)
+# Keys without a plausible date share the null partition, so junk cannot multiply the partitions.
+BY_SLOT_DATE = Partitioning("slot_date", derive=lambda: plausible_date(key_date()))
 
 
 @dataclasses.dataclass(frozen=True)
@@ -113,19 +116,69 @@ class StoredTable:
                 nothing = empty(self.spark, rows.schema).drop(self.partitioning.column)
                 nothing.write.parquet(f"{self.path}/{folder}", mode="overwrite")
 
+    def repack(self, files: Mapping[PartitionValue, int]) -> None:
+        """Rewrite some partitions with the same rows, each into at most the given number of files."""
+        column, rows = self.partitioning.column, self.read_to_change(files)
+        wanted = F.create_map(*(F.lit(part) for value, count in files.items() for part in (str(value), count)))
+        lane = F.pmod(row_hash(rows), wanted[F.nvl(F.col(column).cast("string"), F.lit(str(None)))])
+        self._save(rows.repartition(column, lane), "overwrite")
+
+    def files(self) -> DataFrame:
+        """``partition, file_bytes`` for every data file of a partitioned table. No file is opened."""
+        listing = self.spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet")
+        found = listing.load(self.path) if Folder(self.spark, self.path).exists() else self.spark.range(0)
+        columns = schemas.schema(**{self.partitioning.column: self.partitioning.data_type}, length=schemas.BIGINT)
+        return align(found, columns).toDF("partition", "file_bytes")
+
     def partition_sizes(self, rows: DataFrame) -> dict[PartitionValue, int]:
         """How many of ``rows`` belong in each partition."""
-        sizes = rows.groupBy(self.partitioning.value()).count()
-        return dict(collect_bounded(sizes, MAX_PARTITIONS, "partitions"))
+        return dict(rows.groupBy(self.partitioning.value()).count().collect())
+
+    def digest(
+        self, name: str, aggregate: Column, reduce: Callable[[DataFrame, list[str]], DataFrame] | None = None
+    ) -> dict[PartitionValue, Any]:
+        """The value of a small ``aggregate`` in each partition that has rows, reading only the changed partitions.
+
+        Values are noted under ``name`` beside the data, with a stamp of the files that they came from. So they are
+        exact whoever wrote last, and a lost note only costs a scan. ``reduce`` may first group the rows, and is
+        given the columns that it must keep. A table without partitions is always read, as the partition ``None``.
+        """
+
+        def compute(rows: DataFrame, keys: list[str]) -> list[Row]:
+            return (reduce(rows, keys) if reduce else rows).groupBy(*keys).agg(aggregate).collect()
+
+        table, note = Folder(self.spark, self.path), f"_digest_{name}.json"
+        if not table.exists():
+            return {}
+        column = self.partitioning and self.partitioning.column
+        folders = column and [entry for entry in table.names() if not entry.startswith(("_", "."))]
+        if not column or not all(folder.startswith(f"{column}=") for folder in folders):
+            return {None: value for (value,) in compute(self.read(), []) if value is not None}
+
+        stamps = {folder: table.stamp(folder) for folder in folders}
+        noted = table.read_note(note) or {}
+        values = {folder: value for folder, (stamp, value) in noted.items() if stamps.get(folder) == stamp}
+        if changed := [folder for folder in stamps if folder not in values]:
+            # The files are read directly, since they are what the stamps describe, whatever a catalog knows.
+            fresh = dict(compute(StoredTable.read(self, list(map(self._value, changed))), [column]))
+            values |= {folder: fresh.get(self._value(folder)) for folder in changed}
+            try:
+                table.write_note(note, {folder: (stamp, values[folder]) for folder, stamp in stamps.items()})
+            except Py4JJavaError:
+                log.warning("Cannot keep the digest %s under %s.", name, self.path)
+        return {self._value(folder): value for folder, value in values.items() if value is not None}
 
     def partitions(self) -> list[PartitionValue]:
         """The partitions that hold rows."""
-        values = self.read().select(self.partitioning.column).distinct()
-        return [value for (value,) in collect_bounded(values, MAX_PARTITIONS, "partitions")]
+        return list(self.digest("rows", F.count("*")))
+
+    def row_count(self) -> int:
+        return sum(self.digest("rows", F.count("*")).values())
 
     def highest(self, column: str) -> int:
         """The greatest value of an id column, or 0 if it has none, for a writer that must go on from there."""
-        return self.read_to_change().agg(F.max(column)).first()[0] or 0
+        self.mend()
+        return max(self.digest(f"highest_{column}", F.max(column)).values(), default=0)
 
     def stored_schema(self) -> StructType:
         """The declared columns and the partition column."""
@@ -136,6 +189,11 @@ class StoredTable:
     def _folder(self, value: PartitionValue) -> str:
         return f"{self.partitioning.column}={_NULL_PARTITION if value is None else value}"
 
+    def _value(self, folder: str) -> PartitionValue:
+        text = folder.partition("=")[2]
+        parse = date.fromisoformat if self.partitioning.data_type == schemas.DATE else int
+        return None if text == _NULL_PARTITION else parse(text)
+
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         if self.partitioning is None:
             return align(rows, self.stored_schema())

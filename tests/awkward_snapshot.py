@@ -248,6 +248,9 @@ def write_awkward_snapshot(folder: Path, seed: int = 0) -> str:
         "table_columns": numbered(described, "column_no", is_nullable=True),
         "expected_columns": _expected_columns(),
     }
+    archived = schemas.OBSERVATION_ARCHIVE.names[1:]
+    readings = ({name: row[name] for name in archived} for row in tables["observations"])
+    tables["observation_archive"] = numbered(readings, "archive_seq")
     for name, rows in tables.items():
         pq.write_table(arrow_table(SNAPSHOT_TABLES[name], rows), folder / f"{name}.parquet")
     return str(folder)

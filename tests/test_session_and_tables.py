@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from skytally.plans.edits import append_missing, delete_rows
+from skytally.plans.upkeep import CompactionReport, compact_files
 from skytally.schemas import BIGINT, BOOLEAN, DOUBLE, STRING, schema
 from skytally.session import collect_bounded, shared_folder
 from skytally.sources.catalog import DEFAULT_TEXT, SchemaChanges
@@ -130,5 +131,66 @@ def test_a_table_grows_by_nullable_columns_only(spark, stores):
 def test_a_new_catalog_finds_the_files_of_an_old_table(spark, stores):
     dataclasses.replace(stores.facts, columns=COLUMNS).append(frame(spark, COLUMNS, ROWS))
     renamed = dataclasses.replace(stores.facts, columns=COLUMNS, name=f"{stores.facts.name}_again")
-    assert renamed.ensure().created
+    assert renamed.ensure() == SchemaChanges()
     assert len(rows_of(spark.table(renamed.name))) == len(ROWS)
+
+
+def test_every_new_catalog_compares_with_what_is_stored(stores, table):
+    rain = StructField("rain", DOUBLE, metadata={DEFAULT_TEXT: "0"})
+    wanted = StructType([StructField("value", STRING), rain])
+    first, second = (dataclasses.replace(stores.facts, columns=wanted, name=f"{stores.facts.name}_{n}") for n in "ab")
+    assert first.ensure() == SchemaChanges(added=("rain",), mismatched=("value",))
+    expected = [(row["value"], 0.0) for row in ROWS]
+    assert_rows(second.read().select("value", "rain"), expected)
+    assert second.ensure() == SchemaChanges(mismatched=("value",))
+    assert_rows(second.read().select("value", "rain"), expected)
+
+
+def test_junk_dates_share_one_partition(spark, table):
+    table.append(frame(spark, COLUMNS, [{"job_id": f"{year:04d}0101_00_a"} for year in (*range(1, 1900), 9999)]))
+    assert set(table.partitions()) == {date(2024, 1, 15), date(2024, 1, 16), None}
+    assert table.read([None]).count() == 1901
+
+
+def test_a_digest_reads_only_changed_partitions_and_is_always_exact(spark, table):
+    read = []
+
+    def sums():
+        def noting(rows, _):
+            read.append({Path(file).parent.name for file in rows.inputFiles()})
+            return rows
+
+        return table.digest("sums", F.sum("value"), noting)
+
+    assert sums() == sums() == {date(2024, 1, 15): 1, date(2024, 1, 16): 2, None: 3}
+    table.append(frame(spark, COLUMNS, ROWS[:1]))
+    assert sums() == {date(2024, 1, 15): 2, date(2024, 1, 16): 2, None: 3}
+    table.replace(frame(spark, COLUMNS, [{**ROWS[1], "value": 5}, ROWS[2]]))
+    assert sums()[date(2024, 1, 16)] == 5
+    assert read[1:] == [{"slot_date=2024-01-15"}, {"slot_date=2024-01-16"}]
+
+    delete_rows(table, "value = 3")
+    # Deliberately corrupted for this test.
+    (Path(table.path) / "_digest_sums.json").write_text('{"slot_date=')
+    assert sums() == {date(2024, 1, 15): 2, date(2024, 1, 16): 5}
+
+
+def test_compaction_merges_small_files_and_leaves_tidy_partitions_alone(spark, table):
+    table.append(frame(spark, COLUMNS, ROWS[1:]))
+    tidy, rows = data_files(Path(table.path) / "slot_date=2024-01-15"), rows_of(table.read())
+    assert compact_files(table, small_bytes=1) == CompactionReport(5, 5)
+    assert compact_files(table) == CompactionReport(5, 3)
+    files = data_files(table.path)
+    assert compact_files(table) == CompactionReport(3, 3)
+    assert tidy < files == data_files(table.path)
+    assert_rows(table.read(), rows)
+
+
+def test_compaction_spreads_a_large_partition_over_several_files(spark, many_partitions, stores):
+    table = StoredTable(spark, stores.facts.path, COLUMNS, BY_SLOT_DATE)
+    rows = spark.range(40_000).selectExpr("'20240115_00_' || md5(string(id)) AS job_id", "id AS value")
+    rows.write.option("maxRecordsPerFile", 1000).parquet(f"{table.path}/slot_date=2024-01-15")
+    compact_files(table, small_bytes=50_000)
+    sizes = [file.stat().st_size for file in data_files(table.path)]
+    assert len(sizes) > 1 and min(sizes) >= 50_000
+    assert table.read().drop("slot_date").exceptAll(rows).isEmpty() and table.row_count() == 40_000
