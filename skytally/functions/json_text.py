@@ -1,6 +1,6 @@
 """Strict checks of JSON text, and typed access to JSON values."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.functions.columns import ColumnOrName, is_true
@@ -8,31 +8,41 @@ from skytally.functions.columns import ColumnOrName, is_true
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def _parse_to_end(text: ColumnOrName, value_type: str) -> Column:
-    """Parse ``[text,null]``, which has two elements if ``text`` is one value of the given type.
+def _seal(text: ColumnOrName) -> Column:
+    return F.xxhash64(text).cast("string")
 
-    Spark's parser stops after the first complete value. The closing element makes it read on to the
-    end, so that trailing junk and second values are noticed.
-    """
-    return F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{value_type}>", _STANDARD_JSON)
 
+def _parse_to_end(text: ColumnOrName, value_type: str, closing: str = '{"end":"%s"}') -> Column:
+    """Parse ``[text,closing]``, which has two elements if ``text`` is one value of the given type.
+
+    Spark's parser stops after the first complete value. The closing element makes it read on to the end, so
+    that trailing junk and second values are noticed. It holds the text's own hash, so the text cannot forge it.
+    """
+    before, after = f",{closing}]".split("%s")
+    wrapped = F.concat(F.lit("["), text, F.lit(before), _seal(text), F.lit(after))
+    return F.from_json(wrapped, f"array<{value_type}>", _STANDARD_JSON)
 
-def _null_flags(values: Column) -> Column:
-    return F.transform(values, lambda value: value.isNull())
 
+def _is_one_object(parsed: Column, text: ColumnOrName) -> Column:
+    def is_as_expected(value: Column, place: Column) -> Column:
+        return F.when(place == 0, value.isNotNull()).otherwise(value["end"] == _seal(text))
 
-def _is_one_object(parsed: Column) -> Column:
-    return _null_flags(parsed) == F.expr("array(false, true)")
+    return F.transform(parsed, is_as_expected) == F.expr("array(true, true)")
 
 
 def is_json_object(text: ColumnOrName) -> Column:
     """Whether ``text`` is exactly one JSON object. Never null."""
-    return is_true(_is_one_object(_parse_to_end(text, "struct<>")))
+    return is_true(_is_one_object(_parse_to_end(text, "struct<end: string>"), text))
 
 
 def is_json(text: ColumnOrName) -> Column:
     """Whether ``text`` is exactly one JSON value of any kind. Never null."""
-    return is_true(F.slice(_null_flags(_parse_to_end(text, "string")), 2, 2) == F.expr("array(true)"))
+    return is_true(F.slice(_parse_to_end(text, "string", '"%s"'), 2, 2) == F.array(_seal(text)))
+
+
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let the session's variants take the last of a repeated key. By default, Spark refuses the whole value."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def parse_object(text: ColumnOrName, declared_type: str) -> Column:
@@ -43,7 +53,7 @@ def parse_object(text: ColumnOrName, declared_type: str) -> Column:
 def field_texts(text: ColumnOrName) -> Column:
     """The top-level fields as a map from key to text, repeated keys included. Null unless ``is_json_object``."""
     parsed = F.array(_parse_to_end(text, "map<string, string>"))
-    return F.get(F.get(F.filter(parsed, _is_one_object), 0), 0)
+    return F.get(F.get(F.filter(parsed, lambda values: _is_one_object(values, text)), 0), 0)
 
 
 def variant_text(value: Column) -> Column:

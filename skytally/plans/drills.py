@@ -1,7 +1,7 @@
 """Recovery drills: break a job at its worst moment, to show on a copy of real data that a rerun mends it."""
 
 import dataclasses
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.errors import PySparkException
@@ -18,8 +18,8 @@ _FAULT = "fault injected by a recovery drill"
 class _BrokenExportFolder(ExportFolder):
     """Starts the real write, whose tasks then fail."""
 
-    def _save(self, rows: DataFrame, mode: str) -> None:
-        super()._save(rows.withColumn("job_id", F.raise_error(_FAULT).cast("string")), mode)
+    def prepare(self, records: DataFrame, batch: str) -> None:
+        super().prepare(records.withColumn("job_id", F.raise_error(_FAULT).cast("string")), batch)
 
 
 class _BrokenTable(StoredTable):
@@ -40,11 +40,23 @@ def with_broken_table(stores: Stores, name: str) -> Stores:
     return dataclasses.replace(stores, **{name: broken})
 
 
+def stopping_at(stop_point: str) -> Callable[[str], None]:
+    """A listener to a job's progress that stops the job at the named point."""
+
+    def on_progress(point: str) -> None:
+        if point == stop_point:
+            raise OSError(_FAULT)
+
+    return on_progress
+
+
 @contextmanager
 def expecting_fault() -> Iterator[None]:
-    """Carry on after the injected fault. Any other error is real, and is raised."""
+    """Demand the injected fault, and carry on after it. Any other error is real, and is raised."""
     try:
         yield
     except (PySparkException, OSError) as error:
         if _FAULT not in str(error):
             raise
+    else:
+        raise RuntimeError("The drill's fault did not occur, so it shows nothing.")

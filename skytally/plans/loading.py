@@ -2,23 +2,25 @@
 
 import dataclasses
 import logging
-import time
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skytally import schemas
 from skytally.functions.times import time_literal
+from skytally.operators.frames import union_by_name
 from skytally.operators.keyed import latest_by, replace_by_key
 from skytally.operators.ordering import assign_ids
+from skytally.operators.sizing import broadcast_if_small
 from skytally.plans.edits import append_missing
 from skytally.plans.stores import Stores
 from skytally.records.conform import accepted, rejected
 from skytally.reports.loads import files_with_rejects
 from skytally.session import materialize, run_together
 from skytally.sources.export_files import ExportSource
+from skytally.sources.parquet_files import FILES_PER_BATCH
 from skytally.sources.tables import StoredTable
 
 log = logging.getLogger(__name__)
@@ -26,7 +28,7 @@ log = logging.getLogger(__name__)
 # Of several export rows for one job, the greatest in this order wins a merge.
 MERGE_ORDER = ("processed_at", "file_path", "row_no")
 
-_SET_BY_LOAD = {"load_seq", "merge_action", *schemas.FILE_ROW.names}
+_SET_BY_LOAD = {"load_seq", "merge_action", "merged_by", *schemas.FILE_ROW.names}
 
 
 @dataclasses.dataclass(frozen=True)
@@ -58,18 +60,14 @@ def unloaded_versions(source: ExportSource, history: DataFrame, export_date: dat
     return source.versions(export_date).join(loaded, schemas.FILE_VERSION.names, "left_anti")
 
 
-def with_load_seq(rows: DataFrame) -> DataFrame:
-    """Number file rows after all that were loaded before.
-
-    Finding the greatest number so far would scan the whole fact table. The numbers start at the clock's
-    nanoseconds instead, which advance far faster than any load can use them up.
-    """
-    return assign_ids(rows, "load_seq", time.time_ns(), schemas.FILE_ROW.names)
+def last_load_seq(stores: Stores) -> int:
+    """The greatest ``load_seq`` that is in use, or is reserved for a file whose append has begun."""
+    return max(stores.facts.highest("load_seq"), stores.load_starts.highest("last_seq"))
 
 
-def append_accepted(facts: StoredTable, judged: DataFrame) -> int:
-    """Append the accepted rows, except those that an interrupted run left. Returns the number accepted."""
-    return sum(append_missing(facts, accepted(judged), schemas.FILE_ROW.names, with_load_seq).values())
+def with_load_seq(stores: Stores, winners: DataFrame) -> DataFrame:
+    """Number rows of different jobs after all that were loaded before."""
+    return assign_ids(winners, "load_seq", last_load_seq(stores), ["job_id"])
 
 
 def set_rejects_aside(rejected_rows: StoredTable, judged: DataFrame) -> int:
@@ -81,28 +79,67 @@ def store_judged(stores: Stores, judged: DataFrame) -> tuple[int, int]:
     """Append accepted rows to the facts and set rejected ones aside. Doing so again adds nothing."""
     rows_loaded, rows_rejected = run_together(
         stores.spark,
-        lambda: append_accepted(stores.facts, judged),
+        lambda: _append_in_order(stores, accepted(judged)),
         lambda: set_rejects_aside(stores.rejected_rows, judged),
     )
     return rows_loaded, rows_rejected
 
 
+def _append_in_order(stores: Stores, rows: DataFrame) -> int:
+    """Append the rows of a batch of files, numbered by file path and row. Returns how many there are.
+
+    Each file's numbers are reserved before any row is written. So a restart gives a row the number that it would
+    have had, and only a batch with a file that was begun before has to be compared with the stored rows.
+    """
+    version = schemas.FILE_VERSION.names
+    sizes = rows.groupBy(*version).agg(F.max("row_no").alias("last_row"), F.count("*").alias("rows"))
+    begun = latest_by(stores.load_starts.read(), version, ["last_seq"])
+    # A stream may deliver a file in parts, of which a later one can outgrow the reservation.
+    needs_room = F.col("last_seq").isNull() | (F.col("base_seq") + F.col("last_row") > F.col("last_seq"))
+    # This window sees one row for each file of the batch.
+    reached = F.sum(F.when(needs_room, F.col("last_row"))).over(Window.orderBy("file_path", "modified_at", "file_size"))
+    base = F.when(needs_room, reached - F.col("last_row") + last_load_seq(stores)).otherwise(F.col("base_seq"))
+    files = materialize(
+        sizes.join(begun, version, "left").withColumns(
+            {"was_begun": F.col("last_seq").isNotNull(), "is_new": needs_room, "base_seq": base}
+        )
+    )
+    row_count, any_begun = files.agg(F.sum("rows"), F.bool_or("was_begun")).first()
+    if row_count:
+        stores.load_starts.append(files.where("is_new").withColumn("last_seq", F.col("base_seq") + F.col("last_row")))
+        numbered = rows.join(broadcast_if_small(files.select(*version, "base_seq")), version)
+        numbered = numbered.withColumn("load_seq", F.col("base_seq") + F.col("row_no"))
+        if any_begun:
+            append_missing(stores.facts, numbered, schemas.FILE_ROW.names)
+        else:
+            stores.facts.append(numbered)
+    return row_count or 0
+
+
 def load_new_files(
-    stores: Stores, load_time: datetime, export_date: date | None = None, source: ExportSource | None = None
+    stores: Stores,
+    load_time: datetime,
+    export_date: date | None = None,
+    source: ExportSource | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> LoadReport:
-    """Append every file version that was not loaded before, without checking job keys.
+    """Append every file version that was not loaded before, in the order of their paths, without checking job keys.
 
-    Without an ``export_date``, late files of any date are picked up too. The history is written last,
-    so a load that stops early is completed by the next one.
+    Without an ``export_date``, late files of any date are picked up too. Files are worked off in batches. Each
+    batch's history is written last, so a load that stops early is completed by the next one.
     """
     source = source or stores.exports
     stores.facts.ensure()
-    versions = materialize(unloaded_versions(source, stores.load_history.read(), export_date))
-    judged = source.rows(file_columns(stores.facts), export_date, versions)
-    rows_loaded, rows_rejected = store_judged(stores, judged)
-    if file_count := versions.count():
-        stores.load_history.append(versions.withColumn("loaded_at", time_literal(load_time)))
-    report = LoadReport(file_count, rows_loaded, rows_rejected, files_with_rejects(judged))
+    counts, rejects = [], []
+    while not counts or counts[-1][0] == files_per_batch:
+        unloaded = unloaded_versions(source, stores.load_history.read(), export_date)
+        versions = materialize(unloaded.orderBy("file_path", "modified_at", "file_size").limit(files_per_batch))
+        judged = source.rows(file_columns(stores.facts), export_date, versions)
+        counts.append((versions.count(), *store_judged(stores, judged)))
+        rejects.append(files_with_rejects(judged))
+        if counts[-1][0]:
+            stores.load_history.append(versions.withColumn("loaded_at", time_literal(load_time)))
+    report = LoadReport(*map(sum, zip(*counts)), union_by_name(rejects))
     log.info("%s", report)
     return report
 
@@ -111,8 +148,10 @@ def rows_loaded_since(stores: Stores, load_time: datetime) -> DataFrame:
     """The fact rows of the files that were loaded at or after ``load_time``."""
     versions = stores.load_history.read().where(F.col("loaded_at") >= time_literal(load_time))
     oldest = versions.agg(F.min("modified_at")).first()[0] or datetime.max
-    # The bound on the file time lets Parquet statistics skip everything that earlier loads wrote.
-    recent = stores.facts.read().where(F.col("modified_at") >= time_literal(oldest))
+    # The bound on the file time leaves out the dates, and within them the files, that only earlier loads wrote to.
+    newest = stores.facts.digest("newest_file", F.max("modified_at").cast("string"))
+    slot_dates = [day for day, moment in newest.items() if datetime.fromisoformat(moment) >= oldest]
+    recent = stores.facts.read(slot_dates).where(F.col("modified_at") >= time_literal(oldest))
     return recent.join(versions, schemas.FILE_VERSION.names, "left_semi")
 
 
@@ -131,23 +170,25 @@ def merge_export_date(stores: Stores, export_date: date, source: ExportSource |
     facts.ensure()
     judged = (source or stores.exports).rows(file_columns(facts), export_date)
     (staged_keys, new_keys), _ = run_together(
-        stores.spark, lambda: _merge(facts, judged), lambda: set_rejects_aside(stores.rejected_rows, judged)
+        stores.spark, lambda: _merge(stores, judged), lambda: set_rejects_aside(stores.rejected_rows, judged)
     )
-    total_keys = facts.read().select("job_id").distinct().count()
+    # A key never leaves its slot date, so the counts of the dates add up.
+    total_keys = sum(facts.digest("keys", F.count_distinct("job_id")).values())
     status = "success" if staged_keys else "skipped"
     report = MergeReport(status, staged_keys, new_keys, staged_keys - new_keys, total_keys, files_with_rejects(judged))
     log.info("%s", report)
     return report
 
 
-def _merge(facts: StoredTable, judged: DataFrame) -> tuple[int, int]:
+def _merge(stores: Stores, judged: DataFrame) -> tuple[int, int]:
     """Write the winners, and return how many there are and how many of them are new."""
+    facts = stores.facts
     slot_dates = facts.partition_sizes(accepted(judged))
     if not slot_dates:
         return 0, 0
     stored = facts.read_to_change(slot_dates)
     known = stored.select("job_id", F.lit("updated").alias("merge_action")).distinct()
     marked = merge_winners(judged).join(known, "job_id", "left").fillna({"merge_action": "inserted"})
-    winners = materialize(with_load_seq(marked))
+    winners = materialize(with_load_seq(stores, marked))
     facts.replace(replace_by_key(stored, winners, "job_id"))
     return tuple(winners.agg(F.count("*"), F.count_if(F.col("merge_action") == "inserted")).first())

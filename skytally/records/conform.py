@@ -2,27 +2,45 @@
 
 Fields match columns by name, ignoring case. Extra fields are dropped and absent ones give null. A row is
 rejected, alone, if a value does not fit its column, a required column is empty or two fields match one
-column. The result of both entry points is a set of *judged rows*, as described by ``judged_schema``.
+column. The result of every entry point is a set of *judged rows*, as described by ``judged_schema``.
 
-The expressions are written as SQL, because building them call by call is slow for a wide table.
+A record is first reduced to *cells*, one for each column: the value's text after a letter for its kind, ``s``
+for a string, ``n`` for a number and ``o`` for any other. The rules are one expression over that array, however
+wide the table. They are written as SQL, because building them call by call is slow.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, NumericType, StructField, StructType, TimestampType
+from pyspark.sql.types import NumericType, StructField, StructType, TimestampType
 
 from skytally import schemas
 from skytally.functions.columns import quote_name, quote_text
 from skytally.functions.json_text import field_texts
 from skytally.functions.numbers import PLAIN_DECIMAL, WHOLE_DECIMAL
-from skytally.functions.times import ISO_TIME, MILLISECOND_TIME, from_instant
+from skytally.functions.times import ISO_TIME, MILLISECOND_TIME
 from skytally.functions.type_families import family_of
 from skytally.operators.frames import with_computed
 
 REJECTED_ROWS = schemas.schema(schemas.FILE_ROW, record_json=schemas.STRING, reject_reason=schemas.STRING)
 
-# The text of a JSON value that is no string looks like this. So may a string's.
-_NON_STRING = r"^(true|false|-?\d[\d.eE+-]*)\z|^[\[{]"
+# For each kind of column, the texts that fit it whatever kind of JSON value they came from. Most records have
+# no others, which one match of all their texts shows. They then need neither a second parse nor the rules.
+_SEPARATOR, _ABSENT = "\x01", "\x02"
+_PLAIN = {
+    "string": r"(?!(?:true|false|-?\d[\d.eE+-]*+)\x01|[\[{])[^\x01]*+",
+    "double": r"-?\d{1,18}+(?:\.\d++)?",
+    "bigint": r"-?\d++",
+    "int": r"-?\d++",
+    "timestamp_ntz": r"(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\.\d{3}",
+    "date": r"(?!0000)\d{4}-\d\d-\d\d",
+    "boolean": "true|false",
+    "json": r"\{[^\x01]*+",
+}
+# The start of a JSON string whose text could pass for an object.
+_OBJECT_IN_STRING = r'"(\{|\\u007[bB])'
+
+_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+_UP_TO_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)([\d.eE+-]++)'
 
 
 def judged_schema(target: StructType) -> StructType:
@@ -38,54 +56,161 @@ def rejected(judged: DataFrame) -> DataFrame:
     return judged.where(F.col("reject_reason").isNotNull()).select(*REJECTED_ROWS.names)
 
 
+def conform_json(export_rows: DataFrame, target: StructType = schemas.FACT_COLUMNS) -> DataFrame:
+    """Judge file rows that come as one ``record_json`` object each.
+
+    Reading values as text is fast, but forgets which were strings and rounds fractions to doubles. The records
+    for which that can matter are parsed a second time, with their strings marked and their numbers in quotes.
+    """
+    wanted = _array([name.lower() for name in target.names])
+    fault = f"""CASE
+        WHEN _keys IS NULL THEN 'record is no JSON object'
+        WHEN _keys <> {wanted} AND size(array_distinct(_keys)) < size(_keys)
+            AND size(array_intersect(_keys, {wanted})) < size(filter(_keys, key -> array_contains({wanted}, key)))
+            THEN 'two keys match one column'
+    END"""
+
+    def in_order(values: str) -> str:
+        by_name = f"transform({wanted}, name -> get({values}, int(array_position(_keys, name)) - 1))"
+        return f"IF(_keys = {wanted}, {values}, {by_name})"
+
+    marked = f"""regexp_replace(regexp_replace(record_json, {quote_text(_JSON_STRING)}, '"s$1"'),
+        {quote_text(_UP_TO_NUMBER)}, '$1"n$2"')"""
+    cells = f"""zip_with(map_values(from_json({marked}, 'map<string, string>')), _values,
+        (cell, text) -> IF(left(cell, 1) IN ('s', 'n'), cell, 'o' || text))"""
+    plain = "^" + "".join(rf"(?:\x02|{_PLAIN[_kind(field)]})\x01" for field in target) + r"\z"
+    is_plain = f"""{_matches(f"(array_join(_texts, '{_SEPARATOR}', '{_ABSENT}') || '{_SEPARATOR}')", plain)}
+        AND NOT {_matches("record_json", _OBJECT_IN_STRING)}"""
+    fitted = f"transform(array({cells}), cells -> {_fitted(in_order('cells'), target)})[0]"
+    record = f"struct({fault} AS fault, _texts AS given, IF(_keys IS NULL OR {is_plain}, _texts, {fitted}) AS fitted)"
+
+    fields = with_computed(export_rows, "_fields", field_texts("record_json"))
+    keys = F.expr(f"IF(map_keys(_fields) = {wanted}, {wanted}, transform(map_keys(_fields), key -> lower(key)))")
+    parsed = fields.withColumns({"_keys": keys, "_values": F.map_values("_fields")})
+    parsed = parsed.withColumn("_texts", F.expr(in_order("_values")))
+    return _judge_records(with_computed(parsed, "_record", F.expr(record)), target)
+
+
+def cells_of_columns(records: DataFrame, origin: list[Column], target: StructType) -> DataFrame:
+    """Typed columns of any schema in the one form that ``conform_cells`` takes. Null cells are absent fields.
+
+    ``origin`` gives each row's file version and ``row_no``.
+    """
+    matching = {name.lower(): [] for name in target.names}
+    for field in records.schema:
+        matching.get(field.name.lower(), []).append(_cell(field))
+    cells = ", ".join(f"coalesce({', '.join([*found, 'string(NULL)'])})" for found in matching.values())
+    clashes = [f"size(array_compact(array({', '.join(found)}))) > 1" for found in matching.values() if found[1:]]
+    return records.select(
+        *origin,
+        F.expr(f"to_json(struct({', '.join(map(quote_name, records.columns))})) AS record_json"),
+        F.expr(f"IF({' OR '.join(['false', *clashes])}, 'two keys match one column', NULL) AS fault"),
+        F.expr(f"array({cells}) AS cells"),
+    )
+
+
+def conform_cells(rows: DataFrame, target: StructType) -> DataFrame:
+    """Judge the rows of ``cells_of_columns`` by the same rules as JSON records."""
+    record = F.expr(f"struct(fault, cells AS given, {_fitted('cells', target)} AS fitted)")
+    return _judge_records(with_computed(rows, "_record", record), target)
+
+
+def conform_exported(records: DataFrame, origin: list[Column], target: StructType) -> DataFrame:
+    """Judge the rows of files in the export format. Columns that already have the right type pass untouched."""
+    found = {field.name: field for field in records.schema}
+    values, given = [], {}
+    for field in target:
+        source = found.get(field.name.lower())
+        if source is None:
+            values.append(f"CAST(NULL AS {field.dataType.simpleString()})")
+        elif source.dataType == field.dataType:
+            values.append(source.name)
+        elif (source.dataType, field.dataType) == (schemas.STRING, schemas.TIME):
+            given[field.name] = source.name
+            values.append(f"IF({_matches(source.name, MILLISECOND_TIME)}, {_typed(source.name, field)}, NULL)")
+        else:
+            given[field.name] = source.name
+            values.append(_typed(f"{_fitted(f'array({_cell(source)})', StructType([field]))}[0]", field))
+    rows = records.select(*origin, *found)
+    return _judge(rows, target, values, given, "string(NULL)", f"to_json(struct({', '.join(found)}))")
+
+
+def _array(texts: list[str]) -> str:
+    return f"array({', '.join(map(quote_text, texts))})"
+
+
 def _matches(text: str, pattern: str) -> str:
     return f"{text} RLIKE {quote_text(pattern)}"
 
 
-def _converted(text: str, is_string: str, field: StructField) -> Column:
-    """A value in the field's type, or null if it does not fit, from SQL for its text and for its kind."""
-    if field.metadata.get(schemas.HOLDS_JSON):
-        return F.expr(text)
+def _kind(field: StructField) -> str:
+    kind = field.dataType.simpleString()
+    if kind == "variant" or field.metadata.get(schemas.HOLDS_JSON):
+        return "json"
+    if kind not in _PLAIN:
+        raise ValueError(f"Cannot load the column {field.name} of type {kind}.")
+    return kind
+
+
+def _cell(field: StructField) -> str:
+    """SQL for the cell of a typed column. Files hold JSON as text, so ``t`` marks a string that may be that."""
+    column = quote_name(field.name)
+    if field.dataType == schemas.STRING:
+        return f"'t' || {column}"
+    if field.dataType == TimestampType():
+        column = f"timestampadd(MICROSECOND, unix_micros({column}), TIMESTAMP_NTZ '1970-01-01')"
+    text = f"to_json({column})" if family_of(field.dataType) == "VARIANT" else f"string({column})"
+    return f"'{'n' if isinstance(field.dataType, NumericType) else 'o'}' || {text}"
+
+
+def _fitted(cells: str, target: StructType) -> str:
+    """SQL for the text from which each cell is cast to its column's type, or null if the value does not fit."""
+    text, is_number, is_string = "substr(cell, 2)", "startswith(cell, 'n')", "left(cell, 1) IN ('s', 't')"
+    rounded = f"string(try_cast({text} AS decimal(38, 0)))"
+
+    def digits(number: str) -> str:
+        return f"trim(BOTH '0' FROM regexp_replace({number}, '[eE].*|[^0-9]', ''))"
+
+    # A number is whole exactly if rounding it leaves its significant digits as they are.
+    return f"""zip_with({cells}, {_array([_kind(field) for field in target])}, (cell, kind) -> CASE
+        WHEN cell IS NULL THEN NULL
+        WHEN kind IN ('bigint', 'int') THEN CASE
+            WHEN {_matches(text, WHOLE_DECIMAL)} THEN substring_index({text}, '.', 1)
+            WHEN {is_number} AND {_matches(text, '^-?[0.]+[eE]')} THEN '0'
+            WHEN {is_number} AND abs(try_cast({text} AS double)) BETWEEN 1 AND 1e19
+                AND {digits(text)} = {digits(rounded)} THEN {rounded} END
+        WHEN kind = 'double' THEN
+            IF({is_number} AND {_matches(text, '[0-9]')} OR {_matches(text, PLAIN_DECIMAL)}, {text}, NULL)
+        WHEN kind = 'string' THEN IF({is_string}, {text}, NULL)
+        WHEN kind = 'timestamp_ntz' THEN
+            IF({_matches(text, MILLISECOND_TIME)} OR NOT {is_string} AND {_matches(text, ISO_TIME)}, {text}, NULL)
+        WHEN kind = 'date' THEN IF({_matches(text, ISO_TIME)}, {text}, NULL)
+        WHEN kind = 'boolean' THEN IF({text} IN ('true', 'false'), {text}, NULL)
+        WHEN startswith(cell, 's') THEN btrim(to_json(array({text})), '[]')
+        ELSE {text}
+    END)"""
+
+
+def _typed(text: str, field: StructField) -> str:
     kind = field.dataType.simpleString()
-    cast, exact = f"try_cast({text} AS {kind})", f"try_cast({text} AS decimal(38, 18))"
-    match kind:
-        case "string":
-            cases = {f"NOT {_matches(text, _NON_STRING)} OR {is_string}": text}
-        case "double":
-            cases = {f"{_matches(text, PLAIN_DECIMAL)} OR NOT {is_string}": cast}
-        case "bigint" | "int":
-            cases = {
-                _matches(text, WHOLE_DECIMAL): f"try_cast(substring_index({text}, '.', 1) AS {kind})",
-                f"NOT {is_string} AND {exact} % 1 = 0": f"try_cast({exact} AS {kind})",
-            }
-        case "timestamp_ntz":
-            cases = {_matches(text, MILLISECOND_TIME): cast}
-        case "date":
-            cases = {_matches(text, ISO_TIME): cast}
-        case "boolean":
-            cases = {f"{text} IN ('true', 'false')": cast}
-        case "variant":
-            cases = {"true": f"coalesce(try_parse_json({text}), {cast})"}
-        case _:
-            raise ValueError(f"Cannot load the column {field.name} of type {kind}.")
-    branches = " ".join(f"WHEN {fits} THEN {value}" for fits, value in cases.items())
-    return F.expr(f"CASE {branches} END")
-
-
-def _is_doubtful(text: str, field: StructField) -> str:
-    """SQL for whether the text alone leaves open if a value fits: ``7`` as a string, or ``1e2`` as a number."""
-    if field.dataType == schemas.STRING and not field.metadata.get(schemas.HOLDS_JSON):
-        return _matches(text, _NON_STRING)
-    return f"contains({text}, 'E') OR contains({text}, 'e')" if isinstance(field.dataType, NumericType) else "false"
+    cast = f"try_cast({text} AS {kind})"
+    return f"coalesce(try_parse_json({text}), {cast})" if kind == "variant" else cast
+
+
+def _judge_records(rows: DataFrame, target: StructType) -> DataFrame:
+    """Judge rows by their ``_record``: its ``fault``, the values as ``given``, and the texts that were ``fitted``."""
+    values = [_typed(f"get(_record.fitted, {place})", field) for place, field in enumerate(target)]
+    given = {name: f"get(_record.given, {place})" for place, name in enumerate(target.names)}
+    return _judge(rows, target, values, given, "_record.fault", "record_json")
 
 
 def _judge(
-    rows: DataFrame, target: StructType, values: list[Column], given: dict[str, str], fault: str, record: str
+    rows: DataFrame, target: StructType, values: list[str], given: dict[str, str], fault: str, record: str
 ) -> DataFrame:
     """Give each row its verdict.
 
-    ``values`` are the target's columns. The rest is SQL: ``given`` for the values as they were before
-    conversion, ``fault`` for what is wrong with a record as a whole, and ``record`` for its JSON text.
+    All is SQL: ``values`` for the target's columns, ``given`` for the values as they were before conversion,
+    ``fault`` for what is wrong with a record as a whole, and ``record`` for its JSON text.
     """
     value_of = {name: f"_value{place}" for place, name in enumerate(target.names)}
     misfits = [
@@ -98,81 +223,10 @@ def _judge(
         if not field.nullable
     ]
     reason = F.expr(f"CASE WHEN {fault} IS NOT NULL THEN {fault} {' '.join(misfits + gaps)} END")
-    converted = rows.withColumns(dict(zip(value_of.values(), values)))
+    converted = rows.selectExpr("*", *(f"{value} AS {name}" for value, name in zip(values, value_of.values())))
     return with_computed(converted, "reject_reason", reason).selectExpr(
         *schemas.FILE_ROW.names,
         f"IF(reject_reason IS NULL, NULL, {record}) AS record_json",
         "reject_reason",
         *(f"{value} AS {quote_name(name)}" for name, value in value_of.items()),
     )
-
-
-def _with_texts(export_rows: DataFrame, names: list[str]) -> DataFrame:
-    """Parse each record once, into ``_record``: its ``fault``, or the ``texts`` of the named fields in order."""
-    wanted = f"array({', '.join(map(quote_text, names))})"
-    matched = f"filter(arrays_zip(_keys, _texts), field -> array_contains({wanted}, field._keys))"
-    in_order = f"""map_values(map_zip_with(
-        map_from_arrays({wanted}, {wanted}),
-        IF(size(array_distinct(_keys)) = size(_keys), map_from_arrays(_keys, _texts), map_from_entries({matched})),
-        (key, name, text) -> text))"""
-    record = f"""CASE
-        WHEN _keys = {wanted} THEN struct(NULL AS fault, _texts AS texts)
-        WHEN _keys IS NULL THEN struct('record is no JSON object' AS fault, NULL AS texts)
-        WHEN size(array_distinct(_keys)) < size(_keys) AND size(array_intersect(_keys, {wanted})) < size({matched})
-            THEN struct('two keys match one column' AS fault, NULL AS texts)
-        ELSE struct(NULL AS fault, {in_order} AS texts)
-    END"""
-    parsed = export_rows.withColumn("_fields", field_texts("record_json")).withColumns(
-        {"_keys": F.expr("transform(map_keys(_fields), key -> lower(key))"), "_texts": F.map_values("_fields")}
-    )
-    return parsed.withColumn("_record", F.expr(record))
-
-
-def conform_json(export_rows: DataFrame, target: StructType = schemas.FACT_COLUMNS) -> DataFrame:
-    """Judge file rows that come as one ``record_json`` object each.
-
-    Reading values as text is fast but forgets which were strings. The few records for which that matters
-    are parsed a second time.
-    """
-    given = {name: f"_record.texts[{place}]" for place, name in enumerate(target.names)}
-    has_doubt = " OR ".join(_is_doubtful(given[field.name], field) for field in target)
-    string_keys = """transform(
-        map_entries(from_json(record_json, 'map<string, variant>')),
-        field -> IF(schema_of_variant(field.value) = 'STRING', lower(field.key), ''))"""
-    record = f"struct(_record.fault, _record.texts, IF({has_doubt}, {string_keys}, NULL) AS strings)"
-    rows = with_computed(_with_texts(export_rows, [name.lower() for name in target.names]), "_record", F.expr(record))
-
-    def is_string(name: str) -> str:
-        # The lambda also keeps Spark from fusing all conversions into one method, too long for the JVM to compile.
-        return f"exists(_record.strings, key -> key = {quote_text(name.lower())})"
-
-    values = [_converted(given[field.name], is_string(field.name), field) for field in target]
-    return _judge(rows, target, values, given, "_record.fault", "record_json")
-
-
-def _convert_column(column: str, found: DataType, field: StructField) -> Column:
-    """Convert a typed column by the same rules as a JSON value. One of the right type passes untouched."""
-    if found == field.dataType:
-        return F.expr(column)
-    if found == TimestampType() and field.dataType == schemas.TIME:
-        return from_instant(F.expr(column))
-    text = f"to_json({column})" if family_of(found) == "VARIANT" else f"CAST({column} AS string)"
-    return _converted(text, str(found == schemas.STRING), field)
-
-
-def conform_columns(records: DataFrame, origin: list[Column], target: StructType = schemas.FACT_COLUMNS) -> DataFrame:
-    """Judge file rows that come as typed columns. ``origin`` gives each row's file version and ``row_no``."""
-    # The columns get plain names, since a file may call them anything. Packing them into one struct would
-    # do that too, but then Spark's search for constraints takes time exponential in their number.
-    aliases = {field.name: f"_given{place}" for place, field in enumerate(records.schema)}
-    rows = records.select(*origin, *(F.expr(f"{quote_name(name)} AS {alias}") for name, alias in aliases.items()))
-    found = {field.name.lower(): field for field in records.schema}
-    values, given = [], {}
-    for field in target:
-        if source := found.get(field.name.lower()):
-            given[field.name] = aliases[source.name]
-            values.append(_convert_column(given[field.name], source.dataType, field))
-        else:
-            values.append(F.lit(None).cast(field.dataType))
-    members = ", ".join(f"{quote_text(name)}, {alias}" for name, alias in aliases.items())
-    return _judge(rows, target, values, given, "CAST(NULL AS string)", f"to_json(named_struct({members}))")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from skytally import schemas
 from skytally.functions.columns import is_true, zero_if_null
 from skytally.functions.json_text import (
+    allow_repeated_keys,
     is_json_object,
     parse_object,
     variant_integer,
@@ -75,6 +76,7 @@ def flatten(answers: DataFrame) -> DataFrame:
     def condition(key: str) -> Column:
         return F.expr(f"try_variant_get(_parsed.weather, '$[0].{key}')")
 
+    allow_repeated_keys(answers.sparkSession)
     rows = answers.withColumnsRenamed(_FROM_REQUEST)
     derived = {
         "weather_id": variant_integer(condition("id")),
@@ -96,6 +98,7 @@ def flatten_responses(responses: DataFrame) -> DataFrame:
 
 def whole_responses(observations: DataFrame) -> DataFrame:
     """Each kept response as the variant ``response``, which can be stored and queried by path."""
+    allow_repeated_keys(observations.sparkSession)
     kept = observations.where(F.col("raw_response").isNotNull() & is_json_object("raw_response"))
     return kept.select("load_seq", "job_id", F.try_parse_json("raw_response").alias("response"))
 

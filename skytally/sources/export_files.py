@@ -1,35 +1,25 @@
 """Export files: Parquet under ``year=/month=/day=`` folders, or a table that lists their rows as JSON."""
 
 import dataclasses
-import logging
-from collections import defaultdict
-from collections.abc import Iterator
 from datetime import date
 from typing import Protocol
 
-import pyarrow as pa
-import pyarrow.parquet as pq
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skytally import schemas
-from skytally.functions.times import from_instant
-from skytally.operators.frames import align, empty, gather_for_writing, spread, union_by_name
-from skytally.records.conform import conform_columns, conform_json, judged_schema
-from skytally.session import collect_bounded, materialize
+from skytally.operators.frames import align, empty, gather_for_writing, spread
+from skytally.operators.sizing import broadcast_if_small
+from skytally.records.conform import conform_json
+from skytally.session import materialize
 from skytally.sources.files import Folder
-
-log = logging.getLogger(__name__)
-
-MAX_FILES_PER_LOAD = 1_000_000
+from skytally.sources.parquet_files import LISTING, judge_files, listing_columns
 
 _FOLDER_FORMATS = {"year": "yyyy", "month": "MM", "day": "dd"}
-# How Spark's errors begin when a file has a column type that it cannot read, such as nanosecond times.
-_UNSUPPORTED_TYPE = "[PARQUET_TYPE_"
-_LISTING = schemas.schema(schemas.FILE_VERSION, path=schemas.STRING)
+
+# Readers pass over a folder whose name starts like this.
+_UNPUBLISHED = "_unpublished"
 
 
 def day_folder(day: date) -> str:
@@ -74,7 +64,7 @@ class ExportDump:
     ) -> DataFrame:
         rows = spread(self.on(export_date))
         if versions is not None:
-            rows = rows.join(versions, schemas.FILE_VERSION.names, "left_semi")
+            rows = rows.join(broadcast_if_small(versions), schemas.FILE_VERSION.names, "left_semi")
         return materialize(conform_json(rows, target))
 
 
@@ -89,6 +79,18 @@ class ExportFolder:
         """Add files to one date's folder, keeping those of earlier runs."""
         self._save(self._laid_out(records, F.lit(export_date)), "append")
 
+    def prepare(self, records: DataFrame, batch: str) -> None:
+        """Write the files of a ``batch`` where no reader finds them yet."""
+        align(records, schemas.EXPORT_FILE).hint("rebalance").write.parquet(f"{self.path}/{_UNPUBLISHED}/{batch}")
+
+    def publish(self, batch: str, export_date: date) -> int:
+        """Move the files of a ``batch`` that still wait into one date's folder, under its name. Returns how many."""
+        folder, waiting = Folder(self.spark, self.path), f"{_UNPUBLISHED}/{batch}"
+        files = [name for name in folder.names(waiting) if name.endswith(".parquet")]
+        for name in files:
+            folder.move(f"{waiting}/{name}", f"{day_folder(export_date)}/{batch}-{name}")
+        return len(files)
+
     def replace(self, records: DataFrame, export_date: Column) -> None:
         """Write each record under its own export date, in place of what those dates held."""
         self._save(self._laid_out(records, export_date), "overwrite")
@@ -102,22 +104,14 @@ class ExportFolder:
 
     def versions(self, export_date: date | None = None) -> DataFrame:
         if not self._has_folder(export_date):
-            return empty(self.spark, _LISTING)
+            return empty(self.spark, LISTING)
         reader = self.spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
-        return reader.load(self._root(export_date)).select(*_file_version(), "path")
+        return reader.load(self._root(export_date)).select(*listing_columns())
 
     def rows(
         self, target: StructType, export_date: date | None = None, versions: DataFrame | None = None
     ) -> DataFrame:
-        listing = self.versions(export_date) if versions is None else versions
-        paths = [row.path for row in collect_bounded(listing.select("path"), MAX_FILES_PER_LOAD, "export files")]
-        if not paths:
-            return empty(self.spark, judged_schema(target))
-        try:
-            return materialize(self._read_together(paths, target))
-        except (PySparkException, Py4JJavaError):
-            log.warning("The files under %s cannot be read together. Reading them by schema.", self.path)
-        return materialize(union_by_name(self._read_by_layout(paths, target)))
+        return judge_files(self.versions(export_date) if versions is None else versions, target)
 
     def _root(self, export_date: date | None) -> str:
         return self.path if export_date is None else f"{self.path}/{day_folder(export_date)}"
@@ -133,61 +127,3 @@ class ExportFolder:
     def _save(self, rows: DataFrame, mode: str) -> None:
         writer = rows.write.mode(mode).option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, partitionBy=list(_FOLDER_FORMATS))
-
-    def _read_together(self, paths: list[str], target: StructType) -> DataFrame:
-        reader = self.spark.read.options(mergeSchema=True, recursiveFileLookup=True)
-        return conform_files(reader.parquet(*_literal(paths)), target)
-
-    def _read_by_layout(self, paths: list[str], target: StructType) -> Iterator[DataFrame]:
-        """Read files of equal schema together. One that Spark cannot read becomes a single rejected row."""
-        whole_files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        layouts = whole_files.load(_literal(paths)).select("path", _layout_of("content"))
-        groups = defaultdict(list)
-        for path, layout in collect_bounded(layouts, MAX_FILES_PER_LOAD, "export files"):
-            groups[layout].append(path)
-        unreadable = groups.pop(None, [])
-        for group in groups.values():
-            try:
-                yield self._read_together(group, target)
-            except (PySparkException, Py4JJavaError) as error:
-                if _UNSUPPORTED_TYPE not in str(error):
-                    raise
-                unreadable += group
-        if unreadable:
-            marks = [F.lit(1).alias("row_no"), F.lit("file is not readable as Parquet").alias("reject_reason")]
-            rejected = whole_files.load(_literal(unreadable)).select(*_file_version(), *marks)
-            yield align(rejected, judged_schema(target))
-
-
-def conform_files(scan: DataFrame, target: StructType) -> DataFrame:
-    """Judge the rows of a batch or streaming scan of Parquet files."""
-    row_no = (F.col("_metadata.row_index") + 1).cast("int").alias("row_no")
-    return conform_columns(scan, [*_file_version(), row_no], target)
-
-
-def _literal(paths: list[str]) -> list[str]:
-    """Escape what Spark would take for a glob pattern."""
-    return [path.translate({ord(mark): f"\\{mark}" for mark in "\\*?[]{}"}) for path in paths]
-
-
-def _file_version() -> list[Column]:
-    return [
-        F.col("_metadata.file_path"),
-        F.col("_metadata.file_size"),
-        from_instant("_metadata.file_modification_time").alias("modified_at"),
-    ]
-
-
-def _layout_of(content: str) -> Column:
-    """A digest of a file's columns and types. Null if it is no Parquet or has two columns of one name."""
-
-    @F.udf("string", useArrow=False)
-    def describe(whole_file: bytes) -> str | None:
-        try:
-            found = pq.read_schema(pa.BufferReader(whole_file))
-        except (pa.ArrowException, OSError):
-            return None
-        types = {field.name.lower(): str(field.type) for field in found}
-        return repr(sorted(types.items())) if len(types) == len(found) else None
-
-    return F.sha1(describe(content))

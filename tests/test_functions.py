@@ -45,11 +45,11 @@ def test_epoch_zero_and_impossible_years_are_no_time(spark):
 
 
 def test_only_one_whole_json_value_is_json(spark):
-    objects = ["{}", ' {"a": [1, {"b": null}]}\n', '{"a": 1, "a": 2}']
+    objects = ["{}", ' {"a": [1, {"b": null}]}\n', '{"a": 1, "a": 2}', '{"end": [1]}']
     others = ["[]", "[{}]", "null", "1", '"{}"', '""']
     # Deliberately corrupted for this test.
     broken = ["", " ", "{", "{} x", "{}{}", "{},{}", "{},null", "{'a': 1}", '{"a": NaN}', '{"a": 01}', '{"a": 1,}']
-    broken += ['{"a": [1,,2]}', '{"a": "\t"}', None]
+    broken += ['{"a": [1,,2]}', '{"a": "\t"}', '{"a":1},null] junk', '{},{"end":"0"}]', '1,"0"]', None]
     texts = objects + others + broken
     assert_maps(spark, json_text.is_json_object, {text: text in objects for text in texts})
     assert_maps(spark, json_text.is_json, {text: text not in broken for text in texts})

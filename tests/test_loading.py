@@ -1,5 +1,7 @@
 import dataclasses
+import itertools
 import json
+import math
 from datetime import UTC, date
 from pathlib import Path
 
@@ -9,13 +11,15 @@ import pytest
 from pyspark.sql.types import StructField, StructType
 
 from skytally import schemas
-from skytally.plans.drills import with_broken_table
+from skytally.plans.drills import expecting_fault, stopping_at, with_broken_table
 from skytally.plans.edits import delete_rows
 from skytally.plans.loading import load_new_files, merge_export_date
+from skytally.plans.upkeep import latest_readings
 from skytally.queries import drift, loading, sql_statements
 from skytally.records.conform import accepted, conform_json, rejected
 from skytally.sources.catalog import DEFAULT_TEXT
-from skytally.sources.export_files import ExportDump
+from skytally.sources.export_files import ExportDump, ExportFolder
+from skytally.sources.parquet_files import judge_files
 from tests.support import (
     assert_matches_sql,
     assert_rows,
@@ -69,6 +73,23 @@ def test_whole_numbers_must_be_whole_and_fit(spark):
     assert_rows(accepted(conform_json(rows)).select("row_no", "dt"), enumerate(fitting.values(), start=1))
 
 
+def test_number_literals_are_judged_digit_by_digit(spark):
+    whole = {"9007199254740993.0": 9007199254740993, "6.4e1": 64, "-0e-5": 0, "1200E-2": 12, "-5.000": -5}
+    whole["1e18"] = 10**18
+    literals = [*whole, "1e-30", "1e-400", "1.00000000000000000001", "0.95", "9223372036854775808.0", "1e999999999"]
+    records = [f'{{"base": "a \\" 1.5", "job_id": "a", "x": {{"y": 1, "y": -2}}, "dt": {text}}}' for text in literals]
+    judged = conform_json(dump(spark, export_file("f", records)).export_rows)
+    assert_rows(accepted(judged).select("row_no", "dt"), enumerate(whole.values(), start=1))
+    assert set(rows_of(accepted(judged), "base")) == {('a " 1.5',)}
+
+
+def test_any_json_value_is_kept_as_json(spark):
+    values = ["hello", '{"a": 1}', '[say "7"]', "", 7, 1.5, True, [1], {"a": "{"}]
+    rows = dump(spark, export_file("f", [{"job_id": "a", "raw_response": value} for value in values])).export_rows
+    kept = sorted(rows_of(accepted(conform_json(rows)), "row_no", "raw_response"))
+    assert [json.loads(text) for _, text in kept] == values
+
+
 def test_text_that_looks_like_json_is_still_text(spark):
     names = ["7", "true", '{"a": 1}', "[1]", "null"]
     records = [{"job_id": "a", "City_Name": value} for value in [*names, 7, True, {"a": 1}, [1]]]
@@ -96,7 +117,46 @@ def test_files_load_once_unless_they_change_and_late_ones_still_load(stores):
     assert counts(load_new_files(stores, NOW)) == (0, 0, 0)
 
     in_load_order = [job_id for _, job_id in sorted(rows_of(stores.facts.read(), "load_seq", "job_id"))]
-    assert in_load_order[:2] == [A, A] and set(in_load_order[2:4]) == {A, B} and in_load_order[4:] == [C]
+    assert in_load_order == [A, A, A, B, C]
+
+
+def test_files_are_worked_off_in_batches_that_outlive_a_stop(stores, monkeypatch):
+    for number in range(5):
+        write_export(stores, f"f{number}", {"job_id": [A], "dt": [number]})
+    read_rows, calls = ExportFolder.rows, itertools.count()
+
+    def stop_at_second_batch(*arguments):
+        stopping_at("1")(str(next(calls)))
+        return read_rows(*arguments)
+
+    monkeypatch.setattr(ExportFolder, "rows", stop_at_second_batch)
+    with expecting_fault():
+        load_new_files(stores, NOW, files_per_batch=2)
+    assert stores.load_history.read().count() == 2
+    assert counts(load_new_files(stores, NOW, files_per_batch=2)) == (3, 3, 0)
+    assert sorted(rows_of(stores.facts.read(), "load_seq", "dt")) == [(number + 1, number) for number in range(5)]
+    assert judge_files(stores.exports.versions(), schemas.FACT_COLUMNS, files_per_batch=2).count() == 5
+
+
+def test_corrections_win_in_a_load_as_they_do_in_a_merge(spark, stores):
+    jobs = [f"{A}{number}" for number in range(100)]
+    stores.facts.append(facts(spark, [{"job_id": job_id, "load_seq": 2**62 + n} for n, job_id in enumerate(jobs)]))
+    write_export(stores, "b", {"job_id": jobs[::-1] * 2, "dt": [2] * 100 + [3] * 100})
+    write_export(stores, "a", {"job_id": jobs, "dt": [1] * 100})
+    load_new_files(stores, NOW)
+    assert_rows(latest_readings(stores.facts.read()).select("job_id", "dt"), [(job_id, 3) for job_id in jobs])
+    merge_export_date(stores, DAY)
+    assert_rows(stores.facts.read().select("job_id", "dt"), [(job_id, 3) for job_id in jobs])
+
+
+def test_columns_that_differ_in_case_clash_only_where_both_have_a_value(stores):
+    write_export(stores, "mixed", {"job_id": [A, None, C], "JOB_ID": [None, B, C], "Dt": [1.7054496e9, math.nan, 1.0]})
+    write_export(stores, "upper", {"JOB_ID": [D], "row_no": [9], "a.`b": [1], "raw_response": ['{"cod": 200}']})
+    load_new_files(stores, NOW)
+    loaded = stores.facts.read().select("job_id", "row_no", "dt", "raw_response")
+    assert_rows(loaded, [(A, 1, 1705449600, None), (D, 1, None, '{"cod": 200}')])
+    reasons = [(2, "bad value for dt"), (3, "two keys match one column")]
+    assert_rows(stores.rejected_rows.read().select("row_no", "reject_reason"), reasons)
 
 
 def test_files_whose_schemas_conflict_load_together(stores):
@@ -140,8 +200,7 @@ def test_an_interrupted_load_is_completed_without_doubling(spark, stores, lost_r
     delete_rows(stores.facts, lost_rows)
 
     load_new_files(stores, NOW, source=source)
-    assert_rows(stores.facts.read().select("job_id"), [(A,), (A,), (B,)])
-    assert stores.facts.read().select("load_seq").distinct().count() == 3
+    assert_rows(stores.facts.read().select("load_seq", "job_id"), [(1, A), (2, A), (3, B)])
     assert (stores.rejected_rows.read().count(), stores.load_history.read().count()) == (2, 2)
 
 
