@@ -1,5 +1,6 @@
 """Writing to the staging table: append, upsert and patch. ``edits.delete_rows`` deletes from it."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from skytally.operators.frames import align
 from skytally.operators.keyed import patch, split_by_key, upsert
 from skytally.plans.stores import STAGING
+from skytally.session import materialize
 from skytally.sources.tables import StoredTable
 
 PATCHABLE_FIELDS = ("temperature", "wind_speed", "wind_gust")
@@ -28,24 +30,35 @@ def write_order() -> list[Column]:
     return [F.col("processed_at").try_cast("timestamp_ntz"), F.col("response_id")]
 
 
+def record_version() -> Column:
+    """What tells a staged record from later ones of its job: its ``seq``, or else its write and its response."""
+    return F.coalesce("seq", F.xxhash64("write_id", "response_id", "raw_response"))
+
+
 def append_records(staging: StoredTable, records: DataFrame) -> None:
     """Insert records without looking at their keys. An empty batch writes nothing."""
     if not records.isEmpty():
-        staging.append(records)
+        staging.append(records.withColumn("write_id", _new_write()))
 
 
 def upsert_records(staging: StoredTable, keyless: StoredTable, records: DataFrame, key: str = "job_id") -> None:
     """Insert or overwrite records by ``key``, leaving the table with one row per key.
 
     The latest incoming record replaces everything staged under its key, nulls included. Records without
-    a key, old or new, are moved to ``keyless``. A table that declares ``upsert_action`` is told what
-    became of each key.
+    a key, old or new, are moved to ``keyless``. For the job key, only the dates with incoming, repeated or
+    keyless records are rewritten. There, a table that declares ``upsert_action`` is told what became of each key.
     """
-    stored, stored_keyless = split_by_key(as_staged(staging.read_to_change()), key)
-    incoming, incoming_keyless = split_by_key(as_staged(records), key)
-    keyless.append(stored_keyless.union(incoming_keyless).exceptAll(keyless.read()))
-    merged = upsert(stored, incoming, key, stored_order=["seq"], incoming_order=write_order())
-    staging.replace(merged, staging.partitions())
+    records = materialize(as_staged(records.withColumn("write_id", _new_write())))
+    staging.mend()
+    if key == "job_id":
+        untidy = staging.digest("surplus_rows", F.count("*") - F.count_distinct(key))
+        touched = {*staging.partition_sizes(records), *(day for day, surplus in untidy.items() if surplus)}
+    else:
+        touched = staging.partitions()
+    stored, stored_keyless = split_by_key(as_staged(staging.read(touched)), key)
+    incoming, incoming_keyless = split_by_key(records, key)
+    keyless.append(stored_keyless.union(incoming_keyless).drop("write_id").exceptAll(keyless.read().drop("write_id")))
+    staging.replace(upsert(stored, incoming, key, stored_order=["seq"], incoming_order=write_order()), touched)
 
 
 def patch_records(
@@ -60,4 +73,10 @@ def patch_records(
     """
     touched = staging.partition_sizes(patches.where(F.col("job_id").isNotNull()))
     if touched:
-        staging.replace(patch(staging.read_to_change(touched), patches, fields, insert_unknown=insert_unknown))
+        patched = patch(staging.read_to_change(touched), patches, fields, insert_unknown=insert_unknown)
+        write_id = F.when(F.col("was_patched"), _new_write()).otherwise(F.col("write_id"))
+        staging.replace(patched.withColumn("write_id", write_id))
+
+
+def _new_write() -> Column:
+    return F.lit(uuid.uuid4().hex)

@@ -1,12 +1,16 @@
 """Transfer: export the staged records that wait for it, then purge from staging what was written.
 
-The order is write, log, purge, log. A record therefore always exists in staging or in an export file,
-and a run that stops anywhere is finished by running it again with the same run time.
+A run stores its manifest, the exact list of its jobs and records, and writes its files out of sight. A note
+then commits it. What follows can be repeated at will: publish the files, log the outcomes, purge, log done.
+Every run first completes the committed runs that are still open. So wherever one stops, and whenever the next
+comes, each record is exported once and is purged only when it is in a published file.
 """
 
 import dataclasses
 import logging
-from datetime import date, datetime
+import uuid
+from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,13 +18,15 @@ from pyspark.sql import functions as F
 from skytally import schemas
 from skytally.functions.columns import is_true, zero_if_null
 from skytally.functions.times import as_utc, floor_minutes, shift, time_literal, utc_date
-from skytally.operators.frames import align
-from skytally.plans.edits import delete_rows
+from skytally.operators.frames import align, attach, union_by_name
+from skytally.plans.staging import record_version
 from skytally.plans.stores import Stores
 from skytally.records import ledger
 from skytally.records.cleaning import clean_for_export, is_convertible, normalize_times
 from skytally.session import materialize
 from skytally.sources.export_files import ExportFolder
+from skytally.sources.files import Folder
+from skytally.sources.tables import PartitionValue, StoredTable
 
 log = logging.getLogger(__name__)
 
@@ -32,6 +38,18 @@ SUCCESSFUL = "successful"
 
 _FAILURE_REASONS = {"missing": "record missing", "unconvertible": "conversion failed"}
 
+# A row with a ``job_state`` is a job in that queue. A row with a ``fate`` is a staged record, which is
+# ``exported``, ``rejected`` as unconvertible, or ``obsolete`` because an earlier run exported it.
+_MANIFEST = schemas.schema(
+    job_id=schemas.STRING,
+    job_state=schemas.STRING,
+    entry_id=schemas.BIGINT,
+    version=schemas.BIGINT,
+    seq=schemas.BIGINT,
+    fate=schemas.STRING,
+    is_purged=schemas.BOOLEAN,
+)
+
 
 @dataclasses.dataclass(frozen=True)
 class TransferReport:
@@ -39,11 +57,12 @@ class TransferReport:
     files_written: int
     failed_jobs: int
     deleted_records: int
+    earlier_runs_completed: int = 0
 
 
 def pending_records(staged: DataFrame, entries: DataFrame) -> DataFrame:
     """The staged records whose job waits for export."""
-    return staged.join(ledger.waiting_jobs(entries, ledger.TO_EXPORT), "job_id", "left_semi")
+    return attach(staged, ledger.waiting_jobs(entries, ledger.TO_EXPORT), ["job_id"], "left_semi")
 
 
 def missing_jobs(staged: DataFrame, entries: DataFrame) -> DataFrame:
@@ -95,75 +114,186 @@ def requeue(stores: Stores, jobs: DataFrame, reason: str, run_time: datetime) ->
     ledger.log_moves(stores.ledger, moves.distinct(), ledger.run_name("export", run_time), run_time)
 
 
-def transfer(stores: Stores, run_time: datetime) -> TransferReport:
+def transfer(stores: Stores, run_time: datetime, on_progress: Callable[[str], None] = log.debug) -> TransferReport:
     """Export every staged row of every waiting job under the run's date, record failures, and purge.
 
-    If the write fails, the jobs are queued again, nothing is purged and the error is raised.
+    If the write fails, the jobs are queued again, nothing is purged and the error is raised. ``on_progress``
+    hears of the points ``after_write``, ``after_log`` and ``after_purge``.
     """
-    staged = stores.staging.read_to_change()
-    outcomes = materialize(reconcile_queue(staged, stores.ledger.read_to_change()))
-    record_count, failed_jobs = outcomes.agg(
-        zero_if_null(F.sum(F.col("staged_rows") - F.col("rejected_rows"))),
-        F.count_if(F.col("outcome") != SUCCESSFUL),
-    ).first()
-
-    records = clean_for_export(staged.where(is_convertible()).join(outcomes, "job_id", "left_semi"))
+    earlier_runs = sum(_Run(stores, name).recover() for name in _Run.open_names(stores))
+    run = _Run(stores, f"{ledger.run_name('export', run_time)}_{uuid.uuid4().hex[:8]}")
+    staged, entries = stores.staging.read_to_change(), stores.ledger.read_to_change()
+    run.manifest.append(_manifest(staged, entries, ledger.TO_EXPORT, ledger.TO_DELETE))
+    manifest = run.manifest.read()
+    record_count, failed_jobs, purged = _sizes(stores.staging, manifest)
+
     try:
-        file_count = _export_once(stores.exports, records, as_utc(run_time).date()) if record_count else 0
+        if record_count:
+            records = _listed(staged, manifest.where(_has_fate("exported")), "left_semi")
+            stores.exports.prepare(clean_for_export(records), run.name)
     except Exception:
-        requeue(stores, outcomes, "write failed", run_time)
+        requeue(stores, manifest.where(ledger.in_state(ledger.TO_EXPORT)), "write failed", run_time)
         raise
 
-    ledger.log_moves(stores.ledger, moves_after_write(outcomes), ledger.run_name("export", run_time), run_time)
-    report = TransferReport(record_count, file_count, failed_jobs, purge(stores, run_time))
+    run.commit(run_time)
+    file_count = run.finish(run_time, _outcome_moves(manifest), _finished_jobs(manifest), purged, on_progress)
+    report = TransferReport(record_count, file_count, failed_jobs, sum(purged.values()), earlier_runs)
     log.info("%s", report)
     return report
 
 
-def _export_once(exports: ExportFolder, records: DataFrame, export_date: date) -> int:
-    """Write the records that an unfinished attempt has not written already. Returns the number of new files."""
-    records = align(records, schemas.EXPORT_FILE)
-    earlier = align(exports.read(export_date), schemas.EXPORT_FILE)
-    earlier_files = len(earlier.inputFiles())
-    if earlier_files:
-        same_jobs = earlier.join(records.select("job_id").distinct(), "job_id", "left_semi")
-        if not same_jobs.isEmpty():
-            records = records.exceptAll(same_jobs)
-    exports.append(records, export_date)
-    return len(exports.read(export_date).inputFiles()) - earlier_files
-
-
 def purge(stores: Stores, run_time: datetime) -> int:
     """Delete exported versions from staging, then log their jobs as done. Returns the number deleted.
 
     Records are matched by version, so one that was staged again after its export stays.
     """
-    run_id = ledger.run_name("export", run_time)
-    entries = stores.ledger.read_to_change()
-    current = ledger.current_entries(entries, "run_id", "staged_seq")
-    settled = materialize(current.where(ledger.in_state(ledger.TO_DELETE, ledger.EXPORT_FAILED)))
+    manifest = materialize(_manifest(stores.staging.read_to_change(), stores.ledger.read_to_change(), ledger.TO_DELETE))
+    purged = stores.staging.partition_sizes(manifest.where("is_purged"))
+    _delete(stores.staging, manifest, purged)
+    ledger.log_moves(stores.ledger, _finished_jobs(manifest), ledger.run_name("export", run_time), run_time)
+    return sum(purged.values())
+
 
-    logged_versions = (
-        entries.where(ledger.in_state(ledger.TO_DELETE))
-        .select("job_id", F.col("staged_seq").alias("seq"), F.lit(True).alias("is_logged"))
-        .distinct()
+@dataclasses.dataclass(frozen=True)
+class _Run:
+    """One attempt at a transfer. Its folder lies under ``transfers/open`` until nothing is left to do."""
+
+    stores: Stores
+    name: str
+
+    @staticmethod
+    def open_names(stores: Stores) -> list[str]:
+        return Folder(stores.spark, f"{stores.root}/transfers").names("open")
+
+    @property
+    def manifest(self) -> StoredTable:
+        return StoredTable(self.stores.spark, f"{self.stores.root}/transfers/open/{self.name}/manifest", _MANIFEST)
+
+    def commit(self, run_time: datetime) -> None:
+        self._folder.write_note(f"open/{self.name}/committed.json", as_utc(run_time).isoformat())
+
+    def finish(
+        self,
+        run_time: datetime,
+        outcomes: DataFrame,
+        finished: DataFrame,
+        purged: dict[PartitionValue, int],
+        on_progress: Callable[[str], None] = log.debug,
+    ) -> int:
+        """Do all that follows the commit, and return the number of files that this published."""
+        stores, run_id = self.stores, ledger.run_name("export", run_time)
+        file_count = stores.exports.publish(self.name, as_utc(run_time).date())
+        on_progress("after_write")
+        # A job that had both good and bad records must end as failed, so that entry goes last.
+        after = F.when(ledger.in_state(ledger.EXPORT_FAILED), sum(purged.values())).otherwise(0)
+        ledger.log_moves(stores.ledger, outcomes, run_id, run_time, after)
+        on_progress("after_log")
+        _delete(stores.staging, self.manifest.read(), purged)
+        on_progress("after_purge")
+        ledger.log_moves(stores.ledger, finished, run_id, run_time)
+        self._close()
+        return file_count
+
+    def recover(self) -> bool:
+        """Complete a stopped run, and tell whether it was committed. If not, nothing of it was ever visible.
+
+        Entries that it logged already are not repeated. Nor is anything logged for a job that has moved on since,
+        which would take a newly staged version out of the queue.
+        """
+        committed = self._folder.read_note(f"open/{self.name}/committed.json")
+        if committed is None:
+            self._close()
+            return False
+        run_time, manifest = datetime.fromisoformat(committed), self.manifest.read()
+        seen = manifest.where(F.col("job_state").isNotNull()).select("job_id", F.col("entry_id").alias("seen_id"))
+        since = materialize(attach(self.stores.ledger.read_to_change(), seen, ["job_id"]).where("entry_id > seen_id"))
+        is_own = (F.col("run_id") == ledger.run_name("export", run_time)) & ~ledger.in_state(ledger.TO_EXPORT)
+
+        def outstanding(moves: DataFrame, *identity: str) -> DataFrame:
+            moves = attach(moves, since.where(~is_own).select("job_id").distinct(), ["job_id"], "left_anti")
+            return attach(moves, since.select(*identity).distinct(), identity, "left_anti")
+
+        self.finish(
+            run_time,
+            outstanding(_outcome_moves(manifest), "job_id", "job_state", "staged_seq"),
+            outstanding(_finished_jobs(manifest), "job_id", "job_state"),
+            self.stores.staging.partition_sizes(manifest.where("is_purged")),
+        )
+        return True
+
+    @property
+    def _folder(self) -> Folder:
+        return Folder(self.stores.spark, f"{self.stores.root}/transfers")
+
+    def _close(self) -> None:
+        self._folder.move(f"open/{self.name}", f"closed/{self.name}")
+
+
+def _manifest(staged: DataFrame, entries: DataFrame, *queues: str) -> DataFrame:
+    """The jobs in ``queues``, and every staged record that a run on them exports, rejects or purges."""
+    jobs = ledger.current_entries(entries).where(ledger.in_state(*queues))
+    logged = ledger.exported_versions(entries).withColumn("is_logged", F.lit(True))
+    is_good = is_convertible() if ledger.TO_EXPORT in queues else F.lit(False)
+    records = staged.select("job_id", "seq", record_version().alias("version"), is_good.alias("is_good"))
+    is_waiting = ledger.in_state(ledger.TO_EXPORT)
+    fate = (
+        F.when(is_waiting & F.col("is_good"), "exported")
+        .when(is_waiting, "rejected")
+        .when(F.col("is_logged"), "obsolete")
+    )
+    records = (
+        attach(attach(records, jobs, ["job_id"], "left"), logged.dropna(), ["job_id", "seq"], "left")
+        .withColumns({"fate": fate, "is_purged": is_true((fate == "exported") | F.col("is_logged"))})
+        .where(F.col("fate").isNotNull())
     )
-    this_run = settled.where(F.col("run_id") == run_id).select("job_id", "job_state", "staged_seq")
-    staged = stores.staging.read_to_change()
-    marked = staged.join(logged_versions, ["job_id", "seq"], "left").join(this_run, "job_id", "left")
-    deleted = delete_rows(stores.staging, is_true(F.col("is_logged")) | _went_with_its_job(), marked)
+    return align(union_by_name([jobs, records.drop("job_state", "entry_id")]), _MANIFEST)
+
+
+def _has_fate(*fates: str) -> Column:
+    return F.col("fate").isin(*fates)
+
 
-    done = settled.where(ledger.in_state(ledger.TO_DELETE)).select("job_id", F.lit(ledger.DONE).alias("job_state"))
-    ledger.log_moves(stores.ledger, done, run_id, run_time)
-    return deleted
+def _listed(staged: DataFrame, records: DataFrame, how: str) -> DataFrame:
+    """The staged rows that are among the manifest's ``records`` (``left_semi``), or the others (``left_anti``)."""
+    return staged.withColumn("version", record_version()).join(records, ["job_id", "version"], how)
 
 
-def _went_with_its_job() -> Column:
-    """A run exports all good rows of a job, but its one ledger entry names only the latest of them."""
-    is_no_later = F.col("seq") <= F.col("staged_seq")
-    return F.when(ledger.in_state(ledger.TO_DELETE), is_no_later | F.col("seq").isNull()).when(
-        is_no_later, is_convertible()
+def _job_outcomes(manifest: DataFrame) -> DataFrame:
+    """Per job: its queue, its numbers of ``exported`` and ``purged`` records, and the ``reason`` if it fails."""
+    jobs = manifest.groupBy("job_id").agg(
+        F.max("job_state").alias("job_state"),
+        F.count_if("is_purged").alias("purged"),
+        *(F.count_if(_has_fate(fate)).alias(fate) for fate in ("exported", "rejected")),
     )
+    is_missing = ledger.in_state(ledger.TO_EXPORT) & (F.col("exported") == 0)
+    reason = F.when(F.col("rejected") > 0, _FAILURE_REASONS["unconvertible"])
+    return jobs.withColumn("reason", reason.when(is_missing, _FAILURE_REASONS["missing"]))
+
+
+def _sizes(staging: StoredTable, manifest: DataFrame) -> tuple[int, int, dict[PartitionValue, int]]:
+    """The numbers of exported records, of failed jobs, and of purged records in each partition."""
+    counts = F.sum("exported").alias("exported"), F.count("reason").alias("failed"), F.sum("purged").alias("purged")
+    dates = _job_outcomes(manifest).groupBy(staging.partitioning.value()).agg(*counts).collect()
+    purged = {row[0]: row.purged for row in dates if row.purged}
+    return sum(row.exported for row in dates), sum(row.failed for row in dates), purged
+
+
+def _outcome_moves(manifest: DataFrame) -> DataFrame:
+    """One ``to_delete`` for each exported record, and one ``export_failed`` for each failed job."""
+    exported = manifest.where(_has_fate("exported")).select("job_id", F.col("seq").alias("staged_seq"))
+    failed = _job_outcomes(manifest).where(F.col("reason").isNotNull()).select("job_id", "reason")
+    state = F.when(F.col("reason").isNull(), ledger.TO_DELETE).otherwise(ledger.EXPORT_FAILED)
+    return union_by_name([exported, failed]).withColumn("job_state", state)
+
+
+def _finished_jobs(manifest: DataFrame) -> DataFrame:
+    jobs = _job_outcomes(manifest).where(F.col("job_state").isNotNull() & F.col("reason").isNull())
+    return jobs.select("job_id", F.lit(ledger.DONE).alias("job_state"))
+
+
+def _delete(staging: StoredTable, manifest: DataFrame, dates: dict[PartitionValue, int]) -> None:
+    if dates:
+        staging.replace(_listed(staging.read_to_change(dates), manifest.where("is_purged"), "left_anti"), dates)
 
 
 def retry_failed(stores: Stores, run_time: datetime) -> DataFrame:
@@ -186,13 +316,16 @@ def retry_failed(stores: Stores, run_time: datetime) -> DataFrame:
     return failed
 
 
+def exporting_run(run_time: datetime) -> Column:
+    """The scheduled run that a row belongs to: the first after its fetch or, without a fetch time, ``run_time``."""
+    last_run = floor_minutes(shift("processed_at", -RUN_OFFSET_MINUTES, "MINUTE"), RUN_EVERY_MINUTES)
+    return F.coalesce(shift(last_run, RUN_EVERY_MINUTES + RUN_OFFSET_MINUTES, "MINUTE"), time_literal(run_time))
+
+
 def export_history(observations: DataFrame, exports: ExportFolder, run_time: datetime) -> None:
     """Write fact rows to the folders in which the scheduled runs would have put them.
 
-    A row belongs to the first run after it was fetched or, without a fetch time, to ``run_time``.
     The dates written are replaced, so exporting again doubles nothing.
     """
-    last_run = floor_minutes(shift("processed_at", -RUN_OFFSET_MINUTES, "MINUTE"), RUN_EVERY_MINUTES)
-    next_run = shift(last_run, RUN_EVERY_MINUTES + RUN_OFFSET_MINUTES, "MINUTE")
-    dated = observations.withColumn("export_date", utc_date(F.coalesce(next_run, time_literal(run_time))))
+    dated = observations.withColumn("export_date", utc_date(exporting_run(run_time)))
     exports.replace(normalize_times(dated), F.col("export_date"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from skytally.functions.times import as_utc, time_literal
 from skytally.operators.keyed import latest_by
-from skytally.operators.ordering import assign_ids
+from skytally.operators.ordering import ID_LANES, assign_ids
 from skytally.sources.tables import StoredTable
 
 TO_FETCH = "to_fetch"
@@ -63,12 +63,24 @@ def waiting_jobs(entries: DataFrame, state: str) -> DataFrame:
     return current_entries(entries).where(in_state(state)).select("job_id")
 
 
-def next_entries(ledger: StoredTable, moves: DataFrame, run_id: str, logged_at: datetime) -> DataFrame:
-    """Make ``(job_id, job_state)`` rows, one per job, into entries that come after all existing ones."""
-    stamped = moves.withColumns({"run_id": F.lit(run_id), "logged_at": time_literal(logged_at)})
-    return assign_ids(stamped, "entry_id", ledger.highest("entry_id"), ["job_id"])
+def exported_versions(entries: DataFrame) -> DataFrame:
+    """The ``job_id`` and ``seq`` of every staged record that was logged as exported, once each."""
+    return entries.where(in_state(TO_DELETE)).select("job_id", F.col("staged_seq").alias("seq")).distinct()
 
 
-def log_moves(ledger: StoredTable, moves: DataFrame, run_id: str, logged_at: datetime) -> None:
+def next_entries(
+    ledger: StoredTable, moves: DataFrame, run_id: str, logged_at: datetime, after: Column | int = 0
+) -> DataFrame:
+    """Make ``(job_id, job_state)`` rows into entries that come after all existing ones.
+
+    Their order among themselves is open, except that a move lets as many others go first as ``after`` says.
+    """
+    stamps = {"run_id": F.lit(run_id), "logged_at": time_literal(logged_at), "_after": F.lit(after).cast("long")}
+    above = F.col("_after") * ID_LANES + ledger.highest("entry_id")
+    unique = ["_after", *(name for name in ("job_id", "staged_seq") if name in moves.columns)]
+    return assign_ids(moves.withColumns(stamps), "entry_id", above, unique).drop("_after")
+
+
+def log_moves(ledger: StoredTable, moves: DataFrame, run_id: str, logged_at: datetime, after: Column | int = 0) -> None:
     """Append one entry per ``(job_id, job_state)`` row. The rows may bring ``staged_seq`` and ``reason``."""
-    ledger.append(next_entries(ledger, moves, run_id, logged_at))
+    ledger.append(next_entries(ledger, moves, run_id, logged_at, after))

@@ -58,6 +58,13 @@ def test_the_last_write_wins_with_its_nulls_and_keyless_records_are_set_aside(sp
         assert_rows(stores.keyless_records.read().select("temperature"), [(4.0,), (5.0,)])
 
 
+def test_an_upsert_leaves_tidy_dates_without_incoming_records_alone(spark, stores, staging):
+    untouched = data_files(Path(staging.path) / "slot_date=2024-01-17")
+    upsert_records(staging, stores.keyless_records, frame(spark, INCOMING, [{"job_id": C}]))
+    assert_rows(staging.read().select("job_id", "seq"), [(A, 2), (B, 3), (C, None)])
+    assert data_files(Path(staging.path) / "slot_date=2024-01-17") == untouched
+
+
 def test_upserting_by_another_key_can_move_a_record_to_another_date(spark, stores, staging):
     upsert_records(staging, stores.keyless_records, frame(spark, INCOMING, [{"job_id": C, "city_id": 7}]), "city_id")
     assert_rows(staging.read().select("city_id", "job_id"), [(7, C), (8, B)])

@@ -1,3 +1,4 @@
+from contextlib import nullcontext
 from datetime import date
 from pathlib import Path
 
@@ -6,8 +7,10 @@ import pytest
 from pyspark.errors import PySparkException
 
 from skytally import schemas
-from skytally.plans.drills import expecting_fault, with_broken_exports, with_broken_table
+from skytally.plans.drills import expecting_fault, stopping_at, with_broken_exports, with_broken_table
+from skytally.plans.staging import append_records
 from skytally.plans.transfer import TransferReport, export_history, purge, requeue, retry_failed, transfer
+from skytally.sources.files import Folder
 from tests.support import (
     assert_rows,
     at,
@@ -22,11 +25,18 @@ from tests.support import (
     rows_of,
 )
 
-NOON, THREE = at("2024-01-05 12:15"), at("2024-01-05 15:15")
+NOON, THREE, NEXT_DAY = at("2024-01-05 12:15"), at("2024-01-05 15:15"), at("2024-01-06 00:15")
 TWICE, MIXED, MISSING, IDLE, RESTAGED = (f"2024010{day}_00_place" for day in range(1, 6))
 # Deliberately corrupted for the tests.
 CUT_JSON = '{"main": '
 
+CLEAN_HISTORIES = {
+    TWICE: ["to_export", "to_export", "to_delete", "to_delete", "to_delete", "done"],
+    MIXED: ["to_export", "to_delete", "export_failed"],
+    MISSING: ["to_export", "export_failed"],
+    RESTAGED: ["to_delete", "done"],
+}
+
 
 def stage(stores, *records):
     stores.staging.append(frame(stores.spark, schemas.STAGED_RECORDS, records))
@@ -52,7 +62,8 @@ def test_a_clean_transfer(loaded):
     report = transfer(loaded, NOON)
     assert report == TransferReport(records_written=4, files_written=1, failed_jobs=2, deleted_records=5)
     assert_transferred_once(loaded)
-    assert job_histories(loaded)[TWICE] == ["to_export", "to_export", "to_delete", "done"]
+    assert job_histories(loaded) == CLEAN_HISTORIES
+    assert_rows(loaded.ledger.read().where("staged_seq IS NOT NULL").select("staged_seq"), [(1,), (2,), (4,), (6,)])
 
     (file,) = data_files(loaded.exports.path)
     assert file.parent == Path(loaded.exports.path) / "year=2024/month=01/day=05"
@@ -83,6 +94,45 @@ def test_a_stop_after_the_write_neither_doubles_nor_strands_records(loaded, brok
     assert_transferred_once(loaded)
 
 
+@pytest.mark.parametrize("next_run", [THREE, NEXT_DAY])
+@pytest.mark.parametrize("stop_point", ["after_write", "after_log", "after_purge"])
+def test_any_later_run_ends_a_stopped_one_as_it_would_have_ended(loaded, stop_point, next_run):
+    with expecting_fault():
+        transfer(loaded, NOON, stopping_at(stop_point))
+    assert transfer(loaded, next_run) == TransferReport(0, 0, 0, 0, earlier_runs_completed=1)
+    assert_transferred_once(loaded)
+    assert job_histories(loaded) == CLEAN_HISTORIES
+    assert set(rows_of(loaded.exports.read(), "day")) == {(5,)}
+
+
+@pytest.mark.parametrize("lost_step, day", [("write_note", 6), ("move", 5)])
+def test_a_stop_just_before_or_after_the_commit_exports_once(loaded, monkeypatch, lost_step, day):
+    with monkeypatch.context() as patch, expecting_fault():
+        patch.setattr(Folder, lost_step, lambda *_: stopping_at(lost_step)(lost_step))
+        transfer(loaded, NOON)
+    assert loaded.exports.read().isEmpty() and loaded.exports.versions().isEmpty()
+    transfer(loaded, NEXT_DAY)
+    assert_transferred_once(loaded)
+    assert set(rows_of(loaded.exports.read(), "day")) == {(day,)}
+
+
+@pytest.mark.parametrize("stop_point", [None, "after_write"])
+@pytest.mark.parametrize("seqs", [(1, 2), (None, None)])
+def test_an_equal_record_that_is_staged_again_is_written_again(spark, stores, seqs, stop_point):
+    def stage_and_queue(seq):
+        record = frame(spark, schemas.STAGED_RECORDS, [{"job_id": TWICE, "seq": seq, "temperature": 1.0}])
+        append_records(stores.staging, record)
+        requeue(stores, record, "staged", NOON)
+
+    stage_and_queue(seqs[0])
+    with expecting_fault() if stop_point else nullcontext():
+        transfer(stores, NOON, stopping_at(stop_point))
+    stage_and_queue(seqs[1])
+    assert transfer(stores, THREE) == TransferReport(1, 1, 0, 1, earlier_runs_completed=bool(stop_point))
+    assert (stores.exports.read().count(), stores.staging.read().count()) == (2, 0)
+    assert job_states(stores) == {TWICE: "done"}
+
+
 def test_a_later_run_keeps_earlier_files_and_exports_corrections(spark, loaded):
     transfer(loaded, NOON)
     earlier = data_files(loaded.exports.path)
@@ -111,7 +161,7 @@ def test_only_failed_jobs_with_a_record_are_retried_and_only_once(loaded):
     assert_rows(retry_failed(loaded, THREE), [(MIXED, "conversion failed", 1, 1), (MISSING, "record missing", 1, 0)])
     retry_failed(loaded, THREE)
     histories = job_histories(loaded)
-    assert histories[MIXED] == ["to_export", "export_failed", "to_export"]
+    assert histories[MIXED] == ["to_export", "to_delete", "export_failed", "to_export"]
     assert histories[MISSING] == ["to_export", "export_failed"]
 
 
@@ -127,3 +177,8 @@ def test_history_goes_to_the_date_of_the_next_run_and_is_not_doubled(spark, stor
 def test_a_drill_does_not_hide_real_errors():
     with pytest.raises(OSError), expecting_fault():
         raise OSError("made-up disk failure")
+
+
+def test_a_drill_without_its_fault_fails():
+    with pytest.raises(RuntimeError, match="did not occur"), expecting_fault():
+        pass
