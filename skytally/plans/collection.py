@@ -78,15 +78,20 @@ def _work_off(
 ) -> CollectionReport:
     """Take jobs from their ``to_fetch`` entries to an outcome. Each step is stored before the next begins."""
     queued = entries.withColumnRenamed("entry_id", "queued_as")
-    job_count, first_entry = queued.agg(F.count("*"), F.min("queued_as")).first()
-    if not job_count:
+    dates = queued.groupBy(stores.fetches.partitioning.value()).agg(F.count("*"), F.min("queued_as")).collect()
+    if not dates:
         return CollectionReport()
-    slot_dates = stores.fetches.partition_sizes(queued)
+    slot_dates, job_counts, first_entries = zip(*dates)
+    job_count = sum(job_counts)
 
     def fetched() -> DataFrame:
-        return stores.fetches.read(slot_dates).where(F.col("queued_as") >= first_entry)
+        return stores.fetches.read(slot_dates).where(F.col("queued_as") >= min(first_entries))
 
-    stores.fetches.append(fetch(queued.join(fetched(), "queued_as", "left_anti"), transport, policy))
+    # Answers cost quota, so they are stored batch by batch and outlive a stop.
+    unanswered, batches = queued.join(fetched(), "queued_as", "left_anti"), -(-job_count // transport.jobs_per_batch)
+    for batch in range(batches):
+        jobs = unanswered.where(F.pmod(F.xxhash64("job_id"), F.lit(batches)) == batch)
+        stores.fetches.append(fetch(jobs, transport, policy))
     outcomes = fetched().join(queued, "queued_as", "left_semi")
     best = materialize(latest_by(outcomes, ["job_id"], ["succeeded", "received_at", "response_id"]))
 

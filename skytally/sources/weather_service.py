@@ -19,8 +19,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from skytally import schemas
 from skytally.functions.times import as_utc
-from skytally.operators.frames import union_by_name
+from skytally.operators.frames import spread
 from skytally.operators.keyed import latest_by
+from skytally.operators.sizing import broadcast_if_small
 from skytally.records.responses import is_good_response
 
 _LAST_ATTEMPT = schemas.schema(
@@ -46,6 +47,9 @@ class FetchPolicy:
 
 
 class Transport(Protocol):
+    # The answers to about so many jobs are stored at a time. A stop loses no more than that.
+    jobs_per_batch: int
+
     def request(self, jobs: DataFrame, policy: FetchPolicy) -> DataFrame:
         """Try each job until an answer is good or the policy gives up, and return its last attempt.
 
@@ -79,6 +83,7 @@ class HttpTransport:
     url: str
     api_key: str = dataclasses.field(repr=False)
     get: Callable[[str, Mapping[str, Any], float], tuple[int, str]] = http_get
+    jobs_per_batch: int = 1_000
 
     def request(self, jobs: DataFrame, policy: FetchPolicy) -> DataFrame:
         result = schemas.schema(jobs.schema, _LAST_ATTEMPT)
@@ -113,14 +118,16 @@ class HttpTransport:
         return {"succeeded": status < 400 and _is_json_object(body), "http_status": status, "body": body}
 
 
-def last_attempts(responses: DataFrame, policy: FetchPolicy = FetchPolicy()) -> DataFrame:
-    """For every recorded fetch, one ``(run_id, job_id)``: the attempt at which it stops, without the body."""
+def last_attempts(responses: DataFrame, policy: FetchPolicy = FetchPolicy(), with_body: bool = False) -> DataFrame:
+    """For every recorded fetch, one ``(run_id, job_id)``: the attempt at which it stops.
+
+    Bodies are large, so they are carried along only on request, and then only the good ones.
+    """
     succeeded, number = F.col("succeeded"), F.col("attempts")
+    judged = responses.withColumn("succeeded", is_good_response()).drop("site", "exec_time")
     made = (
-        responses.withColumn("succeeded", is_good_response())
-        .drop("body", "site", "exec_time")
-        .distinct()
-        .withColumn("attempts", F.row_number().over(Window.partitionBy("run_id", "job_id").orderBy("response_id")))
+        (judged.withColumn("body", F.when(succeeded, F.col("body"))) if with_body else judged.drop("body"))
+        .withColumn("attempts", F.dense_rank().over(Window.partitionBy("run_id", "job_id").orderBy("response_id")))
         .where(number <= policy.attempts)
     )
     first_good_else_last = [succeeded, F.when(succeeded, -number).otherwise(number)]
@@ -137,22 +144,18 @@ class ReplayTransport:
 
     responses: DataFrame
     every_run: bool = False
+    jobs_per_batch: int = 1_000_000_000
 
     def request(self, jobs: DataFrame, policy: FetchPolicy) -> DataFrame:
         keys = ["job_id"] if self.every_run else ["run_id", "job_id"]
-        asked = jobs.drop("run_id") if self.every_run else jobs
-        recorded = last_attempts(self.responses.drop(*set(asked.columns) - set(keys)), policy)
-        # Bodies are large, so they are joined on only once it is known which are needed.
-        bodies = self.responses.where(F.col("http_status") < 400).select("response_id", "body")
-        answered = (
-            recorded.join(asked, keys)
-            .join(bodies.dropDuplicates(["response_id"]), "response_id", "left")
-            .withColumn("problem", F.when(F.col("http_status").isNull(), "timeout"))
-        )
-        unanswered = jobs.join(self.responses.select(*keys).distinct(), keys, "left_anti").withColumns(
-            {"succeeded": F.lit(False), "attempts": F.lit(0), "problem": F.lit("not recorded")}
-        )
-        return union_by_name([answered, unanswered])
+        wanted = self.responses.drop(*set(jobs.columns) - {"run_id", "job_id"})
+        wanted = spread(wanted).join(broadcast_if_small(jobs.select(*keys)), keys, "left_semi")
+        answered = jobs.withColumnRenamed("run_id", "asked_in") if self.every_run else jobs
+        answered = answered.join(last_attempts(wanted, policy, with_body=True), keys, "left")
+        if self.every_run:
+            answered = answered.withColumn("run_id", F.coalesce("run_id", "asked_in")).drop("asked_in")
+        problem = F.when(F.col("attempts").isNull(), "not recorded").when(F.col("http_status").isNull(), "timeout")
+        return answered.withColumn("problem", problem).fillna({"succeeded": False, "attempts": 0})
 
 
 def fetch(jobs: DataFrame, transport: Transport, policy: FetchPolicy = FetchPolicy()) -> DataFrame:

@@ -1,18 +1,21 @@
 import dataclasses
 import io
+import itertools
 import json
 import urllib.error
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
 from skytally import schemas
 from skytally.plans.collection import CollectionReport, collect, resume
-from skytally.plans.drills import with_broken_table
+from skytally.plans.drills import expecting_fault, stopping_at, with_broken_table
 from skytally.records.jobs import Slots
+from skytally.records.responses import extra_fields, flatten_responses, whole_responses
 from skytally.sources.location_lists import read_location_list
 from skytally.sources.weather_service import FetchPolicy, HttpTransport, ReplayTransport, http_get
-from tests.support import assert_rows, at, frame, job_histories, job_states, numbered, rows_of
+from tests.support import assert_rows, at, facts, frame, job_histories, job_states, numbered, rows_of
 
 NINE = at("2024-01-17 09:00")
 ONE_SLOT = Slots(NINE, NINE)
@@ -134,6 +137,30 @@ def test_stored_answers_are_never_fetched_again(stores, location_list, service,
     assert stores.staging.read().count() == 2
 
 
+def test_a_stopped_fetch_keeps_its_finished_batches(spark, stores, service, request_log):
+    places = ({"name": f"place {number}", "lat": 1.0, "lon": float(number)} for number in range(12))
+    places = frame(spark, schemas.LOCATIONS, numbered(places, "location_id"))
+    calls = itertools.count()
+
+    def stop_at_second_batch(jobs, policy):
+        stopping_at("1")(str(next(calls)))
+        return service.request(jobs, policy)
+
+    with expecting_fault():
+        collect(stores, places, ONE_SLOT, SimpleNamespace(jobs_per_batch=6, request=stop_at_second_batch), NINE)
+    assert 0 < stores.fetches.read().count() == len(requests_in(request_log)) < 12
+    assert resume(stores, service, NINE, places, NO_PAUSE) == CollectionReport(12, 12, 0)
+    assert len(requests_in(request_log)) == 12
+
+
+def test_a_repeated_key_does_not_lose_the_response(spark):
+    body = '{"x":1,"x":2,"rain":{"1h":3},"weather":[{"main":"Fog","main":"Rain"}]}'
+    kept = whole_responses(facts(spark, [{"job_id": "a", "raw_response": body}]))
+    assert rows_of(extra_fields(kept), "rain_1h", "condition_count") == [(3.0, 1)]
+    responses = frame(spark, schemas.API_RESPONSES, [{"http_status": 200, "body": body}])
+    assert rows_of(flatten_responses(responses), "weather_main") == [("Rain",)]
+
+
 def test_a_replay_ignores_answers_after_the_last_attempt(spark, stores):
     statuses = {"Third": [500, None, 200], "Fourth": [500, 500, 500, 200]}
     answers = [
