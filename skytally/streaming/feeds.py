@@ -4,14 +4,20 @@ import dataclasses
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from skytally.sources.parquet_files import listing_columns
+
+_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 @dataclasses.dataclass(frozen=True)
 class Feed:
     """Files that land at ``path``, and the folder in which one consumer keeps its ``progress``.
 
-    Without a ``poll_interval`` such as ``"1 minute"``, a job works off what has arrived and then stops.
+    Without a ``poll_interval`` such as ``"1 minute"``, a job works off what has arrived and then stops. A batch
+    is bounded by ``max_bytes_per_batch`` if that is given, else by ``max_files_per_batch``, and has at least one file.
     """
 
     spark: SparkSession
@@ -20,21 +26,30 @@ class Feed:
     progress: str
     max_files_per_batch: int = 1000
     poll_interval: str | None = None
+    max_bytes_per_batch: int | None = None
 
-    def follow(
-        self,
-        apply_batch: Callable[[DataFrame, int], object],
-        columns: Sequence[str] = (),
-        prepare: Callable[[DataFrame], DataFrame] = lambda stream: stream,
-    ) -> None:
+    def follow(self, apply_batch: Callable[[DataFrame, int], object], columns: Sequence[str] = ()) -> None:
         """Call ``apply_batch(rows, batch_id)`` for every batch that was not done before.
 
-        Only ``columns`` are read, if any are named. ``prepare`` transforms the stream before it is cut up.
+        Only ``columns`` are read, if any are named.
         """
         # Spark does not prune a stream's columns by what a batch uses, so the schema is narrowed here.
         wanted = StructType([self.columns[name] for name in columns]) if columns else self.columns
-        # By default, a file that is a week older than the newest one would be ignored.
-        reader = self.spark.readStream.options(maxFilesPerTrigger=self.max_files_per_batch, maxFileAge="36500d")
+        self.consume(self._reader().schema(wanted).parquet(self.path), apply_batch)
+
+    def follow_listing(self, apply_batch: Callable[[DataFrame, int], object]) -> None:
+        """Like ``follow``, but a batch only lists its files, so that they may have any schema."""
+        reader = self._reader().options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
+        self.consume(reader.load(self.path, "binaryFile", _FILES).select(*listing_columns()), apply_batch)
+
+    def consume(self, stream: DataFrame, apply_batch: Callable[[DataFrame, int], object]) -> None:
         trigger = {"processingTime": self.poll_interval} if self.poll_interval else {"availableNow": True}
-        writer = prepare(reader.schema(wanted).parquet(self.path)).writeStream.foreachBatch(apply_batch)
-        writer.option("checkpointLocation", self.progress).trigger(**trigger).start().awaitTermination()
+        writer = stream.writeStream.foreachBatch(apply_batch).option("checkpointLocation", self.progress)
+        writer.trigger(**trigger).start().awaitTermination()
+
+    def _reader(self) -> DataStreamReader:
+        # By default, a file that is a week older than the newest one would be ignored.
+        reader = self.spark.readStream.option("maxFileAge", "36500d")
+        if self.max_bytes_per_batch:
+            return reader.option("maxBytesPerTrigger", self.max_bytes_per_batch)
+        return reader.option("maxFilesPerTrigger", self.max_files_per_batch)

@@ -1,6 +1,7 @@
 """Streaming forms of the hand-offs: responses into staging, and export rows into the fact table."""
 
 from collections.abc import Callable
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -12,22 +13,26 @@ from skytally.plans.edits import append_missing, keep_latest
 from skytally.plans.loading import MERGE_ORDER, file_columns, set_rejects_aside, store_judged, with_load_seq
 from skytally.plans.staging import versioned, write_order
 from skytally.plans.stores import Stores
+from skytally.records import ledger
 from skytally.records.conform import accepted
 from skytally.records.responses import flatten, is_good_response
 from skytally.session import materialize, run_together
-from skytally.sources.export_files import ExportDump, conform_files
-from skytally.sources.tables import StoredTable
+from skytally.sources.export_files import ExportDump
+from skytally.sources.parquet_files import judge_files
 from skytally.streaming.feeds import Feed
 
 
 def _follow_exports(exports: Feed, stores: Stores, apply_judged: Callable[[DataFrame], object]) -> None:
-    """Hand on each batch as judged rows. The feed gives export files, or files that list export rows as JSON."""
+    """Hand on each batch as judged rows. The feed gives files that list export rows as JSON, or else export files.
+
+    Export files are read by their own schemas, so one that has drifted does not stop the stream.
+    """
     stores.facts.ensure()
     target = file_columns(stores.facts)
     if "record_json" in exports.columns.names:
         exports.follow(lambda rows, _: apply_judged(ExportDump(rows).rows(target)))
     else:
-        exports.follow(lambda rows, _: apply_judged(materialize(rows)), prepare=partial(conform_files, target=target))
+        exports.follow_listing(lambda files, _: apply_judged(judge_files(files, target)))
 
 
 def append_exports(exports: Feed, stores: Stores) -> None:
@@ -35,44 +40,61 @@ def append_exports(exports: Feed, stores: Stores) -> None:
     _follow_exports(exports, stores, partial(store_judged, stores))
 
 
-def _merge_batch(facts: StoredTable, arrived: DataFrame) -> None:
-    slot_dates = facts.partition_sizes(arrived)
+def _merge_batch(stores: Stores, arrived: DataFrame, stream: str) -> None:
+    slot_dates = stores.facts.partition_sizes(arrived)
     if not slot_dates:
         return
-    stored = facts.read_to_change(slot_dates)
-    rivals = stored.where(F.col("file_path").isNotNull()).join(arrived, "job_id", "left_semi")
+    order = [*MERGE_ORDER, "modified_at"]
+    best = with_load_seq(stores, latest_by(arrived, ["job_id"], order)).withColumn("merged_by", F.lit(stream))
+    stored = stores.facts.read_to_change(slot_dates)
+    rivals = stored.where(F.col("merged_by") == stream).join(arrived.select("job_id").distinct(), "job_id", "left_semi")
     # A row that is offered again loses to its stored self, which has the lower number.
-    order = [*MERGE_ORDER, "modified_at", -F.col("load_seq")]
-    winners = latest_by(union_by_name([rivals, with_load_seq(arrived)]), ["job_id"], order)
-    facts.replace(replace_by_key(stored, materialize(winners), "job_id"))
+    winners = latest_by(union_by_name([rivals, best]), ["job_id"], [*order, -F.col("load_seq")])
+    stores.facts.replace(replace_by_key(stored, materialize(winners), "job_id"))
 
 
 def merge_exports(exports: Feed, stores: Stores) -> None:
     """Merge export rows into the fact table on the job key, so that corrections replace earlier readings.
 
-    A new row competes with the job's rows from other files, so the order of arrival does not matter.
-    Rows that came from no file are always replaced.
+    A new row competes with the row that this same stream has written for its job, so the order of arrival does
+    not matter. All other rows of the job are replaced, even newer ones. A stream is known by its progress folder.
     """
 
     def apply_judged(judged: DataFrame) -> None:
         run_together(
             stores.spark,
-            lambda: _merge_batch(stores.facts, accepted(judged)),
+            lambda: _merge_batch(stores, accepted(judged), exports.progress),
             lambda: set_rejects_aside(stores.rejected_rows, judged),
         )
 
     _follow_exports(exports, stores, apply_judged)
 
 
+def _stage_and_queue(stores: Stores, answers: DataFrame) -> None:
+    """Stage good answers, then queue their jobs. A repeat of the batch adds nothing, even after a transfer."""
+    slot_dates = stores.ledger.partition_sizes(answers)
+    if not slot_dates:
+        return
+    entries = stores.ledger.read_to_change(slot_dates)
+    fresh = versioned(answers, "response_id").join(ledger.exported_versions(entries), ["job_id", "seq"], "left_anti")
+    keep_latest(stores.staging, flatten(fresh), ["job_id"], write_order())
+
+    unqueued = fresh.select("job_id").distinct().join(ledger.waiting_jobs(entries, ledger.TO_EXPORT), "job_id", "anti")
+    moves, now = unqueued.withColumn("job_state", F.lit(ledger.TO_EXPORT)), datetime.now(UTC)
+    ledger.log_moves(stores.ledger, moves, ledger.run_name("collect", now), now)
+
+
 def stage_responses(responses: Feed, stores: Stores) -> None:
-    """Keep each job's latest good response in staging, and set the unusable ones aside."""
+    """Keep each job's latest good response in staging and queue it for export, and set the unusable ones aside.
+
+    A batch counts as done only when its jobs are queued, so a restart leaves no staged job unqueued.
+    """
 
     def apply_batch(rows: DataFrame, _batch_id: int) -> None:
         judged = materialize(rows.distinct().withColumn("is_good", is_good_response()))
-        records = versioned(flatten(judged.where("is_good")), "response_id")
         run_together(
             stores.spark,
-            lambda: keep_latest(stores.staging, records, ["job_id"], write_order()),
+            lambda: _stage_and_queue(stores, judged.where("is_good")),
             lambda: append_missing(stores.unusable_responses, judged.where("NOT is_good"), ["response_id"]),
         )
 

@@ -5,18 +5,22 @@ import random
 from datetime import date
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from skytally import schemas
 from skytally.operators.frames import align
+from skytally.plans.drills import with_broken_table
 from skytally.plans.loading import load_new_files
+from skytally.plans.transfer import transfer
 from skytally.queries import sql_statements
 from skytally.sources.snapshot import SNAPSHOT_TABLES, read_snapshot
 from skytally.streaming import ingest, monitoring, weather
 from skytally.streaming.feeds import Feed
 from tests.awkward_snapshot import write_awkward_snapshot
-from tests.support import arrow_table, assert_matches_sql, assert_rows, at, frame, reading, rows_of
+from tests.support import arrow_table, assert_matches_sql, assert_rows, at, frame, job_histories, reading, rows_of
 
 STATEMENTS = sql_statements()
 
@@ -102,6 +106,45 @@ def test_export_files_are_taken_as_they_land_and_a_batch_load_knows_them(spark,
     assert rows_of(stores.rejected_rows.read(), "reject_reason") == [("bad value for sunrise",)] * 2
 
 
+def land(landing, name, **columns):
+    pq.write_table(pa.table(columns), landing / f"{name}.parquet")
+
+
+def test_drifted_files_do_not_stop_a_stream_that_is_bounded_by_bytes(spark, stores, landing, tmp_path):
+    land(landing, "plain", job_id=["a"], humidity=[63])
+    land(landing, "drifted", JOB_ID=["b", "c"], humidity=[64.0, 64.5])
+    feed = Feed(spark, str(landing), schemas.EXPORT_FILE, str(tmp_path / "progress"), max_bytes_per_batch=1)
+    ingest.append_exports(feed, stores)
+    assert_rows(stores.facts.read().select("job_id", "humidity"), [("a", 63), ("b", 64)])
+    assert rows_of(stores.rejected_rows.read(), "reject_reason") == [("bad value for humidity",)]
+    assert len(list((tmp_path / "progress" / "commits").glob("[0-9]*"))) == 2
+
+
+def test_a_streamed_row_replaces_a_newer_one_that_a_load_wrote(spark, stores, landing, tmp_path):
+    newer = {"job_id": "20240116_00_a", "processed_at": "2024-01-16 09:00:00.000", "dt": 1}
+    stores.exports.append(frame(spark, schemas.EXPORT_FILE, [newer]), date(2024, 1, 16))
+    load_new_files(stores, at("2024-01-17"))
+    land(landing, "older", job_id=[newer["job_id"]], processed_at=["2024-01-16 08:00:00.000"], dt=[2])
+    ingest.merge_exports(Feed(spark, str(landing), schemas.EXPORT_FILE, str(tmp_path / "progress")), stores)
+    assert rows_of(stores.facts.read(), "dt") == [(2,)]
+
+
+def test_streamed_records_are_queued_after_a_restart_and_exported_only_once(spark, stores, landing, tmp_path):
+    def stream(into, *responses):
+        rows = [dict(zip(("response_id", "job_id", "http_status"), response), body="{}") for response in responses]
+        land_and_run(spark, landing, schemas.API_RESPONSES, rows, lambda feed, _: ingest.stage_responses(feed, into))
+
+    with pytest.raises(StreamingQueryException):
+        stream(with_broken_table(stores, "ledger"), (1, "20240117_00_a", 200), (2, "20240117_00_b", 500))
+    assert (stores.staging.read().count(), job_histories(stores)) == (1, {})
+    stream(stores)
+    assert transfer(stores, at("2024-01-18")).records_written == 1
+
+    stream(stores, (1, "20240117_00_a", 200))
+    assert stores.staging.read().isEmpty()
+    assert job_histories(stores) == {"20240117_00_a": ["to_export", "to_delete", "done"]}
+
+
 def test_merging_exports(spark, trickle, snapshot, stores):
     stores.facts.append(read_snapshot(spark, snapshot, "observations"))
     trickle("export_rows", ingest.merge_exports, stores)
@@ -115,6 +158,7 @@ def test_staging_responses(trickle, snapshot, stores):
     columns = schemas.schema(job_id=schemas.STRING, response_id=schemas.BIGINT, api_timestamp=schemas.TIME)
     statement = f"SELECT {', '.join(columns.names)} FROM ({STATEMENTS['stream_stage_upsert']})"
     assert_matches_sql(align(stores.staging.read(), columns), statement, snapshot)
+    assert job_histories(stores) == {job_id: ["to_export"] for (job_id,) in rows_of(stores.staging.read(), "job_id")}
     unusable = f"""
         SELECT response_id FROM api_responses EXCEPT SELECT response_id FROM ({STATEMENTS["flatten_response"]})
     """
