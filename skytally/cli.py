@@ -12,12 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally import schemas
+from skytally.functions.times import time_literal
 from skytally.plans import collection, health, loading, summaries, transfer, upkeep, workflow
 from skytally.plans.stores import FACT_TABLE, Stores
 from skytally.queries import named_queries
 from skytally.records.jobs import Slots
-from skytally.reports.daily import report_day
+from skytally.reports.gauges import dashboard
 from skytally.session import build_session
+from skytally.sources.tables import publish
 from skytally.sources.weather_service import FetchPolicy, HttpTransport, ReplayTransport, Transport
 from skytally.streaming import ingest, monitoring, weather
 from skytally.streaming.feeds import Feed
@@ -26,6 +28,8 @@ API_KEY_VARIABLE = "SKYTALLY_API_KEY"
 
 Args = argparse.Namespace
 
+_PREVIEW_ROWS = 50
+
 # Streams that feed the stores, and streams that keep tables of their own, each with the rows it reads.
 _INGESTING_STREAMS = {
     "stage-responses": (ingest.stage_responses, schemas.API_RESPONSES),
@@ -72,14 +76,25 @@ def _resume(args: Args) -> collection.CollectionReport:
 
 def _summarise(args: Args) -> None:
     stores = _stores(args)
-    summaries.backfill_summary(stores.summary, stores.facts.read(), args.first, args.last)
+    summaries.backfill_summary(stores.summary, stores.facts, args.first, args.last)
+
+
+def _report(args: Args) -> summaries.PublishedReport:
+    stores = _stores(args)
+    return summaries.publish_report(stores.facts, args.day, args.output or f"{stores.root}/daily_report")
+
+
+def _dashboard(args: Args) -> DataFrame:
+    stores = _stores(args)
+    panels = dashboard(stores.metrics.read(), args.run_time).withColumn("as_of", time_literal(args.run_time))
+    return publish(panels, f"{stores.root}/dashboard")
 
 
 def _stream(args: Args) -> DataFrame | None:
     stores = _stores(args)
     job, columns = (_INGESTING_STREAMS | _LIVE_TABLES)[args.name]
     progress = f"{stores.root}/progress/{args.name}"
-    feed = Feed(stores.spark, args.input, columns, progress, args.max_files, args.poll_interval)
+    feed = Feed(stores.spark, args.input, columns, progress, args.max_files, args.poll_interval, args.max_bytes)
     return job(feed, stores if args.name in _INGESTING_STREAMS else f"{stores.root}/live")
 
 
@@ -131,10 +146,17 @@ def build_parser() -> argparse.ArgumentParser:
     job(
         "merge", "merge one export date by job", lambda a: loading.merge_export_date(_stores(a), a.export_date)
     ).add_argument("--export-date", type=day, required=True)
+    report = job("report", "write one day's summary and insights", _report)
+    report.add_argument("--day", type=day, required=True)
+    report.add_argument("--output", help="folder of the reports, one partition a day; default: <root>/daily_report")
+    job(
+        "sample-health", "record the six gauges", lambda a: health.sample_health(_stores(a), a.run_time, site=a.site)
+    ).add_argument("--site", default=health.LOCAL_SITE, help="name under which the gauges are recorded")
+    job("dashboard", "write the panels and open alerts as of the run time to <root>/dashboard", _dashboard)
+    job("check-schema", "add wanted columns to the fact table, report the rest", lambda a: _stores(a).facts.ensure())
     job(
-        "report", "show one day's summary and insights", lambda a: report_day(_stores(a).facts.read(), a.day)
-    ).add_argument("--day", type=day, required=True)
-    job("sample-health", "record the six health gauges", lambda a: health.sample_health(_stores(a), a.run_time))
+        "compact-facts", "merge small fact files", lambda a: upkeep.compact_files(_stores(a).facts, a.small_bytes)
+    ).add_argument("--small-bytes", type=int, default=upkeep.SMALL_FILE_BYTES, help="smaller files are merged")
 
     job(
         "compact-ledger", "forget finished jobs", lambda a: upkeep.forget_finished_jobs(_stores(a).ledger, a.before)
@@ -154,6 +176,7 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("name", choices=[*_INGESTING_STREAMS, *_LIVE_TABLES])
     stream.add_argument("--input", required=True, help="folder in which the files land")
     stream.add_argument("--max-files", type=int, default=Feed.max_files_per_batch, help="files per batch")
+    stream.add_argument("--max-bytes", type=int, help="bytes per batch, in place of a number of files")
     stream.add_argument("--poll-interval", help="such as '1 minute'; default: stop when all is done")
 
     commands.add_parser("queries", help="list the named queries").set_defaults(run=_list_queries)
@@ -166,10 +189,10 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def _show(table: DataFrame) -> None:
-    """Print the first rows in report order, with means at one decimal."""
+    """Preview the first rows in report order, with means at one decimal. Jobs store their whole results."""
     means = {name: F.round(name, 1) for name in table.columns if name.startswith("avg_")}
-    ordered = table.orderBy("sort_position") if "sort_position" in table.columns else table
-    ordered.withColumns(means).show(50, truncate=40)
+    order = [name for name in ("line_no", "sort_position") if name in table.columns]
+    (table.orderBy(*order) if order else table).withColumns(means).show(_PREVIEW_ROWS, truncate=False)
 
 
 def _present(result: Any) -> None:

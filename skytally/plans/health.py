@@ -6,22 +6,44 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions.times import as_utc, time_literal
+from skytally.operators.frames import one_row, union_by_name
 from skytally.plans.stores import Stores
-from skytally.records.ledger import current_entries
-from skytally.reports.queues import queue_lengths, row_counts
+from skytally.records.ledger import QUEUE_GAUGES, current_entries, in_state
+from skytally.reports.gauges import COUNT_GAUGES
+from skytally.session import run_together
 from skytally.sources.tables import StoredTable
 
+LOCAL_SITE = "local"
 
-def samples_at(metrics: StoredTable, sample_time: datetime) -> DataFrame:
-    return metrics.read([as_utc(sample_time).date()]).where(F.col("ts") == time_literal(sample_time))
 
+def samples_at(metrics: StoredTable, *sample_times: datetime) -> DataFrame:
+    rows = metrics.read({as_utc(time).date() for time in sample_times})
+    return rows.where(F.col("ts").isin(*map(time_literal, sample_times)))
 
-def sample_health(stores: Stores, sample_time: datetime, taken_by: str = "sampler") -> None:
-    """Append one sample of every gauge.
 
-    A store that does not exist yet counts 0. Any other read error is raised, because a false zero would
-    look like a healthy, empty queue.
+def sample_health(stores: Stores, sample_time: datetime, taken_by: str = "sampler", site: str = LOCAL_SITE) -> None:
+    """Store one sample of every gauge, in place of any that the ``site`` has for this same time.
+
+    The counts are exact, but only partitions that changed since the last sample are read. A store that does not
+    exist yet counts 0. Any other read error is raised, because a false zero would look like a healthy queue.
     """
-    queues = queue_lengths(current_entries(stores.ledger.read()).withColumn("jobs", F.lit(1)))
-    gauges = queues.union(row_counts(stores.staging.read(), stores.facts.read()))
-    stores.metrics.append(gauges.withColumns({"ts": time_literal(sample_time), "taken_by": F.lit(taken_by)}))
+    steps = lambda: _queue_lengths(stores.ledger), stores.staging.row_count, stores.facts.row_count
+    queues, *row_counts = run_together(stores.spark, *steps)
+    gauges = queues | dict(zip(COUNT_GAUGES, row_counts))
+    values = F.map_from_arrays(F.lit(list(gauges)), F.lit([float(value) for value in gauges.values()]))
+    sample = one_row(stores.spark).select(F.explode(values).alias("metric", "gauge_value"))
+    sample = sample.withColumns({"site": F.lit(site), "ts": time_literal(sample_time), "taken_by": F.lit(taken_by)})
+
+    day = stores.metrics.read_to_change([as_utc(sample_time).date()])
+    is_replaced = (F.col("site") == site) & (F.col("ts") == time_literal(sample_time)) & F.col("metric").isin(*gauges)
+    if day.where(is_replaced).isEmpty():
+        stores.metrics.append(sample)
+    else:
+        stores.metrics.replace(union_by_name([day.where(~is_replaced.eqNullSafe(True)), sample]))
+
+
+def _queue_lengths(ledger: StoredTable) -> dict[str, int]:
+    """All entries of a job lie in one partition, so the partitions' queues add up."""
+    lengths = F.array(*(F.count_if(in_state(state)) for state in QUEUE_GAUGES))
+    parts = ledger.digest("queues", lengths, lambda entries, kept: current_entries(entries, *kept)).values()
+    return {gauge: sum(part[place] for part in parts) for place, gauge in enumerate(QUEUE_GAUGES.values())}

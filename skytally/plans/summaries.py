@@ -1,27 +1,69 @@
-"""The stored daily summary, whose dates are replaced one by one."""
+"""The stored daily summary and the published daily report, whose dates are replaced one by one."""
 
+import dataclasses
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from skytally.reports.daily import dated_readings, readings_on, summarise
-from skytally.sources.tables import StoredTable
+from skytally.functions.times import utc_date
+from skytally.reports.daily import dated_readings, readings_on, report_day, report_lines, summarise
+from skytally.sources.tables import Partitioning, StoredTable
 
+# Fact rows, or the stored table, of which only the partitions with wanted readings are then read.
+Facts = DataFrame | StoredTable
 
-def backfill_summary(
-    summary: StoredTable, observations: DataFrame, first: date | None = None, last: date | None = None
-) -> None:
+BY_REPORT_DATE = Partitioning("report_date")
+
+
+@dataclasses.dataclass(frozen=True)
+class PublishedReport:
+    path: str
+    summary_rows: int
+    location_groups: int
+    condition_groups: int
+    lines: DataFrame = dataclasses.field(repr=False)
+
+
+def facts_observed(facts: Facts, is_wanted: Callable[[str], bool]) -> DataFrame:
+    """Fact rows that include all readings of the wanted dates, which ``is_wanted`` is given as ISO text.
+
+    The table is laid out by slot date, and a reading can lie any distance from its slot. An exact index of the
+    observation dates in each partition says which partitions to read.
+    """
+    if isinstance(facts, DataFrame):
+        return facts
+    if facts.partitioning is None:
+        return facts.read()
+    index = facts.digest("observation_dates", F.collect_set(utc_date("api_timestamp")).cast("array<string>"))
+    return facts.read([partition for partition, days in index.items() if any(map(is_wanted, days))])
+
+
+def backfill_summary(summary: StoredTable, facts: Facts, first: date | None = None, last: date | None = None) -> None:
     """Rebuild the dates from ``first`` through ``last``, by default all. Dates without readings are emptied."""
+    observations = facts_observed(facts, lambda day: str(first or day) <= day <= str(last or day))
     stored = [day for day in summary.partitions() if (first or day) <= day <= (last or day)]
     summary.replace(summarise(dated_readings(observations, first, last)), stored)
 
 
-def refresh_summary(summary: StoredTable, observations: DataFrame, new_rows: DataFrame) -> list[date]:
-    """Redo the dates on which ``new_rows`` were observed, from all ``observations``, and return those dates.
+def refresh_summary(summary: StoredTable, facts: Facts, new_rows: DataFrame) -> list[date]:
+    """Redo the dates on which ``new_rows`` were observed, from all ``facts``, and return those dates.
 
     A reading may be loaded days late and may lie on another day than its slot, so only its own time counts.
     """
     days = sorted(summary.partition_sizes(dated_readings(new_rows)))
     if days:
+        observations = facts_observed(facts, set(map(str, days)).__contains__)
         summary.replace(summarise(readings_on(observations, *days)), days)
     return days
+
+
+def publish_report(facts: Facts, day: date, path: str) -> PublishedReport:
+    """Write every line of one day's report under ``path``, in place of that day's earlier one."""
+    report = report_day(facts_observed(facts, lambda found: found == str(day)), day)
+    lines = report_lines(report)
+    table = StoredTable(lines.sparkSession, path, lines.schema, BY_REPORT_DATE)
+    table.replace(lines.withColumn(BY_REPORT_DATE.column, F.lit(day)))
+    stored = table.read([day]).select(*lines.columns)
+    return PublishedReport(path, report.summary_rows, report.location_groups, report.condition_groups, stored)

@@ -1,6 +1,6 @@
 """All four stages in order: collect, transfer, load and summarise."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -27,21 +27,21 @@ def run_stages(
     """Run the stages that this ``run_time`` has not finished yet, and return their reports by name.
 
     Each stage reads only what the one before has stored. The health sample taken after a stage also
-    marks it as finished, so a restart with the same run time goes on with the next.
+    marks it as finished, so a restart with the same run time goes on with the next. The samples are dated
+    a millisecond apart, from the run time on, so that the last stage's is the latest.
     """
     stages = {
         "collect": lambda: collect(stores, locations, slots, transport, run_time, policy),
         "transfer": lambda: transfer(stores, run_time),
         "load": lambda: load_new_files(stores, run_time),
-        "summarise": lambda: refresh_summary(
-            stores.summary, stores.facts.read(), rows_loaded_since(stores, run_time)
-        ),
+        "summarise": lambda: refresh_summary(stores.summary, stores.facts, rows_loaded_since(stores, run_time)),
     }
-    marks = samples_at(stores.metrics, run_time).where(F.col("taken_by").isin(*stages))
+    sample_times = {name: run_time + timedelta(milliseconds=place) for place, name in enumerate(stages, start=1)}
+    marks = samples_at(stores.metrics, *sample_times.values()).where(F.col("taken_by").isin(*stages))
     finished = marks.agg(F.collect_set("taken_by")).first()[0]
     reports = {}
     for name, run_stage in stages.items():
         if name not in finished:
             reports[name] = run_stage()
-            sample_health(stores, run_time, taken_by=name)
+            sample_health(stores, sample_times[name], taken_by=name)
     return reports

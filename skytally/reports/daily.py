@@ -175,3 +175,28 @@ def report_day(observations: DataFrame, day: date) -> DailyReport:
     readings = readings_on(observations, day)
     sizes = day_totals(readings).select("summary_rows", "location_groups", "condition_groups").first()
     return DailyReport(ordered_summary(readings), insights(observations, day), *(sizes or (0, 0, 0)))
+
+
+def report_lines(report: DailyReport) -> DataFrame:
+    """A day's whole report as numbered lines, each with its unrounded values and a ``line_text`` for people."""
+    summary = report.summary.withColumnsRenamed({"location_name": "label", "data_points": "readings"})
+    summary = summary.withColumns({"section": F.lit("summary"), "line_no": F.col("sort_position")})
+    section = F.array_position(F.lit(["hottest", "coldest", "condition", "quality"]), F.col("section"))
+    rest = number_rows(report.insights, "line_no", [section, F.desc("readings"), F.asc_nulls_last("label")])
+    lines = union_by_name([summary, rest.withColumn("line_no", F.col("line_no") + report.summary_rows)])
+
+    def shown(form: str, name: str) -> Column:
+        return F.when(F.col(name).isNotNull(), F.format_string(form, name))
+
+    values = {
+        "label": "%s",
+        "weather_condition": "%s",
+        "avg_temp": "mean %.1f °C",
+        "min_temp": "low %.1f °C",
+        "max_temp": "high %.1f °C",
+        "avg_humidity": "humidity %.1f %%",
+        "readings": "%d readings",
+        "location_count": "%d locations",
+    }
+    text = F.concat_ws(": ", "section", F.concat_ws(", ", *(shown(form, name) for name, form in values.items())))
+    return lines.select("line_no", "section", *values, text.alias("line_text"))

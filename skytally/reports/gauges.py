@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytally.functions.times import hour_number, time_literal
+from skytally.operators.frames import union_by_name
 from skytally.operators.ordering import number_rows
 from skytally.records.ledger import QUEUE_GAUGES
 
@@ -15,10 +16,12 @@ COUNT_GAUGES = ("staged_record_count", "fact_row_count")
 DASHBOARD_RANGE = timedelta(hours=6)
 RED_THRESHOLD = 80.0
 
+_SAMPLE = (*GAUGE, "ts", "gauge_value")
+
 
 def _on_dashboard(samples: DataFrame, metrics: Iterable[str], as_of: datetime, span: timedelta) -> DataFrame:
     in_range = F.col("ts").between(time_literal(as_of - span), time_literal(as_of))
-    return samples.where(F.col("metric").isin(*metrics) & in_range)
+    return samples.where(F.col("metric").isin(*metrics) & in_range).select(*_SAMPLE)
 
 
 def backlog_panels(samples: DataFrame, as_of: datetime, span: timedelta = DASHBOARD_RANGE) -> DataFrame:
@@ -49,7 +52,8 @@ def alert_periods(samples: DataFrame, threshold: float = RED_THRESHOLD) -> DataF
     watched = samples.where((F.col("metric") != "fact_row_count") & F.col("gauge_value").isNotNull())
     rest_of_hour = Window.partitionBy(*GAUGE, "hour").orderBy(F.desc("ts"))
     pieces = (
-        watched.distinct()
+        watched.select(*_SAMPLE)
+        .distinct()
         .withColumn("hour", hour_number("ts"))
         .withColumn("closed_at", F.min(F.when(~is_high, F.col("ts"))).over(rest_of_hour))
         .groupBy(*GAUGE, "hour", "closed_at")
@@ -77,3 +81,17 @@ def alert_periods(samples: DataFrame, threshold: float = RED_THRESHOLD) -> DataF
         .withColumn("is_open", F.col("closed_at").isNull())
         .drop("closed_at")
     )
+
+
+def dashboard(samples: DataFrame, as_of: datetime, span: timedelta = DASHBOARD_RANGE) -> DataFrame:
+    """All sites' ``latest`` queue lengths, row count ``series`` and open ``alert``s, as one table of panels.
+
+    An alert shows when it started, and its peak.
+    """
+    alerts = alert_periods(samples).where("is_open")
+    panels = {
+        "latest": backlog_panels(samples, as_of, span),
+        "series": _on_dashboard(samples, COUNT_GAUGES, as_of, span).distinct(),
+        "alert": alerts.withColumnsRenamed({"started_at": "ts", "peak_value": "gauge_value"}),
+    }
+    return union_by_name(rows.select(F.lit(name).alias("panel"), *_SAMPLE) for name, rows in panels.items())

@@ -8,11 +8,24 @@ from pyspark.sql import functions as F
 from skytally import schemas
 from skytally.plans.health import sample_health, samples_at
 from skytally.plans.star import Star, build_star
-from skytally.plans.summaries import backfill_summary, refresh_summary
+from skytally.plans.summaries import backfill_summary, publish_report, refresh_summary
 from skytally.plans.upkeep import check_quality, remove_repeats, repair_columns
+from skytally.queries import sql_statements
+from skytally.queries.daily import publish_daily_report
 from skytally.reports.daily import insights, report_day
-from skytally.reports.gauges import backlog_panels
-from tests.support import assert_rows, at, data_files, facts, frame, ledger_rows, reading, rows_of
+from skytally.reports.gauges import backlog_panels, dashboard
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    at,
+    data_files,
+    data_folder,
+    facts,
+    frame,
+    ledger_rows,
+    reading,
+    rows_of,
+)
 
 DAY, NOON = date(2024, 1, 15), at("2024-01-15 12:00")
 
@@ -70,6 +83,49 @@ def test_refresh_goes_by_reading_time_and_leaves_other_dates_unwritten(spark, st
     assert data_files(Path(stores.summary.path) / f"weather_date={DAY}") == untouched
 
 
+def test_reports_read_only_the_partitions_with_that_days_readings(spark, stores, tmp_path):
+    stray = {**reading("stray", "2024-01-15 08:00", temperature=1.04), "job_id": "20240214_08_stray"}
+    stores.facts.append(facts(spark, [stray, *(reading("a", f"2024-01-{day}") for day in (14, 15, 16))]))
+    assert publish_report(stores.facts, date(2024, 1, 14), str(tmp_path / "reports")).summary_rows == 1
+
+    for file in data_files(stores.facts.path):
+        if file.parent.name in ("slot_date=2024-01-14", "slot_date=2024-01-16"):
+            # Deliberately corrupted for this test, so that reading it would fail.
+            file.write_bytes(bytes(file.stat().st_size))
+    for _ in range(2):
+        report = publish_report(stores.facts, DAY, str(tmp_path / "reports"))
+    assert sorted(rows_of(report.lines, "line_no", "line_text")) == [
+        (1, "summary: a, 1 readings"),
+        (2, "summary: stray, mean 1.0 °C, low 1.0 °C, high 1.0 °C, 1 readings"),
+        (3, "hottest: stray, mean 1.0 °C"),
+        (4, "coldest: stray, mean 1.0 °C"),
+        (5, "condition: 2 readings"),
+        (6, "quality: mean 1.0 °C, 2 readings, 2 locations"),
+    ]
+    assert refresh_summary(stores.summary, stores.facts, facts(spark, [stray])) == [DAY]
+    assert stores.summary.read().count() == 2
+
+    empty_day = publish_report(stores.facts, date(2024, 1, 1), str(tmp_path / "reports"))
+    assert rows_of(empty_day.lines, "line_no", "section", "readings") == [(1, "quality", 0)]
+    assert spark.read.parquet(str(tmp_path / "reports")).count() == 3 + 6 + 1
+
+
+def test_the_published_report_of_the_sample(spark):
+    statements, folder = sql_statements(), data_folder("sf0.01")
+    statement = f"""
+        SELECT row_number() OVER (
+                ORDER BY sort_position, list_position(['hottest', 'coldest', 'condition', 'quality'], section),
+                    readings DESC, label
+            ) AS line_no,
+            section, label, weather_condition, avg_temp, min_temp, max_temp, avg_humidity, readings, location_count
+        FROM (
+            SELECT *, 'summary' AS section, location_name AS label, data_points AS readings
+            FROM ({statements["daily_summary"]}) UNION ALL BY NAME FROM ({statements["daily_insights"]})
+        )
+    """
+    assert_matches_sql(publish_daily_report(spark, folder).drop("line_text"), statement, folder)
+
+
 def test_upkeep_works_in_place_and_can_be_repeated(spark, stores):
     body = '{"main": {"temp": 5, "humidity": 64.0}, "visibility": 10}'
     rows = [reading("a", NOON, processed_at=NOON, visibility=7, raw_response=body), reading("a", NOON)]
@@ -106,6 +162,18 @@ def test_health_samples_accumulate_and_missing_stores_count_zero(spark, stores):
     assert rows_of(stores.metrics.read().where("gauge_value > 0"), "metric", "ts") == [("export_queue_length", later)]
 
 
+def test_recorded_samples_feed_the_dashboard_and_replace_their_own_kind(spark, stores):
+    noon = at("2024-01-17 12:00")
+    sample_health(stores, noon, site="other")
+    sample_health(stores, noon)
+    stores.ledger.append(frame(spark, schemas.JOB_LEDGER, ledger_rows(*((f"job {n}", "to_fetch") for n in range(80)))))
+    sample_health(stores, noon)
+    panels = dashboard(stores.metrics.read(), noon)
+    assert panels.count() == 2 * 6 + 1
+    expected = [(panel, "local", "fetch_queue_length", noon, 80.0) for panel in ("latest", "alert")]
+    assert_rows(panels.where("gauge_value > 0"), expected)
+
+
 def test_an_unreadable_store_fails_the_sample(stores):
     Path(stores.staging.path).mkdir(parents=True)
     # Deliberately corrupted for this test.

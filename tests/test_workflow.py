@@ -1,6 +1,7 @@
 """All stages together, from Python and from the command line."""
 
 import json
+import re
 from uuid import uuid4
 
 import pyarrow.parquet as pq
@@ -10,8 +11,20 @@ from skytally import cli, schemas
 from skytally.plans.drills import with_broken_table
 from skytally.plans.workflow import run_stages
 from skytally.records.jobs import Slots
+from skytally.reports.gauges import backlog_panels
 from skytally.sources.weather_service import ReplayTransport
-from tests.support import arrow_table, assert_rows, at, data_folder, frame, job_histories, numbered, rows_of
+from tests.support import (
+    arrow_table,
+    assert_rows,
+    at,
+    data_folder,
+    facts,
+    frame,
+    job_histories,
+    numbered,
+    reading,
+    rows_of,
+)
 
 NINE = at("2024-01-17 09:00")
 BODY = json.dumps({"dt": 1705482000, "main": {"temp": 4.5}, "weather": [{"main": "Rain"}]})
@@ -53,7 +66,9 @@ def test_a_restart_goes_on_after_the_last_finished_stage(spark, stores, location
         "20240117_09_Aville": ["to_fetch", "to_export", "to_delete", "done"],
         "20240117_09_Beton": ["to_fetch", "fetch_failed"],
     }
-    assert stores.metrics.read().count() == 4 * 6
+    assert stores.metrics.read().select("ts", "metric").distinct().count() == stores.metrics.read().count() == 4 * 6
+    latest = backlog_panels(stores.metrics.read(), at("2024-01-17 09:01"))
+    assert rows_of(latest, "site", "gauge_value") == [("local", 0.0)] * 4
     assert_rows(
         stores.metrics.read().where("gauge_value > 0").select("taken_by", "metric"),
         [
@@ -79,6 +94,18 @@ def test_each_stage_runs_alone_from_the_command_line(command, tmp_path, location
     assert "fetch_failed" in command("stream", "job-states", *where, "--input", tmp_path / "stores" / "ledger")
 
 
+def test_reporting_and_upkeep_from_the_command_line(spark, stores, command, tmp_path):
+    stores.facts.append(facts(spark, [reading(f"place {number:03d}", NINE, temperature=1.0) for number in range(500)]))
+    where = ["--root", stores.root, "--fact-table", stores.facts.name, "--run-time", NINE]
+    assert '"summary_rows": 500' in command("report", *where, "--day", "2024-01-17", "--output", tmp_path / "report")
+    assert sorted(pq.read_table(tmp_path / "report")["line_no"].to_pylist()) == list(range(1, 505))
+
+    command("sample-health", *where, "--site", "north")
+    assert re.search(r"series *\|north *\|fact_row_count.*500", command("dashboard", *where))
+    assert json.loads(command("check-schema", *where))["mismatched"] == []
+    assert json.loads(command("compact-facts", *where)) == {"files_before": 1, "files_after": 1}
+
+
 def test_a_named_query_from_the_command_line(command, tmp_path):
     command("query", "table_row_counts", data_folder("sf0.001"), "--output", tmp_path / "result")
     assert pq.read_table(tmp_path / "result").num_rows == 2
