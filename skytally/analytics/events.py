@@ -1,17 +1,21 @@
 """Unusual weather, told apart from sensor faults.
 
-Faults are recognised by physics: a value that cannot occur, a station that keeps sending one old reading,
-or a single hour that leaps away and straight back. The remaining hours teach each location's normal
-behaviour: its level per calendar month, its daily cycle, and how the four measures vary together. An hour
-is unusual weather if its Mahalanobis distance from that is large, which also catches combinations whose
+Faults are recognised by physics: a value that cannot occur, a station that keeps sending one old reading or
+the same values, or a single hour that leaps away and straight back. The remaining hours teach each location's
+normal behaviour: its level per calendar month, its daily cycle, and how the four measures vary together. An
+hour is unusual weather if its Mahalanobis distance from that is large, which also catches combinations whose
 single values are all ordinary.
+
+Every hour is scored, on the measures that it has. A location with little history leans on what all locations
+have in common.
 """
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytally.analytics.readings import along_hours, per_hour
-from skytally.functions.matrices import product_sums, ridge_inverse, times_vector
+from skytally.functions.matrices import product_sums, squared_distance_shares
 from skytally.functions.times import hour_start, shift
 from skytally.functions.weather import is_plausible, plausible
 from skytally.session import materialize
@@ -22,7 +26,13 @@ _SENSOR_NOISE = {"temperature": 0.3, "humidity": 2.0, "pressure": 0.5, "wind_spe
 _MEASURES = list(_SPIKE_STEPS)
 
 _STUCK_AFTER_HOURS = 2
-_MIN_HOURS = 48
+_FROZEN_HOURS = 6
+
+# How many of a location's own hours the common level, a flat daily cycle and the common covariance are worth.
+_LEVEL_PRIOR_HOURS, _CYCLE_PRIOR_HOURS, _COVARIANCE_PRIOR_HOURS = 0.25, 1.0, 12.0
+
+# A departure of so many median departures, about four standard deviations, teaches nothing about the normal.
+_EXTREME_MEDIANS = 6.0
 
 # The distance that normally distributed weather exceeds in one hour of a thousand.
 UNUSUAL_DISTANCE = 4.3
@@ -36,52 +46,95 @@ def _is_spike(measure: str) -> Column:
     return is_enclosed & ((F.least(rise, fall) > step) | (F.greatest(rise, fall) < -step))
 
 
+def _with_frozen_runs(hours: DataFrame) -> DataFrame:
+    """Mark as ``is_frozen`` the long runs of hours in which two or more measures, and all there are, stand still."""
+    values, in_order = F.array(*(F.round(measure, 6) for measure in _MEASURES)), along_hours()
+    run_length = F.count("*").over(Window.partitionBy("location_name", "run"))
+    return (
+        hours.withColumn("has_changed", ~values.eqNullSafe(F.lag(values).over(in_order)))
+        .withColumn("run", F.count_if("has_changed").over(in_order))
+        .withColumn("is_frozen", (run_length >= _FROZEN_HOURS) & (F.size(F.array_compact(values)) > 1))
+    )
+
+
 def _hours_with_faults(observations: DataFrame) -> DataFrame:
-    """The hourly means of the measures, with the kind of ``fault`` that an hour shows."""
+    """The hourly means of the measures, with the kind of ``fault`` that an hour shows. Faulty hours have no means."""
+    fetched = F.col("processed_at" if "processed_at" in observations.columns else "api_timestamp")
     hours = per_hour(
         observations,
         **{measure: F.avg(plausible(measure)) for measure in _MEASURES},
         is_out_of_range=F.bool_or(~F.least(*map(is_plausible, _MEASURES))),
-        is_stuck=F.bool_or(F.col("processed_at") > shift("api_timestamp", _STUCK_AFTER_HOURS, "HOUR")),
+        is_stuck=F.bool_or(fetched > shift("api_timestamp", _STUCK_AFTER_HOURS, "HOUR")),
     )
     fault = (
         F.when(F.col("is_out_of_range"), "out_of_range")
         .when(F.col("is_stuck"), "stuck")
+        .when(F.col("is_frozen"), "frozen")
         .when(F.greatest(*map(_is_spike, _MEASURES)), "spike")
     )
-    return hours.select("location_name", "hour", *_MEASURES, fault.alias("fault"))
+    sound = (F.when(F.col("fault").isNull(), F.col(measure)).alias(measure) for measure in _MEASURES)
+    month = F.month(hour_start("hour")).alias("month")
+    return _with_frozen_runs(hours).withColumn("fault", fault).select("location_name", "hour", month, "fault", *sound)
 
 
 def _departures(hours: DataFrame) -> DataFrame:
-    """Take each measure's monthly level and daily cycle away. Faulty hours get nulls and teach nothing."""
-    rows = hours.withColumns({measure: F.when(F.col("fault").isNull(), F.col(measure)) for measure in _MEASURES})
-    for period in (F.month(hour_start("hour")), F.pmod("hour", F.lit(24))):
-        alike = Window.partitionBy("location_name", "period")
-        rows = rows.withColumn("period", period).withColumns(
-            {measure: F.col(measure) - F.avg(measure).over(alike) for measure in _MEASURES}
-        )
-    return rows.drop("period")
+    """Take each measure's monthly level and daily cycle away, and mark the hours that are ``is_extreme`` in one.
+
+    Levels are medians and cycles skip the extreme hours, so that an event cannot hide in a short history.
+    """
+    in_month, everywhen = Window.partitionBy("location_name", "month"), Window.partitionBy("location_name")
+    at_hour = Window.partitionBy("location_name", F.pmod("hour", F.lit(24)))
 
+    def from_level(measure: str) -> Column:
+        weight = F.count(measure).over(in_month) + _LEVEL_PRIOR_HOURS
+        own = F.median(measure).over(in_month)
+        level = own + (F.col(f"common_{measure}") - own) * _LEVEL_PRIOR_HOURS / weight
+        # A value is part of its own level, which would make it seem closer than it is.
+        return F.when(weight > 1, (F.col(measure) - level) * F.sqrt(weight / (weight - 1)))
 
-def _scored(departures: DataFrame, examples: DataFrame) -> DataFrame:
-    """Add each hour's distance as ``score``, by the covariance of ``examples``, and its leading ``measure``."""
-    models = (
-        examples.dropna(subset=_MEASURES)
-        .groupBy("location_name")
-        .agg(product_sums(_MEASURES).alias("sums"), F.count("*").alias("hours"))
-        .where(F.col("hours") >= _MIN_HOURS)
+    def is_extreme(measure: str) -> Column:
+        return F.abs(measure) > _EXTREME_MEDIANS * (F.median(F.abs(measure)).over(everywhen) + _SENSOR_NOISE[measure])
+
+    def from_cycle(measure: str) -> Column:
+        usual = F.when(~F.col("is_extreme"), F.col(measure))
+        total = F.nvl(F.sum(usual).over(at_hour), F.lit(0))
+        return F.col(measure) - total / (F.count(usual).over(at_hour) + _CYCLE_PRIOR_HOURS)
+
+    twelve_months = hours.groupBy("month").agg(*(F.avg(name).alias(f"common_{name}") for name in _MEASURES))
+    return (
+        hours.join(F.broadcast(twelve_months), "month")
+        .select("location_name", "hour", "fault", *(from_level(name).alias(name) for name in _MEASURES))
+        .withColumn("is_extreme", F.greatest(*map(is_extreme, _MEASURES)))
+        .withColumns({measure: from_cycle(measure) for measure in _MEASURES})
     )
-    covariance = F.transform("sums", lambda total: total / F.col("hours"))
-    precision = ridge_inverse(covariance, [noise**2 for noise in _SENSOR_NOISE.values()])
-    shares = {
-        measure: F.expr(f"{measure} * {weighted}")
-        for measure, weighted in zip(_MEASURES, times_vector("precision", _MEASURES))
-    }
-    leading = F.greatest(*(F.struct(share.alias("share"), F.lit(name).alias("name")) for name, share in shares.items()))
+
+
+def _scored(departures: DataFrame, is_example: Column) -> DataFrame:
+    """Add each hour's distance as ``score``, by the covariance of the other examples, and its leading ``measure``."""
+    size, examples = len(_MEASURES), departures.where(is_example)
+    sums = product_sums([f"nvl({measure}, 0)" for measure in _MEASURES]).alias("sums")
+    counts = F.array(*map(F.count, _MEASURES)).alias("counts")
+    pooled_sums, pooled_counts = (np.nan_to_num(np.array(part, float)) for part in examples.agg(sums, counts).first())
+    pooled = pooled_sums / np.sqrt(np.maximum(np.outer(pooled_counts, pooled_counts), 1)).ravel()
+
+    def covariance(row: int, column: int) -> Column:
+        first, second = (F.nvl(F.col("counts")[place], F.lit(0)) + _COVARIANCE_PRIOR_HOURS for place in (row, column))
+        place = row * size + column
+        own = F.nvl(F.col("sums")[place], F.lit(0))
+        return (own + _COVARIANCE_PRIOR_HOURS * float(pooled[place])) / F.sqrt(first * second)
+
+    matrix = F.array(*(covariance(row, column) for row in range(size) for column in range(size)))
+    shares = squared_distance_shares(F.array(*_MEASURES), matrix, [noise**2 for noise in _SENSOR_NOISE.values()])
+    squared = F.abs(sum(F.col("shares")[place] for place in range(size)))
+    weight = F.array_max("counts") + _COVARIANCE_PRIOR_HOURS
+    without_itself = squared * (weight - 1) / F.greatest(weight - squared, F.lit(1e-3))
+    distance = F.sqrt(F.when(is_example, without_itself).otherwise(squared))
+    leading = F.element_at(F.lit(_MEASURES), F.array_position("shares", F.array_max("shares")).cast("int"))
     return (
-        departures.join(models.select("location_name", precision.alias("precision")), "location_name", "left")
-        .withColumns({"score": F.sqrt(F.abs(sum(shares.values()))), "measure": leading["name"]})
-        .drop("precision")
+        departures.join(examples.groupBy("location_name").agg(sums, counts), "location_name", "left")
+        .withColumn("shares", shares)
+        .withColumns({"score": F.when(F.coalesce(*_MEASURES).isNotNull(), distance), "measure": leading})
+        .drop("sums", "counts", "shares")
     )
 
 
@@ -92,16 +145,24 @@ def _with_lone_hours_as_spikes(scored: DataFrame, distance: float) -> DataFrame:
     return scored.withColumn("fault", F.when(is_lone, "spike").otherwise(F.col("fault")))
 
 
+def scored_hours(observations: DataFrame, distance: float = UNUSUAL_DISTANCE) -> DataFrame:
+    """Every observed hour of every location, with its ``fault`` or else its ``score`` and leading ``measure``.
+
+    The covariance is learnt twice, the second time without the hours that the first found unusual, so that a
+    strong event does not hide itself.
+    """
+    departures = materialize(_departures(materialize(_hours_with_faults(observations))))
+    first_guess = materialize(_scored(departures, ~F.col("is_extreme")))
+    return _with_lone_hours_as_spikes(_scored(first_guess, F.col("score") <= distance), distance)
+
+
 def unusual_events(observations: DataFrame, distance: float = UNUSUAL_DISTANCE) -> DataFrame:
     """One row per run of consecutive odd hours at a location.
 
     ``kind`` is ``weather`` or ``sensor_fault``. ``cause`` is the measure that stands out most at the peak
-    of the weather, or the kind of fault. The covariance is learnt twice, the second time without the
-    hours that the first found unusual, so that a strong event does not hide itself.
+    of the weather, or the kind of fault.
     """
-    departures = materialize(_departures(_hours_with_faults(observations)))
-    ordinary = _scored(departures, departures).where(F.col("score") <= distance)
-    scored = _with_lone_hours_as_spikes(_scored(departures, ordinary), distance)
+    scored = scored_hours(observations, distance)
     odd_hours = scored.where(F.col("fault").isNotNull() | (F.col("score") > distance))
     run = F.col("hour") - F.row_number().over(Window.partitionBy("location_name", "fault").orderBy("hour"))
     return (

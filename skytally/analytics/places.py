@@ -10,6 +10,7 @@ from skytally.functions.weather import is_plausible
 from skytally.operators.frames import attach
 from skytally.operators.keyed import latest_by
 from skytally.operators.proximity import chain_groups, nearest, pairs_within
+from skytally.session import materialize
 
 _DISTANCE_DECIMALS = 6
 # Means of one repeated value can differ in their last bits, and still count as constant.
@@ -54,15 +55,18 @@ def temperature_agreement(
 ) -> DataFrame:
     """How closely the hourly temperatures of each two places within ``max_km`` agree.
 
-    The series travel in blocks of one day, so the joins move a row per pair and day, not per hour.
+    Only places with ``min_hours`` of their own are paired. The series travel in blocks of one day, so the joins
+    move a row per pair and day, not per hour.
     """
-    placed = latest_by(locations.where(F.col("name").isNotNull() & is_position()), ["name"], ["location_id"])
-    pairs = pairs_within(_points(placed, "name"), chord_km(max_km)).toDF("location_a", "location_b")
-    days = (
+    days = materialize(
         per_hour(observations.where(is_plausible("temperature")), temp=F.avg("temperature"))
         .groupBy("location_name", F.floor(F.col("hour") / 24))
-        .agg(F.map_from_entries(F.collect_list(F.struct("hour", "temp"))))
+        .agg(F.map_from_entries(F.collect_list(F.struct("hour", "temp"))).alias("series"))
     )
+    hours = days.groupBy(F.col("location_name").alias("name")).agg(F.sum(F.size("series")).alias("hours"))
+    placed = latest_by(locations.where(is_position()), ["name"], ["location_id"])
+    placed = placed.join(hours.where(F.col("hours") >= min_hours), "name", "left_semi")
+    pairs = pairs_within(_points(placed, "name"), chord_km(max_km)).toDF("location_a", "location_b")
     a, b = F.col("a"), F.col("b")
     both_vary = F.least(F.max(a) - F.min(a), F.max(b) - F.min(b)) > _CONSTANT_WITHIN
     return (

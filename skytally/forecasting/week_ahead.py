@@ -2,7 +2,7 @@
 
 Each location and measure gets a regression on yearly and daily waves. The forecast starts from the last
 departure from those waves and lets it fade, as fast as departures have faded in the past. The band widens
-at the same pace, to the full spread of the departures.
+at the same pace, to the full spread of the departures and what a short history leaves uncertain about the waves.
 """
 
 import math
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from skytally.analytics.readings import per_hour
 from skytally.functions.matrices import product_sums, ridge_inverse, times_vector
-from skytally.functions.times import hour_start
+from skytally.functions.times import hour_number, hour_start
 from skytally.functions.weather import PLAUSIBLE_RANGES, plausible
 from skytally.session import materialize
 
@@ -23,8 +23,12 @@ _PRIOR_HOURS = 4
 
 _WAVE_HOURS = {"year": 365.2425 * 24, "day": 24.0, "half_day": 12.0}
 _TERMS = ["level", *(f"{wave}_{part}" for wave in _WAVE_HOURS for part in ("sin", "cos"))]
-# Pulls the waves, but not the level, towards zero where the history is too short to show them.
-_RIDGE = [0.0 if term == "level" else 2.0 for term in _TERMS]
+# Pulls the waves, but not the level, towards zero where the history is too short to show them. The yearly wave
+# is pulled harder, since a few days of weather can pass for a season.
+_RIDGE = [0.0 if term == "level" else 8.0 if term.startswith("year") else 2.0 for term in _TERMS]
+
+# The level and the yearly wave absorb about this many of a series' independent departures.
+_SLOW_TERMS = 2
 
 # Fading is measured over several hours. From one hour to the next, a smooth series would seem never to fade.
 _FADING_HOURS = 4
@@ -58,11 +62,15 @@ def _fit_waves(series: DataFrame) -> DataFrame:
     return sums.withColumn("inverse", ridge_inverse(F.col("sums"), _RIDGE)).select(*_SERIES, weights.alias("weights"))
 
 
-def fit_models(observations: DataFrame) -> DataFrame:
-    """Per location and measure: the waves' ``weights``, and the departures' spread, persistence and last value."""
+def _hourly_values(observations: DataFrame) -> DataFrame:
     means = {measure: F.avg(plausible(measure)) for measure in _PRIOR_SPREADS}
     hours = materialize(per_hour(observations, **means))
-    series = _with_terms(hours.unpivot(["location_name", "hour"], list(means), "measure", "value").dropna())
+    return hours.unpivot(["location_name", "hour"], list(means), "measure", "value").dropna()
+
+
+def fit_models(observations: DataFrame) -> DataFrame:
+    """Per location and measure: the waves' ``weights``, and the departures' spread, persistence and last value."""
+    series = _with_terms(_hourly_values(observations))
 
     departure, in_order = F.col("departure"), Window.partitionBy(*_SERIES).orderBy("hour")
     earlier = F.max(departure).over(in_order.rangeBetween(-_FADING_HOURS, -_FADING_HOURS))
@@ -78,6 +86,7 @@ def fit_models(observations: DataFrame) -> DataFrame:
             F.first("weights").alias("weights"),
             F.sqrt(squares / (F.count("*") + _PRIOR_HOURS)).alias("spread"),
             F.least(persistence, F.lit(0.98)).alias("persistence"),
+            F.count("*").alias("hours"),
             F.max("hour").alias("last_hour"),
             F.max_by(departure, "hour").alias("last_departure"),
         )
@@ -95,7 +104,10 @@ def week_forecast(observations: DataFrame, hours: int = 168, coverage: float = 0
     ahead = models.withColumn("lead_hours", F.explode(F.sequence(F.lit(1), F.lit(hours))))
     remaining = F.pow("persistence", F.col("hour") - F.col("last_hour"))
     expected = _seasonal_value() + remaining * F.col("last_departure")
-    margin = NormalDist().inv_cdf((1 + coverage) / 2) * F.col("spread") * F.sqrt(1 - remaining**2)
+    # Hours that follow each other closely tell little more than one of them does.
+    independent = F.greatest(F.col("hours") * (1 - F.col("persistence")) / (1 + F.col("persistence")), F.lit(1.0))
+    variance = F.col("spread") ** 2 * (1 - remaining**2) * (1 + _SLOW_TERMS / independent)
+    margin = NormalDist().inv_cdf((1 + coverage) / 2) * F.sqrt(variance)
     low, high = (_of_measure({name: bounds[end] for name, bounds in PLAUSIBLE_RANGES.items()}) for end in (0, 1))
     values = {"forecast": expected, "lower": expected - margin, "upper": expected + margin}
     return _with_terms(ahead.withColumn("hour", newest_hour + F.col("lead_hours"))).select(
@@ -104,3 +116,29 @@ def week_forecast(observations: DataFrame, hours: int = 168, coverage: float = 0
         "lead_hours",
         *(F.least(F.greatest(value, low), high).alias(name) for name, value in values.items()),
     )
+
+
+def backtest_week(observations: DataFrame, hours: int = 168, coverage: float = 0.9) -> DataFrame:
+    """Hold out the last ``hours``, forecast them from the rest, and judge that per ``measure`` and ``lead_day``.
+
+    ``covered`` is the share of hours inside their band. ``mean_error`` is absolute, and ``plain_error`` is that
+    of simply expecting each location's mean of the ``hours`` before.
+    """
+    hour = hour_number("api_timestamp")
+    cut = (observations.agg(F.max(hour)).first()[0] or 0) - hours
+    values = _hourly_values(observations.where(hour > cut - hours))
+    plain = values.where(F.col("hour") <= cut).groupBy(*_SERIES).agg(F.avg("value").alias("plain"))
+    truth = values.where(F.col("hour") > cut).withColumn("forecast_hour", hour_start("hour"))
+    value = F.col("value")
+    return (
+        week_forecast(observations.where(hour <= cut), hours, coverage)
+        .join(truth, [*_SERIES, "forecast_hour"])
+        .join(plain, _SERIES, "left")
+        .groupBy("measure", F.ceil(F.col("lead_hours") / 24).alias("lead_day"))
+        .agg(
+            F.count("*").alias("hours"),
+            F.avg(value.between(F.col("lower"), F.col("upper")).cast("int")).alias("covered"),
+            F.avg(F.abs(value - F.col("forecast"))).alias("mean_error"),
+            F.avg(F.abs(value - F.col("plain"))).alias("plain_error"),
+        )
+    )

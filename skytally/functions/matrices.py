@@ -28,6 +28,25 @@ def ridge_inverse(matrix: Column, ridge: Sequence[float]) -> Column:
     return invert(matrix)
 
 
+def squared_distance_shares(vector: Column, covariance: Column, ridge: Sequence[float]) -> Column:
+    """Each element's share of a vector's squared Mahalanobis distance, with ``ridge`` added to the variances.
+
+    Null elements are left out together with their rows and columns of the covariance, and have the share 0.
+    """
+    size = len(ridge)
+
+    @F.arrow_udf("array<double>")
+    def shares(vectors: pa.Array, matrices: pa.Array) -> pa.Array:
+        values = vectors.flatten().to_numpy(zero_copy_only=False).reshape(-1, size, 1)
+        stacked = matrices.flatten().to_numpy(zero_copy_only=False).reshape(-1, size, size)
+        known = ~np.isnan(values)
+        values = np.where(known, values, 0)
+        weighted = np.linalg.solve(stacked * known * known.transpose(0, 2, 1) + np.diag(ridge), values)
+        return pa.ListArray.from_arrays(np.arange(len(vectors) + 1) * size, (values * weighted).ravel())
+
+    return shares(vector, covariance)
+
+
 def times_vector(matrix: str, vector: Sequence[str]) -> list[str]:
     """SQL for each element of the product of a matrix column and a vector of SQL expressions."""
     size = len(vector)

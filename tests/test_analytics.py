@@ -13,10 +13,11 @@ import pytest
 
 from skytally.analytics.baselines import normal_ranges
 from skytally.analytics.climate import climate_types, most_similar
-from skytally.analytics.events import unusual_events
+from skytally.analytics.events import scored_hours, unusual_events
 from skytally.analytics.sketches import coverage, daily_sketches
 from skytally.analytics.systems import wet_systems
 from skytally.queries import analytics
+from skytally.sources.snapshot import read_snapshot
 from tests.support import assert_rows, data_folder, facts, groups_of, linked_groups, reading, rows_of
 
 START = datetime(2024, 1, 1)
@@ -156,14 +157,14 @@ def test_quantile_estimates_of_the_sample(spark, sample):
             assert estimate in values[max(first - 1, 0) : last + 1]
 
 
-def test_planted_weather_and_faults_are_told_apart(spark):
+def calm_weather(name, hours):
     rng = random.Random(8)
     rows = []
-    for number in range(600):
+    for number in range(hours):
         warmth = 3 * math.sin(number / 7)
         rows.append(
             reading(
-                "a",
+                name,
                 hour(number),
                 temperature=10 + 4 * math.sin(number * math.pi / 12) + warmth,
                 humidity=round(60 - 8 * warmth + rng.uniform(-2, 2)),
@@ -171,6 +172,11 @@ def test_planted_weather_and_faults_are_told_apart(spark):
                 wind_speed=rng.uniform(3, 6),
             )
         )
+    return rows
+
+
+def test_planted_weather_and_faults_are_told_apart(spark):
+    rows = calm_weather("a", 600)
     for number in range(100, 106):
         rows[number]["wind_speed"] += 15
     # Warm and humid are both ordinary here, but never together.
@@ -183,10 +189,44 @@ def test_planted_weather_and_faults_are_told_apart(spark):
     rows += [reading("new", START, temperature=55.0), reading(None, START, humidity=500), reading("a", None)]
 
     found = sorted(rows_of(unusual_events(facts(spark, rows)), "first_hour", "hours", "kind", "cause"))
-    assert [event[:3] for event in found[:2]] == [(hour(100), 6, "weather"), (hour(230), 3, "weather")]
-    assert found[0][3] == "wind_speed"
-    assert found[2:] == [
+    assert found[:2] == [(START, 1, "weather", "temperature"), (hour(100), 6, "weather", "wind_speed")]
+    assert found[2][:3] == (hour(230), 3, "weather")
+    assert found[3:] == [
         (hour(300), 1, "sensor_fault", "spike"),
         (hour(400), 1, "sensor_fault", "out_of_range"),
         (hour(500), 1, "sensor_fault", "stuck"),
     ]
+
+
+def with_storm(rows, **changes):
+    stormy = [{**row, "wind_speed": row["wind_speed"] + 30, **changes} for row in rows[20:26]]
+    return [*rows[:20], *stormy, *rows[26:]]
+
+
+def test_a_storm_is_found_in_a_short_history_that_stands_alone(spark):
+    found = unusual_events(facts(spark, with_storm(calm_weather("young", 47))))
+    assert rows_of(found, "first_hour", "hours", "cause") == [(hour(20), 6, "wind_speed")]
+
+
+def test_missing_measures_hide_no_storm_and_a_frozen_station_is_a_fault(spark):
+    frozen = calm_weather("frozen", 300)
+    values = {name: frozen[100][name] for name in [*MEASURES, "pressure"]}
+    frozen[100:172] = [{**row, **values} for row in frozen[100:172]]
+    no_barometer = [{**row, "pressure": None} for row in with_storm(calm_weather("never", 300))]
+    rows = [*frozen, *no_barometer, *with_storm(calm_weather("gap", 300), pressure=None)]
+    assert_rows(
+        unusual_events(facts(spark, rows)).select("location_name", "first_hour", "hours", "kind", "cause"),
+        [
+            ("frozen", hour(100), 72, "sensor_fault", "frozen"),
+            ("never", hour(20), 6, "weather", "wind_speed"),
+            ("gap", hour(20), 6, "weather", "wind_speed"),
+        ],
+    )
+
+
+@pytest.mark.parametrize("table", ["observations", "observation_archive"])
+def test_every_sound_hour_of_the_sample_is_scored_and_few_are_unusual(spark, table):
+    hours = scored_hours(read_snapshot(spark, data_folder("sf0.01"), table)).toPandas()
+    sound = hours[hours.fault.isna() & hours[[*MEASURES, "pressure"]].notna().any(axis=1)]
+    assert len(sound) > 0.9 * len(hours) and sound.score.notna().all()
+    assert (sound.score > 4.3).mean() < 0.03

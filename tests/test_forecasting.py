@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skytally.forecasting.short_range import backtest_precipitation, backtest_temperature
-from skytally.forecasting.week_ahead import week_forecast
+from skytally.forecasting.week_ahead import backtest_week, week_forecast
 from skytally.functions.times import time_literal
 from skytally.sources.snapshot import read_snapshot
 from tests.support import assert_matches_sql, assert_rows, data_folder, facts, reading
@@ -112,3 +112,12 @@ def test_the_week_ahead_is_accurate_and_its_bands_are_honest(spark):
     width = (temperature.upper - temperature.lower).groupby(temperature.lead_hours).mean()
     assert (temperature.forecast - temperature.value).abs().mean() < 0.3 * (temperature.value - 10).abs().mean()
     assert width[1] < width[168] < 4
+
+
+@pytest.mark.parametrize("table", ["observations", "observation_archive"])
+def test_the_week_ahead_on_a_held_out_week_of_the_sample(spark, table):
+    days = backtest_week(read_snapshot(spark, data_folder("sf0.1"), table)).toPandas()
+    week = days.groupby("measure").mean()
+    assert len(days) == 3 * 7 and week.covered.between(0.86, 0.97).all()
+    relative = week.mean_error / week.plain_error
+    assert relative.temperature < 0.8 and relative.humidity < 0.97 and relative.pressure < 1.05
