@@ -17,6 +17,8 @@ from skytally.sources.snapshot import read_snapshot
 SNAPSHOT_TIME = datetime(2024, 1, 17, 12, 0)
 SAMPLE_TIME = datetime(2024, 1, 17, 12, 0, 30)
 TRANSFER_TIME = datetime(2024, 1, 17, 12, 15)
+NEXT_DAYS_TRANSFER = datetime(2024, 1, 18, 0, 15)
+DASHBOARD_TIME = datetime(2024, 1, 17, 12, 20)
 LOAD_TIME = datetime(2024, 1, 17, 12, 30)
 REPORT_DAY = date(2024, 1, 15)
 MERGE_DATE = date(2024, 1, 16)
@@ -30,6 +32,7 @@ _SNAPSHOT_NAMES = {
     "staging": "staged_records",
     "facts": "observations",
     "load_history": "load_history",
+    "metrics": "gauge_samples",
 }
 
 

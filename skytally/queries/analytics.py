@@ -64,6 +64,11 @@ def detect_unusual_weather(spark: SparkSession, folder: str) -> DataFrame:
     return events.unusual_events(observations(spark, folder))
 
 
+def archive_unusual_weather(spark: SparkSession, folder: str) -> DataFrame:
+    """The unusual weather and the sensor faults in the two-year archive."""
+    return events.unusual_events(read_snapshot(spark, folder, "observation_archive"))
+
+
 def precipitation_systems(spark: SparkSession, folder: str) -> DataFrame:
     """Rain and snow reports that touch in space and time, joined into systems."""
     return systems.wet_systems(observations(spark, folder))

@@ -9,11 +9,11 @@ from skytally import schemas
 from skytally.operators.frames import union_by_name
 from skytally.plans.loading import unloaded_versions
 from skytally.plans.stores import Stores
-from skytally.plans.summaries import backfill_summary, refresh_summary
-from skytally.queries._trial import REPORT_DAY, export_dump, observations
+from skytally.plans.summaries import backfill_summary, publish_report, refresh_summary
+from skytally.queries._trial import REPORT_DAY, export_dump, observations, scratch_copy
 from skytally.records.conform import accepted
 from skytally.reports import daily
-from skytally.session import run_together
+from skytally.session import run_together, scratch_path
 from skytally.sources.snapshot import read_snapshot
 
 
@@ -41,6 +41,11 @@ def daily_insights(spark: SparkSession, folder: str, day: date = REPORT_DAY) ->
     return daily.insights(observations(spark, folder), day)
 
 
+def publish_daily_report(spark: SparkSession, folder: str, day: date = REPORT_DAY) -> DataFrame:
+    """Write one day's whole report from the stored fact table, and return its lines."""
+    return publish_report(scratch_copy(spark, folder, "facts").facts, day, scratch_path(spark, "report")).lines
+
+
 def location_avg_temp(spark: SparkSession, folder: str) -> DataFrame:
     """The mean temperature of every location on every day."""
     return daily.location_means(_all_readings(spark, folder))

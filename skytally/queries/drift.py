@@ -10,9 +10,12 @@ from skytally.operators.frames import spread
 from skytally.plans.stores import Stores
 from skytally.queries._trial import observations
 from skytally.reports.drift import audit_files, audit_tables, census_of_paths
+from skytally.session import materialize, scratch_path
 from skytally.sources.catalog import CatalogTable, SchemaChanges, default_sql, wanted_schema
 from skytally.sources.snapshot import read_snapshot
 
+_RECHECKED = "array<struct<run_no int, column_name string, stored_family string, verdict string, filled_rows bigint>>"
+
 
 def _evolved_copy(spark: SparkSession, folder: str) -> tuple[CatalogTable, SchemaChanges]:
     """Store the observations as they are, then bring that table to the wanted schema."""
@@ -48,6 +51,31 @@ def evolve_table(spark: SparkSession, folder: str) -> DataFrame:
     return table.read().select("load_seq", "job_id", *changes.added)
 
 
+def recheck_stored_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """Prepare one stored table in two runs that share nothing but its files, and show what each finds."""
+    expected = read_snapshot(spark, folder, "expected_columns")
+    path = scratch_path(spark, "observations")
+    observations(spark, folder).write.parquet(path)
+
+    def run(run_no: int) -> DataFrame:
+        table = CatalogTable(spark, path, wanted_schema(expected), name=Stores.scratch(spark).facts.name)
+        changes, rows = table.ensure(), table.read()
+        present = {name.lower(): rows[place] for place, name in enumerate(rows.columns)}
+        described = (
+            F.struct(
+                F.lit(run_no).alias("run_no"),
+                F.lit(name).alias("column_name"),
+                F.lit(changes.found.get(name.lower())).cast("string").alias("stored_family"),
+                F.lit(changes.verdict(name)).alias("verdict"),
+                (F.count(present[name.lower()]) if name.lower() in present else F.lit(None)).alias("filled_rows"),
+            )
+            for name in table.columns.names
+        )
+        return materialize(rows.agg(F.array(*described).cast(_RECHECKED).alias("all")).select(F.inline("all")))
+
+    return run(1).union(run(2))
+
+
 def schema_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Audit the described tables: which wanted columns are fine, addable, blocked or of the wrong type."""
     return audit_tables(

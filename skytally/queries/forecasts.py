@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skytally.forecasting.short_range import backtest_precipitation, backtest_temperature
 from skytally.forecasting.smoothing import next_day_means
-from skytally.forecasting.week_ahead import week_forecast
+from skytally.forecasting.week_ahead import backtest_week, week_forecast
 from skytally.queries._trial import TRAINING_CUT, observations
 from skytally.session import scratch_path
+from skytally.sources.snapshot import read_snapshot
 
 
 def forecast_temperature(spark: SparkSession, folder: str, cut: datetime = TRAINING_CUT) -> DataFrame:
@@ -29,3 +30,8 @@ def forecast_next_day(spark: SparkSession, folder: str) -> DataFrame:
 def forecast_week_ahead(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly temperature, humidity and pressure for the coming week, with 90 percent bands."""
     return week_forecast(observations(spark, folder))
+
+
+def backtest_week_ahead(spark: SparkSession, folder: str) -> DataFrame:
+    """The error and the band coverage of the week's forecast, on the last week of the two-year archive."""
+    return backtest_week(read_snapshot(spark, folder, "observation_archive"))

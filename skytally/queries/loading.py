@@ -9,11 +9,19 @@ from pyspark.sql import functions as F
 from skytally import schemas
 from skytally.operators.keyed import replace_by_key
 from skytally.plans.drills import expecting_fault, with_broken_table
-from skytally.plans.loading import load_new_files, merge_export_date, merge_winners, set_rejects_aside
+from skytally.plans.loading import (
+    load_new_files,
+    merge_export_date,
+    merge_winners,
+    set_rejects_aside,
+    unloaded_versions,
+)
 from skytally.plans.stores import Stores
+from skytally.plans.transfer import export_history
 from skytally.queries._trial import (
     LOAD_TIME,
     MERGE_DATE,
+    TRANSFER_TIME,
     export_dump,
     judged_exports,
     observations,
@@ -34,8 +42,10 @@ def _judged_with_rejects_stored(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scan_day_partition(spark: SparkSession, folder: str, export_date: date = MERGE_DATE) -> DataFrame:
-    """The rows of the export files in one date's folder."""
-    return export_dump(spark, folder).on(export_date)
+    """Export the history, and read back the files in one date's folder without listing any other."""
+    exports = Stores.scratch(spark).exports
+    export_history(observations(spark, folder), exports, TRANSFER_TIME)
+    return exports.read(export_date).select("job_id", "processed_at", "temperature", "year", "month", "day")
 
 
 def conform_by_name(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,8 +74,9 @@ def resume_interrupted_load(spark: SparkSession, folder: str, load_time: datetim
     """Drill: stop a load before it writes its history, restart it, and count what each file left behind."""
     stores = scratch_copy(spark, folder, "facts", "load_history")
     source = export_dump(spark, folder)
-    with expecting_fault():
-        load_new_files(with_broken_table(stores, "load_history"), load_time, source=source)
+    if not unloaded_versions(source, stores.load_history.read()).isEmpty():
+        with expecting_fault():
+            load_new_files(with_broken_table(stores, "load_history"), load_time, source=source)
     load_new_files(stores, load_time, source=source)
 
     version = schemas.FILE_VERSION.names

@@ -7,8 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skytally.plans.health import sample_health, samples_at
 from skytally.plans.stores import Stores
+from skytally.plans.transfer import transfer
 from skytally.plans.upkeep import forget_finished_jobs
-from skytally.queries._trial import SAMPLE_TIME, SNAPSHOT_TIME, observations, scratch_copy
+from skytally.queries._trial import (
+    DASHBOARD_TIME,
+    SAMPLE_TIME,
+    SNAPSHOT_TIME,
+    TRANSFER_TIME,
+    observations,
+    scratch_copy,
+)
 from skytally.reports import gauges, queues, service
 from skytally.sources.snapshot import read_snapshot, snapshot_table
 from skytally.sources.weather_service import last_attempts
@@ -26,6 +34,16 @@ def sample_metrics(spark: SparkSession, folder: str, sample_time: datetime = SAM
     return samples_at(stores.metrics, sample_time).select("metric", "ts", "gauge_value")
 
 
+def sample_to_dashboard(spark: SparkSession, folder: str, as_of: datetime = DASHBOARD_TIME) -> DataFrame:
+    """Sample the gauges before and after a transfer, and serve all sites' panels from the metrics table."""
+    stores = scratch_copy(spark, folder, "metrics", "ledger", "staging")
+    stores = dataclasses.replace(stores, facts=snapshot_table(spark, folder, "observations"))
+    sample_health(stores, SAMPLE_TIME)
+    transfer(stores, TRANSFER_TIME)
+    sample_health(stores, as_of)
+    return gauges.dashboard(stores.metrics.read(), as_of)
+
+
 def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The exact sizes of staging and the fact table."""
     return queues.row_counts(read_snapshot(spark, folder, "staged_records"), observations(spark, folder))

@@ -50,7 +50,7 @@ def upsert_staging(spark: SparkSession, folder: str) -> DataFrame:
     upsert_records(staging, stores.keyless_records, flat_responses(spark, folder))
     return staging.read().select(
         "job_id",
-        "upsert_action",
+        F.nvl("upsert_action", F.lit("kept")).alias("upsert_action"),
         F.coalesce("response_id", "seq").alias("source_id"),
         *("location_name", "dt", "weather_main", "temperature", "humidity"),
     )

@@ -1,10 +1,14 @@
 """The streaming jobs, fed with a snapshot's files until none is left."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from skytally import schemas
 from skytally.plans.stores import Stores
-from skytally.queries._trial import scratch_copy, with_origin
+from skytally.plans.transfer import transfer
+from skytally.queries._trial import CATCH_UP_TIME, scratch_copy, with_origin
+from skytally.records.ledger import current_entries
 from skytally.session import scratch_path
 from skytally.sources.snapshot import SNAPSHOT_TABLES
 from skytally.streaming import ingest, monitoring, weather
@@ -40,6 +44,15 @@ def stream_stage_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return records.withColumns({name: records[name].cast(schemas.TIME) for name in ("processed_at", "api_timestamp")})
 
 
+def stream_stage_to_export(spark: SparkSession, folder: str, run_time: datetime = CATCH_UP_TIME) -> DataFrame:
+    """Stage and queue the stream of responses, transfer them, and return the export files with each job's state."""
+    stores = Stores.scratch(spark)
+    ingest.stage_responses(_feed(spark, folder, "api_responses"), stores)
+    transfer(stores, run_time)
+    exported = stores.exports.read().join(current_entries(stores.ledger.read()), "job_id", "left")
+    return exported.select("job_id", "location_name", *_READING, "job_state")
+
+
 def stream_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Maintain the daily summary as readings arrive, late ones included."""
     return weather.maintain_summary(_feed(spark, folder, "observations"), scratch_path(spark, "live"))

@@ -1,6 +1,7 @@
 """From staging to export files."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,12 +9,12 @@ from pyspark.sql import functions as F
 from skytally import schemas
 from skytally.operators.frames import union_by_name
 from skytally.plans import transfer
-from skytally.plans.drills import expecting_fault, with_broken_exports
+from skytally.plans.drills import expecting_fault, stopping_at, with_broken_exports
 from skytally.plans.stores import Stores
-from skytally.queries._trial import TRANSFER_TIME, observations, scratch_copy
+from skytally.queries._trial import NEXT_DAYS_TRANSFER, TRANSFER_TIME, observations, scratch_copy
 from skytally.records import ledger
-from skytally.records.cleaning import clean_for_export, drop_internal_columns
-from skytally.session import materialize
+from skytally.records.cleaning import clean_for_export, drop_internal_columns, is_convertible
+from skytally.session import materialize, run_together
 from skytally.sources.snapshot import read_snapshot
 
 
@@ -71,7 +72,7 @@ def export_outcomes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def successful_ids(spark: SparkSession, folder: str) -> DataFrame:
-    """The jobs that the next transfer will queue for deletion, with the version that it will log."""
+    """The jobs that the next transfer will queue for deletion, with the latest version that it will log."""
     return _moves_after_write(spark, folder, ledger.TO_DELETE).select("job_id", "staged_seq")
 
 
@@ -99,13 +100,44 @@ def resume_failed_export(spark: SparkSession, folder: str, run_time: datetime =
     """Drill: let a transfer's write fail, retry it, and count the stores before, between and after."""
     stores = scratch_copy(spark, folder, "ledger", "staging")
     before = _stock_take(stores, "before")
-    with expecting_fault():
-        transfer.transfer(with_broken_exports(stores), run_time)
+    if not transfer.pending_records(*_staged_and_ledger(spark, folder)).where(is_convertible()).isEmpty():
+        with expecting_fault():
+            transfer.transfer(with_broken_exports(stores), run_time)
     after_failure = _stock_take(stores, "after_failure")
     transfer.transfer(stores, run_time)
     return union_by_name([before, after_failure, _stock_take(stores, "after_retry")])
 
 
+def _stopped_then_followed(spark: SparkSession, folder: str, stop_point: str) -> DataFrame:
+    stores = scratch_copy(spark, folder, "ledger", "staging")
+    with expecting_fault():
+        transfer.transfer(stores, TRANSFER_TIME, stopping_at(stop_point))
+    transfer.transfer(stores, NEXT_DAYS_TRANSFER)
+    traces = [
+        read_snapshot(spark, folder, "staged_records").select("job_id"),
+        stores.exports.read().select("job_id", F.lit(True).alias("is_exported")),
+        stores.staging.read().select("job_id", F.lit(True).alias("is_staged")),
+        stores.ledger.read().select("job_id", "entry_id", "job_state"),
+    ]
+    return union_by_name(traces).withColumn("stop_point", F.lit(stop_point))
+
+
+def resume_interrupted_transfer(spark: SparkSession, folder: str) -> DataFrame:
+    """Drill: stop a transfer after each of its steps, let the next day's run follow, and trace every job."""
+    points = "after_write", "after_log", "after_purge"
+    trials = run_together(spark, *(partial(_stopped_then_followed, spark, folder, point) for point in points))
+    return (
+        union_by_name(trials)
+        .where(F.col("job_id").isNotNull())
+        .groupBy("stop_point", "job_id")
+        .agg(
+            F.count("is_exported").alias("exported_rows"),
+            F.count("is_staged").alias("staged_rows"),
+            F.max_by("job_state", "entry_id").alias("job_state"),
+        )
+    )
+
+
 def purge_exported(spark: SparkSession, folder: str, run_time: datetime = TRANSFER_TIME) -> DataFrame:
     """Work off the deletion queue, and return what stays in staging."""
     stores = scratch_copy(spark, folder, "ledger", "staging")
