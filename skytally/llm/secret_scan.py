@@ -21,7 +21,7 @@ from skytally.llm.documents import unused_name, with_measures
 MIN_SCORE = 0.5
 KINDS = ("assign", "access", "hex", "literal")
 
-# For each kind that a pattern finds: the pattern, whose last group is the secret, and the secret's least length.
+# For each kind that a pattern finds: the pattern, whose group is the secret, and the secret's least length.
 _PATTERNS = {
     "assign": (r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*+[:=]\x20*+["']?([A-Za-z0-9+/_.=-]+)""", 6),
     "access": (r"(AKIA[A-Z0-9]+)", 20),
@@ -42,25 +42,28 @@ _PLACEHOLDER = re.compile(r"change_?-?me|example|placeholder|redacted|your[_ -]|
 # Every finding needs one of these, so other texts are never decoded.
 _CLUES = r"(?i:pass|pwd|secret|credential|token|key|auth|bearer)|AKIA|[0-9a-f]{24}"
 
-_FINDINGS = "findings array<struct<kind: string, start: bigint, end: bigint, target: string, score: double>>"
-_FINDING = pa.struct(
-    {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "target": pa.string(), "score": pa.float64()}
-)
+_FINDINGS = """findings array<struct<
+    kind: string, start: bigint, end: bigint, value_start: bigint, target: string, score: double>>"""
 
 
 class Finding(NamedTuple):
     kind: str
     start: int
     end: int
+    value_start: int
     target: str | None = None
     score: float = 1.0
 
 
+_FINDING = pa.struct(zip(Finding._fields, [pa.string(), *[pa.int64()] * 3, pa.string(), pa.float64()]))
+
+
 def find_secrets(docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
-    """Add ``findings``: structs of ``kind, start, end, target, score``, by start and then as in ``KINDS``.
+    """Add ``findings``: structs of ``kind, start, end, value_start, target, score``, by start and then as in ``KINDS``.
 
-    Ranges are in code points, from 0 and without their end, and those of different kinds may overlap. The kind
-    ``literal`` is the lexer's, and names the ``target`` that the literal reaches. A null text has no findings.
+    Ranges are in code points, from 0 and without their end, and those of different kinds may overlap. An ``assign``
+    begins with the name, and its secret at ``value_start``. The kind ``literal`` is the lexer's, and names the
+    ``target`` that the literal reaches. A null text has no findings.
     """
 
     def measure(texts: pa.Array) -> pa.RecordBatch:
@@ -73,7 +76,7 @@ def find_secrets(docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
 
 
 def redact_secrets(docs: DataFrame, min_score: float = MIN_SCORE, mask: str = "[REDACTED]") -> DataFrame:
-    """Put ``mask`` in place of what ``find_secrets`` finds, once for findings that overlap, and add ``n_masked``.
+    """Put ``mask`` in place of the values that ``find_secrets`` finds, once if they overlap, and add ``n_masked``.
 
     A text without findings stays as it is, even a null one.
     """
@@ -97,7 +100,7 @@ def _suspects(texts: pa.Array) -> np.ndarray:
 
 def _scan(text: str, min_score: float) -> list[Finding]:
     findings = [
-        Finding(kind, *match.span(1))
+        Finding(kind, *match.span(), match.start(1))
         for kind, (pattern, least) in _PATTERNS.items()
         for match in re.finditer(pattern, text, re.ASCII)
         if len(match[1]) >= least
@@ -107,12 +110,12 @@ def _scan(text: str, min_score: float) -> list[Finding]:
 
 
 def _around(text: str, findings: list[Finding]) -> list[str]:
-    """The pieces of the text before, between and after its findings, if it has any."""
+    """The pieces of the text before, between and after its secrets, if it has any."""
     pieces, done = [], 0
-    for finding in findings:
-        if finding.start >= done:
-            pieces.append(text[done : finding.start])
-        done = max(done, finding.end)
+    for start, end in sorted((finding.value_start, finding.end) for finding in findings):
+        if start >= done:
+            pieces.append(text[done:start])
+        done = max(done, end)
     return pieces and [*pieces, text[done:]]
 
 
@@ -137,7 +140,8 @@ def _sensitive_literals(text: str, min_score: float) -> Iterator[Finding]:
             if (assignment := waiting.pop()) not in traced:
                 traced.add(assignment)
                 waiting += assignment.sources
-                yield from (Finding("literal", *span, sink.target, scores[sink]) for span in assignment.literals)
+                for start, end in assignment.literals:
+                    yield Finding("literal", start, end, start, sink.target, scores[sink])
 
 
 def _sensitivity(name: str) -> float:

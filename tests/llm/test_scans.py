@@ -42,7 +42,7 @@ def base_secrets(text):
     assign = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = [("assign", assign, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
     return sorted(
-        (match.start(group), rank, kind, match.end(group))
+        (match.start(), rank, kind, match.end())
         for rank, (kind, pattern, group, least) in enumerate(kinds)
         for match in re.finditer(pattern, text or "", re.ASCII)
         if len(match[group]) >= least
@@ -51,7 +51,8 @@ def base_secrets(text):
 
 def test_secret_patterns_against_plain_regular_expressions(spark, tmp_path):
     rng = random.Random(12)
-    pieces = ["Token", "API_key", "paſſwd", "secret", "=", ": ", '"', " ", "🙂", "abc123", "x", "AKIA", "B" * 8, "0f" * 6]
+    pieces = ["Token", "API_key", "paſſwd", "secret", "=", ": ", '"', " ", "🙂"]
+    pieces += ["abc123", "x", "AKIA", "B" * 8, "0f" * 6]
     texts = ["".join(rng.choices(pieces, k=60)) for _ in range(300)] + [f"{prose(rng, 20_000)} token = {'9a' * 12}"]
     docs = with_odd_rows(texts + [text for (text,) in read_rows(data_folder("sf0.01"), "documents", "text")])
     found = rows_of(queries.secret_findings(spark, write_folder(tmp_path, docs)))
@@ -94,7 +95,8 @@ def test_license_phrases_against_brute_force(spark, tmp_path):
     phrases = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
     rng = random.Random(13)
     pieces = ["UNDER the", "MIT\nLicense", "Apache-License", "version 2.0", "cc_by", "NC", "ncé", "cc"]
-    texts = [" ".join(rng.choices(pieces, k=20)) for _ in range(100)] + [f"{prose(rng, 20_000)} CC BY-NC", "cc by", "nc"]
+    texts = [" ".join(rng.choices(pieces, k=20)) for _ in range(100)]
+    texts += [f"{prose(rng, 20_000)} CC BY-NC", "cc by", "nc"]
     docs = with_odd_rows(texts + [text for (text,) in read_rows(data_folder("sf0.01"), "documents", "text")])
     found = rows_of(queries.license_labels(spark, write_folder(tmp_path, docs)))
 
