@@ -75,8 +75,10 @@ def test_quality_of_the_samples_held_out_documents(spark):
 
 def test_a_doubtful_text_follows_its_site_and_a_sparse_site_follows_the_rest(spark):
     rng = random.Random(11)
-    doubtful = "12 34 56"
-    kinds = {"good": lambda: prose(rng, 60), "junk": lambda: prose(rng, 60).replace(" ", "$$$ "), "doubt": lambda: doubtful}
+
+    def text_of(kind):
+        return "12 34 56" if kind == "doubt" else prose(rng, 60).replace(" ", "$$$ " if kind == "junk" else " ")
+
     sections = {
         "https://www.fine.example/news": ["good"] * 60,
         "https://fine.example/ads": ["junk"] * 20,
@@ -88,12 +90,13 @@ def test_a_doubtful_text_follows_its_site_and_a_sparse_site_follows_the_rest(spa
         "no address": [],
     }
     pages = [(f"{url}/{n}", kind) for url, made in sections.items() for n, kind in enumerate([*made, "doubt"])]
-    docs = spark.createDataFrame([(n, url, kinds[kind]()) for n, (url, kind) in enumerate(pages)], ["doc_id", "url", "text"])
+    texts = [(n, url, text_of(kind)) for n, (url, kind) in enumerate(pages)]
+    docs = spark.createDataFrame(texts, ["doc_id", "url", "text"])
     verdicts = {"good": [1], "junk": [0], "doubt": [0, 1]}
     labels = [(n, verdict) for n, (_, kind) in enumerate(pages) for verdict in verdicts[kind]]
-    rated = rate_quality(docs, spark.createDataFrame(labels, ["doc_id", "quality"]), url_host(docs.url), url_section(docs.url))
+    labels = spark.createDataFrame(labels, ["doc_id", "quality"])
 
-    rows = rated.collect()
+    rows = rate_quality(docs, labels, url_host(docs.url), url_section(docs.url)).collect()
     assert all(row.kept == (pages[row.doc_id][1] == "good") for row in rows if pages[row.doc_id][1] != "doubt")
     score = {f"{row.host}/{row.path}": row.score for row in rows if pages[row.doc_id][1] == "doubt"}
     assert score["spam.example/all"] < score["tiny.example/one"] < score["unknown.example/new"]

@@ -70,8 +70,9 @@ def test_near_matches_across_many_segments_and_parts_of_the_benchmark(spark):
 
 
 def test_a_saved_index_finds_an_item_with_a_word_put_in(spark, tmp_path):
-    PositionalIndex.build(frame_of(spark, [(7, "So what is, um, two plus two?")])).entries.write.parquet(f"{tmp_path}/i")
-    index = PositionalIndex(spark.read.parquet(f"{tmp_path}/i"))
+    built = PositionalIndex.build(frame_of(spark, [(7, "So what is, um, two plus two?")]))
+    built.entries.write.parquet(f"{tmp_path}/index")
+    index = PositionalIndex(spark.read.parquet(f"{tmp_path}/index"))
     assert rows_of(index.entries.where("term = 'two'"), "positions") == [([4, 6],)]
     benchmark = spark.createDataFrame([("sum", "What is two plus two")], "item_id string, text string")
     assert rows_of(index.matches(benchmark).drop("row")) == [(7, "sum", False, 1, 7)]

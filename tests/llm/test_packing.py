@@ -42,7 +42,8 @@ def test_a_batch_is_encoded_like_each_text_alone(tokenizer, texts):
 
 def test_every_token_is_in_one_full_batch_within_the_budget(spark, many_partitions, tokenizer):
     rng = random.Random(16)
-    docs = with_odd_rows([prose(rng, rng.randrange(1, 30)) for _ in range(200)] + ["the same"] * 100 + [prose(rng, 5000)])
+    texts = [prose(rng, rng.randrange(1, 30)) for _ in range(200)]
+    docs = with_odd_rows(texts + ["the same"] * 100 + [prose(rng, 5000)])
     packing = pack_into_buckets(frame_of(spark, docs), tokenizer, max_length=64, buckets=4, token_budget=300)
     sequences = packing.sequences.collect()
 

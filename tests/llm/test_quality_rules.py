@@ -5,7 +5,17 @@ from collections import Counter
 import pytest
 
 from skytally.llm import quality_rules, queries
-from skytally.llm.quality_rules import MINIMAL, RULES, STANDARD, STRICT, Policy, Rule, ablations, apply_policy, rule_ledger
+from skytally.llm.quality_rules import (
+    MINIMAL,
+    RULES,
+    STANDARD,
+    STRICT,
+    Policy,
+    Rule,
+    ablations,
+    apply_policy,
+    rule_ledger,
+)
 from tests.llm.corpora import frame_of, prose, read_rows, spaced_words, windows, with_odd_rows, write_folder
 from tests.support import assert_rows, data_folder, rows_of
 
@@ -35,7 +45,8 @@ def test_the_standard_policy_keeps_the_samples_good_documents(spark):
     docs = read_rows(folder, "documents", "doc_id", "text")
     assert_rows([row[:7] for row in rows_of(verdicts)], [measured(*doc) for doc in docs])
     kept = dict(rows_of(verdicts.where("NOT base_failed"), "doc_id", "kept"))
-    agreeing = [kept[doc_id] == good for doc_id, good in read_rows(folder, "labels", "doc_id", "quality") if doc_id in kept]
+    labels = read_rows(folder, "labels", "doc_id", "quality")
+    agreeing = [kept[doc_id] == good for doc_id, good in labels if doc_id in kept]
     assert sum(agreeing) > 0.99 * len(agreeing)
 
 

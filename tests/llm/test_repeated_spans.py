@@ -38,7 +38,8 @@ def test_passages_copies_and_odd_rows_in_many_blocks(spark, many_partitions):
     rng = random.Random(4)
     hot, exact, short, own = prose(rng, 90), prose(rng, 35), prose(rng, 34), prose(rng, 40)
     texts = [f"{prose(rng, 15)}\n{edited(rng, hot, rng.randrange(3))} {prose(rng, 15)}" for _ in range(60)]
-    texts += [f"{prose(rng, 20_000)} {exact}", exact.replace(" ", "\t"), exact.upper(), short, short, f"{own} and {own}"]
+    texts += [f"{prose(rng, 20_000)} {exact}", exact.replace(" ", "\t"), exact.upper()]
+    texts += [short, short, f"{own} and {own}"]
     assert_cleaned(spark, with_odd_rows(texts), 35, 3000)
 
 
@@ -62,7 +63,5 @@ def test_factors_name_a_true_source_and_cover_all_repeats(spark):
 
 def test_the_rest_keeps_its_layout(spark):
     cleaned = remove_repeats(frame_of(spark, [(1, " Title\n\nx y z\nEnd  here\n"), (2, "x  y z")]), 3)
-    assert [(text, [tuple(span) for span in spans]) for _, text, spans in sorted(rows_of(cleaned, "doc_id", "text", "spans"))] == [
-        (" Title\n\nEnd  here\n", [(1, 4)]),
-        ("", [(0, 3)]),
-    ]
+    expected = [(" Title\n\nEnd  here\n", [1], [4]), ("", [0], [3])]
+    assert_rows(cleaned.select("text", "spans.start", "spans.end"), expected)
