@@ -6,6 +6,8 @@ return the columns of ``documents``; further columns are dropped. A null text co
 an empty table passes through as one.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from skytally.llm.queries import read_table
 from skytally.llm.secret_scan import redact_secrets
 from skytally.llm.tokenizer import Tokenizer
 from skytally.llm.toxicity import toxic_share, train_toxicity
+from skytally.session import build_session
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -65,3 +68,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Clean a corpus and pack it into training batches.")
+    parser.add_argument("folder", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the token sequences")
+    args = parser.parse_args()
+    run(build_session(), args.folder).write.parquet(args.output)
