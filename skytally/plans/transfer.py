@@ -19,7 +19,7 @@ from skytally import schemas
 from skytally.functions.columns import is_true, zero_if_null
 from skytally.functions.times import as_utc, floor_minutes, shift, time_literal, utc_date
 from skytally.operators.frames import align, attach, union_by_name
-from skytally.plans.staging import record_version
+from skytally.plans.staging import as_staged, record_version
 from skytally.plans.stores import Stores
 from skytally.records import ledger
 from skytally.records.cleaning import clean_for_export, is_convertible, normalize_times
@@ -34,10 +34,6 @@ log = logging.getLogger(__name__)
 RUN_EVERY_MINUTES = 180
 RUN_OFFSET_MINUTES = 15
 
-SUCCESSFUL = "successful"
-
-_FAILURE_REASONS = {"missing": "record missing", "unconvertible": "conversion failed"}
-
 # A row with a ``job_state`` is a job in that queue. A row with a ``fate`` is a staged record, which is
 # ``exported``, ``rejected`` as unconvertible, or ``obsolete`` because an earlier run exported it.
 _MANIFEST = schemas.schema(
@@ -73,39 +69,21 @@ def missing_jobs(staged: DataFrame, entries: DataFrame) -> DataFrame:
 
 
 def reconcile_queue(staged: DataFrame, entries: DataFrame) -> DataFrame:
-    """Per job that waits for export: its rows, and whether it is successful, missing or unconvertible.
+    """What a transfer would make of each waiting job: its rows, and if it is successful, missing or unconvertible.
 
-    ``staged_seq`` is the latest of its versions that can be exported.
+    ``staged_seq`` is the latest of its versions that can be exported, and ``reason`` is what a failure would log.
     """
-    convertible = F.col("convertible")
-    found = (
-        staged.select("job_id", "seq", is_convertible().alias("convertible"))
-        .groupBy("job_id")
-        .agg(
-            F.count("*").alias("staged_rows"),
-            F.count_if(~convertible).alias("rejected_rows"),
-            F.max(F.when(convertible, F.col("seq"))).alias("staged_seq"),
-        )
-    )
-    outcome = (
-        F.when(F.col("staged_rows") == 0, "missing")
-        .when(F.col("rejected_rows") > 0, "unconvertible")
-        .otherwise(SUCCESSFUL)
+    exported, rejected = F.col("exported"), F.col("rejected")
+    outcome = F.when(rejected > 0, "unconvertible").when(exported == 0, "missing").otherwise("successful")
+    jobs = _job_outcomes(_manifest(staged, entries, ledger.TO_EXPORT)).where(ledger.in_state(ledger.TO_EXPORT))
+    return jobs.select(
+        "job_id",
+        (exported + rejected).alias("staged_rows"),
+        rejected.alias("rejected_rows"),
+        outcome.alias("outcome"),
+        "staged_seq",
+        "reason",
     )
-    return (
-        ledger.waiting_jobs(entries, ledger.TO_EXPORT)
-        .join(found, "job_id", "left")
-        .fillna(0, ["staged_rows", "rejected_rows"])
-        .withColumn("outcome", outcome)
-    )
-
-
-def moves_after_write(outcomes: DataFrame) -> DataFrame:
-    """Where each attempted job goes once the files are written: to deletion, or to the failed queue."""
-    outcome = F.col("outcome")
-    reason = F.coalesce(*(F.when(outcome == name, text) for name, text in _FAILURE_REASONS.items()))
-    state = F.when(outcome == SUCCESSFUL, ledger.TO_DELETE).otherwise(ledger.EXPORT_FAILED)
-    return outcomes.select("job_id", state.alias("job_state"), "staged_seq", reason.alias("reason"))
 
 
 def requeue(stores: Stores, jobs: DataFrame, reason: str, run_time: datetime) -> None:
@@ -234,7 +212,7 @@ def _manifest(staged: DataFrame, entries: DataFrame, *queues: str) -> DataFrame:
     jobs = ledger.current_entries(entries).where(ledger.in_state(*queues))
     logged = ledger.exported_versions(entries).withColumn("is_logged", F.lit(True))
     is_good = is_convertible() if ledger.TO_EXPORT in queues else F.lit(False)
-    records = staged.select("job_id", "seq", record_version().alias("version"), is_good.alias("is_good"))
+    records = as_staged(staged).select("job_id", "seq", record_version().alias("version"), is_good.alias("is_good"))
     is_waiting = ledger.in_state(ledger.TO_EXPORT)
     fate = (
         F.when(is_waiting & F.col("is_good"), "exported")
@@ -249,8 +227,8 @@ def _manifest(staged: DataFrame, entries: DataFrame, *queues: str) -> DataFrame:
     return align(union_by_name([jobs, records.drop("job_state", "entry_id")]), _MANIFEST)
 
 
-def _has_fate(*fates: str) -> Column:
-    return F.col("fate").isin(*fates)
+def _has_fate(fate: str) -> Column:
+    return F.col("fate") == fate
 
 
 def _listed(staged: DataFrame, records: DataFrame, how: str) -> DataFrame:
@@ -262,12 +240,13 @@ def _job_outcomes(manifest: DataFrame) -> DataFrame:
     """Per job: its queue, its numbers of ``exported`` and ``purged`` records, and the ``reason`` if it fails."""
     jobs = manifest.groupBy("job_id").agg(
         F.max("job_state").alias("job_state"),
+        F.max(F.when(_has_fate("exported"), F.col("seq"))).alias("staged_seq"),
         F.count_if("is_purged").alias("purged"),
         *(F.count_if(_has_fate(fate)).alias(fate) for fate in ("exported", "rejected")),
     )
     is_missing = ledger.in_state(ledger.TO_EXPORT) & (F.col("exported") == 0)
-    reason = F.when(F.col("rejected") > 0, _FAILURE_REASONS["unconvertible"])
-    return jobs.withColumn("reason", reason.when(is_missing, _FAILURE_REASONS["missing"]))
+    reason = F.when(F.col("rejected") > 0, "conversion failed")
+    return jobs.withColumn("reason", reason.when(is_missing, "record missing"))
 
 
 def _sizes(staging: StoredTable, manifest: DataFrame) -> tuple[int, int, dict[PartitionValue, int]]:

@@ -22,9 +22,8 @@ def _staged_and_ledger(spark: SparkSession, folder: str) -> tuple[DataFrame, Dat
     return read_snapshot(spark, folder, "staged_records"), read_snapshot(spark, folder, "job_ledger")
 
 
-def _moves_after_write(spark: SparkSession, folder: str, state: str) -> DataFrame:
-    outcomes = transfer.reconcile_queue(*_staged_and_ledger(spark, folder))
-    return transfer.moves_after_write(outcomes).where(ledger.in_state(state))
+def _outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    return transfer.reconcile_queue(*_staged_and_ledger(spark, folder))
 
 
 def _stock_take(stores: Stores, phase: str) -> DataFrame:
@@ -68,17 +67,17 @@ def find_missing(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """For each job that waits for export: whether it can be exported, is missing or cannot be converted."""
-    return transfer.reconcile_queue(*_staged_and_ledger(spark, folder)).drop("staged_seq")
+    return _outcomes(spark, folder).drop("staged_seq", "reason")
 
 
 def successful_ids(spark: SparkSession, folder: str) -> DataFrame:
     """The jobs that the next transfer will queue for deletion, with the latest version that it will log."""
-    return _moves_after_write(spark, folder, ledger.TO_DELETE).select("job_id", "staged_seq")
+    return _outcomes(spark, folder).where("reason IS NULL").select("job_id", "staged_seq")
 
 
 def failed_ids(spark: SparkSession, folder: str) -> DataFrame:
     """The jobs that the next transfer will put in the failed queue, and why."""
-    return _moves_after_write(spark, folder, ledger.EXPORT_FAILED).select("job_id", "reason")
+    return _outcomes(spark, folder).where("reason IS NOT NULL").select("job_id", "reason")
 
 
 def requeue_ids(spark: SparkSession, folder: str, run_time: datetime = TRANSFER_TIME) -> DataFrame:

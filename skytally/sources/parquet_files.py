@@ -68,18 +68,10 @@ def _judge_groups(spark: SparkSession, groups: dict[str, list[str]], target: Str
     exact = spark.newSession()
     exact.conf.set("spark.sql.caseSensitive", "true")
 
-    def scan_cells(paths: list[str]) -> DataFrame | None:
-        try:
-            return cells_of_columns(exact.read.parquet(*paths, recursiveFileLookup=True), _file_row(), target)
-        except (PySparkException, Py4JJavaError) as error:
-            if not any(sign in str(error) for sign in _UNREADABLE):
-                raise
-            unreadable.extend(paths)
-            return None
-
     waiting, written = iter(groups.values()), []
     while some := list(islice(waiting, _SCANS_PER_JOB)):
-        scans = run_together(spark, *(partial(scan_cells, paths) for paths in some))
+        scans = run_together(spark, *(partial(_scan_cells, exact, paths, target) for paths in some))
+        unreadable += [path for paths, scan in zip(some, scans) if scan is None for path in paths]
         if readable := [scan for scan in scans if scan is not None]:
             written.append(scratch_path(spark, "cells"))
             union_by_name(readable).write.parquet(written[-1])
@@ -91,6 +83,17 @@ def _judge_groups(spark: SparkSession, groups: dict[str, list[str]], target: Str
         yield align(files.select(*_file_version(), *marks), judged_schema(target))
 
 
+def _scan_cells(spark: SparkSession, paths: list[str], target: StructType) -> DataFrame | None:
+    """The cells of files with one layout, or ``None`` if Spark cannot read them or they have no column."""
+    try:
+        scan = spark.read.parquet(*paths, recursiveFileLookup=True)
+    except (PySparkException, Py4JJavaError) as error:
+        if not any(sign in str(error) for sign in _UNREADABLE):
+            raise
+        return None
+    return cells_of_columns(scan, _file_row(), target) if scan.columns else None
+
+
 def _layouts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         layouts = [_read_layout(uri) for uri in batch["file_path"].to_pylist()]
