@@ -9,8 +9,6 @@ from pyspark.sql.types import StructField, StructType
 
 from skytally.functions.columns import quote_name
 
-_WRITERS_PER_PARTITION = 8
-
 
 def union_by_name(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts. A column that a part lacks is null in its rows."""
@@ -77,10 +75,9 @@ def row_hash(rows: DataFrame) -> Column:
 def gather_for_writing(rows: DataFrame, *partition_columns: str) -> DataFrame:
     """Bring each output partition's rows together, so that its files are few and large.
 
-    A salt lets a few tasks share even a modest partition, and rebalancing splits the big ones further.
+    Rebalancing splits a partition that is too big for one task.
     """
-    salt = F.pmod(row_hash(rows), F.lit(_WRITERS_PER_PARTITION))
-    return rows.withColumn("_salt", salt).hint("rebalance", *partition_columns, "_salt").drop("_salt")
+    return rows.hint("rebalance", *partition_columns)
 
 
 def rollup_with_total(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
