@@ -46,6 +46,33 @@ def run_bounds(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(edge)
 
 
+def group_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A stable order of unsigned 64-bit hashes, and the bounds of the runs of equal ones in that order.
+
+    Sorting values is far faster than sorting indices, so each hash carries its index in its low bits. Only if
+    two hashes agree in all the other bits is there anything left to put right.
+    """
+    index_bits = np.uint64(2 ** len(hashes).bit_length() - 1)
+    packed = hashes & ~index_bits
+    packed |= np.arange(len(hashes), dtype=np.uint64)
+    packed.sort()
+    packed &= index_bits
+    order = packed.view(np.int64)
+    ordered = hashes[order]
+    if (ordered[1:] < ordered[:-1]).any():
+        order = order[np.argsort(ordered, kind="stable")]
+        ordered = hashes[order]
+    return order, run_bounds(ordered)
+
+
+def number_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each distinct hash occurs first, in ascending order of the hashes, and every hash's number in that list."""
+    order, bounds = group_hashes(hashes)
+    numbers = np.empty(len(hashes), np.int64)
+    numbers[order] = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    return order[bounds[:-1]], numbers
+
+
 def merge_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The union of half-open spans, in order. Spans that only touch stay apart."""
     order = np.argsort(starts)

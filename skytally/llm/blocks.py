@@ -4,7 +4,6 @@ Operators that make several passes send their findings to the blocks, so the tex
 A block is a run of consecutive rows, cut by size alone, so no source or group of copies can make one large.
 """
 
-import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -13,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skytally.llm.documents import identity, whole_text
+from skytally.llm.documents import append_to_buckets, bucket_count, identity, whole_text
 from skytally.operators.frames import spread
 from skytally.session import scratch_path
 
@@ -21,7 +20,6 @@ from skytally.session import scratch_path
 BLOCK_BYTES = 2**22
 
 _ROW_BYTES = 64
-_MOST_BUCKETS = 100_000
 
 
 @dataclass(frozen=True)
@@ -30,6 +28,8 @@ class TextBlocks:
 
     rows: DataFrame
     count: int
+    buckets: int
+    mail_path: str
 
     @classmethod
     def store(cls, docs: DataFrame, block_bytes: int = BLOCK_BYTES, **further: Column) -> "TextBlocks":
@@ -46,19 +46,17 @@ class TextBlocks:
                     blocks[place], room = block, room - size
                 yield pa.array(blocks)
 
-        spark, name = docs.sparkSession, f"text_blocks_{uuid.uuid4().hex}"
+        buckets = bucket_count(docs.sparkSession)
         columns = [*identity(), whole_text().alias("text"), *(value.alias(key) for key, value in further.items())]
-        (
-            spread(docs.select(*columns))
-            .withColumn("row", F.monotonically_increasing_id())
-            .withColumn("block", block_of("row", F.octet_length("text").cast("long") + _ROW_BYTES))
-            .write.bucketBy(min(int(spark.conf.get("spark.sql.shuffle.partitions")), _MOST_BUCKETS), "block")
-            .saveAsTable(name, "parquet", path=scratch_path(spark, "blocks"), compression="zstd")
-        )
-        # The plan remembers the files and their bucketing, so the catalog need not.
-        rows = spark.table(name)
-        spark.sql(f"DROP TABLE {name}")
-        return cls(rows, rows.where(F.col("row") == F.col("block")).count())
+        numbered = spread(docs.select(*columns)).withColumn("row", F.monotonically_increasing_id())
+        placed = numbered.withColumn("block", block_of("row", F.octet_length("text").cast("long") + _ROW_BYTES))
+        rows = append_to_buckets(placed, scratch_path(docs.sparkSession, "blocks"), buckets, "block")
+        count = rows.where(F.col("row") == F.col("block")).count()
+        return cls(rows, count, buckets, scratch_path(docs.sparkSession, "mail"))
+
+    def keep(self, mail: DataFrame) -> DataFrame:
+        """Store ``mail`` in the blocks' own buckets, and return all that was kept so far. It never travels again."""
+        return append_to_buckets(mail.repartition(self.buckets, "block"), self.mail_path, self.buckets, "block")
 
     def map(self, work: Callable[[pa.Table], pa.Table], columns: str) -> DataFrame:
         """Apply ``work`` to each block's rows, in their order."""

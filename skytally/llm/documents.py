@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from skytally.functions.columns import quote_text
 from skytally.llm.words import text_slices
 from skytally.operators.frames import with_computed
 from skytally.operators.sizing import broadcast_if_small
@@ -88,6 +89,27 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def bucket_count(spark: SparkSession) -> int:
+    """As many buckets as the session has shuffle partitions, as far as Spark allows by default."""
+    return min(int(spark.conf.get("spark.sql.shuffle.partitions")), 100_000)
+
+
+def append_to_buckets(rows: DataFrame, path: str, buckets: int, key: str) -> DataFrame:
+    """Add ``rows`` to the bucketed table at ``path`` and return it. Grouping that by ``key`` needs no shuffle."""
+    spark, name = rows.sparkSession, f"skytally{unused_name()}"
+    spark.sql(
+        f"CREATE TABLE {name} ({rows.schema.toNullable().toDDL()}) USING parquet OPTIONS (compression 'zstd') "
+        f"CLUSTERED BY ({key}) INTO {buckets} BUCKETS LOCATION {quote_text(path)}"
+    )
+    try:
+        with _releasing_shuffles(spark):
+            rows.write.insertInto(name)
+        return spark.table(name)
+    finally:
+        # A plan remembers the files and their bucketing, so the catalog need not.
+        spark.sql(f"DROP TABLE {name}")
+
+
 @contextmanager
 def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Let Spark free an action's shuffle files when it ends, and not at some later garbage collection."""

@@ -19,14 +19,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skytally.llm.arrays import ODD_STEP, bounds_of, expand, mix, sums_between
+from skytally.llm.arrays import ODD_STEP, bounds_of, mix, number_hashes, sums_between
 from skytally.llm.blocks import BLOCK_BYTES, TextBlocks
-from skytally.llm.documents import stored
-from skytally.llm.tallies import answers, tally
+from skytally.llm.tallies import answers, tally, totals
 from skytally.llm.words import NON_SPACE, Words
 
-# The token that ends every text. It also fills the contexts that reach back beyond a text's start.
+# The token that ends every text. It is also the context of a text's first word, and no context reaches beyond it.
 _END = np.uint64(1)
+_NO_EDGE = -1
+
+_EVIDENCE = np.dtype([("followers", "<u4"), ("excess", "<f4")])
 
 # Mail carries the depth whose counts it holds, or this for the outcomes of the divergence tests.
 _VERDICTS = -1
@@ -64,20 +66,21 @@ def score_texts(
     """
     blocks = TextBlocks.store(docs, block_bytes, learned=F.coalesce(learn_from, F.lit(False)))
 
-    def posted(answered: DataFrame, depth: int) -> DataFrame:
-        return stored(answered.withColumn("depth", F.lit(depth)), "tree")
+    def count(depth: int, mail: DataFrame | None) -> DataFrame:
+        question = partial(_count, depth=depth, settings=settings)
+        counted = tally(blocks, question, _totals_with_keeper, key_bytes=6 if depth else 8, mail=mail)
+        return blocks.keep(counted.withColumn("depth", F.lit(depth)))
 
-    mail = posted(tally(blocks, partial(_count, mail=None, depth=0, settings=settings)), 0)
+    mail = count(0, None)
     shards = mail.select("shard", "shard_total", "shard_keys").distinct()
     total, distinct = (value or 0 for value in shards.agg(F.sum("shard_total"), F.sum("shard_keys")).first())
 
     for depth in range(1, settings.max_depth + 1):
-        counted = tally(blocks, partial(_count, depth=depth, settings=settings), key_bytes=6, mail=mail)
-        mail = mail.unionByName(posted(counted, depth))
+        mail = count(depth, mail)
 
     evidence = partial(_evidence, total=total, settings=settings)
     tested = tally(blocks, evidence, partial(_divergence_test, least=settings.min_divergence), key_bytes=6, mail=mail)
-    mail = mail.unionByName(posted(tested, _VERDICTS))
+    mail = blocks.keep(tested.withColumn("depth", F.lit(_VERDICTS)))
 
     scores = blocks.receive(mail, partial(_score, total=total, distinct=distinct, settings=settings), _SCORES)
     return scores.withColumns(
@@ -87,105 +90,128 @@ def score_texts(
 
 @dataclass
 class _Level:
-    """The ``places`` of a block whose context of one depth is a candidate, and that context's ``support``."""
+    """The edges of one depth that a block uses. An edge is a candidate context with one token after it.
+
+    The tokens at ``places`` take the edges ``taken``. For each edge, ``contexts`` and ``suffixes`` name two edges of
+    the depth before: itself without its last token, and without its first.
+    """
 
     depth: int
-    places: np.ndarray
-    contexts: np.ndarray
-    support: np.ndarray
-    tokens: np.ndarray
     mail: pa.Table | None
+    keys: np.ndarray
+    places: np.ndarray
+    taken: np.ndarray
+    contexts: np.ndarray | None = None
+    suffixes: np.ndarray | None = None
 
     @cached_property
-    def edges(self) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct pairs of context and next token, and which of them each place has."""
-        return np.unique(mix(self.contexts + self.tokens), return_inverse=True)
+    def _answers(self) -> np.ndarray:
+        return answers(self.mail.filter(pc.equal(self.mail["depth"], self.depth)))
 
     @cached_property
     def counts(self) -> np.ndarray:
-        """How often each place's token follows its context in all training texts."""
-        return answers(self.mail.filter(pc.equal(self.mail["depth"], self.depth)))[self.edges[1]]
+        """How often each edge occurs in all training texts."""
+        return self._answers >> 1
+
+    def kept_here(self) -> np.ndarray:
+        """The edges of the tree for which this block, and no other, gives evidence."""
+        return np.flatnonzero((self._answers & 1 == 1) & (self.counts > 0))
 
 
 class _Paths:
     """The paths from the root that the tokens of one block take."""
 
-    def __init__(self, block: pa.Table, mail: pa.Table | None, settings: TreeSettings, total: int = 0) -> None:
+    def __init__(self, block: pa.Table, mail: pa.Table | None, settings: TreeSettings) -> None:
         words = Words.of(block["text"], NON_SPACE)
         self.tokens, self.bounds = np.insert(words.hashes(), words.bounds[1:], _END), bounds_of(words.counts + 1)
-        self.learned = np.repeat(block["learned"].to_numpy(), words.counts + 1)
-        self.mail, self.settings, self.total = mail, settings, total
+        self.mail, self.settings = mail, settings
 
     def levels(self) -> Iterator[_Level]:
-        """Each depth in turn. The counts of one depth are the supports of the contexts of the next."""
-        tokens, size = self.tokens, len(self.tokens)
-        root = _Level(0, np.arange(size), np.zeros(size, np.uint64), np.full(size, self.total), tokens, self.mail)
-        yield (level := root)
-        _, preceding = expand(np.diff(self.bounds))
+        """Each depth in turn. The frequent edges of one depth are the contexts of the next."""
+        firsts, edges = number_hashes(self.tokens)
+        yield (level := _Level(0, self.mail, self.tokens[firsts], np.arange(len(edges)), edges))
         for depth in range(1, self.settings.max_depth + 1):
-            support = np.zeros(size + 1, np.int64)
-            support[level.places + 1] = level.counts
-            support[self.bounds] = root.counts[-1]
-            frequent = support[level.places] >= self.settings.min_count
-            places = level.places[frequent]
-            earlier = np.where(preceding[places] >= depth, tokens.take(places - depth, mode="clip"), _END)
-            contexts = mix(level.contexts[frequent] + earlier * ODD_STEP)
-            yield (level := _Level(depth, places, contexts, support[places], tokens[places], self.mail))
-
-
-def _count(block: pa.Table, mail: pa.Table | None, depth: int, settings: TreeSettings) -> tuple[np.ndarray, np.ndarray]:
+            before = np.roll(edges, 1)
+            if depth > 1:
+                before[self.bounds[:-1]] = _NO_EDGE
+            places = np.flatnonzero(np.append(level.counts >= self.settings.min_count, False)[before])
+            contexts = before[places]
+            keys = mix(level.keys[contexts] * ODD_STEP + self.tokens[places])
+            firsts, taken = number_hashes(keys)
+            level = _Level(depth, self.mail, keys[firsts], places, taken, contexts[firsts], edges[places[firsts]])
+            yield level
+            edges = np.full(len(edges), _NO_EDGE)
+            edges[places] = taken
+
+
+def _count(
+    block: pa.Table, mail: pa.Table | None = None, *, depth: int, settings: TreeSettings
+) -> tuple[np.ndarray, np.ndarray]:
     paths = _Paths(block, mail, settings)
     level = next(islice(paths.levels(), depth, None))
-    edges, numbers = level.edges
-    return edges, np.bincount(numbers[paths.learned[level.places]], minlength=len(edges))
+    learned = np.repeat(block["learned"].to_numpy(), np.diff(paths.bounds))
+    return level.keys, np.bincount(level.taken[learned[level.places]], minlength=len(level.keys))
+
+
+def _totals_with_keeper(values: np.ndarray, senders: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Twice an edge's count, plus one for a single one of the blocks that use it."""
+    doubled = totals(values, senders, bounds) << np.uint64(1)
+    doubled[bounds[:-1]] += np.uint64(1)
+    return doubled
 
 
 def _candidates(levels: list[_Level]) -> tuple[np.ndarray, list[np.ndarray]]:
-    """The distinct contexts below the root, and for each depth which of them each place has."""
-    contexts, numbers = np.unique(np.concatenate([level.contexts for level in levels[1:]]), return_inverse=True)
-    return contexts, np.split(numbers, bounds_of([len(level.places) for level in levels[1:]])[1:-1])
+    """The distinct contexts of all depths, and for each depth below the root which of them each edge has."""
+    used = [np.bincount(level.contexts, minlength=len(shorter.keys)) > 0 for shorter, level in pairwise(levels)]
+    keys = [shorter.keys[np.flatnonzero(is_used)] for shorter, is_used in zip(levels, used)]
+    firsts, numbers = number_hashes(np.concatenate(keys))
+    offsets = bounds_of([len(own) for own in keys])
+    ranks = [np.cumsum(is_used)[level.contexts] - 1 for level, is_used in zip(levels[1:], used)]
+    return np.concatenate(keys)[firsts], [numbers[offset + rank] for offset, rank in zip(offsets, ranks)]
 
 
 def _evidence(block: pa.Table, mail: pa.Table, total: int, settings: TreeSettings) -> tuple[np.ndarray, np.ndarray]:
-    """This block's part of each context's divergence and of its number of distinct next tokens, as two floats.
+    """This block's part of each context's number of distinct next tokens and of its divergence.
 
     The divergence is the log-likelihood that an even mixture of a context and its suffix gains over the
-    suffix. Each token is left out of its own counts, or every sparse context would seem to diverge.
+    suffix. Each token is left out of its own counts, or every sparse context would seem to diverge. Most edges
+    occur once and then lose log 2. Only the excess over that is sent, which keeps most values small.
     """
-    paths = _Paths(block, mail, settings, total)
-    levels = list(paths.levels())
-    contexts, numbers = _candidates(levels)
-    evidence, shorter = np.zeros((len(contexts), 2), np.float32), np.empty(len(paths.tokens))
-    for (suffix, level), number in zip(pairwise(levels), numbers):
-        shorter[suffix.places] = np.maximum(suffix.counts - 1, 1) / np.maximum(suffix.support - 1, 1)
-        learned = paths.learned[level.places]
-        counts = level.counts[learned]
-        ratio = (counts - 1) / (level.support[learned] - 1) / shorter[level.places[learned]]
-        evidence[:, 0] += np.bincount(number[learned], np.log((1 + ratio) / 2), len(contexts))
-        evidence[:, 1] += np.bincount(number[learned], 1 / counts, len(contexts))
-    return contexts, evidence.view(np.uint64).ravel()
+    levels = list(_Paths(block, mail, settings).levels())
+    keys, numbers = _candidates(levels)
+    evidence, support = np.zeros(len(keys), _EVIDENCE), np.full(len(levels[0].keys), total)
+    for (shorter, level), number in zip(pairwise(levels), numbers):
+        edges = level.kept_here()
+        evidence["followers"] += np.bincount(number[edges], minlength=len(keys)).astype(np.uint32)
+
+        edges = edges[level.counts[edges] > 1]
+        counts, suffixes = level.counts[edges], level.suffixes[edges]
+        expected = (shorter.counts[suffixes] - 1) / (support[suffixes] - 1)
+        support = shorter.counts[level.contexts]
+        ratio = (counts - 1) / (support[edges] - 1) / np.maximum(expected, 1 / max(total, 1))
+        evidence["excess"] += np.bincount(number[edges], counts * np.log((1 + ratio) / 2) + np.log(2), len(keys))
+    return keys, evidence.view(np.uint64)
 
 
 def _divergence_test(values: np.ndarray, senders: np.ndarray, bounds: np.ndarray, least: float) -> np.ndarray:
     """A context's number of distinct next tokens if it is retained, else 0."""
-    evidence = values.view(np.float32).reshape(-1, 2).astype(float)
-    divergence, followers = (sums_between(column, bounds) for column in evidence.T)
-    return np.repeat(np.where(divergence >= least, np.rint(followers), 0), np.diff(bounds))
+    followers, excess = (sums_between(values.view(_EVIDENCE)[name].astype(float), bounds) for name in _EVIDENCE.names)
+    return np.repeat(np.where(excess - followers * np.log(2) >= least, followers, 0), np.diff(bounds))
 
 
 def _score(block: pa.Table, mail: pa.Table, total: int, distinct: int, settings: TreeSettings) -> pa.Table:
-    paths = _Paths(block, mail, settings, total)
-    root, *deeper = levels = list(paths.levels())
-    verdicts = answers(mail.filter(pc.equal(mail["depth"], _VERDICTS)))
-
-    unigram = (root.counts + 1) / (total + distinct + 1)
-    probability, depths = unigram.copy(), np.zeros(len(unigram))
-    for level, number in zip(deeper, _candidates(levels)[1]):
-        retained = verdicts[number] > 0
-        places, spared = level.places[retained], settings.discount * verdicts[number[retained]]
-        kept = np.maximum(level.counts[retained] - settings.discount, 0)
-        probability[places] = (kept + spared * probability[places]) / level.support[retained]
-        depths[places] = level.depth
+    paths = _Paths(block, mail, settings)
+    levels = list(paths.levels())
+    root, verdicts = levels[0], answers(mail.filter(pc.equal(mail["depth"], _VERDICTS)))
+
+    unigram = chances = (root.counts + 1) / (total + distinct + 1)
+    token_chances, depths = unigram[root.taken], np.zeros(len(root.taken))
+    for (shorter, level), number in zip(pairwise(levels), _candidates(levels)[1]):
+        followers, chances = verdicts[number], chances[level.suffixes]
+        smoothed = np.maximum(level.counts - settings.discount, 0) + settings.discount * followers * chances
+        chances = np.where(followers > 0, smoothed / shorter.counts[level.contexts], chances)
+        token_chances[level.places] = chances[level.taken]
+        depths[level.places[np.flatnonzero((followers > 0)[level.taken])]] = level.depth
 
     lengths = np.diff(paths.bounds)
     return pa.table(
@@ -193,9 +219,9 @@ def _score(block: pa.Table, mail: pa.Table, total: int, distinct: int, settings:
             "doc_id": block["doc_id"],
             "learned": block["learned"],
             "n_tokens": lengths,
-            "n_known": sums_between(root.counts > 0, paths.bounds),
-            "unigram_score": sums_between(np.log10(unigram), paths.bounds),
-            "score": sums_between(np.log10(probability), paths.bounds),
+            "n_known": sums_between((root.counts > 0)[root.taken], paths.bounds),
+            "unigram_score": sums_between(np.log10(unigram)[root.taken], paths.bounds),
+            "score": sums_between(np.log10(token_chances), paths.bounds),
             "mean_depth": sums_between(depths, paths.bounds) / lengths,
         }
     )

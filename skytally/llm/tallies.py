@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from skytally.llm.arrays import run_bounds, sums_between
+from skytally.llm.arrays import group_hashes, run_bounds, sums_between
 from skytally.llm.blocks import TextBlocks, block_name
 from skytally.llm.words import bytes_of
 
@@ -22,9 +22,12 @@ Question = Callable[..., tuple[np.ndarray, np.ndarray]]
 # an answer to each value.
 Rule = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
-_QUESTIONS = "shard bigint, block bigint, keys binary, small binary, large binary"
-_ANSWERS = "shard bigint, block bigint, shard_keys bigint, shard_total bigint, small binary, large binary"
-_LARGE = 255
+# A value takes the first of these types that it fits, after a type's greatest number in each of those before.
+_WIDTHS = {"small": np.uint8, "medium": np.uint16, "large": np.uint64}
+
+_VALUES = ", ".join(f"{name} binary" for name in _WIDTHS)
+_QUESTIONS = f"shard bigint, block bigint, keys binary, {_VALUES}"
+_ANSWERS = f"shard bigint, block bigint, shard_keys bigint, shard_total bigint, {_VALUES}"
 
 
 def totals(values: np.ndarray, senders: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -61,7 +64,7 @@ def tally(
         data, offsets = bytes_of(asked["keys"])
         values, rows = _unpacked(asked), offsets // key_bytes
         keys = np.ndarray(len(values), "<u8", data + bytes(8), strides=key_bytes) << np.uint64(64 - 8 * key_bytes)
-        order, bounds = _grouped(keys)
+        order, bounds = group_hashes(keys)
         values, senders = values[order], np.repeat(asked["block"].to_numpy(), np.diff(rows))[order]
         answered = np.empty(len(values), np.uint64)
         answered[order] = rule(values, senders, bounds)
@@ -84,29 +87,25 @@ def answers(received: pa.Table) -> np.ndarray:
     return _unpacked(received.sort_by("shard")).view(np.int64)
 
 
-def _grouped(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A stable order of the keys and the bounds of their runs. Two plain sorts are faster than one stable sort."""
-    order = np.argsort(keys)
-    bounds = run_bounds(keys[order])
-    return np.sort(np.repeat(bounds[:-1], np.diff(bounds)) << 32 | order) & 0xFFFFFFFF, bounds
-
-
 def _cut(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data.tobytes())]
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
 def _packed(values: np.ndarray, bounds: np.ndarray) -> dict[str, pa.Array]:
-    """One byte for each value, and eight more for the few that need them."""
-    values = values.astype(np.uint64, copy=False)
-    large = np.flatnonzero(values >= _LARGE)
-    return {
-        "small": _cut(np.minimum(values, _LARGE).astype(np.uint8), bounds),
-        "large": _cut(values[large], 8 * np.searchsorted(large, bounds)),
-    }
+    values, columns = values.astype(np.uint64, copy=False), {}
+    for name, kind in _WIDTHS.items():
+        columns[name] = _cut(np.minimum(values, np.iinfo(kind).max).astype(kind), bounds * kind().itemsize)
+        wider = np.flatnonzero(values >= np.iinfo(kind).max)
+        values, bounds = values[wider], np.searchsorted(wider, bounds)
+    return columns
 
 
 def _unpacked(rows: pa.Table) -> np.ndarray:
-    values = np.frombuffer(bytes_of(rows["small"])[0], np.uint8).astype(np.uint64)
-    values[values == _LARGE] = np.frombuffer(bytes_of(rows["large"])[0], np.uint64)
-    return values
+    wider = None
+    for name, kind in reversed(_WIDTHS.items()):
+        values = np.frombuffer(bytes_of(rows[name])[0], kind).astype(np.uint64)
+        if wider is not None:
+            values[np.flatnonzero(values == np.iinfo(kind).max)] = wider
+        wider = values
+    return wider

@@ -1,7 +1,6 @@
 """The array code that tasks run, against plain Python."""
 
 import random
-import re
 from collections import Counter
 
 import numpy as np
@@ -9,7 +8,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from skytally.llm.arrays import merge_spans, portions
+from skytally.llm.arrays import merge_spans, number_hashes, portions
 from skytally.llm.blocks import TextBlocks
 from skytally.llm.tallies import answers, tally
 from skytally.llm.words import ALPHANUMERIC, NON_SPACE, Words
@@ -42,6 +41,14 @@ def test_every_byte_of_a_long_word_counts():
     assert len(set(Words.of(pa.array(words), NON_SPACE).hashes())) == len(words)
 
 
+@settings(max_examples=200)
+@given(st.lists(st.integers(0, 9) | st.integers(0, 2**64 - 1)))
+def test_hashes_are_numbered_in_order_even_if_they_differ_only_in_low_bits(values):
+    hashes = np.array(values, np.uint64)
+    _, *expected = np.unique(hashes, return_index=True, return_inverse=True)
+    assert [part.tolist() for part in number_hashes(hashes)] == [part.tolist() for part in expected]
+
+
 def test_spans_merge_only_if_they_overlap():
     merged = merge_spans(np.array([9, 0, 2, 5, 3]), np.array([10, 4, 3, 9, 5]))
     assert list(zip(*merged)) == [(0, 5), (5, 9), (9, 10)]
@@ -53,7 +60,7 @@ def test_a_heavy_element_gets_a_portion_of_its_own():
 
 def test_a_tally_counts_across_blocks_and_leaves_the_text_in_place(spark, capsys):
     rng = random.Random(0)
-    docs = with_odd_rows([prose(rng, 50)] * 30 + [prose(rng, 50) for _ in range(30)])
+    docs = with_odd_rows([prose(rng, 50)] * 30 + [prose(rng, 50) for _ in range(30)] + ["a " * 70_000])
     blocks = TextBlocks.store(frame_of(spark, docs), block_bytes=1000)
 
     def count_words(block):
@@ -65,12 +72,13 @@ def test_a_tally_counts_across_blocks_and_leaves_the_text_in_place(spark, capsys
         sums = np.bincount(words.owners(), counts, len(block)).astype(np.int64)
         return pa.table({"doc_id": block["doc_id"], "total": sums})
 
-    result = blocks.receive(tally(blocks, count_words), sum_counts, "doc_id bigint, total bigint")
+    mail = tally(blocks, count_words)
+    blocks.keep(mail.where("shard < 5"))
+    result = blocks.receive(blocks.keep(mail.where("shard >= 5")), sum_counts, "doc_id bigint, total bigint")
     counts = Counter(word for _, text in docs for word in spaced_words(text))
     assert_rows(result, [(doc_id, sum(counts[word] for word in spaced_words(text))) for doc_id, text in docs])
 
     sizes = rows_of(blocks.rows.selectExpr("block", "octet_length(text) AS size", "1").groupBy("block").sum())
     assert len(sizes) == blocks.count > 20 and all(size <= 1000 or rows == 1 for *_, size, rows in sizes)
     result.explain()
-    plan = capsys.readouterr().out
-    assert "Bucketed: true" in plan and not re.search(r"Exchange.*\n(.*(Project|ColumnarToRow).*\n)*.*FileScan", plan)
+    assert "Exchange" not in capsys.readouterr().out
