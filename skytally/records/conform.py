@@ -5,8 +5,9 @@ rejected, alone, if a value does not fit its column, a required column is empty
 column. The result of every entry point is a set of *judged rows*, as described by ``judged_schema``.
 
 A record is first reduced to *cells*, one for each column: the value's text after a letter for its kind, ``s``
-for a string, ``n`` for a number and ``o`` for any other. The rules are one expression over that array, however
-wide the table. They are written as SQL, because building them call by call is slow.
+for a JSON string, ``t`` for the text of a file's column, ``n`` for a number and ``o`` for any other. The rules are
+one expression over that array, however wide the table. They are written as SQL, because building them call by
+call is slow.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -36,8 +37,8 @@ _PLAIN = {
     "boolean": "true|false",
     "json": r"\{[^\x01]*+",
 }
-# The start of a JSON string whose text could pass for an object.
-_OBJECT_IN_STRING = r'"(\{|\\u007[bB])'
+# The starts of a JSON string whose text could pass for an object.
+_OBJECT_IN_STRING = '"{', r'"\u007'
 
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 _UP_TO_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)([\d.eE+-]++)'
@@ -80,7 +81,7 @@ def conform_json(export_rows: DataFrame, target: StructType = schemas.FACT_COLUM
         (cell, text) -> IF(left(cell, 1) IN ('s', 'n'), cell, 'o' || text))"""
     plain = "^" + "".join(rf"(?:\x02|{_PLAIN[_kind(field)]})\x01" for field in target) + r"\z"
     is_plain = f"""{_matches(f"(array_join(_texts, '{_SEPARATOR}', '{_ABSENT}') || '{_SEPARATOR}')", plain)}
-        AND NOT {_matches("record_json", _OBJECT_IN_STRING)}"""
+        AND {" AND ".join(f"NOT contains(record_json, {quote_text(start)})" for start in _OBJECT_IN_STRING)}"""
     fitted = f"transform(array({cells}), cells -> {_fitted(in_order('cells'), target)})[0]"
     record = f"struct({fault} AS fault, _texts AS given, IF(_keys IS NULL OR {is_plain}, _texts, {fitted}) AS fitted)"
 
@@ -153,7 +154,7 @@ def _kind(field: StructField) -> str:
 
 
 def _cell(field: StructField) -> str:
-    """SQL for the cell of a typed column. Files hold JSON as text, so ``t`` marks a string that may be that."""
+    """SQL for the cell of a typed column. Files hold JSON as text, so their text is not quoted as a string is."""
     column = quote_name(field.name)
     if field.dataType == schemas.STRING:
         return f"'t' || {column}"

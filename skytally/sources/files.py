@@ -1,4 +1,4 @@
-"""A folder on the file system that Spark itself would use. Nothing here deletes."""
+"""A folder on the file system that Spark itself would use, and small notes in it. Nothing here deletes."""
 
 import json
 from contextlib import closing

@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from skytally import schemas
 from skytally.functions.times import from_instant
-from skytally.operators.frames import align, empty, union_by_name
+from skytally.operators.frames import align, empty, spread, union_by_name
 from skytally.records.conform import cells_of_columns, conform_cells, conform_exported, judged_schema
 from skytally.session import materialize, run_together, scratch_path
 
@@ -48,8 +48,8 @@ def judge_files(listing: DataFrame, target: StructType, files_per_batch: int = F
     A file that is not readable as Parquet gives a single rejected row.
     """
     spark = listing.sparkSession
-    described = materialize(listing.select("file_path", "path").mapInArrow(_layouts, "path string, layout string"))
-    files, parts = described.toLocalIterator(), []
+    described = spread(listing.select("file_path", "path")).mapInArrow(_layouts, "path string, layout string")
+    files, parts = materialize(described).toLocalIterator(), []
     while batch := list(islice(files, files_per_batch)):
         groups = defaultdict(list)
         for path, layout in batch:

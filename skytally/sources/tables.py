@@ -148,11 +148,8 @@ class StoredTable:
             return (reduce(rows, keys) if reduce else rows).groupBy(*keys).agg(aggregate).collect()
 
         table, note = Folder(self.spark, self.path), f"_digest_{name}.json"
-        if not table.exists():
-            return {}
-        column = self.partitioning and self.partitioning.column
-        folders = column and [entry for entry in table.names() if not entry.startswith(("_", "."))]
-        if not column or not all(folder.startswith(f"{column}=") for folder in folders):
+        folders = self._partition_folders(table) if table.exists() else []
+        if folders is None:
             return {None: value for (value,) in compute(self.read(), []) if value is not None}
 
         stamps = {folder: table.stamp(folder) for folder in folders}
@@ -160,7 +157,8 @@ class StoredTable:
         values = {folder: value for folder, (stamp, value) in noted.items() if stamps.get(folder) == stamp}
         if changed := [folder for folder in stamps if folder not in values]:
             # The files are read directly, since they are what the stamps describe, whatever a catalog knows.
-            fresh = dict(compute(StoredTable.read(self, list(map(self._value, changed))), [column]))
+            rows = StoredTable.read(self, list(map(self._value, changed)))
+            fresh = dict(compute(rows, [self.partitioning.column]))
             values |= {folder: fresh.get(self._value(folder)) for folder in changed}
             try:
                 table.write_note(note, {folder: (stamp, values[folder]) for folder, stamp in stamps.items()})
@@ -186,6 +184,13 @@ class StoredTable:
             return self.columns
         return schemas.schema(self.columns, **{self.partitioning.column: self.partitioning.data_type})
 
+    def _partition_folders(self, table: Folder) -> list[str] | None:
+        """The folders of the partitions, or ``None`` if the data does not all lie in such."""
+        if self.partitioning is None:
+            return None
+        entries = [entry for entry in table.names() if not entry.startswith(("_", "."))]
+        return entries if all(entry.startswith(f"{self.partitioning.column}=") for entry in entries) else None
+
     def _folder(self, value: PartitionValue) -> str:
         return f"{self.partitioning.column}={_NULL_PARTITION if value is None else value}"
 
