@@ -61,7 +61,8 @@ def resume(
 
     The ledger holds no coordinates, so a live transport needs the ``locations``. A replay does not.
     """
-    current = ledger.current_entries(stores.ledger.read_to_change(), "run_id")
+    entries = stores.ledger.read(ledger.dates_in_queue(stores.ledger, ledger.TO_FETCH))
+    current = ledger.current_entries(entries, "run_id")
     waiting = current.where(ledger.in_state(ledger.TO_FETCH)).drop("job_state")
     if locations is not None:
         places = distinct_places(_location_table(stores, locations))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from skytally.functions.times import as_utc, time_literal
 from skytally.operators.frames import one_row, union_by_name
 from skytally.plans.stores import Stores
-from skytally.records.ledger import QUEUE_GAUGES, current_entries, in_state
+from skytally.records.ledger import QUEUE_GAUGES, queues_by_date
 from skytally.reports.gauges import COUNT_GAUGES
 from skytally.session import run_together
 from skytally.sources.tables import StoredTable
@@ -27,9 +27,10 @@ def sample_health(stores: Stores, sample_time: datetime, taken_by: str = "sample
     The counts are exact, but only partitions that changed since the last sample are read. A store that does not
     exist yet counts 0. Any other read error is raised, because a false zero would look like a healthy queue.
     """
-    steps = lambda: _queue_lengths(stores.ledger), stores.staging.row_count, stores.facts.row_count
+    steps = lambda: queues_by_date(stores.ledger), stores.staging.row_count, stores.facts.row_count
     queues, *row_counts = run_together(stores.spark, *steps)
-    gauges = queues | dict(zip(COUNT_GAUGES, row_counts))
+    gauges = {gauge: sum(lengths[state] for lengths in queues.values()) for state, gauge in QUEUE_GAUGES.items()}
+    gauges |= zip(COUNT_GAUGES, row_counts)
     values = F.map_from_arrays(F.lit(list(gauges)), F.lit([float(value) for value in gauges.values()]))
     sample = one_row(stores.spark).select(F.explode(values).alias("metric", "gauge_value"))
     sample = sample.withColumns({"site": F.lit(site), "ts": time_literal(sample_time), "taken_by": F.lit(taken_by)})
@@ -40,10 +41,3 @@ def sample_health(stores: Stores, sample_time: datetime, taken_by: str = "sample
         stores.metrics.append(sample)
     else:
         stores.metrics.replace(union_by_name([day.where(~is_replaced.eqNullSafe(True)), sample]))
-
-
-def _queue_lengths(ledger: StoredTable) -> dict[str, int]:
-    """All entries of a job lie in one partition, so the partitions' queues add up."""
-    lengths = F.array(*(F.count_if(in_state(state)) for state in QUEUE_GAUGES))
-    parts = ledger.digest("queues", lengths, lambda entries, kept: current_entries(entries, *kept)).values()
-    return {gauge: sum(part[place] for part in parts) for place, gauge in enumerate(QUEUE_GAUGES.values())}

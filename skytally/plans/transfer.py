@@ -11,6 +11,7 @@ import logging
 import uuid
 from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from skytally.plans.staging import as_staged, record_version
 from skytally.plans.stores import Stores
 from skytally.records import ledger
 from skytally.records.cleaning import clean_for_export, is_convertible, normalize_times
-from skytally.session import materialize
+from skytally.session import materialize, run_together
 from skytally.sources.export_files import ExportFolder
 from skytally.sources.files import Folder
 from skytally.sources.tables import PartitionValue, StoredTable
@@ -100,7 +101,7 @@ def transfer(stores: Stores, run_time: datetime, on_progress: Callable[[str], No
     """
     earlier_runs = sum(_Run(stores, name).recover() for name in _Run.open_names(stores))
     run = _Run(stores, f"{ledger.run_name('export', run_time)}_{uuid.uuid4().hex[:8]}")
-    staged, entries = stores.staging.read_to_change(), stores.ledger.read_to_change()
+    staged, entries = _open_work(stores)
     run.manifest.append(_manifest(staged, entries, ledger.TO_EXPORT, ledger.TO_DELETE))
     manifest = run.manifest.read()
     record_count, failed_jobs, purged = _sizes(stores.staging, manifest)
@@ -125,7 +126,7 @@ def purge(stores: Stores, run_time: datetime) -> int:
 
     Records are matched by version, so one that was staged again after its export stays.
     """
-    manifest = materialize(_manifest(stores.staging.read_to_change(), stores.ledger.read_to_change(), ledger.TO_DELETE))
+    manifest = materialize(_manifest(*_open_work(stores), ledger.TO_DELETE))
     purged = stores.staging.partition_sizes(manifest.where("is_purged"))
     _delete(stores.staging, manifest, purged)
     ledger.log_moves(stores.ledger, _finished_jobs(manifest), ledger.run_name("export", run_time), run_time)
@@ -184,7 +185,8 @@ class _Run:
             return False
         run_time, manifest = datetime.fromisoformat(committed), self.manifest.read()
         seen = manifest.where(F.col("job_state").isNotNull()).select("job_id", F.col("entry_id").alias("seen_id"))
-        since = materialize(attach(self.stores.ledger.read_to_change(), seen, ["job_id"]).where("entry_id > seen_id"))
+        entries = self.stores.ledger.read_to_change(self.stores.ledger.partition_sizes(seen))
+        since = materialize(attach(entries, seen, ["job_id"]).where("entry_id > seen_id"))
         is_own = (F.col("run_id") == ledger.run_name("export", run_time)) & ~ledger.in_state(ledger.TO_EXPORT)
 
         def outstanding(moves: DataFrame, *identity: str) -> DataFrame:
@@ -207,6 +209,14 @@ class _Run:
         self._folder.move(f"open/{self.name}", f"closed/{self.name}")
 
 
+def _open_work(stores: Stores) -> tuple[DataFrame, DataFrame]:
+    """The staged records, and the ledger entries of the dates that have such records or jobs to transfer."""
+    stores.staging.mend()
+    queued = partial(ledger.dates_in_queue, stores.ledger, ledger.TO_EXPORT, ledger.TO_DELETE)
+    staged_dates, queued_dates = run_together(stores.spark, stores.staging.partitions, queued)
+    return stores.staging.read(staged_dates), stores.ledger.read({*staged_dates, *queued_dates})
+
+
 def _manifest(staged: DataFrame, entries: DataFrame, *queues: str) -> DataFrame:
     """The jobs in ``queues``, and every staged record that a run on them exports, rejects or purges."""
     jobs = ledger.current_entries(entries).where(ledger.in_state(*queues))
@@ -280,10 +290,11 @@ def retry_failed(stores: Stores, run_time: datetime) -> DataFrame:
 
     Returns every job that had failed, with its ``reason``, ``failures`` so far and ``staged_rows``.
     """
-    entries = stores.ledger.read_to_change()
+    dates = ledger.dates_in_queue(stores.ledger, ledger.EXPORT_FAILED)
+    entries = stores.ledger.read(dates)
     has_failed = ledger.in_state(ledger.EXPORT_FAILED)
     failures = entries.where(has_failed).groupBy("job_id").agg(F.count_distinct("entry_id").alias("failures"))
-    staged_rows = stores.staging.read_to_change().groupBy("job_id").agg(F.count("*").alias("staged_rows"))
+    staged_rows = stores.staging.read_to_change(dates).groupBy("job_id").agg(F.count("*").alias("staged_rows"))
     failed = materialize(
         ledger.current_entries(entries, "reason")
         .where(has_failed)

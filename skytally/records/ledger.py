@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from skytally.functions.times import as_utc, time_literal
 from skytally.operators.keyed import latest_by
 from skytally.operators.ordering import ID_LANES, assign_ids
-from skytally.sources.tables import StoredTable
+from skytally.sources.tables import PartitionValue, StoredTable
 
 TO_FETCH = "to_fetch"
 TO_EXPORT = "to_export"
@@ -63,6 +63,18 @@ def waiting_jobs(entries: DataFrame, state: str) -> DataFrame:
     return current_entries(entries).where(in_state(state)).select("job_id")
 
 
+def queues_by_date(ledger: StoredTable) -> dict[PartitionValue, dict[str, int]]:
+    """The length of each queue in each partition. All entries of a job lie in one, so the lengths add up."""
+    lengths = F.map_from_arrays(F.lit(list(QUEUE_GAUGES)), F.array(*map(F.count_if, map(in_state, QUEUE_GAUGES))))
+    return ledger.digest("queues", lengths, lambda entries, kept: current_entries(entries, *kept))
+
+
+def dates_in_queue(ledger: StoredTable, *states: str) -> set[PartitionValue]:
+    """The partitions in which a job waits in one of ``states``. A stage need read no others."""
+    ledger.mend()
+    return {day for day, lengths in queues_by_date(ledger).items() if any(lengths[state] for state in states)}
+
+
 def exported_versions(entries: DataFrame) -> DataFrame:
     """The ``job_id`` and ``seq`` of every staged record that was logged as exported, once each."""
     return entries.where(in_state(TO_DELETE)).select("job_id", F.col("staged_seq").alias("seq")).distinct()

@@ -143,6 +143,16 @@ def test_a_later_run_keeps_earlier_files_and_exports_corrections(spark, loaded):
     assert loaded.exports.read().count() == 5
 
 
+def test_the_ledger_of_finished_dates_is_not_read_again(spark, loaded):
+    finished = [{"entry_id": 0, "job_id": "20230101_00_place", "job_state": "done"}]
+    loaded.ledger.append(frame(spark, schemas.JOB_LEDGER, finished))
+    purge(loaded, NOON)
+    (file,) = data_files(Path(loaded.ledger.path) / "slot_date=2023-01-01")
+    # Deliberately corrupted for this test, so that reading it would fail.
+    file.write_bytes(bytes(file.stat().st_size))
+    assert transfer(loaded, NOON).records_written == 4
+
+
 def test_failures_are_logged_even_if_nothing_is_exported(spark, stores):
     stores.ledger.append(frame(spark, schemas.JOB_LEDGER, ledger_rows((MISSING, "to_export"))))
     assert transfer(stores, NOON) == TransferReport(0, 0, 1, 0)
