@@ -80,7 +80,8 @@ class PositionalIndex:
 
         ``n_hit`` and ``n_near`` count the words inside exact and near ``matches``. ``item_ids`` are the sorted,
         distinct ids of the exactly matching items, as text; an item without an id hits words but is not
-        listed. A null text has no words, and repeated rows are each reported.
+        listed. A null or empty text has no words, and long ones are indexed whole. Repeated rows and null ids are
+        each reported, and other columns are ignored. No documents give no rows, and no items give no hits.
         """
         span = F.struct("start", "end")
         found = (

@@ -124,7 +124,8 @@ def find_licenses(docs: DataFrame, templates: Sequence[Template] = PHRASES + NOT
 
     A match has ``start, end, template, label, mandatory``: a range of words, from 0 and without its end, and
     the number of mandatory words in it, with which the score rises. Matches are ordered by start, and ties as
-    the templates are. A text without a match, such as a null or empty one, has empty lists and scores 0.
+    the templates are. A text without a match, such as a null or empty one, has empty lists and scores 0. Texts
+    are scanned whole. Every row stays, repeats and null ids included, and columns of these four names are replaced.
     """
     if not templates:
         raise ValueError("There must be a template to look for.")

@@ -63,7 +63,8 @@ def find_secrets(docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
 
     Ranges are in code points, from 0 and without their end, and those of different kinds may overlap. An ``assign``
     begins with the name, and its secret at ``value_start``. The kind ``literal`` is the lexer's, and names the
-    ``target`` that the literal reaches. A null text has no findings.
+    ``target`` that the literal reaches. Texts are scanned whole, and a null or empty one has no findings. Every
+    row stays, repeats and null ids included, and a column named ``findings`` is replaced.
     """
 
     def measure(texts: pa.Array) -> pa.RecordBatch:

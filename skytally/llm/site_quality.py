@@ -52,7 +52,7 @@ def rate_quality(
 
     A null text is empty. A null host or path is a group like any other, and repeated rows each count. Labels
     with a null are passed over, and those of one id are averaged. Without labels, every score is one half.
-    Other columns are ignored.
+    Texts are measured whole, other columns are ignored, and an empty table gives no rows.
     """
     sites = spread(docs.select("doc_id", host.alias("host"), path.alias("path"), "text"))
     measured = stored(with_measures(sites, _measure, "measures array<double>").drop("text"), "measures")

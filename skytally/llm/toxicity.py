@@ -46,7 +46,8 @@ class ToxicityModel:
     def score(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """Add ``score``, the chance that the text is toxic, and ``predicted``: 1 from ``threshold`` on, else 0.
 
-        Nothing but the text is read. A null or wordless one scores like any text without a toxic feature.
+        Nothing but the text is read, and all of it. A null or wordless one scores like any text without a toxic
+        feature. Every row stays, repeats and null ids included, and columns of these two names are replaced.
         """
 
         def measure(texts: pa.Array) -> pa.RecordBatch:
