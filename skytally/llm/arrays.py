@@ -12,14 +12,21 @@ _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit values, one to one."""
-    mixed = values ^ (values >> np.uint64(30))
-    mixed *= _MULTIPLIERS[0]
-    mixed ^= mixed >> np.uint64(27)
-    mixed *= _MULTIPLIERS[1]
-    mixed ^= mixed >> np.uint64(31)
+    mixed = np.empty_like(values)
+    for part in cached_slices(len(values)):
+        some = np.bitwise_xor(values[part], values[part] >> np.uint64(30), out=mixed[part])
+        some *= _MULTIPLIERS[0]
+        some ^= some >> np.uint64(27)
+        some *= _MULTIPLIERS[1]
+        some ^= some >> np.uint64(31)
     return mixed
 
 
+def cached_slices(length: int) -> Iterator[slice]:
+    """Slices so short that a chain of operations on one stays in the processor's cache."""
+    return (slice(start, start + 2**14) for start in range(0, length, 2**14))
+
+
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
     """Where consecutive groups of these sizes begin, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from skytally.llm.arrays import ODD_STEP, bounds_of, mix, number_hashes, sums_between
 from skytally.llm.blocks import BLOCK_BYTES, TextBlocks
-from skytally.llm.tallies import answers, tally, totals
+from skytally.llm.tallies import Question, Rule, answers, tally, totals
 from skytally.llm.words import NON_SPACE, Words
 
 # The token that ends every text. It is also the context of a text's first word, and no context reaches beyond it.
@@ -30,9 +30,12 @@ _NO_EDGE = -1
 
 _EVIDENCE = np.dtype([("followers", "<u4"), ("excess", "<f4")])
 
-# Mail carries the depth whose counts it holds, or this for the outcomes of the divergence tests.
+# The topic of mail is the depth whose counts it holds, or this for the outcomes of the divergence tests.
 _VERDICTS = -1
 
+# Word pairs and evidence are by far the largest shuffles, so each is done in halves to bound the disk in use.
+_TURNS = {1: 2, _VERDICTS: 2}
+
 _SCORES = """doc_id bigint, learned boolean, n_tokens bigint, n_known bigint, unigram_score double, score double,
     mean_depth double"""
 
@@ -66,21 +69,20 @@ def score_texts(
     """
     blocks = TextBlocks.store(docs, block_bytes, learned=F.coalesce(learn_from, F.lit(False)))
 
-    def count(depth: int, mail: DataFrame | None) -> DataFrame:
-        question = partial(_count, depth=depth, settings=settings)
-        counted = tally(blocks, question, _totals_with_keeper, key_bytes=6 if depth else 8, mail=mail)
-        return blocks.keep(counted.withColumn("depth", F.lit(depth)))
-
-    mail = count(0, None)
-    shards = mail.select("shard", "shard_total", "shard_keys").distinct()
+    def ask(topic: int, question: Question, rule: Rule, mail: DataFrame | None) -> DataFrame:
+        turns = _TURNS.get(topic, 1)
+        for turn in range(turns):
+            answered = tally(blocks, question, rule, 8 if topic == 0 else 6, mail, turn, turns)
+            all_mail = blocks.keep(answered.withColumn("topic", F.lit(topic)))
+        return all_mail
+
+    mail = None
+    for depth in range(settings.max_depth + 1):
+        mail = ask(depth, partial(_count, depth=depth, settings=settings), _totals_with_keeper, mail)
+    shards = mail.where(F.col("topic") == 0).select("shard", "shard_total", "shard_keys").distinct()
     total, distinct = (value or 0 for value in shards.agg(F.sum("shard_total"), F.sum("shard_keys")).first())
-
-    for depth in range(1, settings.max_depth + 1):
-        mail = count(depth, mail)
-
     evidence = partial(_evidence, total=total, settings=settings)
-    tested = tally(blocks, evidence, partial(_divergence_test, least=settings.min_divergence), key_bytes=6, mail=mail)
-    mail = blocks.keep(tested.withColumn("depth", F.lit(_VERDICTS)))
+    mail = ask(_VERDICTS, evidence, partial(_divergence_test, least=settings.min_divergence), mail)
 
     scores = blocks.receive(mail, partial(_score, total=total, distinct=distinct, settings=settings), _SCORES)
     return scores.withColumns(
@@ -106,7 +108,7 @@ class _Level:
 
     @cached_property
     def _answers(self) -> np.ndarray:
-        return answers(self.mail.filter(pc.equal(self.mail["depth"], self.depth)))
+        return answers(self.mail.filter(pc.equal(self.mail["topic"], self.depth)))
 
     @cached_property
     def counts(self) -> np.ndarray:
@@ -202,7 +204,7 @@ def _divergence_test(values: np.ndarray, senders: np.ndarray, bounds: np.ndarray
 def _score(block: pa.Table, mail: pa.Table, total: int, distinct: int, settings: TreeSettings) -> pa.Table:
     paths = _Paths(block, mail, settings)
     levels = list(paths.levels())
-    root, verdicts = levels[0], answers(mail.filter(pc.equal(mail["depth"], _VERDICTS)))
+    root, verdicts = levels[0], answers(mail.filter(pc.equal(mail["topic"], _VERDICTS)))
 
     unigram = chances = (root.counts + 1) / (total + distinct + 1)
     token_chances, depths = unigram[root.taken], np.zeros(len(root.taken))

@@ -10,6 +10,7 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from skytally.llm.arrays import group_hashes, run_bounds, sums_between
 from skytally.llm.blocks import TextBlocks, block_name
@@ -36,13 +37,21 @@ def totals(values: np.ndarray, senders: np.ndarray, bounds: np.ndarray) -> np.nd
 
 
 def tally(
-    blocks: TextBlocks, question: Question, rule: Rule = totals, key_bytes: int = 8, mail: DataFrame | None = None
+    blocks: TextBlocks,
+    question: Question,
+    rule: Rule = totals,
+    key_bytes: int = 8,
+    mail: DataFrame | None = None,
+    turn: int = 0,
+    turns: int = 1,
 ) -> DataFrame:
     """Mail for the blocks, which ``answers`` reads. Keys, values and answers are unsigned 64-bit numbers.
 
     Only the lowest ``key_bytes`` of a key travel. They need only tell it from the others in its shard, which
     holds as many keys as one block does, whatever the size of the corpus. Every row also says how many keys
     of its shard have a value other than 0 (``shard_keys``), and what all its values sum to (``shard_total``).
+
+    The shards can take several ``turns``. Each reads the blocks again, but needs only its share of the disk.
     """
     shards = np.uint64(blocks.count)
 
@@ -79,7 +88,7 @@ def tally(
         )
 
     questions = blocks.map(ask, _QUESTIONS) if mail is None else blocks.receive(mail, ask, _QUESTIONS)
-    return questions.groupBy("shard").applyInArrow(answer, _ANSWERS)
+    return questions.where(F.col("shard") % turns == turn).groupBy("shard").applyInArrow(answer, _ANSWERS)
 
 
 def answers(received: pa.Table) -> np.ndarray:

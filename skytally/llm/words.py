@@ -2,12 +2,13 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from skytally.llm.arrays import ODD_STEP, bounds_of, expand, mix, portions, sums_between
+from skytally.llm.arrays import ODD_STEP, bounds_of, cached_slices, expand, mix, portions
 
 # Which bytes belong to words. Every character beyond ASCII does, so UTF-8 needs no decoding.
 NON_SPACE = bytes(byte not in b" \t\n\v\f\r" for byte in range(256))
@@ -86,14 +87,9 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each whole word."""
-        lengths = self.ends - self.starts
-        hashes = mix(self._read(self.starts, lengths)) + lengths.view(np.uint64) * ODD_STEP
-        long = np.flatnonzero(lengths > 8)
-        further = (lengths[long] - 1) >> 3
-        word, step = expand(further)
-        word, skipped = long[word], 8 * (step + 1)
-        tails = mix(self._read(self.starts[word] + skipped, lengths[word] - skipped))
-        hashes[long] += sums_between(mix(tails + skipped.view(np.uint64)), bounds_of(further))
+        hashes = np.empty(len(self), np.uint64)
+        for part in cached_slices(len(self)):
+            hashes[part] = self._hash(self.starts[part], self.ends[part] - self.starts[part])
         return hashes
 
     def windows(self, width: int, hashes: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -106,6 +102,19 @@ class Words:
         firsts = np.flatnonzero(np.repeat(self.bounds[1:], self.counts) >= np.arange(width, len(self) + width))
         return firsts, hashes[firsts]
 
+    def _hash(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        hashes = mix(self._read(starts, lengths)) + lengths.view(np.uint64) * ODD_STEP
+        long = np.flatnonzero(lengths > 8)
+        word, step = expand((lengths[long] - 1) >> 3)
+        word, skipped = long[word], 8 * (step + 1)
+        tails = mix(self._read(starts[word] + skipped, lengths[word] - skipped))
+        np.add.at(hashes, word, mix(tails + skipped.view(np.uint64)))
+        return hashes
+
     def _read(self, places: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        eight_bytes = np.ndarray(len(self.data), "<u8", self.data + bytes(8), strides=1)
-        return eight_bytes[places] & _LOW_BYTES[np.minimum(lengths, 8)]
+        return self._eight_bytes[places] & _LOW_BYTES.take(lengths, mode="clip")
+
+    @cached_property
+    def _eight_bytes(self) -> np.ndarray:
+        """The eight bytes from each place of the data on, as a number."""
+        return np.ndarray(len(self.data), "<u8", self.data + bytes(8), strides=1)
