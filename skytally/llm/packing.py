@@ -14,13 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.llm.arrays import bounds_of, expand
-from skytally.llm.documents import stored, whole_text
+from skytally.llm.documents import append_to_buckets, bucket_count, whole_text
 from skytally.llm.tokenizer import Tokenizer
 from skytally.llm.words import text_slices
 from skytally.operators.frames import spread
 from skytally.operators.ordering import number_rows
-from skytally.operators.sizing import broadcast_if_small
-from skytally.session import materialize
+from skytally.session import scratch_path
 
 # The more text is encoded at once, the more of its words are repeats.
 _ENCODED_BYTES = 2**23
@@ -67,7 +66,9 @@ def pack_into_buckets(
     """
     if not 0 < max_length <= token_budget or buckets < 1:
         raise ValueError("There must be a bucket, and the longest sequence must fit the token budget.")
-    sequences = stored(_sequences(docs, tokenizer, max_length), "tokens")
+    spark = docs.sparkSession
+    sequences = _sequences(docs, tokenizer, max_length)
+    sequences = append_to_buckets(sequences, scratch_path(spark, "tokens"), bucket_count(spark), "block")
     histogram = dict(sequences.groupBy("n_tokens").count().collect())
     lengths = optimal_bucket_lengths(histogram, buckets)
 
@@ -80,11 +81,16 @@ def pack_into_buckets(
 
     shorter = F.filter(F.lit(lengths).cast("array<bigint>"), lambda length: length < F.col("n_tokens"))
     sequences = sequences.withColumn("bucket", F.size(shorter))
-    queue = sequences.select("sequence", "bucket", F.xxhash64(F.lit(seed), "doc_id", "piece").alias("draw"))
-    places = materialize(number_rows(queue, "place", ["draw", "sequence"], ["bucket"]).select("sequence", "place"))
+    queue = sequences.select("block", "nth", "bucket", F.xxhash64(F.lit(seed), "doc_id", "piece").alias("draw"))
+    # The places travel to the stored blocks, so the tokens are never shuffled.
+    places = (
+        number_rows(queue, "place", ["draw", "block", "nth"], ["bucket"])
+        .groupBy("block")
+        .agg(F.sort_array(F.collect_list(F.struct("nth", "place")))["place"].alias("places"))
+    )
     packed = (
-        sequences.join(broadcast_if_small(places), "sequence")
-        .withColumn("capacity", of_bucket(capacities))
+        sequences.join(places.hint("shuffle_hash"), "block")
+        .withColumns({"place": F.col("places")[F.col("nth")], "capacity": of_bucket(capacities)})
         .select(
             "doc_id",
             "piece",
@@ -131,6 +137,7 @@ def optimal_bucket_lengths(histogram: Mapping[int, int], buckets: int) -> list[i
 
 
 def _sequences(docs: DataFrame, tokenizer: Tokenizer, max_length: int) -> DataFrame:
+    """Every sequence, as the ``nth`` of a ``block`` of those that were encoded together."""
     ranks = docs.sparkSession.sparkContext.broadcast(tokenizer.ranks)
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,6 +150,7 @@ def _sequences(docs: DataFrame, tokenizer: Tokenizer, max_length: int) -> DataFr
                 yield pa.record_batch(
                     {
                         "doc_id": batch["doc_id"][part].take(owners),
+                        "nth": np.arange(len(owners), dtype=np.int32),
                         "piece": pieces,
                         "n_tokens": np.diff(cuts),
                         "tokens": pa.ListArray.from_arrays(cuts.astype(np.int32), ids),
@@ -150,5 +158,5 @@ def _sequences(docs: DataFrame, tokenizer: Tokenizer, max_length: int) -> DataFr
                 )
 
     texts = spread(docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")))
-    pieces = texts.mapInArrow(tokenize, "doc_id bigint, piece bigint, n_tokens bigint, tokens array<int>")
-    return pieces.withColumn("sequence", F.monotonically_increasing_id())
+    pieces = texts.mapInArrow(tokenize, "doc_id bigint, nth int, piece bigint, n_tokens bigint, tokens array<int>")
+    return pieces.withColumn("block", F.monotonically_increasing_id() - F.col("nth"))
