@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from skytally.llm.documents import stored, whole_text
 from skytally.operators.frames import one_row
 
-REPEAT_WORDS = 8
+_REPEAT_WORDS = 8
 
 
 class Rule(NamedTuple):
@@ -75,7 +75,7 @@ def rule_ledger(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     * ``n_words``, ``word_chars`` (their code points) and ``n_stutters`` (words equal to the one before)
     * ``n_symbols`` (of ``#*$%&|<>``), ``n_capitals`` and ``n_digits``, all in ASCII
     * ``n_lines`` with a word, and ``n_dup_lines`` of them that equal an earlier one
-    * ``n_repeat_words``: words in any run of ``REPEAT_WORDS`` that the text has twice, the first included
+    * ``n_repeat_words``: words in any run of eight that the text has twice, the first included
 
     A null text measures 0 throughout. A value on a rule's limit passes, and so does a condition that is null.
     Repeated rows each get an entry, and other columns are ignored.
@@ -169,14 +169,19 @@ def _repeated_words(words: Column) -> Column:
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
     def covered(starts: Column) -> Column:
-        added = F.transform(starts, lambda start, place: F.least(start - F.get(starts, place - 1), F.lit(REPEAT_WORDS)))
-        return F.aggregate(added, F.lit(0), lambda total, count: total + count)
+        gaps = F.transform(starts, lambda start, place: start - F.get(starts, place - 1))
+        return F.aggregate(gaps, F.lit(0), lambda total, gap: total + F.least(gap, F.lit(_REPEAT_WORDS)))
 
     def count(hashes: Column) -> Column:
         windows = F.transform(hashes, lambda value, start: F.struct(value.alias("hash"), start.alias("start")))
         has_repeat = F.size(F.array_distinct(hashes)) < F.size(hashes)
         return F.when(has_repeat, _let(_let(F.sort_array(windows), repeated_starts), covered)).otherwise(0)
 
-    starts = F.sequence(F.lit(1), F.size(words) - (REPEAT_WORDS - 1))
-    hashes = F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, REPEAT_WORDS)))
-    return F.when(F.size(words) > REPEAT_WORDS, _let(hashes, count)).otherwise(0)
+    def doubled(halves: Column, width: int) -> Column:
+        # A slice for each window would copy the whole array each time.
+        firsts, seconds = (F.slice(halves, start, F.size(halves) - width) for start in (1, width + 1))
+        return F.zip_with(firsts, seconds, lambda first, second: F.xxhash64(first, second))
+
+    fours = _let(doubled(words, 1), lambda pairs: doubled(pairs, 2))
+    eights = _let(fours, lambda halves: doubled(halves, 4))
+    return F.when(F.size(words) > _REPEAT_WORDS, _let(eights, count)).otherwise(0)

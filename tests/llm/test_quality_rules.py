@@ -39,6 +39,11 @@ def test_measurements_against_brute_force(spark, tmp_path):
     assert not any(failed and kept for failed, kept in (row[6:8] for row in verdicts))
 
 
+def test_a_text_of_a_million_words_takes_linear_time(spark):
+    text = " ".join(map(str, range(1_000_000))) + " 1 2 3 4 5 6 7 8 9"
+    assert rows_of(rule_ledger(frame_of(spark, [(1, text)])), "n_words", "n_repeat_words") == [(1_000_009, 18)]
+
+
 def test_the_standard_policy_keeps_the_samples_good_documents(spark):
     folder = data_folder("sf0.01")
     verdicts = queries.rule_verdicts(spark, folder)
