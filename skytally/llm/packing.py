@@ -62,7 +62,7 @@ def pack_into_buckets(
     Nothing is cut off: a text and its end token are split into pieces of ``max_length``, so a null or empty
     text is a sequence of one token. Inside a bucket, sequences are shuffled by a hash of ``seed``, ``doc_id`` and
     piece, and only the last batch may be short. Repeated rows are each packed, with ties in the order of
-    reading. Columns besides ``doc_id`` and ``text`` are ignored.
+    reading. Columns besides ``doc_id`` and ``text`` are ignored, and an empty table has no buckets.
     """
     if not 0 < max_length <= token_budget or buckets < 1:
         raise ValueError("There must be a bucket, and the longest sequence must fit the token budget.")

@@ -78,7 +78,7 @@ def rule_ledger(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     * ``n_repeat_words``: words in any run of eight that the text has twice, the first included
 
     A null text measures 0 throughout. A value on a rule's limit passes, and so does a condition that is null.
-    Repeated rows each get an entry, and other columns are ignored.
+    Texts are measured whole. Every row gets an entry, repeats and null ids included, and other columns are ignored.
     """
     bits = [rule.bit for rule in rules]
     if len(set(bits)) < len(bits) or not all(0 <= bit < 63 for bit in bits):

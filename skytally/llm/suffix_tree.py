@@ -65,7 +65,8 @@ def score_texts(
 
     Both scores are log10 probabilities. ``unigram_score`` is that of the root alone, which adds one to every
     count and keeps one share for unknown words. Deeper nodes discount their counts in favour of the next
-    shorter retained context. With nothing to learn from, both scores are 0.
+    shorter retained context. With nothing to learn from, both scores are 0. Texts are scored whole, a null
+    ``learn_from`` is false, and an empty table gives no rows.
     """
     blocks = TextBlocks.store(docs, block_bytes, learned=F.coalesce(learn_from, F.lit(False)))
 
