@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytally.llm.arrays import ODD_STEP, bounds_of, expand, mix, run_bounds, sums_between
+from skytally.llm.arrays import ODD_STEP, bounds_of, expand, mix, number_hashes, run_bounds, sums_between
 from skytally.llm.blocks import BLOCK_BYTES, TextBlocks
 from skytally.llm.documents import one_of_each, stored
 from skytally.llm.tallies import answers, tally, totals
@@ -137,10 +137,11 @@ def _shingle_sets(block: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray,
     placed = mix(hashes[words.bounds[short][text] + place] + place.view(np.uint64) * ODD_STEP)
     whole = sums_between(placed, bounds_of(words.counts[short]))
 
-    distinct, numbers = np.unique(np.concatenate([shingles, whole]), return_inverse=True)
+    shingles = np.concatenate([shingles, whole])
+    distinct, numbers = number_hashes(shingles)
     pairs = np.sort(np.concatenate([words.owners()[firsts], short]) << 32 | numbers)
     pairs = pairs[run_bounds(pairs)[:-1]]
-    return distinct, pairs >> 32, pairs & 0xFFFFFFFF
+    return shingles[distinct], pairs >> 32, pairs & 0xFFFFFFFF
 
 
 def _document_frequencies(block: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
