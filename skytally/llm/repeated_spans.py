@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from skytally.llm.arrays import bounds_of, lists_by_owner, merge_spans, run_bounds
+from skytally.llm.arrays import bounds_of, lists_by_owner, merge_spans, number_hashes, run_bounds
 from skytally.llm.blocks import BLOCK_BYTES, TextBlocks, block_name
 from skytally.llm.documents import stored
 from skytally.llm.tallies import answers, tally
@@ -77,8 +77,8 @@ def _stretches(block: pa.Table, references: pa.Table, width: int) -> pa.Table:
     """The runs of windows that recur in one and the same block, addressed to it. The own block comes first."""
     words = _words(block["text"])
     firsts, fingerprints = words.windows(width)
-    _, numbers, counts = np.unique(fingerprints, return_inverse=True, return_counts=True)
-    targets = np.where(counts > 1, block_name(block), answers(references) + _NOWHERE)[numbers]
+    _, numbers = number_hashes(fingerprints)
+    targets = np.where(np.bincount(numbers) > 1, block_name(block), answers(references) + _NOWHERE)[numbers]
 
     firsts, targets = firsts[targets != _NOWHERE], targets[targets != _NOWHERE]
     owners = words.owners()[firsts]
