@@ -94,7 +94,8 @@ def jaccard_join(
 
     Words are separated by ASCII white space, with A to Z folded. A text of fewer words is one shingle. A
     null or wordless text has the empty set and no link. Repeated rows are copies like any others. Shingles
-    are compared by 64-bit hashes. Columns besides ``doc_id`` and ``text`` are ignored.
+    come from whole texts and are compared by 64-bit hashes. Columns besides ``doc_id`` and ``text`` are ignored,
+    and an empty table gives no rows.
     """
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("Shingles need at least one word, and the similarity must be from 1 to 100 percent.")

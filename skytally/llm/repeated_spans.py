@@ -42,7 +42,8 @@ def remove_repeats(docs: DataFrame, min_words: int = 35, block_bytes: int = BLOC
     Gives ``doc_id, n_words, n_removed, spans, text`` for every row. ``spans`` are the removed word ranges,
     from 0 and without their ends, and ``text`` is the rest in its own layout. Words are separated by ASCII
     white space and match exactly. No occurrence is preferred: all go, so repeated rows erase each other.
-    Null counts as empty, and shorter texts stay whole. Columns besides ``doc_id`` and ``text`` are ignored.
+    Null counts as empty, shorter texts stay as they are, and long ones are parsed whole. A null id is only a label.
+    Columns besides ``doc_id`` and ``text`` are ignored, and an empty table gives no rows.
     """
     blocks = TextBlocks.store(docs, block_bytes)
     return blocks.receive(_factor(blocks, min_words).select("block", "place", "n_words"), _cut_out, _CLEANED)
