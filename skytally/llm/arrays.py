@@ -80,6 +80,24 @@ def number_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order[bounds[:-1]], numbers
 
 
+def suffix_array(hashes: np.ndarray) -> np.ndarray:
+    """Where the suffixes of a sequence of hashes start, in their ascending order.
+
+    Each pass doubles the length that is compared, and sorts only the suffixes that are still tied.
+    """
+    order, bounds = group_hashes(hashes)
+    ranks, slots, compared = np.zeros(len(hashes) + 1, np.int64), np.arange(len(hashes)), 1
+    while len(slots):
+        sizes = np.diff(bounds)
+        ranks[order[slots]] = np.repeat(slots[bounds[:-1]] + 1, sizes)
+        slots = slots[np.repeat(sizes > 1, sizes)]
+        tied = order[slots]
+        keys = ranks[tied] << 32 | ranks[tied + compared]
+        by_key = np.argsort(keys, kind="stable")
+        order[slots], bounds, compared = tied[by_key], run_bounds(keys[by_key]), 2 * compared
+    return order
+
+
 def merge_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The union of half-open spans, in order. Spans that only touch stay apart."""
     order = np.argsort(starts)

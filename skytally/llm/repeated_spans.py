@@ -2,18 +2,20 @@
 
 The corpus is its own reference, cut into blocks. An index of window fingerprints tells each stretch of a
 document in which reference block a long factor can start, which spares it the parse against all the others.
-There it is factored greedily, word by word. Among the blocks that hold the same window, each refers to the
-next, so a passage that is everywhere burdens no block more than any other.
+There it is factored greedily: each factor is the longest match in the block's suffix array. Among the blocks
+that hold the same window, each refers to the next, so a passage that is everywhere burdens no block more than
+any other.
 """
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from skytally.llm.arrays import bounds_of, lists_by_owner, merge_spans, number_hashes, run_bounds
+from skytally.llm.arrays import bounds_of, lists_by_owner, merge_spans, mix, number_hashes, run_bounds, suffix_array
 from skytally.llm.blocks import BLOCK_BYTES, TextBlocks, block_name
 from skytally.llm.documents import stored
 from skytally.llm.tallies import answers, tally
@@ -31,7 +33,8 @@ _NOWHERE = -1
 def long_factors(docs: DataFrame, min_words: int = 35, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """``doc_id, first_word, n_words, source_id, source_word``: passages, and one other place where each stands.
 
-    Together they cover exactly the words that ``remove_repeats`` removes. Words count from 0.
+    Together they cover exactly the words that ``remove_repeats`` removes. Each is the longest match of its stretch
+    in the block of its source. Words count from 0.
     """
     return _factor(TextBlocks.store(docs, block_bytes), min_words).drop("block", "place")
 
@@ -99,44 +102,60 @@ def _stretches(block: pa.Table, references: pa.Table, width: int) -> pa.Table:
 
 
 class _Reference:
-    """A block's words, with its windows indexed by fingerprint."""
+    """A block's words, and a suffix array over the sequence of its windows' fingerprints."""
 
     def __init__(self, texts: pa.Array, width: int) -> None:
         self.words, self.width = _words(texts), width
-        self.hashes, self.strings, self.owners = self.words.hashes(), self.words.strings(), self.words.owners()
-        firsts, fingerprints = self.words.windows(width, self.hashes)
-        order = np.argsort(fingerprints)
-        self.firsts, self.fingerprints = firsts[order], fingerprints[order]
+        self.strings, self.owners = self.words.strings(), self.words.owners()
+        firsts, fingerprints = self.words.windows(width)
+        # Each text ends in a mark of its own, so that no match runs on into the next.
+        ends = np.searchsorted(firsts, self.words.bounds[1:])
+        self.firsts = np.insert(firsts, ends, _NOWHERE)
+        self.sequence = np.insert(fingerprints, ends, mix(np.arange(len(ends), dtype=np.uint64)))
+        self.suffixes = suffix_array(self.sequence)
+        self.heads = self.sequence[self.suffixes]
 
     def factors(self, texts: pa.Array, own_places: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
-        """``(text, first word, length, source)`` of the greedy parse of each text.
+        """``(text, first word, length, source)`` of the greedy parse of each text, checked on the words.
 
         A text that was cut from this block, at its entry of ``own_places``, may not match itself there. A
         repeat can straddle the end of a factor, so the parse resumes at the first window that does.
         """
         words = _words(texts)
-        hashes, strings = words.hashes(), words.strings()
-        fingerprints = np.zeros(len(words), np.uint64)
-        firsts, found = words.windows(self.width, hashes)
-        fingerprints[firsts] = found
-        for text, (start, end) in enumerate(zip(words.bounds[:-1].tolist(), words.bounds[1:].tolist())):
+        strings, (firsts, fingerprints) = words.strings(), words.windows(self.width)
+        for text, (start, end) in enumerate(pairwise(np.searchsorted(firsts, words.bounds).tolist())):
             cursor = start
-            while cursor + self.width <= end:
+            while cursor < end:
                 itself = _NOWHERE if own_places[text] == _NOWHERE else own_places[text] + cursor - start
-                source, length = self._match(fingerprints[cursor], hashes[cursor:end], strings[cursor:end], itself)
-                if length:
+                matched, source = self._longest_match(fingerprints[cursor:end], itself)
+                length = matched + self.width - 1
+                if matched and strings.slice(firsts[cursor], length).equals(self.strings.slice(source, length)):
                     yield text, cursor - start, length, source
-                cursor += max(length - self.width, 0) + 1
-
-    def _match(self, fingerprint: np.uint64, hashes: np.ndarray, strings: pa.Array, itself: int) -> tuple[int, int]:
-        """A place where the words start with a whole window, and how far they agree there."""
-        entry = self.fingerprints.searchsorted(fingerprint)
-        for source in self.firsts[entry : self.fingerprints.searchsorted(fingerprint, "right")]:
-            if source != itself:
-                length = _common_length(hashes, self.hashes[source : self.words.bounds[self.owners[source] + 1]])
-                if length >= self.width and strings[:length].equals(self.strings[source : source + length]):
-                    return source, length
-        return _NOWHERE, 0
+                    cursor += matched
+                else:
+                    cursor += 1
+
+    def _longest_match(self, wanted: np.ndarray, itself: int) -> tuple[int, int]:
+        """The most leading windows of ``wanted`` that stand in a row anywhere but at ``itself``, and their first word.
+
+        The best suffix lies next to where ``wanted`` would be sorted, so a binary search comes by it.
+        """
+        low, high = self.heads.searchsorted(wanted[0]), self.heads.searchsorted(wanted[0], "right")
+        best = 0, _NOWHERE
+        while low < high and best[0] < len(wanted):
+            middle = (low + high) // 2
+            if self.firsts[self.suffixes[middle]] == itself:
+                if middle == low:
+                    break
+                middle -= 1
+            suffix = self.suffixes[middle]
+            matched = _common_length(wanted, self.sequence[suffix:])
+            best = max(best, (matched, self.firsts[suffix]))
+            if matched < len(wanted) and self.sequence[suffix + matched] < wanted[matched]:
+                low = middle + 1
+            else:
+                high = middle
+        return best
 
 
 def _common_length(left: np.ndarray, right: np.ndarray) -> int:

@@ -8,7 +8,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from skytally.llm.arrays import merge_spans, number_hashes, portions
+from skytally.llm.arrays import merge_spans, number_hashes, portions, suffix_array
 from skytally.llm.blocks import TextBlocks
 from skytally.llm.tallies import answers, tally
 from skytally.llm.words import ALPHANUMERIC, NON_SPACE, Words
@@ -36,6 +36,14 @@ def test_windows_have_equal_hashes_exactly_if_they_are_equal(texts, width):
     assert len(set(expected)) == len(set(hashes)) == len(set(zip(expected, hashes, strict=True)))
 
 
+@settings(max_examples=300)
+@given(st.lists(st.sampled_from([0, 1, 2**64 - 1]), max_size=12), st.integers(1, 9))
+def test_suffixes_are_in_order_however_periodic(period, repeats):
+    hashes = period * repeats
+    expected = sorted(range(len(hashes)), key=lambda start: hashes[start:])
+    assert suffix_array(np.array(hashes, np.uint64)).tolist() == expected
+
+
 def test_every_byte_of_a_long_word_counts():
     words = ["a" * place + "b" + "a" * (40 - place) for place in range(41)] + ["a", "a\x00", "a\x00\x00"]
     assert len(set(Words.of(pa.array(words), NON_SPACE).hashes())) == len(words)

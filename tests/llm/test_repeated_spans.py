@@ -61,6 +61,17 @@ def test_factors_name_a_true_source_and_cover_all_repeats(spark):
     assert covered == {(doc_id, place) for doc_id, _, removed in brute_force(docs, 7) for place in removed}
 
 
+@pytest.mark.parametrize("width", [1, 4])
+def test_each_factor_is_the_longest_match_in_its_block(spark, width):
+    rng = random.Random(9)
+    words = [*rng.choices("ab", k=900), *"ab" * 50, *"a" * 70]
+    factors = rows_of(long_factors(frame_of(spark, [(0, " ".join(words))]), width))
+    assert len(factors) > 30
+    for _, first, length, _, source in factors:
+        assert first != source and words[first : first + length] == words[source : source + length]
+        assert windows(words, length + 1).count(tuple(words[first : first + length + 1])) <= 1
+
+
 def test_the_rest_keeps_its_layout(spark):
     cleaned = remove_repeats(frame_of(spark, [(1, " Title\n\nx y z\nEnd  here\n"), (2, "x  y z")]), 3)
     expected = [(" Title\n\nEnd  here\n", [1], [4]), ("", [0], [3])]
