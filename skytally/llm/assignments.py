@@ -26,7 +26,7 @@ _OPERAND = re.compile(
     re.VERBOSE | re.ASCII,
 )
 _CONCATENATION = re.compile(r"[ \t]*+(?:\+|\.\.?(?=[ ])|\|\|)\s*+")
-_INTERPOLATION = re.compile(r"\$?\{+[ ]?([\w.]++)[ ]?\}+|%\(([\w.]++)\)s|\$(?P<plain>[A-Za-z_]\w*+)", re.ASCII)
+_INTERPOLATION = re.compile(r"\$?\{{1,3}+[ ]?([\w.]++)[ ]?\}+|%\(([\w.]++)\)s|\$(?P<plain>[A-Za-z_]\w*+)", re.ASCII)
 _WORDLIKE = re.compile(r"\$?[A-Za-z_.]+")
 
 

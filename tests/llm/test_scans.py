@@ -77,6 +77,7 @@ def test_literals_are_scored_by_the_names_that_they_reach(spark):
 def test_hostile_texts_take_linear_time(spark):
     doubling = f'a = "{VALUE}"\n' + "a = a + a\n" * 20_000 + "password = a"
     texts = [doubling, *(f"token {unit * 50_000}" for unit in ("a=", 'a="', "<a>", "a:(", "a-", "a = b + ", "a=$"))]
+    texts += [f'token = "{unit * 200_000}"' for unit in ("{", "${", "{{ ")]
     counts = find_secrets(frame_of(spark, list(enumerate(texts)))).selectExpr("doc_id", "size(findings)")
     assert_rows(counts, [(doc_id, int(doc_id == 0)) for doc_id in range(len(texts))])
 
