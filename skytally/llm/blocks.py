@@ -5,14 +5,14 @@ A block is a run of consecutive rows, cut by size alone, so no source or group o
 """
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skytally.llm.documents import append_to_buckets, bucket_count, identity, whole_text
+from skytally.llm.documents import append_to_buckets, bucket_count, identity, unused_name, whole_text
 from skytally.operators.frames import spread
 from skytally.session import scratch_path
 
@@ -71,5 +71,37 @@ class TextBlocks:
         )
 
 
+def chosen_rows(
+    docs: DataFrame, choose: Callable[[TextBlocks], DataFrame], block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
+    """The rows of ``docs`` that ``choose`` names, once each, by ``block`` and ``row``. All their columns are unchanged.
+
+    The other columns are stored beside the text, and each block is sent a mask, so no document is shuffled.
+    """
+    names = [name.lower() if name.lower() in ("doc_id", "text") else unused_name() for name in docs.columns]
+    # The blocks have the text as it was given, unless that is null or broken.
+    mended = ~F.col("text").eqNullSafe(whole_text())
+    given = F.struct(*names).withField("text", F.when(mended, F.col("text")))
+    blocks = TextBlocks.store(docs.toDF(*names), block_bytes, mended=mended, given=given)
+
+    def mask_up_to(row: Column, place: Column) -> Column:
+        skipped = row - F.coalesce(F.get("rows", place - 1) + 1, F.col("block"))
+        return F.array_append(F.array_repeat(F.lit(False), skipped.cast("int")), True)
+
+    masks = (
+        choose(replace(blocks, rows=blocks.rows.drop("mended", "given")))
+        .groupBy("block")
+        .agg(F.sort_array(F.collect_list("row")).alias("rows"))
+        .select("block", F.flatten(F.transform("rows", mask_up_to)).alias("mask"))
+    )
+    text = F.when(F.col("mended"), F.col("given.text")).otherwise(F.col("text"))
+    return (
+        blocks.rows.join(masks.hint("shuffle_hash"), "block")
+        .where(F.get("mask", (F.col("row") - F.col("block")).cast("int")))
+        .select(*(text if name == "text" else F.col("given")[name] for name in names))
+        .toDF(*docs.columns)
+    )
+
+
 def block_name(block: pa.Table) -> int:
     return block["block"][0].as_py()

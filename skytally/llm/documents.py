@@ -60,17 +60,6 @@ def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     )
 
 
-def one_of_each(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """One document for each ``identity`` in ``kept``."""
-    key = unused_name()
-    return (
-        docs.withColumn(key, F.struct(*identity()))
-        .dropDuplicates([key])
-        .join(kept.select(F.struct("doc_id", "text_hash").alias(key)), key, "left_semi")
-        .drop(key)
-    )
-
-
 def sample_ids(rows: DataFrame, limit: int) -> DataFrame:
     """At most ``limit`` of the distinct ids, chosen by hash and so the same in every run."""
     ids = rows.select("doc_id").dropna().distinct()

@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.llm.arrays import ODD_STEP, bounds_of, expand, mix, number_hashes, run_bounds, sums_between
-from skytally.llm.blocks import BLOCK_BYTES, TextBlocks
-from skytally.llm.documents import one_of_each, stored
+from skytally.llm.blocks import BLOCK_BYTES, TextBlocks, chosen_rows
+from skytally.llm.documents import stored
 from skytally.llm.tallies import answers, tally, totals
 from skytally.llm.words import NON_SPACE, Words
 from skytally.operators.components import connected_components, least_linked
@@ -33,8 +33,8 @@ _SET_WEIGHT = 2**12
 _CLASSES_PER_DOUBLING = 4
 _MATRIX_COLUMNS = 4096
 
-_PROFILES = """node bigint, doc_id bigint, text_hash bigint, size bigint, n_unique bigint, prefix_length bigint,
-    home bigint, shared array<bigint>"""
+_PROFILES = """block bigint, node bigint, doc_id bigint, text_hash bigint, size bigint, n_unique bigint,
+    prefix_length bigint, home bigint, shared array<bigint>"""
 
 
 @dataclass(frozen=True)
@@ -59,6 +59,14 @@ class JaccardJoin:
         null ids are passed over. ``n_links`` counts the linked rows. ``kept`` marks the one row of each
         component that has its ``component_id``.
         """
+        return self._placed_classes().drop("block", "row")
+
+    def representatives(self) -> DataFrame:
+        """``block, row`` of the ``kept`` rows. Wordless ones have no links, so their repeats are collapsed here."""
+        kept = self._placed_classes().where("kept")
+        return kept.groupBy("doc_id", "text_hash").agg(F.min(F.struct("block", "row")).alias("first")).select("first.*")
+
+    def _placed_classes(self) -> DataFrame:
         columns = "node bigint, leader bigint, n_links bigint"
         percent = self.percent
         forest = stored(
@@ -84,6 +92,8 @@ class JaccardJoin:
             F.coalesce("first.doc_id", "doc_id").alias("set_id"),
             (F.coalesce("head.node", "node") == F.col("node")).alias("kept"),
             "text_hash",
+            "block",
+            F.col("node").alias("row"),
         )
 
 
@@ -97,9 +107,27 @@ def jaccard_join(
     come from whole texts and are compared by 64-bit hashes. Columns besides ``doc_id`` and ``text`` are ignored,
     and an empty table gives no rows.
     """
+    _validate(width, percent)
+    return _join_blocks(TextBlocks.store(docs, block_bytes), width, percent, chunk_weight)
+
+
+def drop_near_duplicates(
+    docs: DataFrame, width: int = 5, percent: int = 75, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
+    """One row of each component of ``jaccard_join``, that with the least doc_id, with all its columns unchanged.
+
+    Of rows that tie, the first read stays. A null or wordless text stays too, once for each id and text.
+    """
+    _validate(width, percent)
+    return chosen_rows(docs, lambda blocks: _join_blocks(blocks, width, percent).representatives(), block_bytes)
+
+
+def _validate(width: int, percent: int) -> None:
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("Shingles need at least one word, and the similarity must be from 1 to 100 percent.")
-    blocks = TextBlocks.store(docs, block_bytes)
+
+
+def _join_blocks(blocks: TextBlocks, width: int, percent: int, chunk_weight: int = CHUNK_WEIGHT) -> JaccardJoin:
     # Short keys can only overstate a frequency, equally for all documents, which leaves the join exact.
     rarity = tally(blocks, partial(_document_frequencies, width=width), _frequency_classes, key_bytes=4)
     profiles = blocks.receive(rarity, partial(_profile, width=width, percent=percent), _PROFILES)
@@ -122,11 +150,6 @@ def jaccard_join(
     return JaccardJoin(profiles, sets, tiles, percent)
 
 
-def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
-    """One row of each component of ``jaccard_join``, that with the least doc_id, with all its columns."""
-    return one_of_each(docs, jaccard_join(docs, width, percent).classes().where("kept"))
-
-
 def _shingle_sets(block: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The block's distinct shingles in ascending order, and each distinct pair of document and shingle number."""
     words = Words.of(block["text"], NON_SPACE)
@@ -180,6 +203,7 @@ def _profile(block: pa.Table, rarity: pa.Table, width: int, percent: int) -> pa.
     np.minimum.at(homes, owners[typical], shared[typical])
     return pa.table(
         {
+            "block": block["block"],
             "node": block["row"],
             "doc_id": block["doc_id"],
             "text_hash": block["text_hash"],

@@ -1,11 +1,13 @@
 import itertools
 import random
+import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from skytally.llm import queries
-from skytally.llm.near_duplicates import jaccard_join
+from skytally.llm.near_duplicates import drop_near_duplicates, jaccard_join
 from tests.llm.corpora import edited, folded, frame_of, prose, read_rows, spaced_words, windows, with_odd_rows
 from tests.support import assert_rows, data_folder, linked_groups, rows_of
 
@@ -60,3 +62,35 @@ def test_dense_sets_with_many_ties(spark, width, percent):
 def test_pairs_link_different_sets_and_include_the_threshold(spark):
     docs = [(5, "a b c"), (4, "C b a a"), (3, "a b c d"), (2, "a b c d e"), (1, "a b")]
     assert_rows(jaccard_join(frame_of(spark, docs), width=1).pairs(), [(3, 4, 0.75), (2, 3, 0.8)])
+
+
+def test_the_least_id_of_each_component_stays_in_many_blocks(spark, many_partitions):
+    rng = random.Random(10)
+    originals = [prose(rng, 80) for _ in range(25)]
+    docs = list(enumerate(edited(rng, rng.choice(originals), rng.randrange(4)) for _ in range(150)))
+    least = {component for _, _, component, _ in brute_force(docs)}
+    given = frame_of(spark, rng.sample(docs, len(docs)))
+    assert_rows(drop_near_duplicates(given, block_bytes=2500), [row for row in rows_of(given) if row[0] in least])
+
+
+def test_rows_that_stay_are_unchanged_whatever_their_columns(spark):
+    # The broken UTF-8 is made up for the test.
+    docs = [(1, None), (1, None), (2, b""), (3, b"bad \xff byte"), (4, b"a b"), (5, b"A  b"), (None, b"c"), (6, b" ")]
+    given = spark.createDataFrame(docs, "doc_id int, text binary").select(
+        F.create_map(F.lit("id"), "doc_id").alias("odd. `name`"),
+        F.col("text").cast("string").alias("Text"),
+        "doc_id",
+        *(F.lit(place).alias(name) for place, name in enumerate(["mask", "mask", "given", "mended", "rows", "block"])),
+    )
+    kept = drop_near_duplicates(given)
+    assert kept.dtypes == given.dtypes
+    values = kept.toDF(*"abcdefghi").select("c", F.hex("b"), F.col("a")["id"], *"defghi")
+    expected = {doc for doc in docs if doc[0] != 5}
+    hexed = [(doc_id, None if text is None else text.hex().upper(), doc_id, *range(6)) for doc_id, text in expected]
+    assert_rows(values, hexed)
+
+
+def test_dropping_shuffles_no_text(spark, capsys):
+    drop_near_duplicates(frame_of(spark, [(1, "a b"), (2, "a b")])).explain("formatted")
+    exchanges = re.findall(r"\) \w*Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert exchanges and not any("text#" in columns or "given#" in columns for columns in exchanges)
