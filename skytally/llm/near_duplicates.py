@@ -8,6 +8,9 @@ the surviving group pairs are compared.
 Pairs never become rows on the way. Equal sets are collapsed, and sets that are likely to be similar are
 bundled into chunks of bounded weight. A group travels once to each chunk that holds a possible partner, and
 a task compares two chunks at a time. A huge family of near copies is thus spread over many equal tasks.
+
+Such a family also has a core: the sets within half a link's distance of its majority shingles. Jaccard distance
+obeys the triangle inequality, so one comparison each proves that all of them are linked with one another.
 """
 
 from dataclasses import dataclass
@@ -15,7 +18,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.llm.arrays import ODD_STEP, bounds_of, expand, mix, number_hashes, run_bounds, sums_between
@@ -25,6 +28,8 @@ from skytally.llm.tallies import answers, tally, totals
 from skytally.llm.words import NON_SPACE, Words
 from skytally.operators.components import connected_components, least_linked
 from skytally.operators.frames import attach
+from skytally.operators.sizing import broadcast_if_small
+from skytally.session import materialize
 
 # A set weighs its size plus ``_SET_WEIGHT``, so a chunk has about 256 sets or a million shingles at most.
 CHUNK_WEIGHT = 2**20
@@ -32,6 +37,7 @@ _SET_WEIGHT = 2**12
 
 _CLASSES_PER_DOUBLING = 4
 _MATRIX_COLUMNS = 4096
+_NO_CORE = 0
 
 _PROFILES = """block bigint, node bigint, doc_id bigint, text_hash bigint, size bigint, n_unique bigint,
     prefix_length bigint, home bigint, shared array<bigint>"""
@@ -43,14 +49,20 @@ class JaccardJoin:
 
     profiles: DataFrame
     sets: DataFrame
-    tiles: DataFrame
+    groups: DataFrame
     percent: int
 
+    @property
+    def tiles(self) -> DataFrame:
+        """The sets to compare for each ``low`` and ``high`` chunk. Two chunks of one core need no comparison."""
+        return _tiles(self.groups, self.profiles, self.percent)
+
     def pairs(self) -> DataFrame:
         """``left_id, right_id, jaccard``: every link between different sets, each named by its least doc_id."""
         columns = "left_id bigint, right_id bigint, jaccard double"
         percent = self.percent
-        return self.tiles.groupBy("low", "high").applyInArrow(lambda tile: _pair_rows(tile, percent), columns)
+        tiles = _tiles(self.groups.withColumn("core", F.lit(_NO_CORE)), self.profiles, percent)
+        return tiles.groupBy("low", "high").applyInArrow(lambda tile: _pair_rows(tile, percent), columns)
 
     def classes(self) -> DataFrame:
         """One row per document: ``doc_id, n_shingles, component_id, n_links, set_id, kept, text_hash``.
@@ -69,9 +81,8 @@ class JaccardJoin:
     def _placed_classes(self) -> DataFrame:
         columns = "node bigint, leader bigint, n_links bigint"
         percent = self.percent
-        forest = stored(
-            self.tiles.groupBy("low", "high").applyInArrow(lambda tile: _forest_rows(tile, percent), columns), "links"
-        )
+        verified = self.tiles.groupBy("low", "high").applyInArrow(lambda tile: _forest_rows(tile, percent), columns)
+        forest = stored(verified.unionByName(_core_links(self.sets)), "links")
         components = connected_components(forest.select(F.col("node").alias("src"), F.col("leader").alias("dst")))
         sets = (
             self.sets.join(components, "node", "left")
@@ -138,16 +149,10 @@ def _join_blocks(blocks: TextBlocks, width: int, percent: int, chunk_weight: int
     profiles = stored(profiles.withColumn("set_key", set_key), "shingles")
 
     linkable = profiles.where(F.col("prefix_length") > 0)
-    sets = stored(_distinct_sets(linkable, chunk_weight), "sets")
-    groups = stored(_prefix_groups(sets, linkable), "groups")
-    tiles = (
-        _partner_chunks(groups, percent)
-        .join(groups.select("group", "chunk", "members"), "group")
-        .select("group", "chunk", "other", F.inline("members"))
-        .join(linkable.select("node", "size", "prefix_length", "shared"), "node")
-        .withColumns({"low": F.least("chunk", "other"), "high": F.greatest("chunk", "other")})
-    )
-    return JaccardJoin(profiles, sets, tiles, percent)
+    sets = _distinct_sets(linkable)
+    sets = sets.join(_cores(sets, linkable, percent, chunk_weight), "set_key", "left").fillna(_NO_CORE, ["core"])
+    sets = stored(_in_chunks(sets, chunk_weight), "sets")
+    return JaccardJoin(profiles, sets, stored(_prefix_groups(sets, linkable), "groups"), percent)
 
 
 def _shingle_sets(block: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -216,15 +221,54 @@ def _profile(block: pa.Table, rarity: pa.Table, width: int, percent: int) -> pa.
     )
 
 
-def _distinct_sets(linkable: DataFrame, chunk_weight: int) -> DataFrame:
-    """Collapse copies, and deal the sets of each home into as many chunks as their weight needs."""
+def _distinct_sets(linkable: DataFrame) -> DataFrame:
     first = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "node")
-    sets = linkable.groupBy("set_key", "size", "home").agg(
+    return linkable.groupBy("set_key", "size", "home").agg(
         F.min("node").alias("node"), F.min(first).alias("first"), F.count("*").alias("copies")
     )
-    homes = sets.groupBy("home").agg(F.ceil(F.sum(F.col("size") + _SET_WEIGHT) / chunk_weight).alias("chunks"))
-    chunk = F.xxhash64("home", F.pmod(F.xxhash64("node"), F.col("chunks")))
-    return attach(sets, homes, ["home"]).select("set_key", "node", "first", "copies", chunk.alias("chunk"))
+
+
+def _chunks_needed(chunk_weight: int) -> Column:
+    return F.ceil(F.sum(F.col("size") + _SET_WEIGHT) / chunk_weight).alias("chunks")
+
+
+def _cores(sets: DataFrame, linkable: DataFrame, percent: int, chunk_weight: int) -> DataFrame:
+    """``set_key, core``: the sets close to the centre of a home that needs several chunks.
+
+    A centre is the shingles that most of the home's rows have, so it is at most twice as large as their mean set.
+    A copy that lost its family's least shingle has another home, which is still a shingle of that centre. So each
+    set is held against the centre of the largest family that has its home.
+    """
+    homes = sets.groupBy("home").agg(_chunks_needed(chunk_weight), F.sum("copies").alias("rows"))
+    majority = materialize(
+        linkable.join(broadcast_if_small(materialize(homes.where("chunks > 1"))), "home")
+        .select(F.col("home").alias("core"), "rows", F.explode("shared").alias("shingle"))
+        .groupBy("core", "rows", "shingle")
+        .count()
+        .where(2 * F.col("count") > F.col("rows"))
+    )
+    largest = F.max(F.struct("rows", "core"))["core"]
+    families = majority.groupBy(F.col("shingle").alias("home")).agg(largest.alias("core"))
+    centres = majority.groupBy("core").agg(F.collect_list("shingle").alias("centre"))
+    common, both = F.size(F.array_intersect("shared", "centre")).cast("long"), F.col("size") + F.size("centre")
+    # The similarity, common / (both - common), must be halfway from the threshold to 1.
+    is_close = (300 + percent) * common >= (100 + percent) * both
+    members = attach(linkable.join(broadcast_if_small(materialize(families)), "home"), centres, ["core"])
+    return materialize(members.where(is_close).select("set_key", "core").distinct())
+
+
+def _core_links(sets: DataFrame) -> DataFrame:
+    """``node, leader, n_links``: each set of a core is linked to all the rows of the core's other sets."""
+    inside = sets.where(F.col("core") != _NO_CORE)
+    cores = inside.groupBy("core").agg(F.min("node").alias("leader"), F.sum("copies").alias("rows"))
+    return attach(inside, cores, ["core"]).select("node", "leader", (F.col("rows") - F.col("copies")).alias("n_links"))
+
+
+def _in_chunks(sets: DataFrame, chunk_weight: int) -> DataFrame:
+    """Deal the sets of each home into as many chunks as their weight needs, those of a core apart from the rest."""
+    homes = sets.groupBy("home", "core").agg(_chunks_needed(chunk_weight))
+    chunk = F.xxhash64("home", "core", F.pmod(F.xxhash64("node"), F.col("chunks"))).alias("chunk")
+    return attach(sets, homes, ["home", "core"]).select("set_key", "node", "first", "copies", "core", chunk)
 
 
 def _prefix_groups(sets: DataFrame, linkable: DataFrame) -> DataFrame:
@@ -233,32 +277,46 @@ def _prefix_groups(sets: DataFrame, linkable: DataFrame) -> DataFrame:
     member = F.struct("node", "copies", F.col("first.doc_id").alias("doc_id"))
     return (
         sets.join(linkable.select("node", "size", "n_unique", prefix.alias("prefix")), "node")
-        .groupBy("chunk", "size", "n_unique", "prefix")
+        .groupBy("core", "chunk", "size", "n_unique", "prefix")
         .agg(F.min("node").alias("group"), F.collect_list(member).alias("members"))
     )
 
 
+def _tiles(groups: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
+    return (
+        _partner_chunks(groups, percent)
+        .join(groups.select("group", "chunk", "members"), "group")
+        .select("group", "chunk", "other", F.inline("members"))
+        .join(profiles.where(F.col("prefix_length") > 0).select("node", "size", "prefix_length", "shared"), "node")
+        .withColumns({"low": F.least("chunk", "other"), "high": F.greatest("chunk", "other")})
+    )
+
+
 def _partner_chunks(groups: DataFrame, percent: int) -> DataFrame:
     """``group, other``: the chunks with a group that passes the prefix, length and position filters.
 
     If a shingle is the first that two sets share, only it and the later ones can overlap. Its ``reach`` is the
-    size of the largest partner for which that suffices.
+    size of the largest partner for which that suffices. A posting first meets its shingle's cores, and only then
+    their chunks, so that it never meets the many chunks of its own core.
     """
     postings = groups.select(
-        "group", "chunk", "size", "n_unique", F.size("members").alias("sets"), F.posexplode("prefix")
+        "group", "core", "chunk", "size", "n_unique", F.size("members").alias("sets"), F.posexplode("prefix")
     ).select(
         "group",
+        "core",
         "chunk",
         "size",
         "sets",
         F.col("col").alias("shingle"),
         F.expr(f"(size - n_unique - pos) * {100 + percent} div {percent} - size").alias("reach"),
     )
-    offers = postings.groupBy("shingle", F.col("chunk").alias("other")).agg(
+    offers = postings.groupBy("shingle", F.col("core").alias("other_core"), F.col("chunk").alias("other")).agg(
         F.min("size").alias("least_size"), F.max("reach").alias("most_reach"), F.sum("sets").alias("holders")
     )
     return (
-        postings.join(offers, "shingle")
+        postings.join(offers.select("shingle", "other_core").distinct(), "shingle")
+        .where((F.col("core") == _NO_CORE) | (F.col("core") != F.col("other_core")))
+        .join(offers, ["shingle", "other_core"])
         .where((F.col("least_size") <= F.col("reach")) & (F.col("size") <= F.col("most_reach")))
         .where((F.col("other") != F.col("chunk")) | (F.col("holders") > 1))
         .select("group", "other")

@@ -59,6 +59,31 @@ def test_dense_sets_with_many_ties(spark, width, percent):
     assert_rows(classes.select("doc_id", "n_shingles", "component_id", "n_links"), brute_force(docs, width, percent))
 
 
+def test_a_large_family_of_close_copies_is_linked_without_comparing_pairs(spark):
+    words = prose(random.Random(11), 120).split()
+    docs = [(n, " ".join([*words[: n % 120], f"edit{n}", *words[n % 120 + 1 :]])) for n in range(20_000)]
+    join = jaccard_join(frame_of(spark, docs))
+    assert rows_of(join.classes().groupBy("component_id", "n_links").count()) == [(0, 19_999, 20_000)]
+    assert join.tiles.isEmpty()
+
+
+def test_cores_lose_no_link_or_pair_at_their_rims(spark):
+    rng = random.Random(12)
+    centres = [set(range(start, start + 14)) for start in (0, 1, 2, 9)]
+    sets = [rng.choice(centres) ^ set(rng.sample(range(24), rng.randrange(4))) for _ in range(300)]
+    docs = [(doc_id, " ".join(map(str, words))) for doc_id, words in enumerate(sets)]
+    join = jaccard_join(frame_of(spark, docs), width=1, chunk_weight=30_000)
+    assert join.sets.select("core").distinct().count() > 2
+    assert_rows(join.classes().select("doc_id", "n_shingles", "component_id", "n_links"), brute_force(docs, 1))
+
+    distinct = [(doc_id, words) for doc_id, words in enumerate(sets) if sets.index(words) == doc_id]
+    pairs = [
+        (left, right, len(one & other) / len(one | other))
+        for (left, one), (right, other) in itertools.combinations(distinct, 2)
+    ]
+    assert_rows(join.pairs(), [pair for pair in pairs if pair[2] >= 0.75])
+
+
 def test_pairs_link_different_sets_and_include_the_threshold(spark):
     docs = [(5, "a b c"), (4, "C b a a"), (3, "a b c d"), (2, "a b c d e"), (1, "a b")]
     assert_rows(jaccard_join(frame_of(spark, docs), width=1).pairs(), [(3, 4, 0.75), (2, 3, 0.8)])
