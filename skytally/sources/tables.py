@@ -7,8 +7,9 @@ therefore either old or new, and every job here is written so that running it ag
 
 import dataclasses
 import logging
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from datetime import date
+from itertools import accumulate
 from typing import Any, Self
 
 from py4j.protocol import Py4JJavaError
@@ -20,6 +21,7 @@ from skytally import schemas
 from skytally.functions.job_keys import key_date
 from skytally.functions.times import plausible_date
 from skytally.operators.frames import align, empty, gather_for_writing, row_hash
+from skytally.session import setting
 from skytally.sources.files import Folder
 
 log = logging.getLogger(__name__)
@@ -29,6 +31,8 @@ PartitionValue = date | int | None
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # Where Spark keeps rewritten partitions until it has swapped them in.
 _AWAITING_SWAP = ".spark-staging-*/*=*"
+# With this, a task sorts its rows only once it meets a second partition.
+_UNSORTED_WRITES = "spark.sql.maxConcurrentOutputFileWriters", "2"
 
 
 @dataclasses.dataclass(frozen=True)
@@ -117,11 +121,21 @@ class StoredTable:
                 nothing.write.parquet(f"{self.path}/{folder}", mode="overwrite")
 
     def repack(self, files: Mapping[PartitionValue, int]) -> None:
-        """Rewrite some partitions with the same rows, each into at most the given number of files."""
-        column, rows = self.partitioning.column, self.read_to_change(files)
-        wanted = F.create_map(*(F.lit(part) for value, count in files.items() for part in (str(value), count)))
-        lane = F.pmod(row_hash(rows), wanted[F.nvl(F.col(column).cast("string"), F.lit(str(None)))])
-        self._save(rows.repartition(column, lane), "overwrite")
+        """Rewrite some partitions with the same rows, each into at most the given number of files.
+
+        Every file has a task of its own, which streams the rows into it. Sorting them first, as Spark does for
+        a partitioned write, would take many times the file's size in memory.
+        """
+        rows = self.read_to_change(files)
+        partition = F.nvl(F.col(self.partitioning.column).cast("string"), F.lit(str(None)))
+
+        def of_partition(numbers: Iterable[int]) -> Column:
+            return F.create_map(*(F.lit(part) for pair in zip(map(str, files), numbers) for part in pair))[partition]
+
+        *first_files, file_count = accumulate(files.values(), initial=0)
+        file_no = of_partition(first_files) + F.pmod(row_hash(rows), of_partition(files.values()))
+        with setting(self.spark, *_UNSORTED_WRITES):
+            self._save(rows.repartitionById(file_count, file_no.cast("int")), "overwrite")
 
     def files(self) -> DataFrame:
         """``partition, file_bytes`` for every data file of a partitioned table. No file is opened."""

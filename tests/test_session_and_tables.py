@@ -12,7 +12,7 @@ from skytally.plans.edits import append_missing, delete_rows
 from skytally.plans.upkeep import CompactionReport, compact_files
 from skytally.schemas import BIGINT, BOOLEAN, DOUBLE, STRING, schema
 from skytally.session import collect_bounded, shared_folder
-from skytally.sources.catalog import DEFAULT_TEXT, SchemaChanges
+from skytally.sources.catalog import DEFAULT_TEXT, CatalogTable, SchemaChanges
 from skytally.sources.tables import BY_SLOT_DATE, StoredTable
 from tests.support import assert_rows, data_files, frame, rows_of
 
@@ -194,3 +194,22 @@ def test_compaction_spreads_a_large_partition_over_several_files(spark, many_par
     sizes = [file.stat().st_size for file in data_files(table.path)]
     assert len(sizes) > 1 and min(sizes) >= 50_000
     assert table.read().drop("slot_date").exceptAll(rows).isEmpty() and table.row_count() == 40_000
+
+
+def test_repacking_streams_every_file_through_a_task_of_its_own(spark, stores, monkeypatch):
+    table = dataclasses.replace(stores.facts, columns=COLUMNS)
+    table.append(frame(spark, COLUMNS, [{**row, "value": value} for row in ROWS for value in range(50)]))
+    before, settings, plans, save = rows_of(table.read()), spark.conf.getAll, [], CatalogTable._save
+
+    def explain_and_save(self, rows, mode):
+        plans.append(spark.sql(f"EXPLAIN INSERT OVERWRITE {self.name} SELECT * FROM {{rows}}", rows=rows).first()[0])
+        save(self, rows, mode)
+
+    monkeypatch.setattr(CatalogTable, "_save", explain_and_save)
+    table.repack({date(2024, 1, 15): 2, date(2024, 1, 16): 3, None: 1})
+
+    (plan,) = plans
+    assert "WriteFiles" in plan and "Sort " not in plan
+    assert sorted(int(file.name.split("-")[1]) for file in data_files(table.path)) == list(range(6))
+    assert spark.conf.getAll == settings
+    assert_rows(table.read(), before)
