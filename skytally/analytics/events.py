@@ -18,6 +18,7 @@ from skytally.analytics.readings import along_hours, per_hour
 from skytally.functions.matrices import product_sums, squared_distance_shares
 from skytally.functions.times import hour_start, shift
 from skytally.functions.weather import is_plausible, plausible
+from skytally.operators.sizing import task_count
 from skytally.session import materialize
 
 # Per measure: the least leap that counts as a spike, and the noise that any sensor has.
@@ -57,7 +58,7 @@ def _with_frozen_runs(hours: DataFrame) -> DataFrame:
     )
 
 
-def _hours_with_faults(observations: DataFrame) -> DataFrame:
+def _hours_with_faults(observations: DataFrame, tasks: int) -> DataFrame:
     """The hourly means of the measures, with the kind of ``fault`` that an hour shows. Faulty hours have no means."""
     fetched = F.col("processed_at" if "processed_at" in observations.columns else "api_timestamp")
     hours = per_hour(
@@ -65,7 +66,7 @@ def _hours_with_faults(observations: DataFrame) -> DataFrame:
         **{measure: F.avg(plausible(measure)) for measure in _MEASURES},
         is_out_of_range=F.bool_or(~F.least(*map(is_plausible, _MEASURES))),
         is_stuck=F.bool_or(fetched > shift("api_timestamp", _STUCK_AFTER_HOURS, "HOUR")),
-    )
+    ).repartition(tasks, "location_name")
     fault = (
         F.when(F.col("is_out_of_range"), "out_of_range")
         .when(F.col("is_stuck"), "stuck")
@@ -77,7 +78,7 @@ def _hours_with_faults(observations: DataFrame) -> DataFrame:
     return _with_frozen_runs(hours).withColumn("fault", fault).select("location_name", "hour", month, "fault", *sound)
 
 
-def _departures(hours: DataFrame) -> DataFrame:
+def _departures(hours: DataFrame, tasks: int) -> DataFrame:
     """Take each measure's monthly level and daily cycle away, and mark the hours that are ``is_extreme`` in one.
 
     Levels are medians and cycles skip the extreme hours, so that an event cannot hide in a short history.
@@ -102,7 +103,8 @@ def _departures(hours: DataFrame) -> DataFrame:
 
     twelve_months = hours.groupBy("month").agg(*(F.avg(name).alias(f"common_{name}") for name in _MEASURES))
     return (
-        hours.join(F.broadcast(twelve_months), "month")
+        hours.repartition(tasks, "location_name")
+        .join(F.broadcast(twelve_months), "month")
         .select("location_name", "hour", "fault", *(from_level(name).alias(name) for name in _MEASURES))
         .withColumn("is_extreme", F.greatest(*map(is_extreme, _MEASURES)))
         .withColumns({measure: from_cycle(measure) for measure in _MEASURES})
@@ -130,8 +132,10 @@ def _scored(departures: DataFrame, is_example: Column) -> DataFrame:
     without_itself = squared * (weight - 1) / F.greatest(weight - squared, F.lit(1e-3))
     distance = F.sqrt(F.when(is_example, without_itself).otherwise(squared))
     leading = F.element_at(F.lit(_MEASURES), F.array_position("shares", F.array_max("shares")).cast("int"))
+    # A hash join holds one row per location, where a merge join would sort all hours.
+    per_location = examples.groupBy("location_name").agg(sums, counts).hint("shuffle_hash")
     return (
-        departures.join(examples.groupBy("location_name").agg(sums, counts), "location_name", "left")
+        departures.join(per_location, "location_name", "left")
         .withColumn("shares", shares)
         .withColumns({"score": F.when(F.coalesce(*_MEASURES).isNotNull(), distance), "measure": leading})
         .drop("sums", "counts", "shares")
@@ -149,11 +153,13 @@ def scored_hours(observations: DataFrame, distance: float = UNUSUAL_DISTANCE) ->
     """Every observed hour of every location, with its ``fault`` or else its ``score`` and leading ``measure``.
 
     The covariance is learnt twice, the second time without the hours that the first found unusual, so that a
-    strong event does not hide itself.
+    strong event does not hide itself. Every step that sorts the hours gets more tasks as the readings grow.
     """
-    departures = materialize(_departures(materialize(_hours_with_faults(observations))))
+    tasks = task_count(observations.sparkSession, observations.count())
+    departures = materialize(_departures(materialize(_hours_with_faults(observations, tasks)), tasks))
     first_guess = materialize(_scored(departures, ~F.col("is_extreme")))
-    return _with_lone_hours_as_spikes(_scored(first_guess, F.col("score") <= distance), distance)
+    scored = _scored(first_guess, F.col("score") <= distance)
+    return _with_lone_hours_as_spikes(scored.repartition(tasks, "location_name"), distance)
 
 
 def unusual_events(observations: DataFrame, distance: float = UNUSUAL_DISTANCE) -> DataFrame:

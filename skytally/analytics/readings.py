@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 
 from skytally.functions.times import hour_number, utc_date
+from skytally.operators.frames import union_by_name
+from skytally.operators.sizing import parts_to_group
 
 
 def located(observations: DataFrame, *required: str) -> DataFrame:
@@ -12,9 +14,11 @@ def located(observations: DataFrame, *required: str) -> DataFrame:
 
 
 def per_hour(observations: DataFrame, **aggregates: Column) -> DataFrame:
-    """One row per location and observed ``hour``, given as its number."""
-    hours = located(observations).groupBy("location_name", hour_number("api_timestamp").alias("hour"))
-    return hours.agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
+    """One row per location and observed ``hour``, given as its number. The readings are counted first."""
+    keys = "location_name", hour_number("api_timestamp").alias("hour")
+    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    parts = parts_to_group(located(observations), "location_name")
+    return union_by_name(part.groupBy(*keys).agg(*named) for part in parts)
 
 
 def per_day(observations: DataFrame, **aggregates: Column) -> DataFrame:

@@ -1,14 +1,18 @@
 """Choosing a plan by measured size: the quick way where the data is proven small, a general one elsewhere."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.session import materialize
 
 BROADCAST_BYTES = 32 * 2**20
 
+# The narrow rows that one task should sort or group: some 50 MB each time.
+TASK_ROWS = 250_000
+
 # What a row costs in a broadcast hash table, apart from its text.
 _ROW_BYTES, _FIELD_BYTES = 32, 16
 
@@ -35,3 +39,25 @@ def split_large_groups(rows: DataFrame, keys: Sequence[str], limit: int) -> tupl
         return rows, None
     large = broadcast_if_small(large)
     return rows.join(large, list(keys), "left_anti"), rows.join(large, list(keys), "left_semi")
+
+
+def task_count(spark: SparkSession, row_count: int) -> int:
+    """Enough tasks to use every core, and to give each about ``TASK_ROWS`` rows at most.
+
+    Spark sizes tasks by compressed bytes, and rows of a few numbers take many times that in memory.
+    """
+    return max(math.ceil(row_count / TASK_ROWS), spark.sparkContext.defaultParallelism)
+
+
+def parts_to_group(rows: DataFrame, key: str) -> list[DataFrame]:
+    """All rows, in parts that share no value of the non-null ``key``, for an aggregation into many small groups.
+
+    Combining rows within the scan would hold nearly a whole split in memory, so they are first dealt to tasks
+    by their key. Keys too frequent for one task form a second part, which is still combined where it is read.
+    """
+    row_count = rows.count()
+    if row_count <= TASK_ROWS:
+        return [rows]
+    usual, frequent = split_large_groups(rows, [key], TASK_ROWS)
+    dealt = usual.repartition(task_count(rows.sparkSession, row_count), key)
+    return [dealt] if frequent is None else [dealt, frequent]

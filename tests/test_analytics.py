@@ -10,13 +10,18 @@ from datetime import datetime, timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from skytally.analytics import events
 from skytally.analytics.baselines import normal_ranges
 from skytally.analytics.climate import climate_types, most_similar
 from skytally.analytics.events import scored_hours, unusual_events
+from skytally.analytics.readings import per_hour
 from skytally.analytics.sketches import coverage, daily_sketches
 from skytally.analytics.systems import wet_systems
+from skytally.operators import sizing
 from skytally.queries import analytics
+from skytally.session import materialize
 from skytally.sources.snapshot import read_snapshot
 from tests.support import assert_rows, data_folder, facts, groups_of, linked_groups, reading, rows_of
 
@@ -230,3 +235,34 @@ def test_every_sound_hour_of_the_sample_is_scored_and_few_are_unusual(spark, tab
     sound = hours[hours.fault.isna() & hours[[*MEASURES, "pressure"]].notna().any(axis=1)]
     assert len(sound) > 0.9 * len(hours) and sound.score.notna().all()
     assert (sound.score > 4.3).mean() < 0.03
+
+
+def most_rows_in_a_task(rows):
+    return max(Counter(rows_of(rows.select(F.spark_partition_id()))).values())
+
+
+def test_hours_are_grouped_in_small_tasks_and_a_busy_location_loses_no_reading(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "TASK_ROWS", 20)
+    expected = [(f"place {place}", number, 1) for place in range(100) for number in range(5)]
+    expected += [("busy", 0, 200), ("busy", 1, 1), ("at the limit", 0, 20)]
+    epoch = datetime(1970, 1, 1)
+    rows = [reading(name, epoch + timedelta(hours=number)) for name, number, count in expected for _ in range(count)]
+    hours = per_hour(facts(spark, [*rows, reading(None, epoch), reading("busy", None)]), readings=F.count("*"))
+    assert_rows(hours, expected)
+    assert most_rows_in_a_task(hours) <= 3 * sizing.TASK_ROWS
+
+
+def test_many_locations_are_sorted_in_small_tasks_and_keep_their_scores(spark, monkeypatch):
+    rows = facts(spark, [row for place in range(60) for row in with_storm(calm_weather(f"place {place}", 30))])
+    expected, stored = rows_of(scored_hours(rows)), []
+
+    def store(step):
+        stored.append(materialize(step))
+        return stored[-1]
+
+    monkeypatch.setattr(sizing, "TASK_ROWS", 90)
+    monkeypatch.setattr(events, "materialize", store)
+    scored = materialize(scored_hours(rows))
+    assert_rows(scored, expected)
+    faults, departures, _ = stored
+    assert max(map(most_rows_in_a_task, (faults, departures, scored))) <= 3 * sizing.TASK_ROWS
